@@ -5,8 +5,8 @@ Mobile``, ``Samsung Internet``, ``Mac OS X``, ...), which is what the stored
 user-agent dimension already holds.  The rules are ordered: the first match
 wins, so more specific products come before the engines they embed (Edge and
 Samsung Internet before Chrome, Chrome before Safari, iOS before Mac OS X,
-Android before Linux).  Each rule is a Java regular expression evaluated with
-``rlike`` inside generated code; no Python runs per row.
+Android before Linux).  Rules are substring tests evaluated inside generated
+code; no Python runs per row.
 
 Agents outside these rules fall back to ``Other``; callers with a fuller rule
 set pass their own lists to :func:`browser_family` / :func:`os_family`.
@@ -14,50 +14,57 @@ set pass their own lists to :func:`browser_family` / :func:`os_family`.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Crawler names: a product token containing bot, crawl or spider; the family
 # is the token itself ("Googlebot", "Seeklybot").
 BOT_NAME_PATTERN = r"([A-Za-z0-9_\-]*(?:[Bb]ot|[Cc]rawl|[Ss]pider)[A-Za-z0-9_\-]*)/"
-
-# (pattern, browser family), first match wins.
-BROWSER_RULES: list[tuple[str, str]] = [
-    (r"^curl/", "curl"),
-    (r"^python-requests/", "Python Requests"),
-    (r"FBAN/|FBAV/|FB_IAB/", "Facebook"),
-    (r"Instagram", "Instagram"),
-    (r"Edg/|Edge/", "Edge"),
-    (r"EdgA/|EdgiOS/", "Edge Mobile"),
-    (r"OPR/.*Mobile|Opera Mobi", "Opera Mobile"),
-    (r"OPR/|Opera/", "Opera"),
-    (r"SamsungBrowser/", "Samsung Internet"),
-    (r"YaBrowser/", "Yandex Browser"),
-    (r"UCBrowser/", "UC Browser"),
-    (r"CriOS/", "Chrome Mobile iOS"),
-    (r"FxiOS/", "Firefox iOS"),
-    (r"; wv\)|Android.*Version/[0-9.]+ Chrome/", "Chrome Mobile WebView"),
-    (r"Chrome/.*Mobile", "Chrome Mobile"),
-    (r"Chrome/|Chromium/", "Chrome"),
-    (r"Android.*Mobile.*Firefox/", "Firefox Mobile"),
-    (r"Firefox/", "Firefox"),
-    (r"Trident/|MSIE ", "IE"),
-    (r"(iPhone|iPad|iPod).*Version/[0-9.]+.*Mobile/.*Safari/", "Mobile Safari"),
-    (r"(iPhone|iPad|iPod).*Mobile/", "Mobile Safari UI/WKWebView"),
-    (r"Version/[0-9.]+.*Safari/", "Safari"),
+BOT_MARKERS = ["bot", "Bot", "crawl", "Crawl", "spider", "Spider"]
+
+# Each rule is (family, condition); a condition is a list of groups that must
+# all hold, and a group holds when the agent contains any of its substrings
+# (a leading "^" means "starts with").  Plain substring tests keep the
+# classification linear in the agent's length, however long the agent is.
+BROWSER_RULES: list[tuple[str, list[list[str]]]] = [
+    ("curl", [["^curl/"]]),
+    ("Python Requests", [["^python-requests/"]]),
+    ("Facebook", [["FBAN/", "FBAV/", "FB_IAB/"]]),
+    ("Instagram", [["Instagram"]]),
+    ("Edge", [["Edg/", "Edge/"]]),
+    ("Edge Mobile", [["EdgA/", "EdgiOS/"]]),
+    ("Opera Mobile", [["OPR/"], ["Mobile"]]),
+    ("Opera Mobile", [["Opera Mobi"]]),
+    ("Opera", [["OPR/", "Opera/"]]),
+    ("Samsung Internet", [["SamsungBrowser/"]]),
+    ("Yandex Browser", [["YaBrowser/"]]),
+    ("UC Browser", [["UCBrowser/"]]),
+    ("Chrome Mobile iOS", [["CriOS/"]]),
+    ("Firefox iOS", [["FxiOS/"]]),
+    ("Chrome Mobile WebView", [["; wv)"]]),
+    ("Chrome Mobile WebView", [["Android"], ["Version/"], [" Chrome/"]]),
+    ("Chrome Mobile", [["Chrome/"], ["Mobile"]]),
+    ("Chrome", [["Chrome/", "Chromium/"]]),
+    ("Firefox Mobile", [["Android"], ["Mobile"], ["Firefox/"]]),
+    ("Firefox", [["Firefox/"]]),
+    ("IE", [["Trident/", "MSIE "]]),
+    ("Mobile Safari", [["iPhone", "iPad", "iPod"], ["Version/"], ["Mobile/"], ["Safari/"]]),
+    ("Mobile Safari UI/WKWebView", [["iPhone", "iPad", "iPod"], ["Mobile/"]]),
+    ("Safari", [["Version/"], ["Safari/"]]),
 ]
 
-# (pattern, operating-system family), first match wins.
-OS_RULES: list[tuple[str, str]] = [
-    (r"iPhone|iPad|iPod", "iOS"),
-    (r"Android", "Android"),
-    (r"CrOS", "Chrome OS"),
-    (r"Windows Phone", "Windows Phone"),
-    (r"Windows", "Windows"),
-    (r"Mac OS X|Macintosh", "Mac OS X"),
-    (r"Ubuntu", "Ubuntu"),
-    (r"Fedora", "Fedora"),
-    (r"Linux", "Linux"),
+OS_RULES: list[tuple[str, list[list[str]]]] = [
+    ("iOS", [["iPhone", "iPad", "iPod"]]),
+    ("Android", [["Android"]]),
+    ("Chrome OS", [["CrOS"]]),
+    ("Windows Phone", [["Windows Phone"]]),
+    ("Windows", [["Windows"]]),
+    ("Mac OS X", [["Mac OS X", "Macintosh"]]),
+    ("Ubuntu", [["Ubuntu"]]),
+    ("Fedora", [["Fedora"]]),
+    ("Linux", [["Linux"]]),
 ]
 
 OTHER = "Other"
@@ -67,27 +74,34 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _rule_chain(ua: Column, rules: list[tuple[str, str]], fallback: Column) -> Column:
+def _holds(ua: Column, condition: list[list[str]]) -> Column:
+    def test(s: str) -> Column:
+        return ua.startswith(s[1:]) if s.startswith("^") else ua.contains(s)
+
+    groups = [reduce(lambda a, b: a | b, [test(s) for s in group]) for group in condition]
+    return reduce(lambda a, b: a & b, groups)
+
+
+def _rule_chain(ua: Column, rules, fallback: Column) -> Column:
     expr = None
-    for pattern, family in rules:
-        cond = ua.rlike(pattern)
+    for family, condition in rules:
+        cond = _holds(ua, condition)
         expr = F.when(cond, F.lit(family)) if expr is None else expr.when(cond, F.lit(family))
     return fallback if expr is None else expr.otherwise(fallback)
 
 
-def browser_family(user_agent: Column | str,
-                   rules: list[tuple[str, str]] | None = None) -> Column:
+def browser_family(user_agent: Column | str, rules=None) -> Column:
     """Browser family; NULL or empty agents are ``Other``."""
     ua = _col(user_agent)
-    bot = F.regexp_extract(ua, BOT_NAME_PATTERN, 1)
+    maybe_bot = reduce(lambda a, b: a | b, [ua.contains(m) for m in BOT_MARKERS])
+    bot = F.when(maybe_bot, F.regexp_extract(ua, BOT_NAME_PATTERN, 1))
     chain = _rule_chain(ua, BROWSER_RULES if rules is None else rules, F.lit(OTHER))
     return (F.when(ua.isNull() | (ua == ""), F.lit(OTHER))
-            .when(bot != "", bot)
+            .when(F.coalesce(bot, F.lit("")) != "", bot)
             .otherwise(chain))
 
 
-def os_family(user_agent: Column | str,
-              rules: list[tuple[str, str]] | None = None) -> Column:
+def os_family(user_agent: Column | str, rules=None) -> Column:
     """Operating-system family; NULL or empty agents are ``Other``."""
     ua = _col(user_agent)
     chain = _rule_chain(ua, OS_RULES if rules is None else rules, F.lit(OTHER))

@@ -1,8 +1,10 @@
 """Decoding and quarantine of product-view records.
 
-Each payload is parsed once into a ``VARIANT`` (``try_parse_json``) and its
-sixteen fields are read with typed ``try_variant_get`` calls against a
-declared schema; nothing is inferred from the data.  Both documented forms of
+Each payload is parsed once with ``from_json`` against a declared schema in
+which every field is read as its JSON text; typed fields are then derived from
+that text, so nothing is inferred from the data and no field can make a record
+unreadable.  (The payload-form audit, which needs each field's JSON type,
+parses into a ``VARIANT`` instead.)  Both documented forms of
 ``store_id`` (number or quoted number), ``time_stamp`` (number or string of
 digits) and the e-mail field (``email_address`` or ``email``) are accepted.
 
@@ -93,14 +95,24 @@ def json_form(field: str) -> Column:
             .otherwise(F.lit("number")))
 
 
-def _integer_field(name: str, type_name: str, allow_padding: bool) -> Column:
-    """A JSON integer, or a string holding one; anything else NULL."""
-    text = _json_text(name)
-    as_string = _typed(name, "string")
-    pattern = r"^\s*[+-]?[0-9]+\s*$" if allow_padding else r"^[0-9]+$"
-    return (F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast(type_name))
-            .when(text.startswith('"') & as_string.rlike(pattern),
-                  F.trim(as_string, F.lit(" \t\r\n\f\u000b")).try_cast(type_name)))
+# Every field is read as its JSON text (strings unquoted, numbers, objects and
+# arrays as written), so no field can mismatch its declared type; a payload
+# that is not one JSON object fills the corrupt-record column instead.
+_TEXT_FIELDS = EVENT_FIELDS + ["email"]
+_CORRUPT = "_corrupt_record"
+TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in _TEXT_FIELDS]
+                           + [T.StructField(_CORRUPT, T.StringType())])
+_J = "_json"
+
+
+def _text(name: str) -> Column:
+    return F.col(f"{_J}.{name}")
+
+
+def _integer_text(text: Column, type_name: str, pattern: str) -> Column:
+    """``text`` as an integer when it matches ``pattern`` and fits, else NULL."""
+    return F.when(text.rlike(pattern),
+                  F.trim(text, F.lit(" \t\r\n\f\u000b")).try_cast(type_name))
 
 
 def _parsed_payload(records: DataFrame) -> DataFrame:
@@ -127,23 +139,31 @@ def parse_payloads(records: DataFrame, keep_payload: bool = False) -> DataFrame:
 
     Record columns other than ``value`` pass through unchanged.
     """
-    parsed = _parsed_payload(records)
-    fields = {}
-    for name in STRING_FIELDS:
-        fields[name] = _typed(name, "string")
-    fields["store_id"] = _integer_field("store_id", "int", allow_padding=True)
-    fields["time_stamp"] = _integer_field("time_stamp", "bigint", allow_padding=False)
-    fields["email_address"] = F.coalesce(_typed("email_address", "string"),
-                                         _typed("email", "string"))
-    fields["option"] = F.expr(f"try_variant_get({_V}, '$.option', "
-                              f"'{OPTION_TYPE.simpleString()}')")
+    value = F.col("value")
+    trimmed = F.trim(value, F.lit(_JSON_SPACE))
+    braced = trimmed.startswith("{") & trimmed.endswith("}")
+    parsed = records.withColumn(_J, F.from_json(value, TEXT_SCHEMA, {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}))
+    is_object = F.coalesce(braced & F.col(_J).isNotNull() & _text(_CORRUPT).isNull(),
+                           F.lit(False))
+
+    fields = {name: _text(name) for name in STRING_FIELDS}
+    # store_id: a JSON integer, or a string holding one once surrounding white
+    # space is removed (both arrive as the same text).
+    fields["store_id"] = _integer_text(_text("store_id"), "int", r"^\s*[+-]?[0-9]+\s*$")
+    # time_stamp: an integer or a string of digits.
+    fields["time_stamp"] = _integer_text(_text("time_stamp"), "bigint", r"^[0-9]+$")
+    fields["email_address"] = F.coalesce(_text("email_address"), _text("email"))
+    option_text = _text("option")
+    fields["option"] = F.when(F.ltrim(option_text).startswith("["),
+                              F.from_json(option_text, OPTION_TYPE))
 
     passthrough = [c for c in records.columns if c != "value"]
     out = parsed.select(
         *passthrough,
-        *([F.col("value")] if keep_payload else []),
-        _one_row(F.col(_V).isNotNull().alias("is_object"),
-                 *[fields[name].alias(name) for name in EVENT_FIELDS]),
+        *([value] if keep_payload else []),
+        _one_row(is_object.alias("is_object"),
+                 *[F.when(is_object, fields[name]).alias(name) for name in EVENT_FIELDS]),
     )
     day = local_date("local_time")
     return (out

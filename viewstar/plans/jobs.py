@@ -488,3 +488,166 @@ def append_warehouse_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     loader.load_dimension(wh, "dim_product", ev.select("product_id"), "batch-0")
     loader.load_dimension(wh, "dim_product", ev.select("product_id"), "batch-0")
     return wh.read("dim_product")
+
+
+# -- streams ------------------------------------------------------------------------
+def _run(query) -> None:
+    query.awaitTermination()
+
+
+def read_view_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The record table read as a stream of distinct records, landed to Parquet."""
+    from viewstar.sources.records import stream_view_records
+    from viewstar.streaming.live import distinct_record_stream
+    out = fresh_dir(spark, "records")
+    stream = distinct_record_stream(stream_view_records(spark, tables_dir))
+    _run(stream.select("kafka_partition", "kafka_offset", "kafka_ts", "value")
+         .writeStream.format("parquet").option("path", f"{out}/data")
+         .option("checkpointLocation", f"{out}/checkpoint")
+         .trigger(availableNow=True).start())
+    return spark.read.schema("kafka_partition int, kafka_offset bigint, kafka_ts timestamp, "
+                             "value string").parquet(f"{out}/data")
+
+
+STREAM_RESULT_COLUMNS = ["kafka_partition", "kafka_offset", "id", "product_id", "store_id",
+                         "view_date", "view_hour", "referrer_host", "domain", "browser", "os"]
+
+
+def stream_to_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The record stream loaded into a warehouse starting from the stored one,
+    run until caught up; returns the loaded events."""
+    from viewstar.sources.records import stream_view_records
+    from viewstar.streaming.warehouse_stream import run_until_caught_up
+    wh = new_warehouse(spark, tables_dir, "stream")
+    run_until_caught_up(spark, stream_view_records(spark, tables_dir), wh,
+                        lookup(spark, tables_dir), fresh_dir(spark, "stream-checkpoint"))
+    return wh.read_side_table(loader.EVENTS_TABLE).select(*STREAM_RESULT_COLUMNS)
+
+
+def backfill_warehouse(spark: SparkSession, tables_dir: str,
+                       batch_id: str = "backfill") -> DataFrame:
+    """All landed records loaded as one bounded batch; views and daily-fact
+    rows per view date."""
+    wh = new_warehouse(spark, tables_dir, "backfill")
+    loader.load_batch(wh, records(spark, tables_dir), lookup(spark, tables_dir), batch_id,
+                      skip_loaded_records=True).collect()
+    views = (wh.read_side_table(loader.EVENTS_TABLE).where(F.col("batch_id") == batch_id)
+             .groupBy("view_date").agg(F.count(F.lit(1)).alias("views")))
+    rows = (wh.read_batch("fact_every_day", batch_id)
+            .groupBy("view_date").agg(F.count(F.lit(1)).alias("country_rows")))
+    return views.join(rows, "view_date", "left").select(
+        "view_date", "views", F.coalesce("country_rows", F.lit(0)).alias("country_rows"))
+
+
+def live_top_products(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Each day's top products kept by a stream; the ranking after the stream
+    has caught up."""
+    from viewstar.sources.records import stream_view_records
+    from viewstar.streaming.live import TOP_SCHEMA, start_live_top_products
+    out = fresh_dir(spark, "live-top")
+    _run(start_live_top_products(stream_view_records(spark, tables_dir), f"{out}/top",
+                                 f"{out}/counts", f"{out}/checkpoint", k, available_now=True))
+    return (spark.read.schema(TOP_SCHEMA).parquet(f"{out}/top")
+            .select("view_date", "rank", "product_id", "views"))
+
+
+def stream_hourly_product_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views per product per hour kept by a stream, after it has caught up."""
+    from viewstar.sources.records import stream_view_records
+    from viewstar.streaming.live import HOURLY_SCHEMA, start_hourly_product_views
+    out = fresh_dir(spark, "hourly")
+    _run(start_hourly_product_views(stream_view_records(spark, tables_dir), f"{out}/table",
+                                    f"{out}/checkpoint", available_now=True))
+    return (spark.read.schema(HOURLY_SCHEMA).parquet(f"{out}/table")
+            .select("view_date", "view_hour", "product_id", "views"))
+
+
+def stream_dedupe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted events with redelivered copies dropped by a stream with
+    bounded state, landed to Parquet."""
+    from viewstar.sources.records import stream_view_records
+    from viewstar.streaming.live import dedupe_stream
+    out = fresh_dir(spark, "dedupe")
+    _run(dedupe_stream(stream_view_records(spark, tables_dir))
+         .writeStream.format("parquet").option("path", f"{out}/data")
+         .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
+    return spark.read.parquet(f"{out}/data")
+
+
+def trending_products_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views per product in one-hour windows sliding every fifteen minutes
+    over arrival time, kept by a stream."""
+    from viewstar.sources.records import stream_view_records
+    from viewstar.streaming.live import WINDOW_SCHEMA, start_trending_windows
+    out = fresh_dir(spark, "trending")
+    _run(start_trending_windows(stream_view_records(spark, tables_dir), f"{out}/table",
+                                f"{out}/checkpoint", available_now=True))
+    return (spark.read.schema(WINDOW_SCHEMA).parquet(f"{out}/table")
+            .select("window_start", "window_end", "product_id", "views"))
+
+
+# -- maintenance and landing ----------------------------------------------------------------
+def repair_date_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours appended to complete partly written days of the date dimension."""
+    from viewstar.plans import maintenance
+    return maintenance.repair_date_dimension(new_warehouse(spark, tables_dir, "repair"))
+
+
+def dedupe_dimension_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Duplicate members merged into their smallest id, facts re-pointed,
+    published as a new warehouse; returns the mapping."""
+    from viewstar.plans import maintenance
+    source = new_warehouse(spark, tables_dir, "dedupe-source")
+    target = Warehouse(spark, fresh_dir(spark, "dedupe-target"))
+    return maintenance.dedupe_dimension_members(source, target)
+
+
+def compact_fact_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closed days of the facts rewritten into few files after a load; row
+    counts before and after."""
+    from viewstar.plans import maintenance
+    source = new_warehouse(spark, tables_dir, "compact-source")
+    loader.load_batch(source, records(spark, tables_dir), lookup(spark, tables_dir),
+                      "batch-0").collect()
+    target = Warehouse(spark, fresh_dir(spark, "compact-target"))
+    return maintenance.compact_facts(source, target)
+
+
+def daily_product_views_upsert(spark: SparkSession, tables_dir: str,
+                               batch_id: str = "batch-0") -> DataFrame:
+    """Views per (day, product) merged into a table batch by batch."""
+    from viewstar.plans import maintenance
+    table = f"{fresh_dir(spark, 'daily-views')}/table"
+    counts = (accepted(spark, tables_dir, ["view_date", "product_id"])
+              .groupBy("view_date", "product_id").agg(F.count(F.lit(1)).alias("views")))
+    maintenance.merge_daily_counts(spark, table, counts, batch_id)
+    return (spark.read.schema(maintenance.COUNTS_SCHEMA).parquet(table)
+            .select("view_date", "product_id", "views"))
+
+
+LANDED_COLUMNS = ["kafka_partition", "kafka_offset", "id", "device_id", "product_id",
+                  "store_id", "current_url", "referrer_url", "user_agent", "collection",
+                  "view_date", "view_hour"]
+
+
+def land_decoded_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted events written as Parquet partitioned by view date (twice, to
+    show a rerun adds nothing); the table read back."""
+    from viewstar.plans import maintenance
+    table = f"{fresh_dir(spark, 'landed')}/events"
+    rows = accepted(spark, tables_dir, LANDED_COLUMNS)
+    for _ in range(2):
+        maintenance.append_new_records(spark, table, rows,
+                                       ["kafka_partition", "kafka_offset"], "view_date")
+    return spark.read.parquet(table).select(*LANDED_COLUMNS)
+
+
+def archive_raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct raw records archived by arrival date; records and bytes per day."""
+    from viewstar.plans import maintenance
+    table = f"{fresh_dir(spark, 'archive')}/records"
+    rows = maintenance.raw_archive_rows(records(spark, tables_dir))
+    for _ in range(2):
+        maintenance.append_new_records(spark, table, rows,
+                                       ["kafka_partition", "kafka_offset"], "arrival_date")
+    return maintenance.archive_summary(spark.read.parquet(table))

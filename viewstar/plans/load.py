@@ -6,9 +6,11 @@ One batch goes through these steps, in this order:
 2. Decode the records once; persist the accepted events for the steps below.
 3. Write the batch's rejects with their reasons.
 4. For each dimension, append members that are not stored yet, with ids
-   checked for collisions.
+   checked for collisions (the six dimensions are independent and load
+   concurrently, together with the rejects).
 5. Build the three facts against the dimensions as they now stand and write
-   them, tagged with the batch id and view date.
+   them, tagged with the batch id and view date (concurrently, with the
+   landed events).
 6. Write the rows appended per table to the batch log -- the commit marker.
 
 Every write replaces the batch's own partitions, so a crash anywhere before
@@ -20,7 +22,9 @@ independent of how records were split into batches.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -79,12 +83,23 @@ def load_dimension(warehouse: Warehouse, dimension: str, batch_keys: DataFrame,
     return warehouse.read_batch(dimension, batch_id).drop("batch_id")
 
 
+def run_together(*steps: Callable[[], object]) -> list:
+    """Run independent Spark jobs from a thread pool so their (often small)
+    stages share the cluster instead of running one after another."""
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def load_dimensions(warehouse: Warehouse, events: DataFrame, lookup: DataFrame,
-                    batch_id: str) -> dict[str, DataFrame]:
-    """Append the new members of all six dimensions, in order."""
+                    batch_id: str, also=()) -> dict[str, DataFrame]:
+    """Append the new members of all six dimensions (independent of each
+    other, so loaded together), plus any ``also`` steps."""
     members = batch_members(events, lookup)
-    return {dim: load_dimension(warehouse, dim, members[dim], batch_id)
-            for dim in DIMENSION_TABLES}
+    steps = [partial(load_dimension, warehouse, dim, members[dim], batch_id)
+             for dim in DIMENSION_TABLES]
+    done = run_together(*steps, *also)
+    return dict(zip(DIMENSION_TABLES, done))
 
 
 def build_facts(warehouse: Warehouse, events: DataFrame, lookup: DataFrame) -> dict:
@@ -123,20 +138,21 @@ def load_batch(warehouse: Warehouse, records: DataFrame, lookup: DataFrame, batc
     lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejects = rejected_records(records, distinct).withColumn("batch_id", F.lit(batch_id))
-        warehouse.write_side_table(REJECTS_TABLE, rejects, ["batch_id"])
+        write_rejects = partial(warehouse.write_side_table, REJECTS_TABLE, rejects, ["batch_id"])
+        load_dimensions(warehouse, events, lookup, batch_id, also=[write_rejects])
 
-        load_dimensions(warehouse, events, lookup, batch_id)
         facts = build_facts(warehouse, events, lookup)
-        for fact in FACT_TABLES:
-            warehouse.write_batch(fact, stored_fact(fact, facts[fact]), batch_id)
-
+        steps = [partial(warehouse.write_batch, fact, stored_fact(fact, facts[fact]), batch_id)
+                 for fact in FACT_TABLES]
         if land_events:
             landed = events.select(*LANDED_EVENT_COLUMNS).withColumn("batch_id", F.lit(batch_id))
-            warehouse.write_side_table(EVENTS_TABLE, landed, ["view_date", "batch_id"])
+            steps.append(partial(warehouse.write_side_table, EVENTS_TABLE, landed,
+                                 ["view_date", "batch_id"]))
         if skip_loaded_records:
             keys = (events.select(*RECORD_KEY).withColumn("batch_id", F.lit(batch_id))
                     .sortWithinPartitions("kafka_partition", "kafka_offset"))
-            warehouse.write_side_table(LOADED_TABLE, keys, ["batch_id"])
+            steps.append(partial(warehouse.write_side_table, LOADED_TABLE, keys, ["batch_id"]))
+        run_together(*steps)
 
         counts = reduce(DataFrame.unionByName, [
             warehouse.read_batch(t, batch_id).agg(F.count(F.lit(1)).alias("rows_appended"))

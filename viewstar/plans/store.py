@@ -6,10 +6,10 @@ written with dynamic partition overwrite: re-running a batch replaces exactly
 the partitions it wrote before, so a replay can never duplicate rows, and the
 rows a batch appended are one pruned partition read away.
 
-A warehouse can start from an existing one (``seed_dir``): tables that are not
-yet in the root are read from the seed, and copied into the root the first
-time they are written.  Missing tables read as empty with their declared
-columns.
+A warehouse can start from an existing one (``seed_dir``): the stored tables
+are a read-only base layer under batch id ``imported``, read together with
+everything written under the root, so nothing has to be copied before the
+first load.  Missing tables read as empty with their declared columns.
 """
 
 from __future__ import annotations
@@ -112,14 +112,20 @@ class Warehouse:
         fields.append(T.StructField("batch_id", T.StringType()))
         full = T.StructType(fields)
         path = self.path(table)
+        layers = []
         if self._exists(path):
             # Declaring the partition columns keeps batch ids strings even
             # when every id happens to look like a number.
-            return self.spark.read.schema(full).parquet(path)
+            layers.append(self.spark.read.schema(full).parquet(path))
         seed = self._seed_path(table)
         if seed:
-            return self._read_seed(table, seed)
-        return self.spark.createDataFrame([], full)
+            layers.append(self._read_seed(table, seed).select(*full.fieldNames()))
+        if not layers:
+            return self.spark.createDataFrame([], full)
+        out = layers[0]
+        for layer in layers[1:]:
+            out = out.unionByName(layer)
+        return out
 
     def read(self, table: str) -> DataFrame:
         """The table's own columns, every stored row as it stands."""
@@ -146,7 +152,6 @@ class Warehouse:
     def write_batch(self, table: str, df: DataFrame, batch_id: str) -> None:
         """Write a batch's rows of a table, replacing any earlier attempt."""
         check_batch_id(batch_id)
-        self._materialize_seed(table)
         self._write(table, df.withColumn("batch_id", F.lit(batch_id)))
 
     def write_side_table(self, name: str, df: DataFrame, partition_by) -> None:
@@ -164,9 +169,11 @@ class Warehouse:
         return self.spark.createDataFrame([], schema or "batch_id string")
 
     def copy_all(self) -> None:
-        """Copy every seed table into the root (an explicit import)."""
+        """Copy every seed table into the root, after which the seed is no
+        longer needed (an explicit import)."""
         for table in WAREHOUSE_TABLES:
             self._materialize_seed(table)
+        self.seed_dir = None
 
     # -- batch log -----------------------------------------------------------
     def batch_committed(self, batch_id: str) -> bool:

@@ -82,3 +82,11 @@ def table_path(tables_dir: str, name: str) -> str:
     """Path of a table stored as ``<tables_dir>/<name>.parquet``."""
     return os.path.join(tables_dir, f"{name}.parquet") if "://" not in tables_dir \
         else f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
