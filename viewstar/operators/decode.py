@@ -142,31 +142,31 @@ def parse_payloads(records: DataFrame, keep_payload: bool = False) -> DataFrame:
     value = F.col("value")
     trimmed = F.trim(value, F.lit(_JSON_SPACE))
     braced = trimmed.startswith("{") & trimmed.endswith("}")
-    parsed = records.withColumn(_J, F.from_json(value, TEXT_SCHEMA, {
-        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}))
-    is_object = F.coalesce(braced & F.col(_J).isNotNull() & _text(_CORRUPT).isNull(),
-                           F.lit(False))
-
-    fields = {name: _text(name) for name in STRING_FIELDS}
-    # store_id: a JSON integer, or a string holding one once surrounding white
-    # space is removed (both arrive as the same text).
-    fields["store_id"] = _integer_text(_text("store_id"), "int", r"^\s*[+-]?[0-9]+\s*$")
-    # time_stamp: an integer or a string of digits.
-    fields["time_stamp"] = _integer_text(_text("time_stamp"), "bigint", r"^[0-9]+$")
-    fields["email_address"] = F.coalesce(_text("email_address"), _text("email"))
-    option_text = _text("option")
-    fields["option"] = F.when(F.ltrim(option_text).startswith("["),
-                              F.from_json(option_text, OPTION_TYPE))
-
+    parsed = (records
+              .withColumn(_J, F.from_json(value, TEXT_SCHEMA, {
+                  "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}))
+              .withColumn("is_object", F.coalesce(
+                  braced & F.col(_J).isNotNull() & _text(_CORRUPT).isNull(), F.lit(False))))
     passthrough = [c for c in records.columns if c != "value"]
-    out = parsed.select(
-        *passthrough,
-        *([value] if keep_payload else []),
-        _one_row(is_object.alias("is_object"),
-                 *[F.when(is_object, fields[name]).alias(name) for name in EVENT_FIELDS]),
-    )
+    # The one-row generator over the parsed struct is a barrier: filters on
+    # decoded fields stay above it, so the payload is parsed once per record
+    # (a projection would let the optimizer inline the parse into every
+    # pushed-down predicate).
+    texts = parsed.select(*passthrough, *([value] if keep_payload else []), "is_object",
+                          F.inline(F.array(F.col(_J))))
+    option_text = F.col("option")
+    typed = texts.withColumns({
+        # store_id: a JSON integer, or a string holding one once surrounding
+        # white space is removed (both arrive as the same text).
+        "store_id": _integer_text(F.col("store_id"), "int", r"^\s*[+-]?[0-9]+\s*$"),
+        # time_stamp: an integer or a string of digits.
+        "time_stamp": _integer_text(F.col("time_stamp"), "bigint", r"^[0-9]+$"),
+        "email_address": F.coalesce(F.col("email_address"), F.col("email")),
+        "option": F.when(F.ltrim(option_text).startswith("["),
+                         F.from_json(option_text, OPTION_TYPE)),
+    }).drop("email", _CORRUPT)
     day = local_date("local_time")
-    return (out
+    return (typed
             .withColumn("view_date", day)
             .withColumn("view_hour", local_hour("local_time"))
             .withColumn("reason",
