@@ -50,6 +50,10 @@ CASES = [
     (jobs.shared_tld_fanout_audit, sql.SHARED_TLD_FANOUT_SQL),
     (jobs.late_event_report, sql.LATE_EVENTS_SQL),
     (jobs.hourly_daily_reconciliation, sql.HOURLY_DAILY_RECONCILIATION_SQL),
+    (jobs.device_sessions, sql.DEVICE_SESSIONS_SQL),
+    (jobs.session_summary_daily, sql.SESSION_SUMMARY_SQL),
+    (jobs.product_co_views, sql.PRODUCT_CO_VIEWS_SQL),
+    (jobs.hourly_view_anomalies, sql.HOURLY_VIEW_ANOMALIES_SQL),
 ]
 
 

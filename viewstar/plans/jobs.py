@@ -651,3 +651,65 @@ def archive_raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
         maintenance.append_new_records(spark, table, rows,
                                        ["kafka_partition", "kafka_offset"], "arrival_date")
     return maintenance.archive_summary(spark.read.parquet(table))
+
+
+# -- behavioural analytics ------------------------------------------------------------------
+def device_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's views split into sessions at 30 minutes of inactivity."""
+    from viewstar.operators import analytics
+    return analytics.device_sessions(accepted(spark, tables_dir, ["device_id", "time_stamp"]))
+
+
+def session_summary_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily session counts, views per session and single-view share."""
+    from viewstar.operators import analytics
+    sessions = analytics.device_sessions(accepted(spark, tables_dir, ["device_id", "time_stamp"]))
+    return analytics.session_summary_daily(sessions)
+
+
+def product_co_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product pairs viewed by one device on one day, in two or more baskets."""
+    from viewstar.operators import analytics
+    ev = accepted(spark, tables_dir, ["device_id", "view_date", "product_id"])
+    return analytics.product_co_views(ev)
+
+
+def device_identity_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices linked by shared addresses or e-mails, as connected components."""
+    from viewstar.operators import analytics
+    ev = accepted(spark, tables_dir, ["device_id", "ip", "email_address"])
+    return analytics.device_identity_graph(ev)
+
+
+def host_referral_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of hosts in the referrer-to-page traffic graph."""
+    from viewstar.operators import analytics
+    ev = accepted(spark, tables_dir, ["referrer_host", "current_host"])
+    return analytics.host_referral_rank(ev)
+
+
+def approx_distinct_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct devices per store and day."""
+    from viewstar.operators import analytics
+    ev = accepted(spark, tables_dir, ["store_id", "view_date", "device_id"])
+    return analytics.approx_distinct_devices(ev)
+
+
+def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heavy-hitter products of the whole stream, in one bounded-memory pass."""
+    from viewstar.operators import analytics
+    return analytics.approx_top_products(accepted(spark, tables_dir, ["product_id"]))
+
+
+def approx_view_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, approximate quantiles of views per device."""
+    from viewstar.operators import analytics
+    ev = accepted(spark, tables_dir, ["view_date", "device_id"])
+    return analytics.approx_view_quantiles(ev)
+
+
+def hourly_view_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product-hours far above the same hour of the previous seven days."""
+    from viewstar.operators import analytics
+    ev = accepted(spark, tables_dir, ["product_id", "view_date", "view_hour"])
+    return analytics.hourly_view_anomalies(ev)

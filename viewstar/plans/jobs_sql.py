@@ -446,3 +446,54 @@ SELECT dates.view_date, coalesce(h.n, 0) AS hourly_views, coalesce(y.n, 0) AS da
 FROM dates LEFT JOIN h ON h.view_date = dates.view_date
 LEFT JOIN y ON y.view_date = dates.view_date
 """
+
+_SESSION_IDS = """,
+v AS (SELECT device_id, time_stamp AS ts FROM accepted
+      WHERE device_id IS NOT NULL AND time_stamp IS NOT NULL),
+o AS (SELECT device_id, ts,
+             CASE WHEN lag(ts) OVER (PARTITION BY device_id ORDER BY ts) IS NULL
+                    OR ts - lag(ts) OVER (PARTITION BY device_id ORDER BY ts) > 1800
+                  THEN 1 ELSE 0 END AS s
+      FROM v),
+g AS (SELECT device_id, ts,
+             sum(s) OVER (PARTITION BY device_id ORDER BY ts
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+      FROM o),
+sessions AS (SELECT device_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS views
+             FROM g GROUP BY device_id, sid)"""
+
+DEVICE_SESSIONS_SQL = "WITH" + _EVENTS + _SESSION_IDS + """
+SELECT device_id, to_timestamp(first_ts) AS session_start, to_timestamp(last_ts) AS session_end,
+       views
+FROM sessions
+"""
+
+SESSION_SUMMARY_SQL = "WITH" + _EVENTS + _SESSION_IDS + """
+SELECT DATE '1970-01-01' + CAST(floor(first_ts / 86400) AS INTEGER) AS session_date,
+       count(*) AS sessions, CAST(sum(views) AS BIGINT) AS views,
+       CAST(sum(CASE WHEN views = 1 THEN 1 ELSE 0 END) AS BIGINT) AS single_view_sessions,
+       sum(views) / count(*) AS avg_views, avg(last_ts - first_ts) AS avg_seconds
+FROM sessions GROUP BY 1
+"""
+
+PRODUCT_CO_VIEWS_SQL = "WITH" + _EVENTS + """,
+b AS (SELECT DISTINCT device_id, view_date, product_id FROM accepted
+      WHERE device_id IS NOT NULL AND product_id IS NOT NULL)
+SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS baskets
+FROM b x JOIN b y ON x.device_id = y.device_id AND x.view_date = y.view_date
+ AND x.product_id < y.product_id
+GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+HOURLY_VIEW_ANOMALIES_SQL = "WITH" + _EVENTS + """,
+v AS (SELECT product_id, view_date, view_hour AS hour, count(*) AS views FROM accepted
+      WHERE product_id IS NOT NULL GROUP BY 1, 2, 3),
+s AS (SELECT a.product_id, a.view_date, a.hour, a.views,
+             coalesce(sum(b.views), 0) AS s1, coalesce(sum(b.views * b.views), 0) AS s2
+      FROM v a LEFT JOIN v b ON a.product_id = b.product_id AND a.hour = b.hour
+       AND b.view_date BETWEEN a.view_date - 7 AND a.view_date - 1
+      GROUP BY 1, 2, 3, 4)
+SELECT product_id, view_date, CAST(hour AS INTEGER) AS hour, views, s1 / 7.0 AS baseline_mean,
+       (7 * views - s1) / sqrt(7 * s2 - s1 * s1) AS z
+FROM s WHERE 7 * s2 - s1 * s1 > 0 AND (7 * views - s1) / sqrt(7 * s2 - s1 * s1) > 3
+"""
