@@ -713,3 +713,34 @@ def hourly_view_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     from viewstar.operators import analytics
     ev = accepted(spark, tables_dir, ["product_id", "view_date", "view_hour"])
     return analytics.hourly_view_anomalies(ev)
+
+
+# -- learned jobs -------------------------------------------------------------------------------
+# Views before this day train the recommender; later views are held out.
+RECOMMENDATION_CUTOFF = "2024-06-14"
+# Last day of history for the store forecasts.
+FORECAST_LAST_TRAINING_DAY = "2024-06-13"
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str,
+                            cutoff: str = RECOMMENDATION_CUTOFF) -> DataFrame:
+    """Ten unseen products per device, learned from implicit view feedback."""
+    from viewstar.operators import models
+    ev = accepted(spark, tables_dir, ["device_id", "product_id", "view_date"])
+    recs, _ = models.recommend_products(ev, cutoff)
+    return recs
+
+
+def daily_views_forecast(spark: SparkSession, tables_dir: str,
+                         last_training_day: str = FORECAST_LAST_TRAINING_DAY) -> DataFrame:
+    """Each store's forecast daily views for the next three days."""
+    from viewstar.operators import models
+    ev = accepted(spark, tables_dir, ["store_id", "view_date"])
+    return models.forecast_daily_views(ev, last_training_day)
+
+
+def device_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Behavioural segments of devices from their hour and browsing profile."""
+    from viewstar.operators import models
+    ev = accepted(spark, tables_dir, ["device_id", "view_hour", "product_id"])
+    return models.device_segments(ev)
