@@ -90,6 +90,26 @@ def _rule_chain(ua: Column, rules, fallback: Column) -> Column:
     return fallback if expr is None else expr.otherwise(fallback)
 
 
+def _cached(builder):
+    """Build a rule expression once per Spark context and input column name:
+    a rule chain is hundreds of expression nodes, each a call into the JVM."""
+    cache: dict = {}
+
+    def build(user_agent: Column | str, rules=None) -> Column:
+        if rules is not None or not isinstance(user_agent, str):
+            return builder(user_agent, rules)
+        from pyspark import SparkContext
+        key = (id(SparkContext._active_spark_context), user_agent)
+        if key not in cache:
+            cache[key] = builder(user_agent, None)
+        return cache[key]
+
+    build.__doc__ = builder.__doc__
+    build.__name__ = builder.__name__
+    return build
+
+
+@_cached
 def browser_family(user_agent: Column | str, rules=None) -> Column:
     """Browser family; NULL or empty agents are ``Other``."""
     ua = _col(user_agent)
@@ -101,6 +121,7 @@ def browser_family(user_agent: Column | str, rules=None) -> Column:
             .otherwise(chain))
 
 
+@_cached
 def os_family(user_agent: Column | str, rules=None) -> Column:
     """Operating-system family; NULL or empty agents are ``Other``."""
     ua = _col(user_agent)

@@ -26,7 +26,7 @@ from viewstar.plans import load as loader
 from viewstar.plans.store import STORED_NAMES, Warehouse
 from viewstar.session import fresh_dir, table_path
 from viewstar.sources.lookup import read_lookup_table, tld_lookup
-from viewstar.sources.records import read_view_records
+from viewstar.sources import records as record_source
 
 # The day the daily dashboards open on, and the day of the stored warehouse
 # that its own reports open on.
@@ -36,7 +36,7 @@ WAREHOUSE_REPORT_DAY = "2024-05-20"
 
 # -- shared inputs -------------------------------------------------------------
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_view_records(spark, tables_dir)
+    return record_source.read_view_records(spark, tables_dir)
 
 
 def lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
