@@ -225,6 +225,15 @@ def classify(records: DataFrame, columns=(), distinct: bool = True) -> DataFrame
     return _select_distinct(events(records), ["reason", *columns], distinct)
 
 
+def classify_with_rejects(records: DataFrame, columns=(), distinct: bool = True) -> DataFrame:
+    """Every distinct record with ``reason``, the requested columns and
+    ``rejected_value`` -- the payload as given, kept only for rejected records
+    so accepted rows stay narrow.  One decode serves both outputs of a load."""
+    ev = events(records, keep_payload=True).withColumn(
+        "rejected_value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    return _select_distinct(ev, ["reason", "rejected_value", *columns], distinct)
+
+
 def rejected_records(records: DataFrame, distinct: bool = True) -> DataFrame:
     """Records that cannot load, with their reason and the payload as given."""
     bad = events(records, keep_payload=True).where(F.col("reason").isNotNull())

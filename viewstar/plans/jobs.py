@@ -192,11 +192,22 @@ _DIM_OUTPUT = {
 }
 
 
+def _decoded_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accepted events a load needs, decoded once and kept for its steps."""
+    from pyspark import StorageLevel
+    ev = accepted(spark, tables_dir, loader.LOAD_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    ev.count()
+    return ev
+
+
 def _load_one_dimension(spark: SparkSession, tables_dir: str, dimension: str) -> DataFrame:
     wh = new_warehouse(spark, tables_dir, dimension)
-    ev = accepted(spark, tables_dir, loader.LOAD_COLUMNS)
+    ev = _decoded_batch(spark, tables_dir)
     members = dimensions.batch_members(ev, lookup(spark, tables_dir))
     appended = loader.load_dimension(wh, dimension, members[dimension], "batch-0")
+    # The appended members are read back from the written table, so the
+    # decoded batch can be released.
+    ev.unpersist()
     return appended.select(*_DIM_OUTPUT[dimension])
 
 
@@ -243,7 +254,7 @@ _FACT_OUTPUT = {
 
 def _load_one_fact(spark: SparkSession, tables_dir: str, fact: str) -> DataFrame:
     wh = new_warehouse(spark, tables_dir, fact)
-    ev = accepted(spark, tables_dir, loader.LOAD_COLUMNS)
+    ev = _decoded_batch(spark, tables_dir)
     lk = lookup(spark, tables_dir)
     loader.load_dimensions(wh, ev, lk, "batch-0")
     rows = loader.build_facts(wh, ev, lk)[fact]

@@ -30,7 +30,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewstar.operators.decode import RECORD_KEY, accepted, rejected_records
+from viewstar.operators.decode import RECORD_KEY, classify_with_rejects
 from viewstar.operators.dimensions import (batch_members, checked_ids,
                                            new_dimension_members, with_ids)
 from viewstar.operators.facts import (fact_country_store, fact_daily, fact_hourly,
@@ -131,13 +131,21 @@ def load_batch(warehouse: Warehouse, records: DataFrame, lookup: DataFrame, batc
     if warehouse.batch_committed(batch_id):
         return _zero_counts(spark)
 
-    events = accepted(records, LOAD_COLUMNS, distinct)
+    classified = classify_with_rejects(records, LOAD_COLUMNS, distinct)
     if skip_loaded_records:
-        events = _not_loaded(warehouse, events)
-    events = events.persist(StorageLevel.MEMORY_AND_DISK)
+        classified = _not_loaded(warehouse, classified)
+    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rejects = rejected_records(records, distinct).withColumn("batch_id", F.lit(batch_id))
+        # Materialise the decoded batch once: the concurrent jobs below would
+        # otherwise each decode the same uncached partitions.
+        classified.count()
+        events = (classified.where(F.col("reason").isNull())
+                  .drop("reason", "rejected_value"))
+        rejects = (classified.where(F.col("reason").isNotNull())
+                   .select("kafka_partition", "kafka_offset", "reason",
+                           F.col("rejected_value").alias("value"))
+                   .withColumn("batch_id", F.lit(batch_id)))
         write_rejects = partial(warehouse.write_side_table, REJECTS_TABLE, rejects, ["batch_id"])
         load_dimensions(warehouse, events, lookup, batch_id, also=[write_rejects])
 
@@ -160,7 +168,7 @@ def load_batch(warehouse: Warehouse, records: DataFrame, lookup: DataFrame, batc
             for t in WAREHOUSE_TABLES])
         warehouse.commit_batch(batch_id, counts)
     finally:
-        events.unpersist()
+        classified.unpersist()
         lookup.unpersist()
     return (warehouse.batch_log()
             .where(F.col("batch_id") == batch_id)
