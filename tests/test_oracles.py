@@ -54,6 +54,8 @@ CASES = [
     (jobs.session_summary_daily, sql.SESSION_SUMMARY_SQL),
     (jobs.product_co_views, sql.PRODUCT_CO_VIEWS_SQL),
     (jobs.hourly_view_anomalies, sql.HOURLY_VIEW_ANOMALIES_SQL),
+    (jobs.rejects_by_cause, sql.REJECTS_BY_CAUSE_SQL),
+    (jobs.warehouse_country_day_views, sql.WAREHOUSE_COUNTRY_DAY_VIEWS_SQL),
 ]
 
 

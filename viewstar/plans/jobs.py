@@ -755,3 +755,17 @@ def device_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     from viewstar.operators import models
     ev = accepted(spark, tables_dir, ["device_id", "view_hour", "product_id"])
     return models.device_segments(ev)
+
+
+# -- further audits --------------------------------------------------------------------------
+def rejects_by_cause(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected records per arrival day, reason and the local_time rule broken."""
+    cl = decode.classify(records(spark, tables_dir), ["local_time", "arrival_date"])
+    return audits.rejects_by_cause(cl)
+
+
+def warehouse_country_day_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored views per country and day from the daily fact."""
+    return audits.warehouse_country_day_views(stored(spark, tables_dir, "fact_every_day"),
+                                              stored(spark, tables_dir, "dim_country"),
+                                              stored(spark, tables_dir, "dim_date"))

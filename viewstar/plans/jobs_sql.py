@@ -497,3 +497,29 @@ SELECT product_id, view_date, CAST(hour AS INTEGER) AS hour, views, s1 / 7.0 AS
        (7 * views - s1) / sqrt(7 * s2 - s1 * s1) AS z
 FROM s WHERE 7 * s2 - s1 * s1 > 0 AND (7 * views - s1) / sqrt(7 * s2 - s1 * s1) > 3
 """
+
+REJECTS_BY_CAUSE_SQL = "WITH" + _EVENTS + """
+SELECT DATE '1970-01-01' + arrival_day AS arrival_date, reason,
+       CASE WHEN reason = 'bad_json' THEN 'json'
+            WHEN local_time IS NULL THEN 'absent_or_null'
+            WHEN regexp_matches(local_time, '^\\s|\\s$') THEN 'padded'
+            WHEN regexp_matches(local_time, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T') THEN 't_separator'
+            WHEN regexp_matches(local_time,
+                 '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[.,][0-9]+$')
+                 THEN 'fraction'
+            WHEN regexp_matches(local_time, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN 'date_only'
+            WHEN regexp_matches(local_time, '^[0-9]{4}-[0-9]{2}-[0-9]{2} 24:') THEN 'hour_24'
+            WHEN regexp_matches(local_time,
+                 '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$') THEN 'calendar'
+            ELSE 'other' END AS cause,
+       count(*) AS records
+FROM events WHERE reason IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+WAREHOUSE_COUNTRY_DAY_VIEWS_SQL = """
+SELECT k.country_name, make_date(d.year, d.month, d.day) AS view_date, count(*) AS views
+FROM wh_fact_day f
+JOIN wh_date d ON f.date_id = d.id AND d.hour = 24
+JOIN wh_country k ON f.country_id = k.id
+GROUP BY 1, 2
+"""
