@@ -1,4 +1,4 @@
-"""Row comparison helpers: Spark results against DuckDB reference SQL."""
+"""Row comparison helpers: Spark results against DuckDB SQL."""
 
 from __future__ import annotations
 

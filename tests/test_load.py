@@ -114,7 +114,7 @@ def test_loads_on_top_of_a_stored_warehouse(spark, sf0001):
 def test_lookup_csv_layout(spark):
     folder = tempfile.mkdtemp(prefix="lookup-")
     path = os.path.join(folder, "countries.csv")
-    # Made-up lookup rows in the original file's layout.
+    # Made-up lookup rows in the lookup file's CSV layout.
     with open(path, "w", encoding="utf-8") as fh:
         fh.write('country, tld\n"Korea, Republic of", .kr\nFrance, .fr\n"Réunion", .re\n'
                  'Outre-Mer, .fr\nFrance, .fr\n')

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as the SQL on DuckDB."""
+"""Every job with DuckDB SQL stating its result returns the same rows."""
 
 from __future__ import annotations
 
@@ -59,18 +59,18 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,reference", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, sf001, job, reference):
+@pytest.mark.parametrize("job,expected_sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql(spark, sf001, job, expected_sql):
     got = job(spark, sf001).collect()
-    want = duckdb_rows(sf001, reference)
+    want = duckdb_rows(sf001, expected_sql)
     ok, why = rows_match(got, want)
     assert ok, why
 
 
-@pytest.mark.parametrize("job,reference", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, job, reference):
+@pytest.mark.parametrize("job,expected_sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql_on_odd_rows(spark, odd_dir, job, expected_sql):
     """The same on tables with NULLs, repeated rows and repeated keys."""
     got = job(spark, odd_dir).collect()
-    want = duckdb_rows(odd_dir, reference)
+    want = duckdb_rows(odd_dir, expected_sql)
     ok, why = rows_match(got, want)
     assert ok, why

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewstar.operators.common import with_totals
 from viewstar.session import shared_dir
 
 # -- sessions ------------------------------------------------------------------------------
@@ -226,7 +227,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
         dangling = (r.where(~F.col("has_out"))
                     .agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dangling")))
         return (r.select("node", "has_out", F.col("rank").alias("old"))
-                .join(contrib, "node", "left").crossJoin(F.broadcast(dangling))
+                .join(contrib, "node", "left").transform(lambda df: with_totals(df, dangling))
                 .select("node", "has_out",
                         (F.lit((1 - damping) / n)
                          + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0))

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs in :mod:`viewstar.plans.jobs`, in DuckDB's dialect.
+"""DuckDB SQL stating what jobs in :mod:`viewstar.plans.jobs` return.
 
 Each constant states, independently of the Spark code, what one job returns
 over the same tables registered as views under their names (``view_records``,

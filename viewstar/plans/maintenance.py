@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from viewstar.functions.timeutil import utc_date
 from viewstar.operators.audits import DIMENSION_KEYS, FACT_REFERENCES
+from viewstar.operators.common import with_totals
 from viewstar.operators.dimensions import checked_ids, explode_day_hours, with_ids
 from viewstar.plans.store import (DIMENSION_TABLES, FACT_TABLES, WAREHOUSE_TABLES,
                                   Warehouse, check_batch_id)
@@ -105,7 +106,7 @@ def compact_facts(source: Warehouse, target: Warehouse, rows_per_file: int = 1_0
                   .agg(F.count(F.lit(1)).alias("_n"))
                   .withColumn("_files", F.greatest(F.lit(1),
                                                    F.ceil(F.col("_n") / rows_per_file))))
-        salted = (closed_days.join(F.broadcast(leaves.select("view_date", "batch_id", "_files")),
+        salted = (closed_days.join(leaves.select("view_date", "batch_id", "_files"),
                                    ["view_date", "batch_id"])
                   .withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.col("_files"))))
         compacted = salted.repartition("view_date", "batch_id", "_salt").drop("_files", "_salt")
@@ -117,8 +118,8 @@ def compact_facts(source: Warehouse, target: Warehouse, rows_per_file: int = 1_0
         results.append((fact, rows.select(*data_cols), after.select(*data_cols)))
     out = [spark.createDataFrame([], "table_name string, rows_before bigint, rows_after bigint")]
     for fact, before, after in results:
-        out.append(before.agg(F.count(F.lit(1)).alias("rows_before"))
-                   .crossJoin(after.agg(F.count(F.lit(1)).alias("rows_after")))
+        out.append(with_totals(before.agg(F.count(F.lit(1)).alias("rows_before")),
+                               after.agg(F.count(F.lit(1)).alias("rows_after")))
                    .select(F.lit(fact).alias("table_name"), "rows_before", "rows_after"))
     return reduce(DataFrame.unionByName, out)
 

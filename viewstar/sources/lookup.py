@@ -1,7 +1,7 @@
 """The country lookup: which countries own a top-level domain.
 
 The source file has two columns under the header ``country, tld``; TLD values
-keep the leading space and dot of the original layout (`` .fr``) and names
+keep a leading space and a dot (`` .fr``) and names
 are quoted when they hold commas.  A domain may belong to several countries,
 and a country may own several domains.
 """
@@ -21,7 +21,7 @@ LOOKUP_FILE_SCHEMA = T.StructType([
 
 
 def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the lookup file in its original CSV layout as (country, tld)."""
+    """Read the lookup file (CSV, header ``country, tld``) as (country, tld)."""
     return (spark.read.schema(LOOKUP_FILE_SCHEMA)
             .option("header", "true")
             .option("quote", '"')
