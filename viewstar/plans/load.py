@@ -58,17 +58,28 @@ def _zero_counts(spark) -> DataFrame:
                                  "table_name string, rows_appended bigint")
 
 
+# Record keys are filed in blocks of this many offsets per topic partition, so
+# a batch's lookup reads only the blocks its offsets fall in.
+OFFSET_BLOCK = 1_000_000
+LOADED_SCHEMA = "kafka_offset bigint, batch_id string, kafka_partition int, offset_block bigint"
+
+
+def _offset_block() -> F.Column:
+    return F.floor(F.col("kafka_offset") / OFFSET_BLOCK).cast("bigint")
+
+
 def _not_loaded(warehouse: Warehouse, events: DataFrame) -> DataFrame:
-    """Events whose record key no earlier batch loaded.  The ledger read is
-    restricted to the batch's offset range, which Parquet statistics turn into
-    skipped files and row groups."""
-    loaded = warehouse.read_side_table(
-        LOADED_TABLE, "kafka_partition int, kafka_offset bigint, batch_id string")
+    """Events whose record key no earlier batch loaded.  The ledger is
+    partitioned by (topic partition, offset block); the read is restricted to
+    the blocks of the batch's offset range (partition pruning) and to the
+    range itself (Parquet statistics skip the rest)."""
+    loaded = warehouse.read_side_table(LOADED_TABLE, LOADED_SCHEMA)
     bounds = events.agg(F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi"))
     lo, hi = bounds.first()
     if lo is None:
         return events
-    seen = (loaded.where(F.col("kafka_offset").between(lo, hi))
+    seen = (loaded.where(F.col("offset_block").between(lo // OFFSET_BLOCK, hi // OFFSET_BLOCK)
+                         & F.col("kafka_offset").between(lo, hi))
             .select(*RECORD_KEY).distinct())
     return events.join(seen, RECORD_KEY, "left_anti")
 
@@ -157,9 +168,13 @@ def load_batch(warehouse: Warehouse, records: DataFrame, lookup: DataFrame, batc
             steps.append(partial(warehouse.write_side_table, EVENTS_TABLE, landed,
                                  ["view_date", "batch_id"]))
         if skip_loaded_records:
+            # Appended, never overwritten: a replay only repeats keys.
             keys = (events.select(*RECORD_KEY).withColumn("batch_id", F.lit(batch_id))
+                    .withColumn("offset_block", _offset_block())
                     .sortWithinPartitions("kafka_partition", "kafka_offset"))
-            steps.append(partial(warehouse.write_side_table, LOADED_TABLE, keys, ["batch_id"]))
+            steps.append(lambda: keys.write.mode("append")
+                         .partitionBy("kafka_partition", "offset_block")
+                         .parquet(warehouse.path(LOADED_TABLE)))
         run_together(*steps)
 
         counts = reduce(DataFrame.unionByName, [
