@@ -128,3 +128,12 @@ def test_missing_table_reads_empty(spark):
     df = wh.read("dim_product")
     assert df.count() == 0 and df.columns == ["id", "product_id"]
     assert table_path("/x", "t").endswith("t.parquet")
+
+
+def test_empty_first_batch(spark):
+    wh = _warehouse(spark)
+    empty = spark.createDataFrame([], "kafka_partition int, kafka_offset bigint, "
+                                      "kafka_ts timestamp, value string")
+    counts = _counts(load_batch(wh, empty, _lookup(spark), "b0", skip_loaded_records=True))
+    assert set(counts.values()) == {0}
+    assert wh.read("fact_every_hour").count() == 0
