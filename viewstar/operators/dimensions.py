@@ -83,20 +83,34 @@ def country_pairs(events: DataFrame, lookup: DataFrame) -> DataFrame:
     return counts.join(lookup, "domain", "inner").select("domain", "country", "views")
 
 
+# Event columns each dimension's natural keys come from.
+MEMBER_COLUMNS = {
+    "dim_product": ["product_id"],
+    "dim_store": ["store_id"],
+    "dim_referrer_url": ["referrer_host"],
+    "dim_user_agent": ["os", "browser"],
+    "dim_date": ["year", "month", "day"],
+    "dim_country": ["domain"],
+}
+
+
+def dimension_members(dimension: str, events: DataFrame,
+                      lookup: DataFrame | None = None) -> DataFrame:
+    """A batch's natural keys of one dimension, before comparison with storage
+    (``events`` needs only that dimension's ``MEMBER_COLUMNS``)."""
+    if dimension == "dim_referrer_url":
+        return events.select(F.col("referrer_host").alias("referrer_url"))
+    if dimension == "dim_country":
+        return (events.select("domain").distinct()
+                .join(lookup, "domain", "inner")
+                .select("domain", F.col("country").alias("country_name")))
+    return events.select(*MEMBER_COLUMNS[dimension])
+
+
 def batch_members(events: DataFrame, lookup: DataFrame | None = None) -> dict[str, DataFrame]:
     """A batch's natural keys per dimension, before comparison with storage."""
-    out = {
-        "dim_product": events.select("product_id"),
-        "dim_store": events.select("store_id"),
-        "dim_referrer_url": events.select(F.col("referrer_host").alias("referrer_url")),
-        "dim_user_agent": events.select("os", "browser"),
-        "dim_date": events.select("year", "month", "day"),
-    }
-    if lookup is not None:
-        out["dim_country"] = (events.select("domain").distinct()
-                              .join(lookup, "domain", "inner")
-                              .select("domain", F.col("country").alias("country_name")))
-    return out
+    dims = [d for d in MEMBER_COLUMNS if d != "dim_country" or lookup is not None]
+    return {d: dimension_members(d, events, lookup) for d in dims}
 
 
 def new_dimension_members(dimension: str, batch: DataFrame, stored: DataFrame) -> DataFrame:

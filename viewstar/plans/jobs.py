@@ -202,12 +202,9 @@ def _decoded_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _load_one_dimension(spark: SparkSession, tables_dir: str, dimension: str) -> DataFrame:
     wh = new_warehouse(spark, tables_dir, dimension)
-    ev = _decoded_batch(spark, tables_dir)
-    members = dimensions.batch_members(ev, lookup(spark, tables_dir))
-    appended = loader.load_dimension(wh, dimension, members[dimension], "batch-0")
-    # The appended members are read back from the written table, so the
-    # decoded batch can be released.
-    ev.unpersist()
+    ev = accepted(spark, tables_dir, dimensions.MEMBER_COLUMNS[dimension])
+    members = dimensions.dimension_members(dimension, ev, lookup(spark, tables_dir))
+    appended = loader.load_dimension(wh, dimension, members, "batch-0")
     return appended.select(*_DIM_OUTPUT[dimension])
 
 
