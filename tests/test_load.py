@@ -137,3 +137,13 @@ def test_empty_first_batch(spark):
     counts = _counts(load_batch(wh, empty, _lookup(spark), "b0", skip_loaded_records=True))
     assert set(counts.values()) == {0}
     assert wh.read("fact_every_hour").count() == 0
+
+
+def test_committed_reads_hide_unfinished_batches(spark):
+    wh = _warehouse(spark)
+    load_batch(wh, _batch(spark), _lookup(spark), "b1").collect()
+    wh.write_batch("fact_every_hour",
+                   wh.read("fact_every_hour").limit(3).withColumn("view_date", F.lit(None)
+                                                                  .cast("date")), "b2")
+    assert wh.read_all("fact_every_hour").count() == 17
+    assert wh.read_committed("fact_every_hour").count() == 14

@@ -131,6 +131,13 @@ class Warehouse:
         """The table's own columns, every stored row as it stands."""
         return self.read_all(table).select(*schema_of(table).fieldNames())
 
+    def read_committed(self, table: str) -> DataFrame:
+        """Rows of batches the batch log marks done (and imported rows): what
+        a reader should see while a load may be half way through a batch."""
+        done = self.batch_log().select("batch_id").distinct()
+        imported = self.spark.createDataFrame([(SEED_BATCH,)], "batch_id string")
+        return self.read_all(table).join(done.unionByName(imported), "batch_id", "left_semi")
+
     def read_batch(self, table: str, batch_id: str) -> DataFrame:
         return self.read_all(table).where(F.col("batch_id") == check_batch_id(batch_id))
 

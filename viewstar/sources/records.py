@@ -50,6 +50,14 @@ def read_view_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_landed_records(spark, table_path(tables_dir, "view_records"))
 
 
+def read_landed_events(spark: SparkSession, path: str) -> DataFrame:
+    """Accepted events already decoded and landed as Parquet partitioned by
+    ``view_date`` (see ``land_decoded_events`` and the warehouse's ``events``
+    table).  Reports fed from it skip JSON decoding, and a filter on
+    ``view_date`` prunes whole partitions."""
+    return spark.read.parquet(path)
+
+
 def _from_kafka(df: DataFrame) -> DataFrame:
     return df.select(
         F.col("partition").alias("kafka_partition"),
