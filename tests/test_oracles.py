@@ -56,6 +56,18 @@ CASES = [
     (jobs.hourly_view_anomalies, sql.HOURLY_VIEW_ANOMALIES_SQL),
     (jobs.rejects_by_cause, sql.REJECTS_BY_CAUSE_SQL),
     (jobs.warehouse_country_day_views, sql.WAREHOUSE_COUNTRY_DAY_VIEWS_SQL),
+    (jobs.stream_hourly_product_views, sql.STREAM_HOURLY_VIEWS_SQL),
+    (jobs.live_top_products, sql.LIVE_TOP_PRODUCTS_SQL),
+    (jobs.trending_products_windows, sql.TRENDING_WINDOWS_SQL),
+    (jobs.backfill_warehouse, sql.BACKFILL_DAILY_SQL),
+    (jobs.land_decoded_events, sql.LANDED_EVENTS_SQL),
+    (jobs.archive_raw_records, sql.RAW_ARCHIVE_SQL),
+    (jobs.daily_product_views_upsert, sql.DAILY_PRODUCT_VIEWS_SQL),
+    (jobs.surrogate_keys, sql.SURROGATE_KEYS_SQL),
+    (jobs.repair_date_dimension, sql.MISSING_DAY_HOURS_SQL),
+    (jobs.dedupe_dimension_members, sql.DUPLICATE_MEMBERS_SQL),
+    (jobs.read_warehouse_table, sql.STORED_PRODUCTS_SQL),
+    (jobs.append_warehouse_table, sql.APPENDED_PRODUCTS_SQL),
 ]
 
 

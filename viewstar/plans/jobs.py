@@ -534,17 +534,19 @@ def stream_to_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backfill_warehouse(spark: SparkSession, tables_dir: str,
                        batch_id: str = "backfill") -> DataFrame:
-    """All landed records loaded as one bounded batch; views and daily-fact
-    rows per view date."""
+    """All landed records loaded as one bounded batch; per view date, the
+    views loaded and the country rows they make (one per country owning the
+    page's domain, one where none does)."""
     wh = new_warehouse(spark, tables_dir, "backfill")
-    loader.load_batch(wh, records(spark, tables_dir), lookup(spark, tables_dir), batch_id,
+    lk = lookup(spark, tables_dir)
+    loader.load_batch(wh, records(spark, tables_dir), lk, batch_id,
                       skip_loaded_records=True).collect()
-    views = (wh.read_side_table(loader.EVENTS_TABLE).where(F.col("batch_id") == batch_id)
-             .groupBy("view_date").agg(F.count(F.lit(1)).alias("views")))
-    rows = (wh.read_batch("fact_every_day", batch_id)
-            .groupBy("view_date").agg(F.count(F.lit(1)).alias("country_rows")))
-    return views.join(rows, "view_date", "left").select(
-        "view_date", "views", F.coalesce("country_rows", F.lit(0)).alias("country_rows"))
+    owners = lk.groupBy("domain").agg(F.count(F.lit(1)).alias("owners"))
+    loaded = wh.read_side_table(loader.EVENTS_TABLE).where(F.col("batch_id") == batch_id)
+    return (loaded.join(owners, "domain", "left")
+            .groupBy("view_date")
+            .agg(F.count(F.lit(1)).alias("views"),
+                 F.sum(F.coalesce("owners", F.lit(1))).cast("bigint").alias("country_rows")))
 
 
 def live_top_products(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

@@ -523,3 +523,96 @@ JOIN wh_date d ON f.date_id = d.id AND d.hour = 24
 JOIN wh_country k ON f.country_id = k.id
 GROUP BY 1, 2
 """
+
+STREAM_HOURLY_VIEWS_SQL = "WITH" + _EVENTS + """
+SELECT view_date, view_hour, product_id, count(*) AS views FROM accepted
+WHERE product_id IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+LIVE_TOP_PRODUCTS_SQL = "WITH" + _EVENTS + """,
+c AS (SELECT view_date, product_id, count(*) AS views FROM accepted
+      WHERE product_id IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY view_date
+                                         ORDER BY views DESC, product_id) AS INTEGER) AS rank
+      FROM c)
+SELECT view_date, rank, product_id, views FROM r WHERE rank <= 10
+"""
+
+TRENDING_WINDOWS_SQL = "WITH" + _EVENTS + """,
+w AS (SELECT product_id,
+             to_timestamp((floor(epoch(kafka_ts) / 900) - k) * 900) AS window_start
+      FROM accepted, range(0, 4) t(k) WHERE product_id IS NOT NULL)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, product_id,
+       count(*) AS views
+FROM w GROUP BY 1, 2, 3
+"""
+
+BACKFILL_DAILY_SQL = "WITH" + _EVENTS + """,
+n AS (SELECT domain, count(*) AS owners FROM lookup GROUP BY domain)
+SELECT a.view_date, count(*) AS views, CAST(sum(coalesce(n.owners, 1)) AS BIGINT) AS country_rows
+FROM accepted a LEFT JOIN n ON a.domain = n.domain GROUP BY a.view_date
+"""
+
+LANDED_EVENTS_SQL = "WITH" + _EVENTS + """
+SELECT kafka_partition, kafka_offset, id, device_id, product_id, store_id, current_url,
+       referrer_url, user_agent, collection, view_date, view_hour
+FROM accepted
+"""
+
+RAW_ARCHIVE_SQL = "WITH" + _EVENTS + """
+SELECT DATE '1970-01-01' + arrival_day AS arrival_date, count(*) AS records,
+       CAST(coalesce(sum(octet_length(encode(value))), 0) AS BIGINT) AS bytes
+FROM events GROUP BY 1
+"""
+
+DAILY_PRODUCT_VIEWS_SQL = "WITH" + _EVENTS + """
+SELECT view_date, product_id, count(*) AS views FROM accepted GROUP BY 1, 2
+"""
+
+_ID = "('0x' || substr(md5({ns} || chr(31) || {key}), 1, 15))::BIGINT"
+
+SURROGATE_KEYS_SQL = "WITH" + _EVENTS + """,
+k AS (SELECT DISTINCT 'product' AS dimension, product_id AS natural_key FROM accepted
+      UNION SELECT 'store', CAST(store_id AS VARCHAR) FROM accepted
+      UNION SELECT 'referrer', referrer_host FROM accepted
+      UNION SELECT 'country', a.domain || chr(31) || l.country
+      FROM accepted a JOIN lookup l ON a.domain = l.domain)
+SELECT dimension, natural_key, """ + _ID.format(ns="dimension", key="natural_key") + """ AS id
+FROM k WHERE natural_key IS NOT NULL
+"""
+
+MISSING_DAY_HOURS_SQL = """
+WITH days AS (SELECT DISTINCT year, month, day FROM wh_date)
+SELECT d.year, d.month, d.day, CAST(h AS INTEGER) AS hour
+FROM days d, range(0, 25) t(h)
+WHERE NOT EXISTS (SELECT 1 FROM wh_date w WHERE w.year = d.year AND w.month = d.month
+                  AND w.day = d.day AND w.hour = h)
+"""
+
+DUPLICATE_MEMBERS_SQL = """
+WITH m AS (
+    SELECT 'dim_product' AS table_name, id, product_id AS natural_key FROM wh_product
+    WHERE product_id IS NOT NULL
+    UNION ALL SELECT 'dim_store', id, CAST(store_id AS VARCHAR) FROM wh_store
+    WHERE store_id IS NOT NULL
+    UNION ALL SELECT 'dim_country', id, domain || '|' || country_name FROM wh_country
+    UNION ALL SELECT 'dim_referrer_url', id, referrer_url FROM wh_referrer
+    WHERE referrer_url IS NOT NULL
+    UNION ALL SELECT 'dim_user_agent', id, os || '|' || browser FROM wh_user_agent
+    UNION ALL SELECT 'dim_date', id, year || '|' || month || '|' || day || '|' || hour
+    FROM wh_date
+),
+k AS (SELECT *, min(id) OVER (PARTITION BY table_name, natural_key) AS kept_id FROM m)
+SELECT table_name, id AS dropped_id, natural_key, kept_id FROM k WHERE id <> kept_id
+"""
+
+STORED_PRODUCTS_SQL = """
+SELECT id, product_id FROM wh_product
+"""
+
+APPENDED_PRODUCTS_SQL = "WITH" + _EVENTS + """,
+new AS (SELECT product_id FROM accepted WHERE product_id IS NOT NULL
+        EXCEPT SELECT product_id FROM wh_product)
+SELECT id, product_id FROM wh_product
+UNION ALL SELECT """ + _ID.format(ns="'product'", key="product_id") + """, product_id FROM new
+"""
