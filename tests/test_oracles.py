@@ -68,6 +68,8 @@ CASES = [
     (jobs.dedupe_dimension_members, sql.DUPLICATE_MEMBERS_SQL),
     (jobs.read_warehouse_table, sql.STORED_PRODUCTS_SQL),
     (jobs.append_warehouse_table, sql.APPENDED_PRODUCTS_SQL),
+    (jobs.fact_country_store, sql.FACT_COUNTRY_STORE_SQL),
+    (jobs.fact_daily, sql.FACT_DAILY_SQL),
 ]
 
 

@@ -616,3 +616,56 @@ new AS (SELECT product_id FROM accepted WHERE product_id IS NOT NULL
 SELECT id, product_id FROM wh_product
 UNION ALL SELECT """ + _ID.format(ns="'product'", key="product_id") + """, product_id FROM new
 """
+
+# Dimensions as a load leaves them: stored rows plus new members with their
+# hash ids (dates: readable yyyyMMddHH ids, 25 members per new day).
+_LOADED_DIMS = """,
+new_stores AS (SELECT DISTINCT store_id FROM accepted WHERE store_id IS NOT NULL
+               EXCEPT SELECT store_id FROM wh_store),
+stores AS (SELECT id, store_id FROM wh_store
+           UNION ALL SELECT """ + _ID.format(ns="'store'", key="CAST(store_id AS VARCHAR)") + """,
+                            store_id FROM new_stores),
+pairs AS (SELECT DISTINCT a.domain, l.country FROM accepted a JOIN lookup l ON a.domain = l.domain),
+new_pairs AS (SELECT domain, country FROM pairs
+              EXCEPT SELECT domain, country_name FROM wh_country),
+countries AS (SELECT id, domain, country_name FROM wh_country
+              UNION ALL SELECT """ + _ID.format(ns="'country'", key="domain || chr(31) || country") + """,
+                               domain, country FROM new_pairs),
+new_products AS (SELECT DISTINCT product_id FROM accepted WHERE product_id IS NOT NULL
+                 EXCEPT SELECT product_id FROM wh_product),
+products AS (SELECT id, product_id FROM wh_product
+             UNION ALL SELECT """ + _ID.format(ns="'product'", key="product_id") + """,
+                              product_id FROM new_products),
+new_referrers AS (SELECT DISTINCT referrer_host FROM accepted WHERE referrer_host IS NOT NULL
+                  EXCEPT SELECT referrer_url FROM wh_referrer),
+referrers AS (SELECT id, referrer_url FROM wh_referrer
+              UNION ALL SELECT """ + _ID.format(ns="'referrer'", key="referrer_host") + """,
+                               referrer_host FROM new_referrers),
+new_days AS (SELECT DISTINCT year(view_date) AS y, month(view_date) AS m, day(view_date) AS d
+             FROM accepted
+             EXCEPT SELECT year, month, day FROM wh_date),
+dates AS (SELECT id, year, month, day, hour FROM wh_date
+          UNION ALL SELECT CAST(y * 1000000 + m * 10000 + d * 100 + 24 AS BIGINT), y, m, d, 24
+          FROM new_days)"""
+
+FACT_COUNTRY_STORE_SQL = "WITH" + _EVENTS + _LOADED_DIMS + """
+SELECT a.kafka_partition, a.kafka_offset, a.store_id, s.id AS store_key, a.domain,
+       l.country AS country_name, c.id AS country_key
+FROM accepted a
+LEFT JOIN lookup l ON a.domain = l.domain
+LEFT JOIN stores s ON a.store_id = s.store_id
+LEFT JOIN countries c ON a.domain = c.domain AND l.country = c.country_name
+"""
+
+FACT_DAILY_SQL = "WITH" + _EVENTS + _LOADED_DIMS + """
+SELECT a.kafka_partition, a.kafka_offset, l.country AS country_name, c.id AS country_key,
+       a.product_id, p.id AS product_key, a.referrer_host, r.id AS referrer_key, a.view_date,
+       d.id AS date_key
+FROM accepted a
+LEFT JOIN lookup l ON a.domain = l.domain
+LEFT JOIN countries c ON a.domain = c.domain AND l.country = c.country_name
+LEFT JOIN products p ON a.product_id = p.product_id
+LEFT JOIN referrers r ON a.referrer_host = r.referrer_url
+LEFT JOIN dates d ON d.year = year(a.view_date) AND d.month = month(a.view_date)
+ AND d.day = day(a.view_date) AND d.hour = 24
+"""
