@@ -14,6 +14,10 @@ FLOAT_TOLERANCE = 1e-9
 
 
 def _norm(v):
+    if isinstance(v, dict):
+        return ("s", repr(tuple(_norm(x) for x in v.values())))
+    if isinstance(v, (list, tuple)):
+        return ("s", repr(tuple(_norm(x) for x in v)))
     if isinstance(v, float):
         return ("f", v)
     if isinstance(v, decimal.Decimal):

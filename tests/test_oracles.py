@@ -70,6 +70,9 @@ CASES = [
     (jobs.append_warehouse_table, sql.APPENDED_PRODUCTS_SQL),
     (jobs.fact_country_store, sql.FACT_COUNTRY_STORE_SQL),
     (jobs.fact_daily, sql.FACT_DAILY_SQL),
+    (jobs.payload_form_audit, sql.PAYLOAD_FORMS_SQL),
+    (jobs.decode_events, sql.DECODED_EVENTS_WITH_OPTIONS_SQL),
+    (jobs.warehouse_integrity_check, sql.WAREHOUSE_INTEGRITY_SQL),
 ]
 
 

@@ -669,3 +669,62 @@ LEFT JOIN referrers r ON a.referrer_host = r.referrer_url
 LEFT JOIN dates d ON d.year = year(a.view_date) AND d.month = month(a.view_date)
  AND d.day = day(a.view_date) AND d.hour = 24
 """
+
+PAYLOAD_FORMS_SQL = "WITH" + _EVENTS + """,
+f AS (SELECT j, unnest(['id', 'time_stamp', 'ip', 'user_agent', 'resolution', 'device_id',
+                        'api_version', 'store_id', 'local_time', 'show_recommendation',
+                        'current_url', 'referrer_url', 'email_address', 'collection',
+                        'product_id', 'option', 'email']) AS field
+      FROM events WHERE is_object)
+SELECT field,
+       CASE json_type(j, '$.' || field)
+            WHEN 'NULL' THEN 'null' WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+            WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object'
+            ELSE CASE WHEN json_type(j, '$.' || field) IS NULL THEN 'absent' ELSE 'number' END
+       END AS form,
+       count(*) AS records
+FROM f GROUP BY 1, 2
+"""
+
+DECODED_EVENTS_WITH_OPTIONS_SQL = "WITH" + _EVENTS + """
+SELECT kafka_partition, kafka_offset, id, time_stamp, ip, user_agent,
+       json_extract_string(j, '$.resolution') AS resolution, device_id,
+       json_extract_string(j, '$.api_version') AS api_version, store_id, local_time,
+       json_extract_string(j, '$.show_recommendation') AS show_recommendation,
+       current_url, referrer_url, email_address, collection, product_id,
+       CASE WHEN json_type(j, '$.option') = 'ARRAY' THEN
+            from_json(json_extract(j, '$.option'),
+                      '[{"option_label":"VARCHAR","option_id":"VARCHAR","value_label":"VARCHAR","value_id":"VARCHAR"}]')
+       END AS option
+FROM events WHERE is_object
+"""
+
+_DIM_CHECKS = [
+    ("wh_product", "product_id IS NULL", "product_id"),
+    ("wh_store", "store_id IS NULL", "store_id"),
+    ("wh_country", "domain IS NULL OR country_name IS NULL", "domain, country_name"),
+    ("wh_referrer", "referrer_url IS NULL", "referrer_url"),
+    ("wh_user_agent", "os IS NULL OR browser IS NULL", "os, browser"),
+    ("wh_date", "year IS NULL OR month IS NULL OR day IS NULL OR hour IS NULL",
+     "year, month, day, hour"),
+]
+_FACT_CHECKS = [
+    ("wh_fact_hour", "product_id", "wh_product"), ("wh_fact_hour", "user_agent_id", "wh_user_agent"),
+    ("wh_fact_hour", "date_id", "wh_date"),
+    ("wh_fact_day", "country_id", "wh_country"), ("wh_fact_day", "product_id", "wh_product"),
+    ("wh_fact_day", "referrer_url_id", "wh_referrer"), ("wh_fact_day", "date_id", "wh_date"),
+    ("wh_fact_country", "store_id", "wh_store"), ("wh_fact_country", "country_id", "wh_country"),
+]
+WAREHOUSE_INTEGRITY_SQL = "\nUNION ALL\n".join(
+    [f"""SELECT '{t}' AS table_name, 'duplicate_keys' AS check_name,
+       (SELECT count(*) FROM (SELECT {k} FROM {t} GROUP BY {k} HAVING count(*) > 1)) AS issues
+UNION ALL SELECT '{t}', 'null_members', (SELECT count(*) FROM {t} WHERE {n})"""
+     for t, n, k in _DIM_CHECKS]
+    + [f"""SELECT '{f}', 'orphan_{c}',
+       (SELECT count(*) FROM {f} WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT id FROM {d}))
+UNION ALL SELECT '{f}', 'null_{c}', (SELECT count(*) FROM {f} WHERE {c} IS NULL)"""
+       for f, c, d in _FACT_CHECKS]
+    + ["""SELECT 'wh_date', 'incomplete_days',
+       (SELECT count(*) FROM (SELECT year, month, day FROM wh_date GROUP BY 1, 2, 3
+                              HAVING count(DISTINCT CASE WHEN hour BETWEEN 0 AND 24
+                                                         THEN hour END) < 25))"""])
