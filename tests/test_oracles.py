@@ -73,6 +73,13 @@ CASES = [
     (jobs.payload_form_audit, sql.PAYLOAD_FORMS_SQL),
     (jobs.decode_events, sql.DECODED_EVENTS_WITH_OPTIONS_SQL),
     (jobs.warehouse_integrity_check, sql.WAREHOUSE_INTEGRITY_SQL),
+    (jobs.classify_user_agents, sql.AGENT_FAMILIES_SQL),
+    (jobs.dim_user_agent, sql.NEW_AGENT_PAIRS_SQL),
+    (jobs.browser_os_hourly_views, sql.BROWSER_OS_HOURLY_SQL),
+    (jobs.stream_to_warehouse, sql.STREAMED_EVENTS_SQL),
+    (jobs.read_view_records, sql.DISTINCT_RECORDS_SQL),
+    (jobs.fact_hourly, sql.FACT_HOURLY_SQL),
+    (jobs.load_batch, sql.LOAD_COUNTS_SQL),
 ]
 
 

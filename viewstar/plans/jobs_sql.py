@@ -728,3 +728,99 @@ UNION ALL SELECT '{f}', 'null_{c}', (SELECT count(*) FROM {f} WHERE {c} IS NULL)
        (SELECT count(*) FROM (SELECT year, month, day FROM wh_date GROUP BY 1, 2, 3
                               HAVING count(DISTINCT CASE WHEN hour BETWEEN 0 AND 24
                                                          THEN hour END) < 25))"""])
+
+
+def _agent_case(rules, column: str) -> str:
+    """The family rules of :mod:`viewstar.functions.agents` as a DuckDB CASE."""
+    def test(s: str) -> str:
+        lit = s[1:] if s.startswith("^") else s
+        lit = lit.replace("'", "''")
+        return (f"starts_with({column}, '{lit}')" if s.startswith("^")
+                else f"contains({column}, '{lit}')")
+
+    arms = []
+    for family, condition in rules:
+        cond = " AND ".join("(" + " OR ".join(test(s) for s in group) + ")"
+                            for group in condition)
+        arms.append(f"WHEN {cond} THEN '{family}'")
+    return "CASE " + " ".join(arms) + " ELSE 'Other' END"
+
+
+def _labels_sql() -> str:
+    from viewstar.functions.agents import BOT_NAME_PATTERN, BROWSER_RULES, OS_RULES
+    bot = f"regexp_extract(user_agent, '{BOT_NAME_PATTERN}', 1)"
+    browser = (f"CASE WHEN user_agent IS NULL OR user_agent = '' THEN 'Other' "
+               f"WHEN {bot} <> '' THEN {bot} ELSE {_agent_case(BROWSER_RULES, 'user_agent')} END")
+    os_ = (f"CASE WHEN user_agent IS NULL OR user_agent = '' THEN 'Other' "
+           f"ELSE {_agent_case(OS_RULES, 'user_agent')} END")
+    return f""",
+labelled AS (SELECT *, {browser} AS browser, {os_} AS os FROM accepted)"""
+
+
+_LABELS = _labels_sql()
+
+AGENT_FAMILIES_SQL = "WITH" + _EVENTS + _LABELS + """
+SELECT DISTINCT user_agent, browser, os FROM labelled
+"""
+
+NEW_AGENT_PAIRS_SQL = "WITH" + _EVENTS + _LABELS + """
+SELECT os, browser FROM labelled EXCEPT SELECT os, browser FROM wh_user_agent
+"""
+
+BROWSER_OS_HOURLY_SQL = "WITH" + _EVENTS + _LABELS + """
+SELECT view_date, view_hour, browser, os, count(*) AS views FROM labelled GROUP BY 1, 2, 3, 4
+"""
+
+STREAMED_EVENTS_SQL = "WITH" + _EVENTS + _LABELS + """
+SELECT kafka_partition, kafka_offset, id, product_id, store_id, view_date, view_hour,
+       referrer_host, domain, browser, os
+FROM labelled
+"""
+
+DISTINCT_RECORDS_SQL = """
+SELECT DISTINCT kafka_partition, kafka_offset, kafka_ts, value FROM view_records
+"""
+
+_HOURLY_DIMS = _LABELS + """,
+new_agents AS (SELECT DISTINCT os, browser FROM labelled
+               EXCEPT SELECT os, browser FROM wh_user_agent),
+agents AS (SELECT id, os, browser FROM wh_user_agent
+           UNION ALL SELECT """ + _ID.format(ns="'user_agent'", key="os || chr(31) || browser") + """,
+                            os, browser FROM new_agents),
+all_dates AS (SELECT id, year, month, day, hour FROM wh_date
+              UNION ALL SELECT CAST(y * 1000000 + m * 10000 + d * 100 + h AS BIGINT), y, m, d, h
+              FROM new_days, range(0, 25) t(h)),
+hourly AS (SELECT a.kafka_partition, a.kafka_offset, a.product_id, p.id AS product_key,
+                  g.id AS user_agent_key, CAST(year(a.view_date) AS INTEGER) AS year,
+                  CAST(month(a.view_date) AS INTEGER) AS month,
+                  CAST(day(a.view_date) AS INTEGER) AS day, a.view_hour AS hour, d.id AS date_key
+           FROM labelled a
+           LEFT JOIN products p ON a.product_id = p.product_id
+           LEFT JOIN agents g ON a.os = g.os AND a.browser = g.browser
+           LEFT JOIN all_dates d ON d.year = year(a.view_date) AND d.month = month(a.view_date)
+            AND d.day = day(a.view_date) AND d.hour = a.view_hour)"""
+
+FACT_HOURLY_SQL = "WITH" + _EVENTS + _LOADED_DIMS + _HOURLY_DIMS + """
+SELECT * FROM hourly
+"""
+
+LOAD_COUNTS_SQL = "WITH" + _EVENTS + _LOADED_DIMS + _HOURLY_DIMS + """
+SELECT 'dim_product' AS table_name, count(*) AS rows_appended FROM new_products
+UNION ALL SELECT 'dim_store', count(*) FROM new_stores
+UNION ALL SELECT 'dim_country', count(*) FROM new_pairs
+UNION ALL SELECT 'dim_referrer_url', count(*) FROM new_referrers
+UNION ALL SELECT 'dim_user_agent', count(*) FROM new_agents
+UNION ALL SELECT 'dim_date', 25 * count(*) FROM new_days
+UNION ALL SELECT 'fact_each_country', count(*)
+    FROM accepted a LEFT JOIN lookup l ON a.domain = l.domain
+    LEFT JOIN stores s ON a.store_id = s.store_id
+    LEFT JOIN countries c ON a.domain = c.domain AND l.country = c.country_name
+UNION ALL SELECT 'fact_every_hour', count(*) FROM hourly
+UNION ALL SELECT 'fact_every_day', count(*)
+    FROM accepted a LEFT JOIN lookup l ON a.domain = l.domain
+    LEFT JOIN countries c ON a.domain = c.domain AND l.country = c.country_name
+    LEFT JOIN products p ON a.product_id = p.product_id
+    LEFT JOIN referrers r ON a.referrer_host = r.referrer_url
+    LEFT JOIN dates d ON d.year = year(a.view_date) AND d.month = month(a.view_date)
+     AND d.day = day(a.view_date) AND d.hour = 24
+"""
