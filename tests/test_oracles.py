@@ -80,6 +80,7 @@ CASES = [
     (jobs.read_view_records, sql.DISTINCT_RECORDS_SQL),
     (jobs.fact_hourly, sql.FACT_HOURLY_SQL),
     (jobs.load_batch, sql.LOAD_COUNTS_SQL),
+    (jobs.compact_fact_partitions, sql.COMPACTED_FACT_COUNTS_SQL),
 ]
 
 
