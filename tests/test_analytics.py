@@ -207,3 +207,12 @@ def test_approx_quantiles_ranks(spark, sf001):
             hi = size - 1 - values[::-1].index(got)
             target = q * size
             assert lo - 0.01 * size - 1 <= target <= hi + 0.01 * size + 1
+
+
+def test_dense_index_numbers_values_without_gaps(spark):
+    from viewstar.operators.common import dense_index
+    df = spark.createDataFrame([(f"v{i % 37}",) for i in range(500)] + [(None,)], "v string") \
+        .repartition(5)
+    got = dense_index(df, "v", "ix").collect()
+    assert sorted(r.ix for r in got) == list(range(37))
+    assert len({r.v for r in got}) == 37

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewstar.session import shared_dir
+
 
 def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """Attach the columns of a global aggregate (``totals``, exactly one row
@@ -14,3 +16,29 @@ def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     return (df.withColumn(key, F.lit(1))
             .join(F.broadcast(totals.withColumn(key, F.lit(1))), key)
             .drop(key))
+
+
+_ROW_BITS = 33
+
+
+def dense_index(values: DataFrame, column: str, index: str) -> DataFrame:
+    """(column, index): the distinct non-NULL values numbered 0..n-1.
+
+    Nothing is collected: each value gets ``monotonically_increasing_id``
+    (partition number in the high bits, row in the low bits), the numbered
+    values are checkpointed so a recomputation cannot renumber them, and each
+    partition's rows are shifted by the row count of the partitions before it
+    -- a table of one row per partition.
+    """
+    shared_dir(values.sparkSession)
+    ids = (values.select(column).where(F.col(column).isNotNull()).distinct()
+           .withColumn("_mid", F.monotonically_increasing_id())
+           .checkpoint())
+    ids = ids.select(column, F.shiftright("_mid", _ROW_BITS).alias("_part"),
+                     F.col("_mid").bitwiseAND((1 << _ROW_BITS) - 1).alias("_row"))
+    sizes = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0))
+                           .alias("_offset"))
+    return (ids.join(offsets, "_part")
+            .select(column, (F.col("_offset") + F.col("_row")).cast("int").alias(index)))

@@ -19,8 +19,7 @@ from viewstar.functions.timeutil import utc_date
 from viewstar.operators.audits import DIMENSION_KEYS, FACT_REFERENCES
 from viewstar.operators.common import with_totals
 from viewstar.operators.dimensions import checked_ids, explode_day_hours, with_ids
-from viewstar.plans.store import (FACT_TABLES,
-                                  Warehouse, check_batch_id)
+from viewstar.plans.store import FACT_TABLES, Warehouse, check_batch_id
 from viewstar.session import path_exists, shared_dir
 
 _DIM_OF = {"product": "dim_product", "store": "dim_store", "country": "dim_country",
