@@ -90,3 +90,14 @@ def test_payload_forms_sum_to_records(spark):
     assert {r["count"] for r in per_field} == {2}
     store = {r.form for r in forms.where(F.col("field") == "store_id").collect()}
     assert store == {"number", "string"}
+
+
+def test_normalised_hosts_recover_countries(spark):
+    values = [json.dumps(event(0, current_url="https://SHOP.EXAMPLE.FR:8443/a")),
+              json.dumps(event(1, current_url="https://shop.example.fr./a?x=1"))]
+    recs = records_df(spark, [(0, i, v) for i, v in enumerate(values)])
+    plain = sorted(r.domain for r in decode.accepted(recs, ["domain"]).collect())
+    norm = sorted(r.domain for r in decode.accepted(recs, ["domain"],
+                                                     normalize_hosts=True).collect())
+    assert plain == ["", "FR:8443"]
+    assert norm == ["fr", "fr"]

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from viewstar.functions.agents import browser_family, os_family
 from viewstar.functions.local_time import local_date, local_hour
 from viewstar.functions.timeutil import utc_date
-from viewstar.functions.urls import url_host, url_tld
+from viewstar.functions.urls import normalize_host, url_host, url_tld
 
 OPTION_TYPE = T.ArrayType(T.StructType([
     T.StructField("option_label", T.StringType()),
@@ -177,18 +177,25 @@ def parse_payloads(records: DataFrame, keep_payload: bool = False) -> DataFrame:
 RECORD_KEY = ["kafka_partition", "kafka_offset"]
 
 
-def with_derived(parsed: DataFrame) -> DataFrame:
+def with_derived(parsed: DataFrame, normalize_hosts: bool = False) -> DataFrame:
     """Add hosts, domain, agent families, date parts and arrival date.
 
     These are plain projections: a query that does not select one never
-    evaluates it (the optimizer prunes unused expressions).
+    evaluates it (the optimizer prunes unused expressions).  With
+    ``normalize_hosts`` the page host is normalised (case, port, query,
+    trailing dots) before its domain is taken, so ``SHOP.DE:8443`` finds the
+    same country as ``shop.de``; by default hosts stay as cut from the URL,
+    which is what the stored dimensions hold.
     """
+    page_host = url_host("current_url")
+    if normalize_hosts:
+        page_host = normalize_host(page_host)
     return parsed.withColumns({
         "year": F.year("view_date"),
         "month": F.month("view_date"),
         "day": F.dayofmonth("view_date"),
-        "current_host": url_host("current_url"),
-        "domain": url_tld(url_host("current_url")),
+        "current_host": page_host,
+        "domain": url_tld(page_host),
         "referrer_host": url_host("referrer_url"),
         "browser": browser_family("user_agent"),
         "os": os_family("user_agent"),
@@ -196,10 +203,11 @@ def with_derived(parsed: DataFrame) -> DataFrame:
     })
 
 
-def events(records: DataFrame, keep_payload: bool = False) -> DataFrame:
+def events(records: DataFrame, keep_payload: bool = False,
+           normalize_hosts: bool = False) -> DataFrame:
     """Every record decoded and enriched, with its ``reason``; not yet
     de-duplicated (see :func:`accepted`)."""
-    return with_derived(parse_payloads(records, keep_payload=keep_payload))
+    return with_derived(parse_payloads(records, keep_payload=keep_payload), normalize_hosts)
 
 
 def _select_distinct(df: DataFrame, columns, distinct: bool) -> DataFrame:
@@ -212,11 +220,12 @@ def _select_distinct(df: DataFrame, columns, distinct: bool) -> DataFrame:
     return out.distinct() if distinct else out
 
 
-def accepted(records: DataFrame, columns=(), distinct: bool = True) -> DataFrame:
+def accepted(records: DataFrame, columns=(), distinct: bool = True,
+             normalize_hosts: bool = False) -> DataFrame:
     """Accepted records, one row per (partition, offset), with the record key
     and the requested decoded or derived ``columns``."""
-    return _select_distinct(events(records).where(F.col("reason").isNull()),
-                            columns, distinct)
+    ev = events(records, normalize_hosts=normalize_hosts)
+    return _select_distinct(ev.where(F.col("reason").isNull()), columns, distinct)
 
 
 def classify(records: DataFrame, columns=(), distinct: bool = True) -> DataFrame:

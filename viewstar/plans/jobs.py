@@ -43,8 +43,10 @@ def lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tld_lookup(read_lookup_table(spark, tables_dir))
 
 
-def accepted(spark: SparkSession, tables_dir: str, columns) -> DataFrame:
-    return decode.accepted(records(spark, tables_dir), columns)
+def accepted(spark: SparkSession, tables_dir: str, columns,
+             normalize_hosts: bool = False) -> DataFrame:
+    return decode.accepted(records(spark, tables_dir), columns,
+                           normalize_hosts=normalize_hosts)
 
 
 def stored(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -282,10 +284,11 @@ def top_products(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY,
 
 
 def top_countries(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY,
-                  k: int = 10) -> DataFrame:
-    """The k countries with most views on a day, by page domain."""
-    return reports.top_countries(accepted(spark, tables_dir, ["domain", "view_date"]),
-                                 lookup(spark, tables_dir), day, k)
+                  k: int = 10, normalize_hosts: bool = False) -> DataFrame:
+    """The k countries with most views on a day, by page domain (optionally
+    after normalising hosts, so case and ports do not hide a country)."""
+    ev = accepted(spark, tables_dir, ["domain", "view_date"], normalize_hosts)
+    return reports.top_countries(ev, lookup(spark, tables_dir), day, k)
 
 
 def top_referrers(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY,
@@ -429,9 +432,11 @@ def payload_form_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.payload_form_audit(decode.payload_forms(records(spark, tables_dir)))
 
 
-def unknown_tld_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Views per page domain the lookup does not know."""
-    return audits.unknown_tld_report(accepted(spark, tables_dir, ["domain"]),
+def unknown_tld_report(spark: SparkSession, tables_dir: str,
+                       normalize_hosts: bool = False) -> DataFrame:
+    """Views per page domain the lookup does not know (optionally after
+    normalising hosts, to see what normalisation would recover)."""
+    return audits.unknown_tld_report(accepted(spark, tables_dir, ["domain"], normalize_hosts),
                                      lookup(spark, tables_dir))
 
 
