@@ -463,8 +463,8 @@ sessions AS (SELECT device_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*)
              FROM g GROUP BY device_id, sid)"""
 
 DEVICE_SESSIONS_SQL = "WITH" + _EVENTS + _SESSION_IDS + """
-SELECT device_id, to_timestamp(first_ts) AS session_start, to_timestamp(last_ts) AS session_end,
-       views
+SELECT device_id, make_timestamp(first_ts * 1000000) AS session_start,
+       make_timestamp(last_ts * 1000000) AS session_end, views
 FROM sessions
 """
 
@@ -540,7 +540,8 @@ SELECT view_date, rank, product_id, views FROM r WHERE rank <= 10
 
 TRENDING_WINDOWS_SQL = "WITH" + _EVENTS + """,
 w AS (SELECT product_id,
-             to_timestamp((floor(epoch(kafka_ts) / 900) - k) * 900) AS window_start
+             make_timestamp(CAST((floor(epoch(kafka_ts) / 900) - k) * 900 AS BIGINT) * 1000000)
+                 AS window_start
       FROM accepted, range(0, 4) t(k) WHERE product_id IS NOT NULL)
 SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, product_id,
        count(*) AS views
@@ -778,7 +779,8 @@ FROM labelled
 """
 
 DISTINCT_RECORDS_SQL = """
-SELECT DISTINCT kafka_partition, kafka_offset, kafka_ts, value FROM view_records
+SELECT DISTINCT kafka_partition, kafka_offset, timezone('UTC', kafka_ts) AS kafka_ts, value
+FROM view_records
 """
 
 _HOURLY_DIMS = _LABELS + """,
