@@ -147,3 +147,27 @@ def test_committed_reads_hide_unfinished_batches(spark):
                                                                   .cast("date")), "b2")
     assert wh.read_all("fact_every_hour").count() == 17
     assert wh.read_committed("fact_every_hour").count() == 14
+
+
+def test_reruns_add_nothing(spark):
+    from viewstar.operators.decode import accepted
+    from viewstar.plans import maintenance
+    from viewstar.plans.load import load_dimension
+    recs = _batch(spark)
+    wh = _warehouse(spark)
+    products = accepted(recs, ["product_id"]).select("product_id")
+    first = load_dimension(wh, "dim_product", products, "b1").count()
+    again = load_dimension(wh, "dim_product", products, "b1").count()
+    assert first == again == wh.read("dim_product").count() == 4
+    table = os.path.join(tempfile.mkdtemp(prefix="landed-"), "events")
+    rows = accepted(recs, ["product_id", "view_date"])
+    for _ in range(2):
+        maintenance.append_new_records(spark, table, rows, ["kafka_partition", "kafka_offset"],
+                                       "view_date")
+    assert spark.read.parquet(table).count() == rows.count()
+    archive = os.path.join(tempfile.mkdtemp(prefix="archive-"), "records")
+    raw = maintenance.raw_archive_rows(recs)
+    for _ in range(2):
+        maintenance.append_new_records(spark, archive, raw, ["kafka_partition", "kafka_offset"],
+                                       "arrival_date")
+    assert spark.read.parquet(archive).count() == raw.count()

@@ -499,7 +499,6 @@ def append_warehouse_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = new_warehouse(spark, tables_dir, "append")
     ev = accepted(spark, tables_dir, ["product_id"])
     loader.load_dimension(wh, "dim_product", ev.select("product_id"), "batch-0")
-    loader.load_dimension(wh, "dim_product", ev.select("product_id"), "batch-0")
     return wh.read("dim_product")
 
 
@@ -646,14 +645,13 @@ LANDED_COLUMNS = ["kafka_partition", "kafka_offset", "id", "device_id", "product
 
 
 def land_decoded_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted events written as Parquet partitioned by view date (twice, to
-    show a rerun adds nothing); the table read back."""
+    """Accepted events written as Parquet partitioned by view date (records
+    already landed are skipped); the table read back."""
     from viewstar.plans import maintenance
     table = f"{fresh_dir(spark, 'landed')}/events"
     rows = accepted(spark, tables_dir, LANDED_COLUMNS)
-    for _ in range(2):
-        maintenance.append_new_records(spark, table, rows,
-                                       ["kafka_partition", "kafka_offset"], "view_date")
+    maintenance.append_new_records(spark, table, rows, ["kafka_partition", "kafka_offset"],
+                                   "view_date")
     return spark.read.parquet(table).select(*LANDED_COLUMNS)
 
 
@@ -662,9 +660,8 @@ def archive_raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     from viewstar.plans import maintenance
     table = f"{fresh_dir(spark, 'archive')}/records"
     rows = maintenance.raw_archive_rows(records(spark, tables_dir))
-    for _ in range(2):
-        maintenance.append_new_records(spark, table, rows,
-                                       ["kafka_partition", "kafka_offset"], "arrival_date")
+    maintenance.append_new_records(spark, table, rows, ["kafka_partition", "kafka_offset"],
+                                   "arrival_date")
     return maintenance.archive_summary(spark.read.parquet(table))
 
 
