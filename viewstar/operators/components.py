@@ -19,7 +19,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     to itself makes it a component of its own.
     """
     shared_dir(links.sparkSession)
-    ends = links.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u IS NOT NULL AND v IS NOT NULL")
+    ends = links.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u IS NOT NULL AND v IS NOT NULL") \
+        .distinct().checkpoint()
     loops = ends.where("u = v").select("u")
     pairs = ends.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")) \
         .distinct().checkpoint()
