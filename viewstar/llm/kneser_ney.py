@@ -2,8 +2,9 @@
 
 Spark counts the pairs of successive words of all training texts.  Words are known by
 48-bit hashes.  Tasks send their counts as sorted, compressed arrays to the shard that
-the first word's hash belongs to; each shard merges what it gets and stores sorted hash
-arrays.  The number of shards follows the size of the texts, so a shard stays small.
+the pair's hash belongs to, so the pairs of a very frequent word spread over all shards;
+each shard merges what it gets and stores sorted hash arrays.  What is counted per word
+is summed in a second step.  The number of shards follows the size of the texts.
 Scoring tasks map the arrays into memory, sort the words they ask for, and read each
 array from front to back.
 
@@ -104,6 +105,11 @@ def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
     return key ^ (key >> np.uint64(32))
 
 
+def pair_shard(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Shard of each pair key: even ranges of keys, in order."""
+    return (((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).astype(np.int64)
+
+
 def counts_of_counts(counts: np.ndarray) -> list[int]:
     return np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=6)[1:5].tolist()
 
@@ -140,42 +146,44 @@ def train(df: DataFrame, text: str) -> BigramModel:
     shards = max(4, -(-size // SHARD_BYTES))
     edges = shard_edges(shards)
 
-    def sliced(keys: list[np.ndarray], values: list[np.ndarray]) -> tuple[list[int], list[bytes]]:
-        cuts = np.searchsorted(keys[0], edges)
+    def dealt(home: np.ndarray, *columns: np.ndarray) -> tuple[list[int], list[bytes]]:
+        order = np.argsort(home, kind="stable")
+        cuts = np.searchsorted(home[order], np.arange(shards + 1))
         full = np.flatnonzero(np.diff(cuts))
-        return full.tolist(), [squeeze(*(a[cuts[k]:cuts[k + 1]] for a in [*keys, *values])) for k in full]
+        return full.tolist(), [squeeze(*(c[order[cuts[k]:cuts[k + 1]]] for c in columns)) for k in full]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for before, words, _ in in_portions(text_bytes(batch.column(0))):
-                keys, values = merged([before, words], [np.ones(len(words), np.uint64)])
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(sliced(keys, values), (pa.int32(), pa.binary()))],
+                (before, words), (n,) = merged([before, words], [np.ones(len(words), np.uint64)])
+                found = dealt(pair_shard(pair_keys(before, words), shards), before, words, n)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(found, (pa.int32(), pa.binary()))],
                                                  names=["shard", "counts"])
 
     def store_pairs(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        before, words, n = unsqueeze(rows["counts"].to_list(), 3)
-        (before, words), (n,) = merged([before, words], [n])
-        shard = int(key[0])
+        (before, words), (n,) = (lambda v, w, n: merged([v, w], [n]))(*unsqueeze(rows["counts"].to_list(), 3))
         keys = pair_keys(before, words)
         order = np.argsort(keys)
-        write_array(folder, f"pairs-{shard}", keys[order])
-        write_array(folder, f"pair-counts-{shard}", np.minimum(n[order], 2 ** 32 - 1).astype(np.uint32))
-        (heads,), sums = merged([before], [n, *((n == k).astype(np.uint64) for k in (1, 2)), (n > 2).astype(np.uint64)])
-        write_array(folder, f"heads-{shard}", heads)
-        write_array(folder, f"head-counts-{shard}", np.stack(sums, axis=1))
-        tails, sums = merged([words], [n, np.ones(len(n), np.uint64)])
-        to, blocks = sliced(tails, sums)
+        write_array(folder, f"pairs-{key[0]}", keys[order])
+        write_array(folder, f"pair-counts-{key[0]}", np.minimum(n[order], 2 ** 32 - 1).astype(np.uint32))
+        one, none = np.ones(len(n), np.uint64), np.zeros(len(n), np.uint64)
+        as_word = [n, one, none, none, none, none]
+        as_head = [none, none, n, *(seen.astype(np.uint64) for seen in (n == 1, n == 2, n > 2))]
+        (each,), sums = merged([np.r_[words, before]], [np.r_[a, b] for a, b in zip(as_word, as_head)])
+        to, blocks = dealt(np.searchsorted(edges, each, side="right") - 1, each, *sums)
         known = pd.DataFrame({"shard": to, "counts": blocks})
-        for k, c in enumerate(counts_of_counts(n)):
-            known[f"c{k + 1}"] = [c] + [0] * (len(to) - 1)
+        for k, c in enumerate(counts_of_counts(n), start=1):
+            known[f"c{k}"] = [c] + [0] * (len(to) - 1)
         return known
 
     def store_words(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        (words,), (n, follows) = (lambda w, *v: merged([w], list(v)))(*unsqueeze(rows["counts"].to_list(), 3))
-        shard = int(key[0])
-        write_array(folder, f"words-{shard}", words)
-        write_array(folder, f"word-counts-{shard}", np.stack([n, follows], axis=1))
-        out = {"tokens": int(n.sum()), "vocabulary": len(words), "pairs": int(follows.sum()), "more": int((follows > 2).sum())}
+        words, *counts = unsqueeze(rows["counts"].to_list(), 7)
+        (words,), counts = merged([words], counts)
+        write_array(folder, f"words-{key[0]}", words)
+        write_array(folder, f"word-counts-{key[0]}", np.stack(counts, axis=1))
+        n, follows = counts[:2]
+        out = {"tokens": int(n.sum()), "vocabulary": int((n > 0).sum()), "pairs": int(follows.sum()),
+               "more": int((follows > 2).sum())}
         out |= {f"c{k}": int(rows[f"c{k}"].sum()) for k in range(1, 5)}
         out |= {f"f{k}": c for k, c in enumerate(counts_of_counts(follows), start=1)}
         return pd.DataFrame([out])
@@ -204,27 +212,27 @@ class Lookup:
         hit = stored[at] == keys
         out[hit] = counts[at[hit]]
 
-    def by_word(self, kind: str, values: str, width: int, hashes: np.ndarray) -> np.ndarray:
-        """Rows of counts for distinct, sorted word hashes; zeros for unseen ones."""
-        out = np.zeros((len(hashes), width), np.uint64)
+    def words(self, hashes: np.ndarray) -> np.ndarray:
+        """For distinct, sorted words: count, words followed, count as first of a pair, and
+        the pairs it begins that were seen once, twice, more often.  Zeros for unseen words."""
+        out = np.zeros((len(hashes), 6), np.uint64)
         cuts = np.searchsorted(hashes, self.edges)
         for shard in np.flatnonzero(np.diff(cuts)):
             part = slice(cuts[shard], cuts[shard + 1])
-            self._find(kind, values, shard, hashes[part], out[part])
+            self._find("words", "word-counts", shard, hashes[part], out[part])
         return out
 
     def pairs(self, before: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Counts of word pairs, given in any order."""
-        out = np.zeros(len(words), np.uint64)
         keys = pair_keys(before, words)
-        home = np.searchsorted(self.edges, before, side="right") - 1
-        order = np.lexsort((keys, home))
-        cuts = np.searchsorted(home[order], np.arange(self.model.shards + 1))
+        order = np.argsort(keys)
+        keys, found = keys[order], np.zeros(len(keys), np.uint64)
+        cuts = np.searchsorted(pair_shard(keys, self.model.shards), np.arange(self.model.shards + 1))
         for shard in np.flatnonzero(np.diff(cuts)):
-            rows = order[cuts[shard]:cuts[shard + 1]]
-            found = np.zeros(len(rows), np.uint64)
-            self._find("pairs", "pair-counts", shard, keys[rows], found)
-            out[rows] = found
+            part = slice(cuts[shard], cuts[shard + 1])
+            self._find("pairs", "pair-counts", shard, keys[part], found[part])
+        out = np.empty(len(keys), np.uint64)
+        out[order] = found
         return out
 
 
@@ -242,12 +250,12 @@ def score_texts(df: DataFrame, text: str, model: BigramModel, keep: list[str] |
         spread = (follow_off[1:] @ [n1, n2, model.follow_more]) / model.pairs if model.pairs else 1.0
         for before, words, starts in in_portions(texts):
             distinct, at = np.unique(words, return_inverse=True)
-            counts, follows = lookup.by_word("words", "word-counts", 2, distinct).astype(np.float64).T
+            counts, follows = lookup.words(distinct)[:, :2].astype(np.float64).T
             base = np.log10((counts + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1)))
             lower = (follows - follow_off[np.minimum(follows, 3).astype(int)]) / max(model.pairs, 1) \
                 + spread / (model.vocabulary + 1)
             heads, head_at = np.unique(before, return_inverse=True)
-            total, *seen = lookup.by_word("heads", "head-counts", 4, heads).astype(np.float64).T
+            total, *seen = lookup.words(heads)[:, 2:].astype(np.float64).T
             freed = np.where(total > 0, pair_off[1:] @ np.array(seen) / np.maximum(total, 1), 1.0)
             n = lookup.pairs(before, words).astype(np.float64)
             direct = (n - pair_off[np.minimum(n, 3).astype(int)]) / np.maximum(total[head_at], 1)

@@ -141,7 +141,8 @@ def mixed_texts(df: DataFrame, ident: str, source: str, text: str, weights, max_
     """The rows of ``df``, each as often as the mix takes it."""
     taken = (mix_sources(df, ident, source, word_count(text), weights, max_repeats)
              .where("copies > 0").select(F.col(ident).alias("_i"), F.col(source).alias("_s"), F.col("size").alias("_z"), "copies").distinct())
-    sized = df.withColumn("_size", word_count(text))
-    same = sized[ident].eqNullSafe(F.col("_i")) & sized[source].eqNullSafe(F.col("_s")) & (F.col("_size") == F.col("_z"))
+    sized = df.select(F.struct(*df.columns).alias("row"), F.col(ident).alias("id"), F.col(source).alias("source"),
+                      word_count(text).alias("size"))
+    same = sized["id"].eqNullSafe(F.col("_i")) & sized["source"].eqNullSafe(F.col("_s")) & (sized["size"] == F.col("_z"))
     return (sized.join(taken, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(*[F.col(c) for c in df.columns]))
+            .select("row.*"))

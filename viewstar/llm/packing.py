@@ -162,13 +162,14 @@ def pack(pieces: DataFrame, length: str, capacity: int, islands: int = 2, epochs
     Lengths lie between 1 and ``capacity``.  Columns named like the new ones are replaced.
     """
     kept = [c for c in pieces.columns if c.lower() not in ("sequence_id", "offset")]
-    rows = saved(pieces.select(*kept, F.monotonically_increasing_id().alias("_row")), "pieces")
-    full = rows.where(F.col(length) == capacity).select(
-        *kept, (-1 - F.col("_row")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    partial = rows.where(F.col(length) < capacity)
+    rows = saved(pieces.select(F.struct(*kept).alias("piece"), F.col(length).alias("length"),
+                               F.monotonically_increasing_id().alias("row")), "pieces")
+    full = rows.where(F.col("length") == capacity).select(
+        "piece.*", (-1 - F.col("row")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    partial = rows.where(F.col("length") < capacity)
     blocks = max(1, -(-partial.count() // BLOCK_PIECES))
-    members = F.sort_array(F.collect_list(F.struct(F.col(length).alias("_length"), "_row", *kept)), asc=False)
-    dealt = saved(partial.groupBy(F.pmod(F.xxhash64("_row"), F.lit(blocks)).alias("_block")).agg(members.alias("_members")),
+    members = F.sort_array(F.collect_list(F.struct("length", "row", "piece")), asc=False)
+    dealt = saved(partial.groupBy(F.pmod(F.xxhash64("row"), F.lit(blocks)).alias("_block")).agg(members.alias("_members")),
                   "piece-blocks")
 
     def run(epoch: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -181,7 +182,7 @@ def pack(pieces: DataFrame, length: str, capacity: int, islands: int = 2, epochs
                                         "bins": [found], "offsets": [offsets(found, sizes)]})
         return on_islands
 
-    lengths = dealt.select("_block", F.col("_members._length").alias("lengths"))
+    lengths = dealt.select("_block", F.col("_members.length").alias("lengths"))
     state = lengths.withColumn("elites", F.array().cast("array<array<bigint>>"))
     for epoch in range(epochs):
         evolved = (state.select("_block", F.explode(F.sequence(F.lit(0), F.lit(islands - 1))).alias("island"), "lengths", "elites")
@@ -193,7 +194,7 @@ def pack(pieces: DataFrame, length: str, capacity: int, islands: int = 2, epochs
     placed = (dealt.join(evolved.select("_block", "best"), "_block")
               .select("_block", F.inline(F.arrays_zip(F.col("_members").alias("member"), F.col("best.bins").alias("bin"),
                                                       F.col("best.offsets").alias("at")))))
-    return full.union(placed.select(*[F.col(f"member.`{c}`") for c in kept],
+    return full.union(placed.select("member.piece.*",
                                     (F.col("_block") * (1 << 20) + F.col("bin")).alias("sequence_id"),
                                     F.col("at").alias("offset")))
 

@@ -95,9 +95,11 @@ def blocks_of(page: str) -> list[tuple[int, str]]:
     return out
 
 
-def repeated(words: np.ndarray, pages: np.ndarray) -> np.ndarray:
+def repeated(words: np.ndarray, blocks: np.ndarray, pages: np.ndarray) -> np.ndarray:
     """For each word, on how many pages the most widespread run of ``RUN`` words over it stands.
 
+    Runs end with their block.
+
     The suffix array is sorted as far as runs matter: ranks of one word are doubled to
     two, four and so on, until they cover ``RUN``.
     """
@@ -110,7 +112,7 @@ def repeated(words: np.ndarray, pages: np.ndarray) -> np.ndarray:
         step = min(length, RUN - length)
         pair = rank[:-step] * np.uint64(len(words) + 1) + rank[step:]
         rank, length = np.unique(pair, return_inverse=True)[1].astype(np.uint64), length + step
-    suffixes = np.flatnonzero(pages[:n] == pages[RUN - 1:])
+    suffixes = np.flatnonzero(blocks[:n] == blocks[RUN - 1:])
     suffixes = suffixes[np.lexsort((pages[suffixes], rank[suffixes]))]
     if not len(suffixes):
         return spread
@@ -132,9 +134,20 @@ def main_texts(pages: list[list[tuple[int, str]]]) -> list[str]:
         declared = [b for b in blocks if b[0] == ARTICLE]
         chosen.append(declared or blocks)
     words = [[text.split(" ") for _, text in blocks] for blocks in chosen]
+    # A block shorter than a run is filled up, so it repeats only as a whole.
+    lengths = [[max(len(block), RUN) for block in page] for page in words]
+    sizes = [sum(page) for page in lengths]
+    flat = np.zeros(sum(sizes), np.uint64)
+    real = np.zeros(len(flat), bool)
+    at = 0
+    for page, filled in zip(words, lengths):
+        for block, length in zip(page, filled):
+            flat[at:at + len(block)] = [xxhash.xxh3_64_intdigest(w) for w in block]
+            real[at:at + len(block)] = True
+            at += length
+    block_lengths = [n for page in lengths for n in page]
+    spread = repeated(flat, np.repeat(np.arange(len(block_lengths)), block_lengths), np.repeat(np.arange(len(pages)), sizes))[real]
     sizes = [sum(map(len, page)) for page in words]
-    flat = np.fromiter((xxhash.xxh3_64_intdigest(w) for page in words for block in page for w in block), np.uint64, sum(sizes))
-    spread = repeated(flat, np.repeat(np.arange(len(pages)), sizes))
     most = max(len(pages) / 2, MOST_PAGES_FROM)
     out, at = [], 0
     for blocks, page, size in zip(chosen, words, sizes):

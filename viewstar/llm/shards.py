@@ -87,7 +87,7 @@ def balanced_shards(df: DataFrame, shards: int, group: Column, size: Column, ord
     are replaced.
     """
     kept = [c for c in df.columns if c.lower() not in ("shard", "slot")]
-    rows = df.select(*kept, F.shiftrightunsigned(F.xxhash64(group), 64 - SLICE_BITS).alias("_slice"), size.alias("_size"))
+    rows = df.select(F.struct(*kept).alias("row"), F.xxhash64(*order).alias("_mix"), F.shiftrightunsigned(F.xxhash64(group), 64 - SLICE_BITS).alias("_slice"), size.alias("_size"))
     sizes = rows.groupBy("_slice").agg(F.sum("_size").alias("size"), F.count(F.lit(1)).alias("rows"))
     sizes = saved(sizes.withColumnRenamed("_slice", "slice"), "slice-sizes")
     bounds = slice_bounds(sizes.select("slice", "size"), shards)
@@ -97,13 +97,13 @@ def balanced_shards(df: DataFrame, shards: int, group: Column, size: Column, ord
         return F.size(F.filter(first, lambda bound: bound <= at)).cast("int")
 
     cells = sizes.select(F.col("slice").alias("_slice"), F.ceil(F.col("rows") / CELL_ROWS).alias("_cells"))
-    placed = rows.join(cells, "_slice").withColumn("_cell", F.pmod(F.xxhash64(*order), F.col("_cells"))).drop("_cells")
+    placed = rows.join(cells, "_slice").withColumn("_cell", F.pmod("_mix", F.col("_cells"))).drop("_cells")
     before = Window.partitionBy("_shard").orderBy("_slice", "_cell").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (placed.groupBy("_slice", "_cell").agg(F.count(F.lit(1)).alias("_n"))
                .withColumn("_shard", shard_of(F.col("_slice")))
                .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
                .select("_slice", "_cell", "_before"))
-    rank = F.row_number().over(Window.partitionBy("_slice", "_cell").orderBy(*order))
+    rank = F.row_number().over(Window.partitionBy("_slice", "_cell").orderBy(*[F.col(f"row.`{c}`") for c in order]))
     return (placed.withColumn("_rank", rank).join(offsets, ["_slice", "_cell"])
-            .select(*kept, shard_of(F.col("_slice")).alias("shard"),
+            .select("row.*", shard_of(F.col("_slice")).alias("shard"),
                     (F.col("_before") + F.col("_rank") - 1).cast("long").alias("slot")))
