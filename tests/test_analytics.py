@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from viewstar.operators.components import connected_components
 from viewstar.operators import analytics
 from viewstar.plans import jobs
 
@@ -216,3 +217,9 @@ def test_dense_index_numbers_values_without_gaps(spark):
     got = dense_index(df, "v", "ix").collect()
     assert sorted(r.ix for r in got) == list(range(37))
     assert len({r.v for r in got}) == 37
+
+
+def test_components_of_a_long_chain(spark):
+    links = spark.range(1000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    found = connected_components(links.union(links.limit(1))).collect()
+    assert len(found) == 1001 and {r["component"] for r in found} == {0}

@@ -101,3 +101,14 @@ def test_normalised_hosts_recover_countries(spark):
                                                      normalize_hosts=True).collect())
     assert plain == ["", "FR:8443"]
     assert norm == ["fr", "fr"]
+
+
+def test_only_one_whole_object_is_accepted(spark):
+    # Deliberately broken payloads, made up for the test.
+    good = json.dumps(event(1))
+    broken = [good + ' {"x":1}', good + "}", good + "," + good, good.replace('"', "'"), good[:-1], "[" + good + "]"]
+    rows = decode.classify(records_df(spark, [(0, i, v) for i, v in enumerate([good, f"  {good}\n", *broken])]), ["product_id"]).collect()
+    assert {r["kafka_offset"] for r in rows if r["reason"] is None} == {0, 1}
+    typed = records_df(spark, [(0, 0, json.dumps(event(1, product_id={"a": 1}, time_stamp=-5))), (None, None, good, None), (None, None, good, None)])
+    found = decode.accepted(typed, ["product_id", "time_stamp"]).collect()
+    assert len(found) == 3 and {(r["product_id"], r["time_stamp"]) for r in found if r["kafka_offset"] == 0} == {(None, -5)}

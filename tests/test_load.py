@@ -6,6 +6,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import event, records_df
@@ -171,3 +172,24 @@ def test_reruns_add_nothing(spark):
         maintenance.append_new_records(spark, archive, raw, ["kafka_partition", "kafka_offset"],
                                        "arrival_date")
     assert spark.read.parquet(archive).count() == raw.count()
+
+
+@pytest.mark.parametrize("broken", ["dim_product", "fact_every_hour"])
+def test_replay_after_a_failed_write_loses_nothing(spark, monkeypatch, broken):
+    whole, wh = _warehouse(spark), _warehouse(spark)
+    for batch_id, batch in (("b1", _batch(spark)), ("b2", _batch(spark).unionByName(_batch(spark, 50)))):
+        load_batch(whole, batch, _lookup(spark), batch_id, skip_loaded_records=True)
+        write = Warehouse.write_batch
+
+        def fail(self, table, df, batch):
+            if table == broken:
+                raise OSError("the disk went away")
+            write(self, table, df, batch)
+
+        monkeypatch.setattr(Warehouse, "write_batch", fail)
+        with pytest.raises(OSError):
+            load_batch(wh, batch, _lookup(spark), batch_id, skip_loaded_records=True)
+        monkeypatch.undo()
+        load_batch(wh, batch, _lookup(spark), batch_id, skip_loaded_records=True)
+    assert _table_sizes(wh) == _table_sizes(whole)
+    assert wh.read_side_table("rejects").count() == whole.read_side_table("rejects").count() == 2

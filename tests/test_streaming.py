@@ -12,7 +12,7 @@ from tests.helpers import event, records_df
 from viewstar.operators import decode, reports
 from viewstar.plans.load import load_batch
 from viewstar.plans.store import DIMENSION_TABLES, FACT_TABLES, Warehouse
-from viewstar.sources.records import stream_landed_records
+from viewstar.sources.records import stream_landed_records, stream_view_records
 from viewstar.streaming import live
 from viewstar.streaming.warehouse_stream import run_until_caught_up
 
@@ -86,8 +86,7 @@ def test_live_reports_match_batch(spark):
     _land(recs, landing, 4)
     out = tempfile.mkdtemp(prefix="live-")
     stream = stream_landed_records(spark, landing + "/*", max_files_per_trigger=1)
-    live.start_live_top_products(stream, f"{out}/top", f"{out}/counts", f"{out}/ck1",
-                                 k=3, available_now=True).awaitTermination()
+    live.start_live_top_products(stream, f"{out}/top", f"{out}/ck1", k=3, available_now=True).awaitTermination()
     stream = stream_landed_records(spark, landing + "/*", max_files_per_trigger=1)
     live.start_hourly_product_views(stream, f"{out}/hourly", f"{out}/ck2",
                                     available_now=True).awaitTermination()
@@ -115,3 +114,36 @@ def test_trending_windows_cover_each_view_four_times(spark):
     views = decode.accepted(recs, ["product_id"]).where(F.col("product_id").isNotNull()).count()
     assert got.agg(F.sum("views")).first()[0] == 4 * views
     assert got.where(F.minute("window_start") % 15 != 0).count() == 0
+
+
+def test_streams_keep_records_that_arrive_days_behind(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="tables-"), "view_records.parquet")
+    recs = _records(spark, 30).where("value != '{bad'")
+    late = [recs.where(F.col("kafka_partition") == p)
+            .withColumn("kafka_ts", F.col("kafka_ts") - F.expr(f"INTERVAL {3 * k} DAYS")) for k, p in enumerate((2, 0, 1))]
+    for k, part in enumerate(late):
+        part.unionByName(late[0].limit(2)).coalesce(1).write.mode("append").parquet(folder)
+    out = tempfile.mkdtemp(prefix="late-")
+    tables = os.path.dirname(folder)
+
+    def stream():
+        return stream_view_records(spark, tables, max_files_per_trigger=1)
+
+    live.start_record_landing(stream(), f"{out}/r", f"{out}/c1", available_now=True).awaitTermination()
+    assert spark.read.parquet(f"{out}/r").count() == 30
+    live.start_hourly_product_views(stream(), f"{out}/h", f"{out}/c2", available_now=True).awaitTermination()
+    assert spark.read.parquet(f"{out}/h").agg(F.sum("views")).first()[0] == 30
+    live.start_event_dedupe(stream(), f"{out}/d", f"{out}/c3", available_now=True).awaitTermination()
+    assert spark.read.parquet(f"{out}/d").count() == 30
+
+
+def test_redelivered_events_are_dropped_across_batches(spark):
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="again-")
+    first = records_df(spark, [(0, i, json.dumps(event(i))) for i in range(6)])
+    again = first.withColumn("kafka_offset", F.col("kafka_offset") + 100).withColumn(
+        "kafka_ts", F.col("kafka_ts") + F.expr("INTERVAL 5 MINUTES"))
+    for k, part in enumerate((first, again)):
+        part.coalesce(1).write.parquet(f"{landing}/part-{k}")
+    stream = stream_landed_records(spark, landing + "/*", max_files_per_trigger=1)
+    live.start_event_dedupe(stream, f"{out}/d", f"{out}/c", available_now=True).awaitTermination()
+    assert spark.read.parquet(f"{out}/d").count() == 6

@@ -56,10 +56,11 @@ BROWSER_RULES: list[tuple[str, list[list[str]]]] = [
 ]
 
 OS_RULES: list[tuple[str, list[list[str]]]] = [
+    # First, as its agents also name Android and iPhone.
+    ("Windows Phone", [["Windows Phone"]]),
     ("iOS", [["iPhone", "iPad", "iPod"]]),
     ("Android", [["Android"]]),
     ("Chrome OS", [["CrOS"]]),
-    ("Windows Phone", [["Windows Phone"]]),
     ("Windows", [["Windows"]]),
     ("Mac OS X", [["Mac OS X", "Macintosh"]]),
     ("Ubuntu", [["Ubuntu"]]),

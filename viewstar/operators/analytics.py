@@ -20,11 +20,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewstar.operators.common import with_totals
+from viewstar.operators.components import connected_components
 from viewstar.session import shared_dir
 
 # -- sessions ------------------------------------------------------------------------------
 SESSION_GAP_SECONDS = 1800
 _BUCKET_SECONDS = 3600
+# Client clocks send any integer; from the year 10000 on it is no time of a view.
+_LAST_SECOND = 253402300799
 
 
 def device_sessions(events: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -35,9 +38,10 @@ def device_sessions(events: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFr
     view starts a session, and which session an open bucket continues, only
     needs the previous bucket's last view and last session start, read from
     a one-row-per-bucket summary -- so a device with a huge share of all views
-    is still spread over many tasks.
+    is still spread over many tasks.  Views whose time stamp lies beyond the year
+    9999 or before 1970 belong to no session, like those without one.
     """
-    views = (events.where(F.col("device_id").isNotNull() & F.col("time_stamp").isNotNull())
+    views = (events.where(F.col("device_id").isNotNull() & F.col("time_stamp").between(0, _LAST_SECOND))
              .select("device_id", F.col("time_stamp").alias("ts"))
              .withColumn("bucket", F.floor(F.col("ts") / _BUCKET_SECONDS)))
     in_bucket = Window.partitionBy("device_id", "bucket").orderBy("ts")
@@ -141,54 +145,20 @@ def product_co_views(events: DataFrame, min_baskets: int = 2) -> DataFrame:
 
 
 # -- connected devices ------------------------------------------------------------------------------
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100,
-                         checkpoint_every: int = 1) -> DataFrame:
-    """(vertex, component): the smallest vertex id reachable from each vertex.
-
-    ``edges`` is a bipartite list (vertex, attribute): two vertices are linked
-    when they share an attribute.  Each round, every attribute takes the
-    smallest label of its vertices and every vertex the smallest label of its
-    attributes -- two partial aggregations, so an attribute shared by a
-    third of all vertices is combined on the map side.  Rounds stop when no
-    label changes.
-    """
-    spark = vertices.sparkSession
-    shared_dir(spark)
-    labels = vertices.select("vertex", F.col("vertex").alias("label")).checkpoint()
-    edges = edges.select("vertex", "attribute").distinct().checkpoint()
-    for round_no in range(max_rounds):
-        by_attribute = (edges.join(labels, "vertex")
-                        .groupBy("attribute").agg(F.min("label").alias("attr_label")))
-        offered = (edges.join(by_attribute, "attribute")
-                   .groupBy("vertex").agg(F.min("attr_label").alias("offer")))
-        new = (labels.join(offered, "vertex", "left")
-               .select("vertex", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                       (F.coalesce(F.col("offer"), F.col("label")) < F.col("label"))
-                       .alias("_changed")))
-        new = new.checkpoint() if (round_no + 1) % checkpoint_every == 0 else new
-        changed = new.where("_changed").limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
-
-
 def device_identity_graph(events: DataFrame) -> DataFrame:
     """Devices grouped into probable shoppers: linked when they share a
-    non-empty IP address or e-mail address, transitively."""
-    devices = (events.where(F.col("device_id").isNotNull())
-               .select(F.col("device_id").alias("vertex")).distinct())
-    ips = (events.where(F.col("device_id").isNotNull() & (F.col("ip") != ""))
-           .select(F.col("device_id").alias("vertex"),
-                   F.concat(F.lit("ip\x1f"), F.col("ip")).alias("attribute")))
-    mails = (events.where(F.col("device_id").isNotNull() & (F.col("email_address") != ""))
-             .select(F.col("device_id").alias("vertex"),
-                     F.concat(F.lit("email\x1f"), F.col("email_address")).alias("attribute")))
-    comps = connected_components(devices, ips.unionByName(mails))
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return (comps.join(sizes, "component")
-            .select(F.col("vertex").alias("device_id"), F.col("component").alias("component_id"),
-                    "component_size"))
+    non-empty IP address or e-mail address, transitively, over any distance."""
+    named = events.where(F.col("device_id").isNotNull())
+    links = [named.where(F.col(c) != "").select(F.concat(F.lit("device\x1f"), "device_id").alias("a"),
+                                                F.concat(F.lit(f"{c}\x1f"), F.col(c)).alias("b"))
+             for c in ("ip", "email_address")]
+    groups = (connected_components(links[0].unionByName(links[1])).where(F.col("node").startswith("device\x1f"))
+              .select(F.expr("substring(node, 8)").alias("device_id"), "component"))
+    sizes = groups.groupBy("component").agg(F.min("device_id").alias("component_id"),
+                                            F.count(F.lit(1)).alias("component_size"))
+    return (named.select("device_id").distinct().join(groups.join(sizes, "component"), "device_id", "left")
+            .select("device_id", F.coalesce("component_id", "device_id").alias("component_id"),
+                    F.coalesce("component_size", F.lit(1)).cast("bigint").alias("component_size")))
 
 
 # -- PageRank ------------------------------------------------------------------------------------------
@@ -245,6 +215,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
                 break
         else:
             ranks = nxt.drop("old")
+    else:
+        raise RuntimeError(f"ranks still change by more than {tolerance} after {max_iterations} iterations")
     return ranks.select("node", F.col("rank").alias("rank_score"))
 
 

@@ -96,12 +96,10 @@ def json_form(field: str) -> Column:
 
 
 # Every field is read as its JSON text (strings unquoted, numbers, objects and
-# arrays as written), so no field can mismatch its declared type; a payload
-# that is not one JSON object fills the corrupt-record column instead.
+# arrays as written), so no field can mismatch its declared type.  The payload is
+# parsed as the only element of an array, so text after the object is an error.
 _TEXT_FIELDS = EVENT_FIELDS + ["email"]
-_CORRUPT = "_corrupt_record"
-TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in _TEXT_FIELDS]
-                           + [T.StructField(_CORRUPT, T.StringType())])
+TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in _TEXT_FIELDS])
 _J = "_json"
 
 
@@ -143,10 +141,10 @@ def parse_payloads(records: DataFrame, keep_payload: bool = False) -> DataFrame:
     trimmed = F.trim(value, F.lit(_JSON_SPACE))
     braced = trimmed.startswith("{") & trimmed.endswith("}")
     parsed = (records
-              .withColumn(_J, F.from_json(value, TEXT_SCHEMA, {
-                  "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}))
-              .withColumn("is_object", F.coalesce(
-                  braced & F.col(_J).isNotNull() & _text(_CORRUPT).isNull(), F.lit(False))))
+              .withColumn("_elements", F.when(braced, F.from_json(
+                  F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(TEXT_SCHEMA), {"allowSingleQuotes": "false"})))
+              .withColumn("is_object", F.coalesce(F.size("_elements") == 1, F.lit(False)))
+              .withColumn(_J, F.when(F.col("is_object"), F.get("_elements", F.lit(0)))))
     passthrough = [c for c in records.columns if c != "value"]
     # The one-row generator over the parsed struct is a barrier: filters on
     # decoded fields stay above it, so the payload is parsed once per record
@@ -158,13 +156,15 @@ def parse_payloads(records: DataFrame, keep_payload: bool = False) -> DataFrame:
     typed = texts.withColumns({
         # store_id: a JSON integer, or a string holding one once surrounding
         # white space is removed (both arrive as the same text).
-        "store_id": _integer_text(F.col("store_id"), "int", r"^\s*[+-]?[0-9]+\s*$"),
+        "store_id": _integer_text(F.col("store_id"), "int", r"^\s*[+-]?[0-9]+\s*\z"),
         # time_stamp: an integer or a string of digits.
-        "time_stamp": _integer_text(F.col("time_stamp"), "bigint", r"^[0-9]+$"),
+        "time_stamp": _integer_text(F.col("time_stamp"), "bigint", r"^-?[0-9]+\z"),
+        # An object or array is no product id.
+        "product_id": F.when(~F.col("product_id").rlike(r"^[\[{]"), F.col("product_id")),
         "email_address": F.coalesce(F.col("email_address"), F.col("email")),
         "option": F.when(F.ltrim(option_text).startswith("["),
                          F.from_json(option_text, OPTION_TYPE)),
-    }).drop("email", _CORRUPT)
+    }).drop("email")
     day = local_date("local_time")
     return (typed
             .withColumn("view_date", day)
@@ -212,12 +212,15 @@ def events(records: DataFrame, keep_payload: bool = False,
 
 def _select_distinct(df: DataFrame, columns, distinct: bool) -> DataFrame:
     cols = list(RECORD_KEY) + [c for c in columns if c not in RECORD_KEY]
-    out = df.select(*cols)
+    if not distinct:
+        return df.select(*cols)
+    # Records without a key (lines of a text file) are never copies of each other.
+    keyless = F.when(F.col("kafka_offset").isNull(), F.monotonically_increasing_id())
     # Copies of a record are whole-row equal, so they decode to equal rows:
     # a distinct over the record key and the selected columns keeps one row
     # per record with a hash aggregation (partial on the map side) that only
     # moves the narrow selection.
-    return out.distinct() if distinct else out
+    return df.select(*cols, keyless.alias("_keyless")).distinct().drop("_keyless")
 
 
 def accepted(records: DataFrame, columns=(), distinct: bool = True,

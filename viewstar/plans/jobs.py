@@ -510,13 +510,10 @@ def _run(query) -> None:
 def read_view_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The record table read as a stream of distinct records, landed to Parquet."""
     from viewstar.sources.records import stream_view_records
-    from viewstar.streaming.live import distinct_record_stream
+    from viewstar.streaming.live import start_record_landing
     out = fresh_dir(spark, "records")
-    stream = distinct_record_stream(stream_view_records(spark, tables_dir))
-    _run(stream.select("kafka_partition", "kafka_offset", "kafka_ts", "value")
-         .writeStream.format("parquet").option("path", f"{out}/data")
-         .option("checkpointLocation", f"{out}/checkpoint")
-         .trigger(availableNow=True).start())
+    _run(start_record_landing(stream_view_records(spark, tables_dir), f"{out}/data", f"{out}/checkpoint",
+                              available_now=True))
     return spark.read.schema("kafka_partition int, kafka_offset bigint, kafka_ts timestamp, "
                              "value string").parquet(f"{out}/data")
 
@@ -560,7 +557,7 @@ def live_top_products(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
     from viewstar.streaming.live import TOP_SCHEMA, start_live_top_products
     out = fresh_dir(spark, "live-top")
     _run(start_live_top_products(stream_view_records(spark, tables_dir), f"{out}/top",
-                                 f"{out}/counts", f"{out}/checkpoint", k, available_now=True))
+                                 f"{out}/checkpoint", k, available_now=True))
     return (spark.read.schema(TOP_SCHEMA).parquet(f"{out}/top")
             .select("view_date", "rank", "product_id", "views"))
 
@@ -577,15 +574,13 @@ def stream_hourly_product_views(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def stream_dedupe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted events with redelivered copies dropped by a stream with
-    bounded state, landed to Parquet."""
+    """Accepted events with redelivered copies dropped by a stream, landed to Parquet."""
     from viewstar.sources.records import stream_view_records
-    from viewstar.streaming.live import dedupe_stream
+    from viewstar.streaming.live import EVENT_SCHEMA, start_event_dedupe
     out = fresh_dir(spark, "dedupe")
-    _run(dedupe_stream(stream_view_records(spark, tables_dir))
-         .writeStream.format("parquet").option("path", f"{out}/data")
-         .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
-    return spark.read.parquet(f"{out}/data")
+    _run(start_event_dedupe(stream_view_records(spark, tables_dir), f"{out}/data", f"{out}/checkpoint",
+                            available_now=True))
+    return spark.read.schema(EVENT_SCHEMA).parquet(f"{out}/data").drop("arrival_date", "batch_id")
 
 
 def trending_products_windows(spark: SparkSession, tables_dir: str) -> DataFrame:

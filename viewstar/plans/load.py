@@ -11,12 +11,13 @@ One batch goes through these steps, in this order:
 5. Build the three facts against the dimensions as they now stand and write
    them, tagged with the batch id and view date (concurrently, with the
    landed events).
-6. Write the rows appended per table to the batch log -- the commit marker.
+6. Add the batch's record keys, accepted or not, to the ledger, if it is used.
+7. Write the rows appended per table to the batch log -- the commit marker.
 
 Every write replaces the batch's own partitions, so a crash anywhere before
-step 6 is repaired by running the batch again, and a committed batch is never
-loaded twice.  With ``skip_loaded_records`` a record already loaded by an
-earlier batch (a copy landed twice) is skipped, which makes a stream's result
+step 7 is repaired by running the batch again, and a committed batch is never
+loaded twice.  With ``skip_loaded_records`` a record already handled by another
+batch (a copy landed twice) is skipped, which makes a stream's result
 independent of how records were split into batches.
 """
 
@@ -30,11 +31,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewstar.operators.decode import RECORD_KEY, classify_with_rejects
+from viewstar.operators.decode import classify_with_rejects
 from viewstar.operators.dimensions import (batch_members, checked_ids,
                                            new_dimension_members, with_ids)
 from viewstar.operators.facts import (fact_country_store, fact_daily, fact_hourly,
                                       stored_fact)
+from viewstar.plans.ledger import RecordLedger
 from viewstar.plans.store import (DIMENSION_TABLES, FACT_TABLES, WAREHOUSE_TABLES,
                                   Warehouse, check_batch_id)
 
@@ -58,32 +60,6 @@ def _zero_counts(spark) -> DataFrame:
                                  "table_name string, rows_appended bigint")
 
 
-# Record keys are filed in blocks of this many offsets per topic partition, so
-# a batch's lookup reads only the blocks its offsets fall in.
-OFFSET_BLOCK = 1_000_000
-LOADED_SCHEMA = "kafka_offset bigint, batch_id string, kafka_partition int, offset_block bigint"
-
-
-def _offset_block() -> F.Column:
-    return F.floor(F.col("kafka_offset") / OFFSET_BLOCK).cast("bigint")
-
-
-def _not_loaded(warehouse: Warehouse, events: DataFrame) -> DataFrame:
-    """Events whose record key no earlier batch loaded.  The ledger is
-    partitioned by (topic partition, offset block); the read is restricted to
-    the blocks of the batch's offset range (partition pruning) and to the
-    range itself (Parquet statistics skip the rest)."""
-    loaded = warehouse.read_side_table(LOADED_TABLE, LOADED_SCHEMA)
-    bounds = events.agg(F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi"))
-    lo, hi = bounds.first()
-    if lo is None:
-        return events
-    seen = (loaded.where(F.col("offset_block").between(lo // OFFSET_BLOCK, hi // OFFSET_BLOCK)
-                         & F.col("kafka_offset").between(lo, hi))
-            .select(*RECORD_KEY).distinct())
-    return events.join(seen, RECORD_KEY, "left_anti")
-
-
 def load_dimension(warehouse: Warehouse, dimension: str, batch_keys: DataFrame,
                    batch_id: str) -> DataFrame:
     """Append a batch's new members of one dimension; returns the members
@@ -142,10 +118,11 @@ def load_batch(warehouse: Warehouse, records: DataFrame, lookup: DataFrame, batc
     if warehouse.batch_committed(batch_id):
         return _zero_counts(spark)
 
-    classified = classify_with_rejects(records, LOAD_COLUMNS, distinct)
+    decoded = classify_with_rejects(records, LOAD_COLUMNS, distinct).persist(StorageLevel.MEMORY_AND_DISK)
+    ledger = RecordLedger(spark, warehouse.path(LOADED_TABLE))
+    classified = decoded
     if skip_loaded_records:
-        classified = _not_loaded(warehouse, classified)
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+        classified = ledger.unseen(decoded, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
     lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # Materialise the decoded batch once: the concurrent jobs below would
@@ -167,15 +144,9 @@ def load_batch(warehouse: Warehouse, records: DataFrame, lookup: DataFrame, batc
             landed = events.select(*LANDED_EVENT_COLUMNS).withColumn("batch_id", F.lit(batch_id))
             steps.append(partial(warehouse.write_side_table, EVENTS_TABLE, landed,
                                  ["view_date", "batch_id"]))
-        if skip_loaded_records:
-            # Appended, never overwritten: a replay only repeats keys.
-            keys = (events.select(*RECORD_KEY).withColumn("batch_id", F.lit(batch_id))
-                    .withColumn("offset_block", _offset_block())
-                    .sortWithinPartitions("kafka_partition", "kafka_offset"))
-            steps.append(lambda: keys.write.mode("append")
-                         .partitionBy("kafka_partition", "offset_block")
-                         .parquet(warehouse.path(LOADED_TABLE)))
         run_together(*steps)
+        if skip_loaded_records:
+            ledger.add(classified, batch_id)
 
         counts = reduce(DataFrame.unionByName, [
             warehouse.read_batch(t, batch_id).agg(F.count(F.lit(1)).alias("rows_appended"))
@@ -184,6 +155,7 @@ def load_batch(warehouse: Warehouse, records: DataFrame, lookup: DataFrame, batc
         warehouse.commit_batch(batch_id, counts)
     finally:
         classified.unpersist()
+        decoded.unpersist()
         lookup.unpersist()
     return (warehouse.batch_log()
             .where(F.col("batch_id") == batch_id)

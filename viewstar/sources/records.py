@@ -82,9 +82,10 @@ def read_kafka_records(spark: SparkSession, options: dict[str, str],
 def stream_kafka_records(spark: SparkSession, options: dict[str, str],
                          topic: str = DEFAULT_TOPIC) -> DataFrame:
     """The topic as a stream; the first run starts from the earliest offset,
-    later runs resume from the query's checkpoint."""
+    later runs resume from the query's checkpoint.  Offsets that expired before
+    they were read stop the query, unless ``failOnDataLoss`` is set to false."""
     opts = {"subscribe": topic, "startingOffsets": "earliest",
-            "failOnDataLoss": "false", **options}
+            **options}
     return _from_kafka(spark.readStream.format("kafka").options(**opts).load())
 
 
@@ -106,9 +107,10 @@ def stream_landed_records(spark: SparkSession, folder: str,
 
 def stream_view_records(spark: SparkSession, tables_dir: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ``view_records`` table of a tables folder, read as a stream."""
-    return stream_landed_records(spark, tables_dir, "view_records.parquet",
-                                 max_files_per_trigger)
+    """The ``view_records`` table of a tables folder, one file or a folder of
+    part files, read as a stream."""
+    return stream_landed_records(spark, table_path(tables_dir, "view_records"),
+                                 max_files_per_trigger=max_files_per_trigger)
 
 
 def _json_lines(df: DataFrame) -> DataFrame:
@@ -132,5 +134,7 @@ def stream_json_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (partition, offset).  Copies are whole-row equal, so any
-    row of a key stands for it; the aggregation is partial on the map side."""
-    return records.dropDuplicates(RECORD_KEY)
+    row of a key stands for it; the aggregation is partial on the map side.  Records
+    without a key are never copies."""
+    keyless = F.when(F.col("kafka_offset").isNull(), F.monotonically_increasing_id())
+    return records.withColumn("_keyless", keyless).dropDuplicates([*RECORD_KEY, "_keyless"]).drop("_keyless")

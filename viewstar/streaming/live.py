@@ -1,82 +1,80 @@
 """Live reports maintained by streams.
 
-Counting streams keep their running counts in Spark's checkpointed state
-store (update mode) and publish each micro-batch's changed counts into a
-Parquet table with :func:`merge_changed_counts`, which rewrites only the
-partitions those counts fall in.  Landed copies of a record are dropped first
-by :func:`distinct_record_stream`; both copies carry the same arrival time, so
-that state is bounded by a watermark on arrival time.  Views are booked to
-their own ``local_time``, so late views update past dates and hours.
+Every micro-batch first leaves out records that an earlier batch used (copies landed
+twice), by the ledger of record keys.  It then writes its own counts under its batch id
+and republishes the partitions of the report those counts fall in, summed over all
+batches.  A replayed batch replaces what it wrote before.  Nothing is dropped for
+lateness, and the streams keep no state in memory: views are booked to their own
+``local_time``, so late views update past dates and hours.
+
+Beside a report's table lie its ``-changes`` (counts per batch) and its ``-records`` (the
+ledger).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewstar.functions.timeutil import utc_date
 from viewstar.operators.decode import accepted
-from viewstar.session import path_exists, shared_dir
+from viewstar.plans.ledger import RecordLedger
+from viewstar.session import path_exists
+from viewstar.sources.records import distinct_records
+from viewstar.streaming.warehouse_stream import stream_name
 
-# How far arrival times of landed copies of one record may lie apart in the
-# stream before the copy is no longer recognised.
-RECORD_COPY_DELAY = "1 day"
 
+def _replace_partitions(df: DataFrame, table: str, *partition_by: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(table))
 
-def distinct_record_stream(records: DataFrame, delay: str = RECORD_COPY_DELAY) -> DataFrame:
-    """Records with copies landed twice dropped, state kept for ``delay`` of
-    arrival time."""
-    return (records.withWatermark("kafka_ts", delay)
-            .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"]))
 
+def _start(records: DataFrame, handle: Callable[[DataFrame, str], None], table: str, checkpoint: str,
+           available_now: bool, trigger: str) -> StreamingQuery:
+    """Run ``handle(new records, batch id)`` for every micro-batch."""
+    spark, name = records.sparkSession, stream_name(checkpoint)
+    ledger = RecordLedger(spark, f"{table}-records")
 
-def stream_events(records: DataFrame, columns) -> DataFrame:
-    """Accepted events of a record stream with the requested columns."""
-    return accepted(distinct_record_stream(records), columns, distinct=False)
+    def on_batch(batch: DataFrame, epoch_id: int) -> None:
+        batch_id = f"{name}-{epoch_id}"
+        batch = batch.persist()
+        try:
+            handle(ledger.unseen(batch, batch_id), batch_id)
+            ledger.add(distinct_records(batch), batch_id)
+        finally:
+            batch.unpersist()
 
+    writer = records.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)).start()
 
-def merge_changed_counts(spark: SparkSession, changed: DataFrame, table: str, keys,
-                         partition_col: str, schema: str) -> DataFrame:
-    """Replace the rows of ``table`` whose ``keys`` appear in ``changed``.
 
-    Only partitions that hold a changed key are read and rewritten.  The
-    merged rows are checkpointed before the write, so the write never reads
-    the files it replaces.  Returns the merged rows of those partitions.
-    """
-    shared_dir(spark)
-    parts = changed.select(partition_col).distinct()
-    if path_exists(spark, table):
-        current = spark.read.schema(schema).parquet(table).join(parts, partition_col, "left_semi")
-        kept = current.join(changed.select(*keys), list(keys), "left_anti")
-        merged = kept.unionByName(changed.select(*kept.columns))
-    else:
-        merged = changed
-    columns = [c for c in merged.columns if c != partition_col] + [partition_col]
-    merged = merged.select(*columns).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(table))
-    return merged
-
-
-def _start(counts: DataFrame, publish, checkpoint: str, available_now: bool,
-           trigger: str) -> StreamingQuery:
-    writer = (counts.writeStream.outputMode("update").foreachBatch(publish)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime=trigger)
-    return writer.start()
+def _counting(spark: SparkSession, count: Callable[[DataFrame], DataFrame], table: str, schema: str,
+              partition_col: str, publish: Callable[[DataFrame], None]) -> Callable[[DataFrame, str], None]:
+    """A handler that adds a batch's counts and publishes every partition they change."""
+    changes = f"{table}-changes"
+
+    def handle(new: DataFrame, batch_id: str) -> None:
+        _replace_partitions(count(new).withColumn("batch_id", F.lit(batch_id)), changes, partition_col, "batch_id")
+        if not path_exists(spark, changes):
+            return
+        counts = spark.read.schema(f"{schema}, batch_id string").parquet(changes)
+        touched = [r[0] for r in counts.where(F.col("batch_id") == batch_id).select(partition_col).distinct().collect()]
+        keys = [c for c in counts.columns if c not in ("views", "batch_id")]
+        publish(counts.where(F.col(partition_col).isin(touched)).groupBy(*keys).agg(F.sum("views").alias("views")))
+
+    return handle
 
 
 HOURLY_SCHEMA = "view_hour int, product_id string, views bigint, view_date date"
 
 
 def hourly_counts(records: DataFrame) -> DataFrame:
-    """Running views per (date, hour, product) of a record stream."""
-    events = stream_events(records, ["view_date", "view_hour", "product_id"])
-    return (events.where(F.col("product_id").isNotNull())
-            .groupBy("view_date", "view_hour", "product_id")
-            .agg(F.count(F.lit(1)).alias("views")))
+    """Views per (date, hour, product) of records."""
+    return (accepted(records, ["view_date", "view_hour", "product_id"]).where(F.col("product_id").isNotNull())
+            .groupBy("view_date", "view_hour", "product_id").agg(F.count(F.lit(1)).alias("views")))
 
 
 def start_hourly_product_views(records: DataFrame, table: str, checkpoint: str,
@@ -84,13 +82,9 @@ def start_hourly_product_views(records: DataFrame, table: str, checkpoint: str,
                                trigger: str = "60 seconds") -> StreamingQuery:
     """Keep ``table`` (partitioned by view_date) equal to the running
     per-hour product views."""
-    spark = records.sparkSession
-
-    def publish(changed: DataFrame, epoch_id: int) -> None:
-        merge_changed_counts(spark, changed, table, ["view_date", "view_hour", "product_id"],
-                             "view_date", HOURLY_SCHEMA)
-
-    return _start(hourly_counts(records), publish, checkpoint, available_now, trigger)
+    handle = _counting(records.sparkSession, hourly_counts, table, HOURLY_SCHEMA, "view_date",
+                       lambda counts: _replace_partitions(counts, table, "view_date"))
+    return _start(records, handle, table, checkpoint, available_now, trigger)
 
 
 DAILY_SCHEMA = "product_id string, views bigint, view_date date"
@@ -98,30 +92,24 @@ TOP_SCHEMA = "rank int, product_id string, views bigint, view_date date"
 
 
 def daily_counts(records: DataFrame) -> DataFrame:
-    """Running views per (date, product) of a record stream."""
-    events = stream_events(records, ["view_date", "product_id"])
-    return (events.where(F.col("product_id").isNotNull())
+    """Views per (date, product) of records."""
+    return (accepted(records, ["view_date", "product_id"]).where(F.col("product_id").isNotNull())
             .groupBy("view_date", "product_id").agg(F.count(F.lit(1)).alias("views")))
 
 
-def start_live_top_products(records: DataFrame, table: str, counts_table: str,
-                            checkpoint: str, k: int = 10, available_now: bool = False,
+def start_live_top_products(records: DataFrame, table: str, checkpoint: str, k: int = 10,
+                            available_now: bool = False,
                             trigger: str = "60 seconds") -> StreamingQuery:
     """Keep ``table`` holding each day's top ``k`` products: after every
-    micro-batch the changed dates are re-ranked from ``counts_table`` and
-    their partitions of ``table`` replaced."""
-    spark = records.sparkSession
+    micro-batch the dates it changed are ranked again."""
 
-    def publish(changed: DataFrame, epoch_id: int) -> None:
-        merged = merge_changed_counts(spark, changed, counts_table,
-                                      ["view_date", "product_id"], "view_date", DAILY_SCHEMA)
+    def publish(counts: DataFrame) -> None:
         w = Window.partitionBy("view_date").orderBy(F.desc("views"), F.asc("product_id"))
-        top = (merged.withColumn("rank", F.row_number().over(w).cast("int"))
-               .where(F.col("rank") <= k).select("rank", "product_id", "views", "view_date"))
-        (top.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("view_date").parquet(table))
+        _replace_partitions(counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k),
+                            table, "view_date")
 
-    return _start(daily_counts(records), publish, checkpoint, available_now, trigger)
+    handle = _counting(records.sparkSession, daily_counts, table, DAILY_SCHEMA, "view_date", publish)
+    return _start(records, handle, table, checkpoint, available_now, trigger)
 
 
 WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, product_id string, " \
@@ -130,11 +118,8 @@ WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, product_id string
 
 def trending_counts(records: DataFrame, length: str = "1 hour",
                     slide: str = "15 minutes") -> DataFrame:
-    """Running views per product in sliding windows over arrival time.  The
-    arrival-time watermark of :func:`distinct_record_stream` also lets a
-    window's state go once arrivals are that far past its end."""
-    events = stream_events(records, ["kafka_ts", "product_id"])
-    return (events.where(F.col("product_id").isNotNull())
+    """Views per product in sliding windows over arrival time."""
+    return (accepted(records, ["kafka_ts", "product_id"]).where(F.col("product_id").isNotNull())
             .groupBy(F.window("kafka_ts", length, slide).alias("w"), "product_id")
             .agg(F.count(F.lit(1)).alias("views"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -145,31 +130,53 @@ def start_trending_windows(records: DataFrame, table: str, checkpoint: str,
                            available_now: bool = False, trigger: str = "60 seconds",
                            length: str = "1 hour", slide: str = "15 minutes") -> StreamingQuery:
     """Keep ``table`` holding views per (window, product), updated per batch."""
-    spark = records.sparkSession
-
-    def publish(changed: DataFrame, epoch_id: int) -> None:
-        merge_changed_counts(spark, changed, table, ["window_start", "product_id"],
-                             "window_date", WINDOW_SCHEMA)
-
-    return _start(trending_counts(records, length, slide), publish, checkpoint,
-                  available_now, trigger)
-
-
-# How long after an event's first arrival a redelivered copy is still caught.
-REDELIVERY_DELAY = "10 minutes"
-
-
-def dedupe_stream(records: DataFrame, delay: str = REDELIVERY_DELAY) -> DataFrame:
-    """Accepted events with redelivered copies (the same event id arriving
-    again within ``delay``) dropped; state is kept only for ``delay``.
-    Events without an id are never treated as copies.  Landed copies of a
-    record carry the same id, so they are dropped here too."""
-    events = accepted(records, ["id", "kafka_ts", "device_id", "product_id", "store_id",
-                                     "view_date", "view_hour"], distinct=False)
-    key = F.coalesce(F.concat(F.lit("id:"), F.col("id")),
-                     F.concat_ws(":", F.lit("rec"), F.col("kafka_partition"),
-                                 F.col("kafka_offset")))
-    return (events.withColumn("event_key", key)
-            .withWatermark("kafka_ts", delay)
-            .dropDuplicatesWithinWatermark(["event_key"])
-            .drop("event_key"))
+    handle = _counting(records.sparkSession, lambda new: trending_counts(new, length, slide), table, WINDOW_SCHEMA,
+                       "window_date", lambda counts: _replace_partitions(counts, table, "window_date"))
+    return _start(records, handle, table, checkpoint, available_now, trigger)
+
+
+def start_record_landing(records: DataFrame, table: str, checkpoint: str, available_now: bool = False,
+                         trigger: str = "60 seconds") -> StreamingQuery:
+    """Land every distinct record of a stream once in ``table``."""
+
+    def handle(new: DataFrame, batch_id: str) -> None:
+        _replace_partitions(distinct_records(new).withColumn("batch_id", F.lit(batch_id)), table, "batch_id")
+
+    return _start(records, handle, table, checkpoint, available_now, trigger)
+
+
+EVENT_SCHEMA = "kafka_partition int, kafka_offset bigint, id string, kafka_ts timestamp, device_id string, " \
+               "product_id string, store_id int, view_date date, view_hour int, arrival_date date, batch_id string"
+
+
+def start_event_dedupe(records: DataFrame, table: str, checkpoint: str, delay: str = "10 minutes",
+                       available_now: bool = False, trigger: str = "60 seconds") -> StreamingQuery:
+    """Land accepted events in ``table`` without redelivered copies: events whose id
+    arrived within ``delay`` of them.
+
+    A batch is compared with the landed events of its arrival dates only.  Events
+    without an id are never copies, and an event that arrives late is compared like
+    any other.
+    """
+    spark, near = records.sparkSession, F.expr(f"INTERVAL {delay}")
+
+    def handle(new: DataFrame, batch_id: str) -> None:
+        events = accepted(new, ["id", "kafka_ts", "device_id", "product_id", "store_id", "view_date", "view_hour"])
+        by_id = Window.partitionBy("id").orderBy("kafka_ts", "kafka_partition", "kafka_offset")
+        before = F.lag("kafka_ts").over(by_id)
+        named = (events.where("id IS NOT NULL").withColumn("_before", before)
+                 .where(F.col("_before").isNull() | (F.col("_before") + near < F.col("kafka_ts"))).drop("_before"))
+        if path_exists(spark, table):
+            first, last = events.agg(F.min("kafka_ts") - near, F.max("kafka_ts") + near).first()
+            if first is not None:
+                landed = (spark.read.schema(EVENT_SCHEMA).parquet(table)
+                          .where((F.col("batch_id") != batch_id) & F.col("arrival_date").between(
+                              utc_date(F.lit(first)), utc_date(F.lit(last))))
+                          .select(F.col("id").alias("_id"), F.col("kafka_ts").alias("_ts")))
+                named = named.join(landed, (F.col("id") == F.col("_id")) & F.col("kafka_ts").between(
+                    F.col("_ts") - near, F.col("_ts") + near), "left_anti")
+        kept = named.unionByName(events.where("id IS NULL"))
+        _replace_partitions(kept.withColumn("arrival_date", utc_date(F.col("kafka_ts"))).withColumn("batch_id", F.lit(batch_id)),
+                            table, "arrival_date", "batch_id")
+
+    return _start(records, handle, table, checkpoint, available_now, trigger)
