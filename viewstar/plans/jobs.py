@@ -515,7 +515,7 @@ def read_view_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     _run(start_record_landing(stream_view_records(spark, tables_dir), f"{out}/data", f"{out}/checkpoint",
                               available_now=True))
     return spark.read.schema("kafka_partition int, kafka_offset bigint, kafka_ts timestamp, "
-                             "value string").parquet(f"{out}/data")
+                             "value string, batch_id string").parquet(f"{out}/data").drop("batch_id")
 
 
 STREAM_RESULT_COLUMNS = ["kafka_partition", "kafka_offset", "id", "product_id", "store_id",

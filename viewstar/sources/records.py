@@ -109,8 +109,9 @@ def stream_view_records(spark: SparkSession, tables_dir: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """The ``view_records`` table of a tables folder, one file or a folder of
     part files, read as a stream."""
-    return stream_landed_records(spark, table_path(tables_dir, "view_records"),
-                                 max_files_per_trigger=max_files_per_trigger)
+    path = table_path(tables_dir, "view_records")
+    # A plain path must be a folder; a pattern that only this name fits may be a file.
+    return stream_landed_records(spark, f"{path[:-1]}[{path[-1]}]", max_files_per_trigger=max_files_per_trigger)
 
 
 def _json_lines(df: DataFrame) -> DataFrame:
