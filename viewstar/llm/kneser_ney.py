@@ -36,7 +36,7 @@ from viewstar.session import fresh_dir
 
 HASH_BITS = 48
 BEGIN, END = (xxhash.xxh3_64_intdigest(mark) >> (64 - HASH_BITS) for mark in (b"\nbegin", b"\nend"))
-SHARD_BYTES = 24 << 20
+SHARD_BYTES = 10 << 20
 WORDS_AT_ONCE = 1 << 20
 
 
