@@ -81,6 +81,11 @@ CASES = [
     (jobs.fact_hourly, sql.FACT_HOURLY_SQL),
     (jobs.load_batch, sql.LOAD_COUNTS_SQL),
     (jobs.compact_fact_partitions, sql.COMPACTED_FACT_COUNTS_SQL),
+    (jobs.landed_offset_ranges, sql.LANDED_OFFSET_RANGES_SQL),
+    (jobs.campaign_views_daily, sql.CAMPAIGN_VIEWS_SQL),
+    (jobs.country_store_share_change, sql.STORE_SHARE_CHANGE_SQL),
+    (jobs.device_retention_cohorts, sql.RETENTION_COHORTS_SQL),
+    (jobs.referrer_session_value, sql.REFERRER_SESSIONS_SQL),
 ]
 
 

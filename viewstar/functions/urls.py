@@ -43,3 +43,20 @@ def normalize_host(host: Column | str) -> Column:
     h = F.regexp_replace(h, r":[0-9]+$", "")
     h = F.regexp_replace(h, r"\.+$", "")
     return F.lower(h)
+
+
+def url_parameter(url: Column | str, name: str) -> Column:
+    """Value of the first parameter called exactly ``name``, as written in the URL.
+
+    Parameters stand between the first ``?`` and the first ``#``, parted by ``&``.  One
+    without a value gives ``''``; NULL when the URL has no such parameter.
+    """
+    page = F.substring_index(F.col(url) if isinstance(url, str) else url, "#", 1)
+    query = F.when(F.contains(page, F.lit("?")), F.substr(page, F.instr(page, "?") + 1))
+    found = F.get(F.filter(F.split(query, "&"), lambda part: F.substring_index(part, "=", 1) == name), F.lit(0))
+    return F.substr(found, F.lit(len(name) + 2))
+
+
+def url_page(url: Column | str) -> Column:
+    """The URL before its first ``?`` or ``#``."""
+    return F.substring_index(F.substring_index(F.col(url) if isinstance(url, str) else url, "?", 1), "#", 1)

@@ -30,9 +30,10 @@ _BUCKET_SECONDS = 3600
 _LAST_SECOND = 253402300799
 
 
-def device_sessions(events: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Sessions of each device: views separated by more than ``gap`` seconds
-    start a new session.  (events: device_id, time_stamp in epoch seconds)
+def session_views(events: DataFrame, gap: int = SESSION_GAP_SECONDS, keep=()) -> DataFrame:
+    """Every view with the start of its session (``session_ts``), its own time
+    (``ts``) and the columns ``keep``.  Views of a device separated by more than
+    ``gap`` seconds start a new session.  (events: device_id, time_stamp in epoch seconds)
 
     Ordering happens inside (device, hour) buckets.  Whether a bucket's first
     view starts a session, and which session an open bucket continues, only
@@ -42,7 +43,7 @@ def device_sessions(events: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFr
     9999 or before 1970 belong to no session, like those without one.
     """
     views = (events.where(F.col("device_id").isNotNull() & F.col("time_stamp").between(0, _LAST_SECOND))
-             .select("device_id", F.col("time_stamp").alias("ts"))
+             .select("device_id", F.col("time_stamp").alias("ts"), *keep)
              .withColumn("bucket", F.floor(F.col("ts") / _BUCKET_SECONDS)))
     in_bucket = Window.partitionBy("device_id", "bucket").orderBy("ts")
     views = views.withColumn("prev_ts", F.lag("ts").over(in_bucket))
@@ -72,15 +73,19 @@ def device_sessions(events: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFr
     # share a session whatever order the sort leaves them in.
     running = Window.partitionBy("device_id", "bucket").orderBy("ts") \
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    labelled = (views.join(per_bucket.select("device_id", "bucket", "first_starts",
-                                             "open_start"), ["device_id", "bucket"])
-                .withColumn("is_start",
-                            F.when(F.col("prev_ts").isNull(), F.col("first_starts"))
-                            .otherwise(F.col("ts") - F.col("prev_ts") > gap))
-                .withColumn("inner_start",
-                            F.max(F.when(F.col("is_start"), F.col("ts"))).over(running))
-                .withColumn("session_ts", F.coalesce("inner_start", "open_start")))
-    return (labelled.groupBy("device_id", "session_ts")
+    return (views.join(per_bucket.select("device_id", "bucket", "first_starts",
+                                         "open_start"), ["device_id", "bucket"])
+            .withColumn("is_start",
+                        F.when(F.col("prev_ts").isNull(), F.col("first_starts"))
+                        .otherwise(F.col("ts") - F.col("prev_ts") > gap))
+            .withColumn("inner_start",
+                        F.max(F.when(F.col("is_start"), F.col("ts"))).over(running))
+            .select("device_id", "ts", F.coalesce("inner_start", "open_start").alias("session_ts"), *keep))
+
+
+def device_sessions(events: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Start, end and number of views of each device's sessions."""
+    return (session_views(events, gap).groupBy("device_id", "session_ts")
             .agg(F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("views"))
             .select("device_id", F.timestamp_seconds("session_ts").alias("session_start"),
                     F.timestamp_seconds("end_ts").alias("session_end"), "views"))

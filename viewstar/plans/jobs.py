@@ -14,14 +14,18 @@ others as keyword arguments.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewstar.functions.local_time import local_time_parts as _time_parts
 from viewstar.functions.urls import normalize_host as _normalize_host
 from viewstar.functions.urls import url_host as _url_host
+from viewstar.functions.urls import url_page
 from viewstar.functions.urls import url_tld as _url_tld
-from viewstar.operators import audits, decode, dimensions, facts, reports
+from viewstar.operators import audience, audits, decode, dimensions, facts, reports
+from viewstar.operators.pseudonyms import with_pseudonyms
 from viewstar.plans import load as loader
 from viewstar.plans.store import STORED_NAMES, Warehouse
 from viewstar.session import fresh_dir, table_path
@@ -765,3 +769,54 @@ def warehouse_country_day_views(spark: SparkSession, tables_dir: str) -> DataFra
     return audits.warehouse_country_day_views(stored(spark, tables_dir, "fact_every_day"),
                                               stored(spark, tables_dir, "dim_country"),
                                               stored(spark, tables_dir, "dim_date"))
+
+
+def landed_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken offset ranges per topic partition and the gaps between them, to find
+    records lost before landing."""
+    return audits.landed_offset_ranges(records(spark, tables_dir))
+
+
+# -- audience ------------------------------------------------------------------------------------
+def campaign_views_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily views each on-site placement brought."""
+    return audience.campaign_views_daily(accepted(spark, tables_dir, ["view_date", "current_url", "device_id"]))
+
+
+def country_store_share_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Week-over-week change of each store's share of its country's views."""
+    return audience.country_store_share_change(accepted(spark, tables_dir, ["domain", "store_id", "view_date"]),
+                                               lookup(spark, tables_dir))
+
+
+def device_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of a day's new devices seen again, by days since."""
+    return audience.device_retention_cohorts(accepted(spark, tables_dir, ["device_id", "view_date"]))
+
+
+def referrer_session_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions, views and products by the host that started each session."""
+    return audience.referrer_session_value(accepted(
+        spark, tables_dir, ["device_id", "time_stamp", "kafka_ts", "referrer_host", "product_id"]))
+
+
+PSEUDONYMS = {"device_id": "device_key", "ip": "ip_key", "email_address": "email_key"}
+
+
+def pseudonymous_event_export(spark: SparkSession, tables_dir: str, secret: str | None = None,
+                              table: str | None = None) -> DataFrame:
+    """Accepted events for analysts, without personal values or URL queries, written to
+    ``table`` and read back; records it holds already are skipped.
+
+    Pass the same ``secret`` to get the same pseudonyms as an earlier export.  Without one
+    a random secret is used and forgotten, so this export can be linked to no other.
+    """
+    from viewstar.plans import maintenance
+    table = table or f"{fresh_dir(spark, 'pseudonymous')}/events"
+    ev = accepted(spark, tables_dir, ["view_date", "view_hour", "store_id", "product_id", "collection",
+                                      "current_url", "referrer_url", *PSEUDONYMS])
+    rows = with_pseudonyms(ev, secret or secrets.token_hex(32), PSEUDONYMS).select(
+        "kafka_partition", "kafka_offset", "view_date", "view_hour", "store_id", "product_id", "collection",
+        url_page("current_url").alias("page_url"), url_page("referrer_url").alias("referrer_url"), *PSEUDONYMS.values())
+    maintenance.append_new_records(spark, table, rows, ["kafka_partition", "kafka_offset"], "view_date")
+    return spark.read.parquet(table).select(*rows.columns)

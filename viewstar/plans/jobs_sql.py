@@ -835,3 +835,66 @@ stored AS (SELECT 'fact_each_country' AS table_name, count(*) AS n FROM wh_fact_
 SELECT s.table_name, s.n + l.rows_appended AS rows_before, s.n + l.rows_appended AS rows_after
 FROM stored s JOIN loaded l ON s.table_name = l.table_name
 """
+
+LANDED_OFFSET_RANGES_SQL = """
+WITH k AS (SELECT DISTINCT kafka_partition AS p, kafka_offset AS o FROM view_records),
+r AS (SELECT p, min(o) AS lo, max(o) AS hi, count(*) AS n
+      FROM (SELECT p, o, o - row_number() OVER (PARTITION BY p ORDER BY o) AS run FROM k) GROUP BY p, run)
+SELECT p AS kafka_partition, lo AS first_offset, hi AS last_offset, n AS records,
+       lo - lag(hi) OVER (PARTITION BY p ORDER BY lo) - 1 AS missing_before
+FROM r
+"""
+
+_PLACEMENT = """
+CASE WHEN strpos(string_split(current_url, '#')[1], '?') > 0 THEN
+    list_filter(string_split(regexp_replace(string_split(current_url, '#')[1], '^[^?]*[?]', ''), '&'),
+                lambda x: string_split(x, '=')[1] = '{0}')[1][length('{0}') + 2:] END"""
+
+CAMPAIGN_VIEWS_SQL = "WITH" + _EVENTS + """,
+p AS (SELECT view_date, device_id, """ + _PLACEMENT.format("itm_source") + """ AS itm_source,
+             """ + _PLACEMENT.format("itm_medium") + """ AS itm_medium FROM accepted),
+t AS (SELECT view_date AS d, count(*) AS n FROM accepted GROUP BY 1)
+SELECT view_date, itm_source, itm_medium, count(*) AS views, count(DISTINCT device_id) AS devices,
+       count(*) / any_value(n) AS share
+FROM p JOIN t ON view_date = d GROUP BY 1, 2, 3
+"""
+
+STORE_SHARE_CHANGE_SQL = "WITH" + _EVENTS + """,
+v AS (SELECT country, store_id, CAST(date_trunc('week', view_date) AS DATE) AS w, count(*) AS n
+      FROM accepted JOIN lookup USING (domain) GROUP BY 1, 2, 3),
+c AS (SELECT country, w, sum(n) AS n FROM v GROUP BY 1, 2),
+weeks AS (SELECT a.country, a.w, a.n AS now_all, b.n AS prev_all
+          FROM c a JOIN c b ON a.country = b.country AND a.w = b.w + 7),
+s AS (SELECT DISTINCT country, store_id FROM v WHERE store_id IS NOT NULL)
+SELECT s.country AS country_name, s.store_id, weeks.w AS week_start, coalesce(a.n, 0) AS views,
+       coalesce(b.n, 0) AS prev_views, coalesce(a.n, 0) / now_all AS share, coalesce(b.n, 0) / prev_all AS prev_share,
+       coalesce(a.n, 0) / now_all - coalesce(b.n, 0) / prev_all AS change
+FROM s JOIN weeks ON s.country = weeks.country
+LEFT JOIN v a ON a.country = s.country AND a.store_id = s.store_id AND a.w = weeks.w
+LEFT JOIN v b ON b.country = s.country AND b.store_id = s.store_id AND b.w = weeks.w - 7
+WHERE a.n IS NOT NULL OR b.n IS NOT NULL
+"""
+
+RETENTION_COHORTS_SQL = "WITH" + _EVENTS + """,
+f AS (SELECT device_id, min(view_date) AS cohort_date FROM accepted WHERE device_id IS NOT NULL GROUP BY 1),
+n AS (SELECT cohort_date, count(*) AS devices FROM f GROUP BY 1)
+SELECT f.cohort_date, CAST(view_date - f.cohort_date AS INTEGER) AS days_later, any_value(devices) AS devices,
+       count(DISTINCT a.device_id) AS returning, count(DISTINCT a.device_id) / any_value(devices) AS rate
+FROM accepted a JOIN f ON a.device_id = f.device_id JOIN n ON n.cohort_date = f.cohort_date GROUP BY 1, 2
+"""
+
+REFERRER_SESSIONS_SQL = "WITH" + _EVENTS + """,
+v AS (SELECT device_id, time_stamp AS ts, referrer_host, product_id,
+             row_number() OVER (PARTITION BY device_id ORDER BY time_stamp, kafka_ts, kafka_partition, kafka_offset) AS i,
+             time_stamp - lag(time_stamp) OVER (PARTITION BY device_id ORDER BY time_stamp) AS gap
+      FROM accepted WHERE device_id IS NOT NULL AND time_stamp BETWEEN 0 AND 253402300799),
+s AS (SELECT *, count(*) FILTER (gap IS NULL OR gap > 1800) OVER (PARTITION BY device_id ORDER BY ts) AS session FROM v),
+e AS (SELECT device_id, session, min(ts) AS start, count(*) AS n, min(i) AS i FROM s GROUP BY 1, 2),
+h AS (SELECT e.device_id, e.session, e.start, e.n, s.referrer_host AS entry_host
+      FROM e JOIN s ON e.device_id = s.device_id AND e.i = s.i)
+SELECT DATE '1970-01-01' + CAST(floor(start / 86400) AS INTEGER) AS session_date, entry_host,
+       count(DISTINCT (h.device_id, h.session)) AS sessions, count(*) AS views,
+       count(*) FILTER (h.n = 1) AS single_view_sessions, count(DISTINCT product_id) AS products,
+       count(*) / count(DISTINCT (h.device_id, h.session)) AS avg_views
+FROM h JOIN s ON h.device_id = s.device_id AND h.session = s.session GROUP BY 1, 2
+"""
