@@ -48,3 +48,18 @@ def test_export_is_repeatable_and_adds_nothing_twice(spark, sf0001, tmp_path):
     assert len(again) == len(rows) and set(map(tuple, again)) == rows
     other = jobs.pseudonymous_event_export(spark, sf0001, table=f"{tmp_path}/b")
     assert not {r.device_key for r in other.collect()} & {r.device_key for r in first.collect()} - {None}
+
+
+def test_reports_narrow_to_one_country_product_or_day(spark, sf0001):
+    every = jobs.store_views_by_country(spark, sf0001).collect()
+    country = every[0].country_name
+    assert ({tuple(r) for r in jobs.store_views_by_country(spark, sf0001, country=country).collect()}
+            == {tuple(r) for r in every if r.country_name == country})
+    hourly = jobs.product_hourly_views(spark, sf0001).collect()
+    product = hourly[0].product_id
+    assert ({tuple(r) for r in jobs.product_hourly_views(spark, sf0001, product_id=product).collect()}
+            == {tuple(r) for r in hourly if r.product_id == product})
+    families = jobs.browser_os_hourly_views(spark, sf0001)
+    day = families.first().view_date
+    assert (jobs.browser_os_hourly_views(spark, sf0001, day=str(day)).count()
+            == families.where(F.col("view_date") == day).count())

@@ -198,14 +198,6 @@ _DIM_OUTPUT = {
 }
 
 
-def _decoded_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The accepted events a load needs, decoded once and kept for its steps."""
-    from pyspark import StorageLevel
-    ev = accepted(spark, tables_dir, loader.LOAD_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    ev.count()
-    return ev
-
-
 def _load_one_dimension(spark: SparkSession, tables_dir: str, dimension: str) -> DataFrame:
     wh = new_warehouse(spark, tables_dir, dimension)
     ev = accepted(spark, tables_dir, dimensions.MEMBER_COLUMNS[dimension])
@@ -255,12 +247,23 @@ _FACT_OUTPUT = {
 }
 
 
+_FACT_DIMENSIONS = {
+    "fact_each_country": ["dim_store", "dim_country"],
+    "fact_every_hour": ["dim_product", "dim_user_agent", "dim_date"],
+    "fact_every_day": ["dim_country", "dim_product", "dim_referrer_url", "dim_date"],
+}
+
+
 def _load_one_fact(spark: SparkSession, tables_dir: str, fact: str) -> DataFrame:
+    """A fact's rows with their natural keys, after loading the dimensions it refers to.
+
+    The decoded events and the fact's rows are written once to the shared folder and
+    used from there."""
     wh = new_warehouse(spark, tables_dir, fact)
-    ev = _decoded_batch(spark, tables_dir)
+    ev = accepted(spark, tables_dir, loader.LOAD_COLUMNS).checkpoint()
     lk = lookup(spark, tables_dir)
-    loader.load_dimensions(wh, ev, lk, "batch-0")
-    rows = loader.build_facts(wh, ev, lk)[fact]
+    loader.load_dimensions(wh, ev, lk, "batch-0", names=_FACT_DIMENSIONS[fact])
+    rows = loader.build_facts(wh, ev, lk)[fact].checkpoint()
     wh.write_batch(fact, facts.stored_fact(fact, rows), "batch-0")
     return rows.select(*_FACT_OUTPUT[fact])
 
@@ -302,22 +305,30 @@ def top_referrers(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY,
                                  day, k)
 
 
-def store_views_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every country's stores ranked by all-time views."""
-    return reports.store_views_by_country(accepted(spark, tables_dir, ["domain", "store_id"]),
-                                          lookup(spark, tables_dir))
+def store_views_by_country(spark: SparkSession, tables_dir: str,
+                           country: str | None = None) -> DataFrame:
+    """Every country's stores, or those of one ``country``, ranked by all-time views."""
+    countries = lookup(spark, tables_dir)
+    if country is not None:
+        countries = countries.where(F.col("country") == country)
+    return reports.store_views_by_country(accepted(spark, tables_dir, ["domain", "store_id"]), countries)
 
 
 def product_hourly_views(spark: SparkSession, tables_dir: str,
-                         day: str = REPORT_DAY) -> DataFrame:
-    """24 hourly view counts for every product viewed on a day."""
+                         day: str = REPORT_DAY, product_id: str | None = None) -> DataFrame:
+    """24 hourly view counts for every product viewed on a day, or for one ``product_id``."""
     ev = accepted(spark, tables_dir, ["product_id", "view_date", "view_hour"])
+    if product_id is not None:
+        ev = ev.where(F.col("product_id") == product_id)
     return reports.product_hourly_views(ev, day)
 
 
-def browser_os_hourly_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Views per hour for each browser and OS family."""
+def browser_os_hourly_views(spark: SparkSession, tables_dir: str,
+                            day: str | None = None) -> DataFrame:
+    """Views per hour for each browser and OS family, on all days or on one ``day``."""
     ev = accepted(spark, tables_dir, ["view_date", "view_hour", "browser", "os"])
+    if day is not None:
+        ev = ev.where(F.col("view_date") == F.lit(day).cast("date"))
     return reports.browser_os_hourly_views(ev)
 
 
@@ -616,12 +627,10 @@ def dedupe_dimension_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compact_fact_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Closed days of the facts rewritten into few files after a load; row
-    counts before and after."""
+    """Closed days of the stored facts rewritten into few files, published as a new
+    warehouse; row counts before and after."""
     from viewstar.plans import maintenance
     source = new_warehouse(spark, tables_dir, "compact-source")
-    loader.load_batch(source, records(spark, tables_dir), lookup(spark, tables_dir),
-                      "batch-0").collect()
     target = Warehouse(spark, fresh_dir(spark, "compact-target"))
     return maintenance.compact_facts(source, target)
 
@@ -631,9 +640,7 @@ def daily_product_views_upsert(spark: SparkSession, tables_dir: str,
     """Views per (day, product) merged into a table batch by batch."""
     from viewstar.plans import maintenance
     table = f"{fresh_dir(spark, 'daily-views')}/table"
-    counts = (accepted(spark, tables_dir, ["view_date", "product_id"])
-              .groupBy("view_date", "product_id").agg(F.count(F.lit(1)).alias("views")))
-    maintenance.merge_daily_counts(spark, table, counts, batch_id)
+    maintenance.merge_daily_views(table, records(spark, tables_dir), batch_id)
     return (spark.read.schema(maintenance.COUNTS_SCHEMA).parquet(table)
             .select("view_date", "product_id", "views"))
 

@@ -827,13 +827,10 @@ UNION ALL SELECT 'fact_every_day', count(*)
      AND d.day = day(a.view_date) AND d.hour = 24
 """
 
-COMPACTED_FACT_COUNTS_SQL = "WITH" + _EVENTS + _LOADED_DIMS + _HOURLY_DIMS + """,
-loaded AS (""" + LOAD_COUNTS_SQL.split(_HOURLY_DIMS, 1)[1].strip() + """),
-stored AS (SELECT 'fact_each_country' AS table_name, count(*) AS n FROM wh_fact_country
-           UNION ALL SELECT 'fact_every_hour', count(*) FROM wh_fact_hour
-           UNION ALL SELECT 'fact_every_day', count(*) FROM wh_fact_day)
-SELECT s.table_name, s.n + l.rows_appended AS rows_before, s.n + l.rows_appended AS rows_after
-FROM stored s JOIN loaded l ON s.table_name = l.table_name
+COMPACTED_FACT_COUNTS_SQL = """
+SELECT 'fact_each_country' AS table_name, count(*) AS rows_before, count(*) AS rows_after FROM wh_fact_country
+UNION ALL SELECT 'fact_every_hour', count(*), count(*) FROM wh_fact_hour
+UNION ALL SELECT 'fact_every_day', count(*), count(*) FROM wh_fact_day
 """
 
 LANDED_OFFSET_RANGES_SQL = """

@@ -79,14 +79,13 @@ def run_together(*steps: Callable[[], object]) -> list:
 
 
 def load_dimensions(warehouse: Warehouse, events: DataFrame, lookup: DataFrame,
-                    batch_id: str, also=()) -> dict[str, DataFrame]:
-    """Append the new members of all six dimensions (independent of each
-    other, so loaded together), plus any ``also`` steps."""
+                    batch_id: str, also=(), names=tuple(DIMENSION_TABLES)) -> dict[str, DataFrame]:
+    """Append the new members of all six dimensions, or those of ``names``
+    (independent of each other, so loaded together), plus any ``also`` steps."""
     members = batch_members(events, lookup)
-    steps = [partial(load_dimension, warehouse, dim, members[dim], batch_id)
-             for dim in DIMENSION_TABLES]
+    steps = [partial(load_dimension, warehouse, dim, members[dim], batch_id) for dim in names]
     done = run_together(*steps, *also)
-    return dict(zip(DIMENSION_TABLES, done))
+    return dict(zip(names, done))
 
 
 def build_facts(warehouse: Warehouse, events: DataFrame, lookup: DataFrame) -> dict:
@@ -135,7 +134,7 @@ def load_batch(warehouse: Warehouse, records: DataFrame, lookup: DataFrame, batc
                            F.col("rejected_value").alias("value"))
                    .withColumn("batch_id", F.lit(batch_id)))
         write_rejects = partial(warehouse.write_side_table, REJECTS_TABLE, rejects, ["batch_id"])
-        load_dimensions(warehouse, events, lookup, batch_id, also=[write_rejects])
+        members = load_dimensions(warehouse, events, lookup, batch_id, also=[write_rejects])
 
         facts = build_facts(warehouse, events, lookup)
         steps = [partial(warehouse.write_batch, fact, stored_fact(fact, facts[fact]), batch_id)
@@ -144,14 +143,15 @@ def load_batch(warehouse: Warehouse, records: DataFrame, lookup: DataFrame, batc
             landed = events.select(*LANDED_EVENT_COLUMNS).withColumn("batch_id", F.lit(batch_id))
             steps.append(partial(warehouse.write_side_table, EVENTS_TABLE, landed,
                                  ["view_date", "batch_id"]))
-        run_together(*steps)
+        written = dict(zip(FACT_TABLES, run_together(*steps)))
         if skip_loaded_records:
             ledger.add(classified, batch_id)
 
+        # Members may come from an earlier attempt, so they are counted as stored.
         counts = reduce(DataFrame.unionByName, [
-            warehouse.read_batch(t, batch_id).agg(F.count(F.lit(1)).alias("rows_appended"))
-            .select(F.lit(t).alias("table_name"), "rows_appended")
-            for t in WAREHOUSE_TABLES])
+            rows.agg(F.count(F.lit(1)).alias("rows_appended")).select(F.lit(t).alias("table_name"), "rows_appended")
+            for t, rows in members.items()]).unionByName(
+                spark.createDataFrame(list(written.items()), "table_name string, rows_appended bigint"))
         warehouse.commit_batch(batch_id, counts)
     finally:
         classified.unpersist()

@@ -18,9 +18,13 @@ from pyspark.sql import functions as F
 from viewstar.functions.timeutil import utc_date
 from viewstar.operators.audits import DIMENSION_KEYS, FACT_REFERENCES
 from viewstar.operators.common import with_totals
+from viewstar.operators.decode import accepted
 from viewstar.operators.dimensions import checked_ids, explode_day_hours, with_ids
-from viewstar.plans.store import FACT_TABLES, Warehouse, check_batch_id
+from viewstar.plans.counts import merge_counts, replace_partitions
+from viewstar.plans.ledger import RecordLedger
+from viewstar.plans.store import DIMENSION_TABLES, FACT_TABLES, MERGED_BATCH, Warehouse, check_batch_id
 from viewstar.session import path_exists, shared_dir
+from viewstar.sources.records import distinct_records
 
 _DIM_OF = {"product": "dim_product", "store": "dim_store", "country": "dim_country",
            "referrer": "dim_referrer_url", "user_agent": "dim_user_agent", "date": "dim_date"}
@@ -82,92 +86,70 @@ def dedupe_dimension_members(source: Warehouse, target: Warehouse) -> DataFrame:
             rows = (rows.join(remap, rows[column] == remap["_old"], "left")
                     .withColumn(column, F.coalesce("_new", column)).drop("_old", "_new"))
         target._write(fact, rows)
+    source.copy_side_tables(target)
     return mapping
 
 
 # -- compaction ---------------------------------------------------------------------------
-def compact_facts(source: Warehouse, target: Warehouse, rows_per_file: int = 1_000_000):
-    """Write into ``target`` every fact of ``source`` with the files of each
-    closed day (before the latest loaded day) merged into few large ones;
-    open days are copied as they are.  Returns per table the row count and
-    the distinct-row count before and after."""
-    spark = source.spark
-    results = []
-    for fact in FACT_TABLES:
-        rows = source.read_all(fact)
-        latest = rows.agg(F.max("view_date")).first()[0]
-        closed = (F.col("view_date") < F.lit(latest)) if latest is not None else F.lit(False)
-        open_days = rows.where(~closed | F.col("view_date").isNull())
-        closed_days = rows.where(closed)
-        # Each (day, batch) leaf is split into as many files as its row count
-        # needs: a salt spreads a hot day over several tasks and files.
-        leaves = (closed_days.groupBy("view_date", "batch_id")
-                  .agg(F.count(F.lit(1)).alias("_n"))
-                  .withColumn("_files", F.greatest(F.lit(1),
-                                                   F.ceil(F.col("_n") / rows_per_file))))
-        salted = (closed_days.join(leaves.select("view_date", "batch_id", "_files"),
-                                   ["view_date", "batch_id"])
-                  .withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.col("_files"))))
-        compacted = salted.repartition("view_date", "batch_id", "_salt").drop("_files", "_salt")
-        parts = ["view_date", "batch_id"]
-        for df, mode in [(compacted, "overwrite"), (open_days, "append")]:
-            df.write.mode(mode).partitionBy(*parts).parquet(target.path(fact))
-        data_cols = [c for c in rows.columns if c not in ("view_date", "batch_id")]
-        after = target.read_all(fact)
-        results.append((fact, rows.select(*data_cols), after.select(*data_cols)))
-    out = [spark.createDataFrame([], "table_name string, rows_before bigint, rows_after bigint")]
-    for fact, before, after in results:
-        out.append(with_totals(before.agg(F.count(F.lit(1)).alias("rows_before")),
-                               after.agg(F.count(F.lit(1)).alias("rows_after")))
-                   .select(F.lit(fact).alias("table_name"), "rows_before", "rows_after"))
-    return reduce(DataFrame.unionByName, out)
+def _with_days(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """``fact`` with the ``day`` each row belongs to: the one it was filed under, or that
+    of its date member."""
+    if "date_id" not in fact.columns:
+        return fact.withColumn("day", F.col("view_date"))
+    text = F.concat_ws("-", "year", "month", F.col("dim_day"))
+    days = (dim_date.withColumnRenamed("day", "dim_day").select("id", F.try_to_date(text, "y-M-d").alias("member_day"))
+            .dropDuplicates(["id"]))
+    return (fact.join(days, fact["date_id"] == days["id"], "left")
+            .select(*fact.columns, F.coalesce("view_date", "member_day").alias("day")))
+
+
+def compact_facts(source: Warehouse, target: Warehouse) -> DataFrame:
+    """Write into ``target`` the warehouse of ``source`` with the many small files of each
+    closed day's facts merged into few.
+
+    A day is closed once a later one has been loaded.  Only rows of finished batches are
+    merged; open days and unfinished batches keep their partitions.  Rows no day is known
+    for were imported whole and are merged too.  The batch log is copied last, so
+    ``target`` is complete once it has one.  Returns each fact's row count before and after.
+    """
+    dim_date, finished = source.read("dim_date"), source.finished_batches().withColumn("done", F.lit(True))
+    facts = {fact: _with_days(source.read_all(fact), dim_date) for fact in FACT_TABLES}
+    latest = reduce(DataFrame.unionByName, [rows.select("day") for rows in facts.values()]).agg(F.max("day")).first()[0]
+    for fact, rows in facts.items():
+        rows = rows.join(finished, "batch_id", "left")
+        closed = F.col("done").isNotNull() & F.coalesce(F.col("day") < F.lit(latest), F.lit(True))
+        columns = [c for c in rows.columns if c not in ("day", "done", "view_date", "batch_id")]
+        target._write(fact, rows.where(closed).select(*columns, F.col("day").alias("view_date"),
+                                                      F.lit(MERGED_BATCH).alias("batch_id")))
+        target._write(fact, rows.where(~closed).select(*columns, "view_date", "batch_id"), mode="append")
+    for table in DIMENSION_TABLES:
+        target._write(table, source.read_all(table))
+    source.copy_side_tables(target)
+    rows_of = [with_totals(source.read(fact).agg(F.count(F.lit(1)).alias("rows_before")),
+                           target.read(fact).agg(F.count(F.lit(1)).alias("rows_after")))
+               .select(F.lit(fact).alias("table_name"), "rows_before", "rows_after") for fact in FACT_TABLES]
+    return reduce(DataFrame.unionByName, rows_of)
 
 
 # -- merged daily counts --------------------------------------------------------------------
 COUNTS_SCHEMA = "product_id string, views bigint, view_date date"
-MERGE_LOG_SCHEMA = "batch_id string, state string"
 
 
-def merge_daily_counts(spark: SparkSession, table: str, batch_counts: DataFrame,
-                       batch_id: str) -> None:
-    """Merge one batch's (view_date, product_id, views) into ``table``.
+def merge_daily_views(table: str, records: DataFrame, batch_id: str) -> None:
+    """Add a batch of records to the views per (view_date, product_id) in ``table``.
 
-    Rows of existing (date, product) pairs are updated and new pairs inserted;
-    only the batch's view-date partitions are rewritten.  The merge is staged
-    and logged: a batch already merged is skipped, and a merge interrupted
-    after staging is finished from its staged rows, so a replay never counts
-    twice.
+    Records another batch has used are left out, and a replayed batch changes nothing.
+    Only the view dates of the batch are rewritten.
     """
-    check_batch_id(batch_id)
-    shared_dir(spark)
-    log_path = f"{table}_merge_log"
-    staged_path = f"{table}_staged/batch_id={batch_id}"
-    states = set()
-    if path_exists(spark, log_path):
-        states = {r.state for r in spark.read.schema(MERGE_LOG_SCHEMA).parquet(log_path)
-                  .where(F.col("batch_id") == batch_id).select("state").collect()}
-    if "merged" in states:
-        return
-    if "staged" not in states:
-        delta = (batch_counts.groupBy("view_date", "product_id")
-                 .agg(F.sum("views").cast("bigint").alias("views")))
-        if path_exists(spark, table):
-            current = (spark.read.schema(COUNTS_SCHEMA).parquet(table)
-                       .join(delta.select("view_date").distinct(), "view_date", "left_semi"))
-            merged = (current.unionByName(delta.select(*current.columns))
-                      .groupBy("view_date", "product_id")
-                      .agg(F.sum("views").cast("bigint").alias("views")))
-        else:
-            merged = delta
-        merged.select("product_id", "views", "view_date").write.mode("overwrite") \
-            .parquet(staged_path)
-        spark.createDataFrame([(batch_id, "staged")], MERGE_LOG_SCHEMA) \
-            .write.mode("append").parquet(log_path)
-    staged = spark.read.schema(COUNTS_SCHEMA).parquet(staged_path)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("view_date").parquet(table))
-    spark.createDataFrame([(batch_id, "merged")], MERGE_LOG_SCHEMA) \
-        .write.mode("append").parquet(log_path)
+    ledger = RecordLedger(records.sparkSession, f"{table}-records")
+    new = ledger.unseen(records, check_batch_id(batch_id))
+    counts = (accepted(new, ["view_date", "product_id"])
+              .groupBy("view_date", "product_id").agg(F.count(F.lit(1)).alias("views")))
+    merged = merge_counts(counts, batch_id, table, COUNTS_SCHEMA, "view_date")
+    if merged is not None:
+        replace_partitions(merged, table, "view_date")
+    # Each record is filed under the one batch that counted it.
+    ledger.add(distinct_records(new), batch_id)
 
 
 # -- landed events and raw archive ---------------------------------------------------------------

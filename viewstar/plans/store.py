@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,6 +54,11 @@ STORED_NAMES = {
 }
 
 SEED_BATCH = "imported"
+# Rows of finished batches that compaction has put together.
+MERGED_BATCH = "merged"
+# Tables outside the star and their partition columns; the batch log comes last.
+SIDE_TABLES = {"rejects": ["batch_id"], "events": ["view_date", "batch_id"],
+               "loaded_records": ["kafka_partition", "offset_block"], "batches": ["batch_id"]}
 BATCH_LOG_SCHEMA = "table_name string, rows_appended bigint, batch_id string"
 _BATCH_ID = re.compile(r"^[A-Za-z0-9_.\-]+$")
 
@@ -88,6 +93,13 @@ class Warehouse:
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(hpath))
 
+    def _has_rows(self, path: str) -> bool:
+        """Whether a partitioned table holds any partition."""
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/*=*")
+        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.globStatus(pattern))
+
     def _seed_path(self, table: str) -> str | None:
         if not self.seed_dir or table not in self.seed_names:
             return None
@@ -131,15 +143,25 @@ class Warehouse:
         """The table's own columns, every stored row as it stands."""
         return self.read_all(table).select(*schema_of(table).fieldNames())
 
-    def read_committed(self, table: str) -> DataFrame:
-        """Rows of batches the batch log marks done (and imported rows): what
-        a reader should see while a load may be half way through a batch."""
+    def finished_batches(self) -> DataFrame:
+        """The ids of batches the batch log marks done, and of imported and merged rows."""
         done = self.batch_log().select("batch_id").distinct()
-        imported = self.spark.createDataFrame([(SEED_BATCH,)], "batch_id string")
-        return self.read_all(table).join(done.unionByName(imported), "batch_id", "left_semi")
+        return done.unionByName(self.spark.createDataFrame([(SEED_BATCH,), (MERGED_BATCH,)], "batch_id string"))
+
+    def read_committed(self, table: str) -> DataFrame:
+        """Rows of finished batches: what a reader should see while a load may be half
+        way through a batch."""
+        return self.read_all(table).join(self.finished_batches(), "batch_id", "left_semi")
 
     def read_batch(self, table: str, batch_id: str) -> DataFrame:
-        return self.read_all(table).where(F.col("batch_id") == check_batch_id(batch_id))
+        """The rows a batch appended.  A dimension's lie in one folder, so however many
+        batches there are, no other is listed."""
+        if table in FACT_TABLES or batch_id == SEED_BATCH:
+            return self.read_all(table).where(F.col("batch_id") == check_batch_id(batch_id))
+        folder, schema = f"{self.path(table)}/batch_id={check_batch_id(batch_id)}", schema_of(table)
+        rows = (self.spark.read.schema(schema).parquet(folder) if self._exists(folder)
+                else self.spark.createDataFrame([], schema))
+        return rows.withColumn("batch_id", F.lit(batch_id))
 
     # -- writes ------------------------------------------------------------
     def _materialize_seed(self, table: str) -> None:
@@ -149,17 +171,23 @@ class Warehouse:
         if seed:
             self._write(table, self._read_seed(table, seed))
 
-    def _write(self, table: str, df: DataFrame) -> None:
+    def _write(self, table: str, df: DataFrame, mode: str = "overwrite") -> int:
+        """Write rows and return their number, counted on the way."""
         parts = ["view_date", "batch_id"] if table in FACT_TABLES else ["batch_id"]
-        (df.write.mode("overwrite")
+        if table in FACT_TABLES:
+            # Few files per day, and several tasks for a day with many rows.
+            df = df.hint("rebalance", "view_date")
+        written = Observation()
+        (df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode(mode)
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts)
          .parquet(self.path(table)))
+        return written.get["rows"]
 
-    def write_batch(self, table: str, df: DataFrame, batch_id: str) -> None:
+    def write_batch(self, table: str, df: DataFrame, batch_id: str) -> int:
         """Write a batch's rows of a table, replacing any earlier attempt."""
         check_batch_id(batch_id)
-        self._write(table, df.withColumn("batch_id", F.lit(batch_id)))
+        return self._write(table, df.withColumn("batch_id", F.lit(batch_id)))
 
     def write_side_table(self, name: str, df: DataFrame, partition_by) -> None:
         """Write a table outside the star (rejects, landed events, logs)."""
@@ -182,6 +210,17 @@ class Warehouse:
             self._materialize_seed(table)
         self.seed_dir = None
 
+    def copy_side_tables(self, target: Warehouse) -> None:
+        """Copy rejects, landed events, the ledger and, last, the batch log, so that
+        ``target`` skips what this warehouse has loaded."""
+        for name, parts in SIDE_TABLES.items():
+            if self._has_rows(self.path(name)):
+                found = self.spark.read.parquet(self.path(name)).schema
+                # Batch ids stay text even if all look like numbers.
+                schema = T.StructType([T.StructField(f.name, T.StringType() if f.name == "batch_id" else f.dataType)
+                                       for f in found])
+                target.write_side_table(name, self.spark.read.schema(schema).parquet(self.path(name)), parts)
+
     # -- batch log -----------------------------------------------------------
     def batch_committed(self, batch_id: str) -> bool:
         return self._exists(f"{self.path('batches')}/batch_id={check_batch_id(batch_id)}")

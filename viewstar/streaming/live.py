@@ -15,23 +15,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewstar.functions.timeutil import utc_date
 from viewstar.operators.decode import accepted
+from viewstar.plans.counts import merge_counts, replace_partitions
 from viewstar.plans.ledger import RecordLedger
 from viewstar.session import path_exists
 from viewstar.sources.records import distinct_records
 from viewstar.streaming.warehouse_stream import stream_name
 
 
-def _replace_partitions(df: DataFrame, table: str, *partition_by: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(table))
-
-
 def _start(records: DataFrame, handle: Callable[[DataFrame, str], None], table: str, checkpoint: str,
            available_now: bool, trigger: str) -> StreamingQuery:
     """Run ``handle(new records, batch id)`` for every micro-batch."""
@@ -51,19 +47,14 @@ def _start(records: DataFrame, handle: Callable[[DataFrame, str], None], table:
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)).start()
 
 
-def _counting(spark: SparkSession, count: Callable[[DataFrame], DataFrame], table: str, schema: str,
+def _counting(count: Callable[[DataFrame], DataFrame], table: str, schema: str,
               partition_col: str, publish: Callable[[DataFrame], None]) -> Callable[[DataFrame, str], None]:
     """A handler that adds a batch's counts and publishes every partition they change."""
-    changes = f"{table}-changes"
 
     def handle(new: DataFrame, batch_id: str) -> None:
-        _replace_partitions(count(new).withColumn("batch_id", F.lit(batch_id)), changes, partition_col, "batch_id")
-        if not path_exists(spark, changes):
-            return
-        counts = spark.read.schema(f"{schema}, batch_id string").parquet(changes)
-        touched = [r[0] for r in counts.where(F.col("batch_id") == batch_id).select(partition_col).distinct().collect()]
-        keys = [c for c in counts.columns if c not in ("views", "batch_id")]
-        publish(counts.where(F.col(partition_col).isin(touched)).groupBy(*keys).agg(F.sum("views").alias("views")))
+        merged = merge_counts(count(new), batch_id, table, schema, partition_col)
+        if merged is not None:
+            publish(merged)
 
     return handle
 
@@ -82,8 +73,8 @@ def start_hourly_product_views(records: DataFrame, table: str, checkpoint: str,
                                trigger: str = "60 seconds") -> StreamingQuery:
     """Keep ``table`` (partitioned by view_date) equal to the running
     per-hour product views."""
-    handle = _counting(records.sparkSession, hourly_counts, table, HOURLY_SCHEMA, "view_date",
-                       lambda counts: _replace_partitions(counts, table, "view_date"))
+    handle = _counting(hourly_counts, table, HOURLY_SCHEMA, "view_date",
+                       lambda counts: replace_partitions(counts, table, "view_date"))
     return _start(records, handle, table, checkpoint, available_now, trigger)
 
 
@@ -105,10 +96,10 @@ def start_live_top_products(records: DataFrame, table: str, checkpoint: str, k:
 
     def publish(counts: DataFrame) -> None:
         w = Window.partitionBy("view_date").orderBy(F.desc("views"), F.asc("product_id"))
-        _replace_partitions(counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k),
+        replace_partitions(counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k),
                             table, "view_date")
 
-    handle = _counting(records.sparkSession, daily_counts, table, DAILY_SCHEMA, "view_date", publish)
+    handle = _counting(daily_counts, table, DAILY_SCHEMA, "view_date", publish)
     return _start(records, handle, table, checkpoint, available_now, trigger)
 
 
@@ -130,8 +121,8 @@ def start_trending_windows(records: DataFrame, table: str, checkpoint: str,
                            available_now: bool = False, trigger: str = "60 seconds",
                            length: str = "1 hour", slide: str = "15 minutes") -> StreamingQuery:
     """Keep ``table`` holding views per (window, product), updated per batch."""
-    handle = _counting(records.sparkSession, lambda new: trending_counts(new, length, slide), table, WINDOW_SCHEMA,
-                       "window_date", lambda counts: _replace_partitions(counts, table, "window_date"))
+    handle = _counting(lambda new: trending_counts(new, length, slide), table, WINDOW_SCHEMA,
+                       "window_date", lambda counts: replace_partitions(counts, table, "window_date"))
     return _start(records, handle, table, checkpoint, available_now, trigger)
 
 
@@ -140,7 +131,7 @@ def start_record_landing(records: DataFrame, table: str, checkpoint: str, availa
     """Land every distinct record of a stream once in ``table``."""
 
     def handle(new: DataFrame, batch_id: str) -> None:
-        _replace_partitions(distinct_records(new).withColumn("batch_id", F.lit(batch_id)), table, "batch_id")
+        replace_partitions(distinct_records(new).withColumn("batch_id", F.lit(batch_id)), table, "batch_id")
 
     return _start(records, handle, table, checkpoint, available_now, trigger)
 
@@ -176,7 +167,7 @@ def start_event_dedupe(records: DataFrame, table: str, checkpoint: str, delay: s
                 named = named.join(landed, (F.col("id") == F.col("_id")) & F.col("kafka_ts").between(
                     F.col("_ts") - near, F.col("_ts") + near), "left_anti")
         kept = named.unionByName(events.where("id IS NULL"))
-        _replace_partitions(kept.withColumn("arrival_date", utc_date(F.col("kafka_ts"))).withColumn("batch_id", F.lit(batch_id)),
+        replace_partitions(kept.withColumn("arrival_date", utc_date(F.col("kafka_ts"))).withColumn("batch_id", F.lit(batch_id)),
                             table, "arrival_date", "batch_id")
 
     return _start(records, handle, table, checkpoint, available_now, trigger)
