@@ -112,3 +112,26 @@ def test_only_one_whole_object_is_accepted(spark):
     typed = records_df(spark, [(0, 0, json.dumps(event(1, product_id={"a": 1}, time_stamp=-5))), (None, None, good, None), (None, None, good, None)])
     found = decode.accepted(typed, ["product_id", "time_stamp"]).collect()
     assert len(found) == 3 and {(r["product_id"], r["time_stamp"]) for r in found if r["kafka_offset"] == 0} == {(None, -5)}
+
+
+def test_wrongly_typed_fields_are_null_and_strings_stay_as_given(spark):
+    # Made-up payloads with fields of the wrong JSON type.
+    options = [{"option_label": "colour", "value_label": "red"}]
+    found = _decoded(spark, [
+        json.dumps(event(0, product_id="[new] {1}", time_stamp="17", option=options)),
+        json.dumps(event(1, product_id=["1"], user_agent={"a": 1}, time_stamp="-17", option=json.dumps(options))),
+        json.dumps(event(2, time_stamp="17\n", option={"option_label": "colour"})),
+        json.dumps(event(3, time_stamp=-17, option=[1]))])
+    rows = [found[i] for i in range(4)]
+    assert [r.time_stamp for r in rows] == [17, None, None, -17]
+    assert rows[0].product_id == "[new] {1}" and rows[1].product_id is None and rows[1].user_agent is None
+    assert rows[0].option[0].value_label == "red" and rows[0].option[0].option_id is None
+    assert [r.option for r in rows[1:]] == [None] * 3
+
+
+def test_audit_and_decoder_agree_on_what_an_object_is(spark):
+    # A made-up payload that names a field twice.
+    twice = json.dumps(event(0))[:-1] + ', "product_id": "2"}'
+    recs = records_df(spark, [(0, 0, twice), (0, 1, "{bad")])
+    assert {r.kafka_offset for r in decode.payload_forms(recs).collect()} == {0}
+    assert {r.kafka_offset for r in decode.decode_events(recs).collect()} == {0}

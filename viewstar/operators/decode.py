@@ -1,24 +1,25 @@
 """Decoding and quarantine of product-view records.
 
-Each payload is parsed once with ``from_json`` against a declared schema in
-which every field is read as its JSON text; typed fields are then derived from
-that text, so nothing is inferred from the data and no field can make a record
-unreadable.  (The payload-form audit, which needs each field's JSON type,
-parses into a ``VARIANT`` instead.)  Both documented forms of
+Each payload is parsed once with ``from_json`` against a declared schema, so
+nothing is inferred from the data and no field can make a record unreadable.
+Both documented forms of
 ``store_id`` (number or quoted number), ``time_stamp`` (number or string of
 digits) and the e-mail field (``email_address`` or ``email``) are accepted.
 
 A record is rejected with reason ``bad_json`` when its payload is NULL or not
 one JSON object, and ``bad_local_time`` when ``local_time`` is missing or not
 an exact ``yyyy-MM-dd HH:mm:ss`` with a real date and hour 0-23.  Every other
-record is accepted and counts as one view; wrongly typed fields just become
-NULL.  Parsing happens before records are de-duplicated by (partition,
+record is accepted and counts as one view; a wrongly typed field just becomes
+NULL (a number or boolean in a text field is taken as its text).  Parsing happens before records are de-duplicated by (partition,
 offset), so the de-duplicating shuffle moves the narrow decoded columns and
 never the raw payload (unless a caller asks for it, as the rejects table does).
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,26 +67,41 @@ REASON_BAD_JSON = "bad_json"
 REASON_BAD_LOCAL_TIME = "bad_local_time"
 
 _JSON_SPACE = " \t\r\n"
-_V = "_payload"
+_J = "_json"
 
+# Text fields are read as text, whatever JSON type they hold; options by their declared
+# shape; the time stamp with its JSON type, as only a string may not be signed.
+_TEXT_FIELDS = STRING_FIELDS + ["email_address", "email"]
+PAYLOAD_SCHEMA = T.StructType([
+    T.StructField(n, T.VariantType() if n == "time_stamp" else OPTION_TYPE if n == "option" else T.StringType())
+    for n in PAYLOAD_FIELDS])
 
-def _field(name: str) -> Column:
-    return F.expr(f"variant_get({_V}, '$.{name}')")
 
+# Every field with its JSON type, for the audit of forms.
+FORM_SCHEMA = T.StructType([T.StructField(n, T.VariantType()) for n in PAYLOAD_FIELDS])
 
-def _typed(name: str, type_name: str) -> Column:
-    return F.expr(f"try_variant_get({_V}, '$.{name}', '{type_name}')")
 
+def _with_object(records: DataFrame, schema: T.StructType) -> DataFrame:
+    """Add the payload read by ``schema`` (NULL unless it is one JSON object) and ``is_object``.
 
-def _json_text(name: str) -> Column:
-    """The field's JSON text (``"x"``, ``12``, ``null``, ``[...]``); NULL when absent."""
-    return F.to_json(_field(name))
+    The payload is parsed as the only element of an array, so text after the object is
+    an error.
+    """
+    value = F.col("value")
+    trimmed = F.trim(value, F.lit(_JSON_SPACE))
+    braced = trimmed.startswith("{") & trimmed.endswith("}")
+    return (records
+            .withColumn("_elements", F.when(braced, F.from_json(
+                F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})))
+            .withColumn("is_object", F.coalesce(F.size("_elements") == 1, F.lit(False)))
+            .withColumn(_J, F.when(F.col("is_object"), F.get("_elements", F.lit(0))))
+            .drop("_elements"))
 
 
 def json_form(field: str) -> Column:
     """How a top-level field arrived: absent, null, string, number, boolean,
     array or object, read from the first character of its JSON text."""
-    first = F.substring(_json_text(field), 1, 1)
+    first = F.substring(F.to_json(f"{_J}.{field}"), 1, 1)
     return (F.when(first.isNull(), F.lit("absent"))
             .when(first == "n", F.lit("null"))
             .when(first == '"', F.lit("string"))
@@ -95,40 +111,14 @@ def json_form(field: str) -> Column:
             .otherwise(F.lit("number")))
 
 
-# Every field is read as its JSON text (strings unquoted, numbers, objects and
-# arrays as written), so no field can mismatch its declared type.  The payload is
-# parsed as the only element of an array, so text after the object is an error.
-_TEXT_FIELDS = EVENT_FIELDS + ["email"]
-TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in _TEXT_FIELDS])
-_J = "_json"
-
-
-def _text(name: str) -> Column:
-    return F.col(f"{_J}.{name}")
-
-
 def _integer_text(text: Column, type_name: str, pattern: str) -> Column:
     """``text`` as an integer when it matches ``pattern`` and fits, else NULL."""
     return F.when(text.rlike(pattern),
-                  F.trim(text, F.lit(" \t\r\n\f\u000b")).try_cast(type_name))
+                  F.trim(text, F.lit(" \t\r\n\f\u000b\"")).try_cast(type_name))
 
 
-def _parsed_payload(records: DataFrame) -> DataFrame:
-    value = F.col("value")
-    trimmed = F.trim(value, F.lit(_JSON_SPACE))
-    braced = trimmed.startswith("{") & trimmed.endswith("}")
-    return records.withColumn(_V, F.when(braced, F.try_parse_json(value)))
-
-
-def _one_row(*fields: Column) -> Column:
-    """Expose computed fields through a one-row generator.
-
-    Filters on generator output are never pushed below the generator, so the
-    payload is parsed once per record even when later filters test decoded
-    fields (a plain projection would let the optimizer inline the parse into
-    every pushed-down predicate).
-    """
-    return F.inline(F.array(F.struct(*fields)))
+def _looks_nested(text: Column) -> Column:
+    return text.startswith("{") | text.startswith("[")
 
 
 def parse_payloads(records: DataFrame, keep_payload: bool = False) -> DataFrame:
@@ -137,34 +127,29 @@ def parse_payloads(records: DataFrame, keep_payload: bool = False) -> DataFrame:
 
     Record columns other than ``value`` pass through unchanged.
     """
-    value = F.col("value")
-    trimmed = F.trim(value, F.lit(_JSON_SPACE))
-    braced = trimmed.startswith("{") & trimmed.endswith("}")
-    parsed = (records
-              .withColumn("_elements", F.when(braced, F.from_json(
-                  F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(TEXT_SCHEMA), {"allowSingleQuotes": "false"})))
-              .withColumn("is_object", F.coalesce(F.size("_elements") == 1, F.lit(False)))
-              .withColumn(_J, F.when(F.col("is_object"), F.get("_elements", F.lit(0)))))
+    parsed = _with_object(records, PAYLOAD_SCHEMA)
+    # Text that looks like an object or array is rare; only then is the payload read
+    # again to see whether the field holds a string or something nested.
+    nested = reduce(or_, [F.coalesce(_looks_nested(F.col(f"{_J}.{n}")), F.lit(False)) for n in _TEXT_FIELDS])
+    parsed = parsed.withColumn("_typed", F.when(nested, F.try_parse_json("value")))
     passthrough = [c for c in records.columns if c != "value"]
     # The one-row generator over the parsed struct is a barrier: filters on
     # decoded fields stay above it, so the payload is parsed once per record
     # (a projection would let the optimizer inline the parse into every
     # pushed-down predicate).
-    texts = parsed.select(*passthrough, *([value] if keep_payload else []), "is_object",
-                          F.inline(F.array(F.col(_J))))
-    option_text = F.col("option")
-    typed = texts.withColumns({
+    fields = parsed.select(*passthrough, *(["value"] if keep_payload else []), "is_object", "_typed",
+                           F.inline(F.array(F.col(_J))))
+    texts = {n: F.when(~_looks_nested(F.col(n))
+                       | F.to_json(F.variant_get("_typed", f"$.{n}", "variant")).startswith('"'), F.col(n))
+             for n in _TEXT_FIELDS}
+    typed = fields.withColumns(texts | {
         # store_id: a JSON integer, or a string holding one once surrounding
         # white space is removed (both arrive as the same text).
         "store_id": _integer_text(F.col("store_id"), "int", r"^\s*[+-]?[0-9]+\s*\z"),
         # time_stamp: an integer or a string of digits.
-        "time_stamp": _integer_text(F.col("time_stamp"), "bigint", r"^-?[0-9]+\z"),
-        # An object or array is no product id.
-        "product_id": F.when(~F.col("product_id").rlike(r"^[\[{]"), F.col("product_id")),
-        "email_address": F.coalesce(F.col("email_address"), F.col("email")),
-        "option": F.when(F.ltrim(option_text).startswith("["),
-                         F.from_json(option_text, OPTION_TYPE)),
-    }).drop("email")
+        "time_stamp": _integer_text(F.to_json("time_stamp"), "bigint", r'^(-?[0-9]+|"[0-9]+")\z'),
+        "email_address": F.coalesce(texts["email_address"], texts["email"]),
+    }).drop("email", "_typed")
     day = local_date("local_time")
     return (typed
             .withColumn("view_date", day)
@@ -269,7 +254,7 @@ def project_event_fields(records: DataFrame, distinct: bool = True) -> DataFrame
 def payload_forms(records: DataFrame, distinct: bool = True) -> DataFrame:
     """One row per (record, field) with the field's arrival form, over
     distinct records whose payload is one JSON object."""
-    parsed = _parsed_payload(records).where(F.col(_V).isNotNull())
+    parsed = _with_object(records, FORM_SCHEMA).where("is_object")
     forms = parsed.select(*RECORD_KEY,
                           F.array(*[json_form(name) for name in PAYLOAD_FIELDS]).alias("forms"))
     if distinct:
