@@ -280,21 +280,20 @@ def hourly_view_anomalies(events: DataFrame, days: int = 7, threshold: float = 3
     """Product-hours whose views exceed the same hour of the previous ``days``
     days by more than ``threshold`` population standard deviations.
 
-    Each observed count is sent forward to the ``days`` days whose baseline
-    it belongs to, and sums of counts and squares are aggregated there; hours
+    Each observed count is sent to its own day and forward to the ``days`` days whose
+    baseline it belongs to, and sums of counts and squares are aggregated there; hours
     without views count as zero through the fixed divisor.  The test for a
     non-zero deviation is done on exact integers.
     """
     v = (events.where(F.col("product_id").isNotNull())
          .groupBy("product_id", "view_date", F.col("view_hour").alias("hour"))
          .agg(F.count(F.lit(1)).alias("views")))
-    spread = (v.select("product_id", "hour", "views",
-                       F.explode(F.sequence(F.lit(1), F.lit(days))).alias("k"), "view_date")
-              .select("product_id", "hour", F.date_add("view_date", F.col("k")).alias("view_date"),
-                      "views")
-              .groupBy("product_id", "view_date", "hour")
-              .agg(F.sum("views").alias("s1"), F.sum(F.col("views") * F.col("views")).alias("s2")))
-    joined = v.join(spread, ["product_id", "view_date", "hour"], "left").fillna(0, ["s1", "s2"])
+    spread = v.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(days))))
+    earlier = F.when(F.col("k") > 0, F.col("views")).otherwise(0)
+    joined = (spread.groupBy("product_id", F.date_add("view_date", F.col("k")).alias("view_date"), "hour")
+              .agg(F.sum(F.when(F.col("k") == 0, F.col("views"))).alias("views"),
+                   F.sum(earlier).alias("s1"), F.sum(earlier * earlier).alias("s2"))
+              .where(F.col("views").isNotNull()))
     spread_num = F.lit(days) * F.col("s2") - F.col("s1") * F.col("s1")
     z = (F.lit(days) * F.col("views") - F.col("s1")) / F.sqrt(spread_num.cast("double"))
     return (joined.where(spread_num > 0)

@@ -19,10 +19,18 @@ from pyspark.sql import functions as F
 KEY = ["kafka_partition", "kafka_offset"]
 
 
+def _with_product_key(events: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Events with ``product_key``.  The second join column matters to events without a
+    product only: they match nothing anyway, and it spreads them over all partitions."""
+    spread = F.when(F.col("product_id").isNull(), F.xxhash64(*KEY)).otherwise(F.lit(0).cast("bigint"))
+    products = dim_product.select(F.col("id").alias("product_key"), "product_id",
+                                  F.lit(0).cast("bigint").alias("_spread"))
+    return events.withColumn("_spread", spread).join(products, ["product_id", "_spread"], "left").drop("_spread")
+
+
 def resolve_key(events: DataFrame, dim_product: DataFrame) -> DataFrame:
     """(record key, product_id, product_key) for each event."""
-    dim = dim_product.select(F.col("id").alias("product_key"), "product_id")
-    return (events.select(*KEY, "product_id").join(dim, "product_id", "left")
+    return (_with_product_key(events.select(*KEY, "product_id"), dim_product)
             .select(*KEY, "product_id", "product_key"))
 
 
@@ -55,12 +63,11 @@ def fact_country_store(events: DataFrame, lookup: DataFrame, dim_store: DataFram
 def fact_hourly(events: DataFrame, dim_product: DataFrame, dim_user_agent: DataFrame,
                 dim_date: DataFrame) -> DataFrame:
     """Hourly fact rows: product, user-agent and hour ids, natural parts alongside."""
-    products = dim_product.select(F.col("id").alias("product_key"), "product_id")
     agents = dim_user_agent.select(F.col("id").alias("user_agent_key"), "os", "browser")
     dates = dim_date.select(F.col("id").alias("date_key"), "year", "month", "day", "hour")
     ev = events.select(*KEY, "product_id", "os", "browser", "year", "month", "day",
                        F.col("view_hour").alias("hour"), "view_date")
-    return (ev.join(products, "product_id", "left")
+    return (_with_product_key(ev, dim_product)
             .join(agents, ["os", "browser"], "left")
             .join(dates, ["year", "month", "day", "hour"], "left")
             .select(*KEY, "product_id", "product_key", "user_agent_key", "year", "month",
@@ -71,7 +78,6 @@ def fact_daily(events: DataFrame, lookup: DataFrame, dim_product: DataFrame,
                dim_referrer: DataFrame, dim_country: DataFrame,
                dim_date: DataFrame) -> DataFrame:
     """Daily fact rows: country, product, referrer and whole-day ids."""
-    products = dim_product.select(F.col("id").alias("product_key"), "product_id")
     referrers = dim_referrer.select(F.col("id").alias("referrer_key"),
                                     F.col("referrer_url").alias("referrer_host"))
     countries = dim_country.select(F.col("id").alias("country_key"), "domain", "country_name")
@@ -79,9 +85,8 @@ def fact_daily(events: DataFrame, lookup: DataFrame, dim_product: DataFrame,
             .select(F.col("id").alias("date_key"), "year", "month", "day"))
     ev = events.select(*KEY, "domain", "product_id", "referrer_host", "view_date",
                        "year", "month", "day")
-    return (fan_out_countries(ev, lookup)
+    return (_with_product_key(fan_out_countries(ev, lookup), dim_product)
             .join(countries, ["domain", "country_name"], "left")
-            .join(products, "product_id", "left")
             .join(referrers, "referrer_host", "left")
             .join(days, ["year", "month", "day"], "left")
             .select(*KEY, "country_name", "country_key", "product_id", "product_key",

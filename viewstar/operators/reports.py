@@ -72,12 +72,9 @@ def store_views_by_country(events: DataFrame, lookup: DataFrame) -> DataFrame:
 def product_hourly_views(events: DataFrame, day) -> DataFrame:
     """24 hourly counts, zeros included, for every product viewed on ``day``."""
     on_day = events.where((F.col("view_date") == _day(day)) & F.col("product_id").isNotNull())
-    counts = on_day.groupBy("product_id", "view_hour").agg(F.count(F.lit(1)).alias("views"))
-    grid = (counts.select("product_id").distinct()
-            .select("product_id", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")))
-    return (grid.join(counts.withColumnRenamed("view_hour", "hour"), ["product_id", "hour"], "left")
-            .select("product_id", F.col("hour").cast("int"),
-                    F.coalesce("views", F.lit(0)).cast("bigint").alias("views")))
+    hours = F.array(*[F.count_if(F.col("view_hour") == h) for h in range(24)])
+    return (on_day.groupBy("product_id").agg(hours.alias("hours"))
+            .select("product_id", F.posexplode("hours").alias("hour", "views")))
 
 
 def browser_os_hourly_views(events: DataFrame) -> DataFrame:
@@ -103,10 +100,13 @@ def daily_top_products(events: DataFrame, k: int = 10) -> DataFrame:
 
 def product_rank_change(events: DataFrame, k: int = 10) -> DataFrame:
     """Each day's top ``k`` with the product's rank in the previous day's top ``k``."""
-    top = daily_top_products(events, k)
-    prev = top.select(F.date_add("view_date", 1).alias("view_date"), "product_id",
-                      F.col("rank").alias("prev_rank"))
-    return (top.join(prev, ["view_date", "product_id"], "left")
+    # Each place counts on its own day and, as the previous one, on the day after.
+    places = daily_top_products(events, k).withColumn("later", F.explode(F.array(F.lit(0), F.lit(1))))
+    own = F.col("later") == 0
+    return (places.groupBy(F.date_add("view_date", F.col("later")).alias("view_date"), "product_id")
+            .agg(F.max(F.when(own, F.col("rank"))).alias("rank"), F.max(F.when(own, F.col("views"))).alias("views"),
+                 F.max(F.when(~own, F.col("rank"))).alias("prev_rank"))
+            .where(F.col("rank").isNotNull())
             .select("view_date", "rank", "product_id", "views", "prev_rank",
                     (F.col("prev_rank") - F.col("rank")).cast("int").alias("change")))
 
@@ -120,15 +120,11 @@ def product_daily_trend(events: DataFrame) -> DataFrame:
     """
     counts = (events.where(F.col("product_id").isNotNull())
               .groupBy("product_id", "view_date").agg(F.count(F.lit(1)).alias("views")))
-    spread = (counts.select("product_id", "views",
-                            F.explode(F.sequence(F.lit(0), F.lit(6))).alias("k"),
-                            "view_date")
-              .select("product_id", F.date_add("view_date", F.col("k")).alias("view_date"),
-                      "views")
-              .groupBy("product_id", "view_date").agg(F.sum("views").alias("window_views")))
-    return (counts.join(spread, ["product_id", "view_date"], "inner")
-            .select("product_id", "view_date", "views",
-                    (F.col("window_views") / F.lit(7.0)).alias("avg_7d")))
+    spread = counts.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(6))))
+    return (spread.groupBy("product_id", F.date_add("view_date", F.col("k")).alias("view_date"))
+            .agg(F.sum(F.when(F.col("k") == 0, F.col("views"))).alias("views"),
+                 (F.sum("views") / F.lit(7.0)).alias("avg_7d"))
+            .where(F.col("views").isNotNull()))
 
 
 def hourly_traffic_profile(events: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -136,10 +132,8 @@ def hourly_traffic_profile(events: DataFrame, lookup: DataFrame) -> DataFrame:
     counts = (with_countries(events, lookup)
               .groupBy("country_name", F.col("view_hour").alias("hour"))
               .agg(F.count(F.lit(1)).alias("views")))
-    totals = counts.groupBy("country_name").agg(F.sum("views").alias("total"))
-    return (counts.join(totals, "country_name")
-            .select("country_name", F.col("hour").cast("int"), "views",
-                    (F.col("views") / F.col("total")).alias("share")))
+    total = F.sum("views").over(Window.partitionBy("country_name"))
+    return counts.select("country_name", F.col("hour").cast("int"), "views", (F.col("views") / total).alias("share"))
 
 
 def referrer_product_top(events: DataFrame, k: int = 3) -> DataFrame:
@@ -155,10 +149,8 @@ def referrer_product_top(events: DataFrame, k: int = 3) -> DataFrame:
 def collection_mix_daily(events: DataFrame) -> DataFrame:
     """Records per (view date, collection) and their share of the day."""
     counts = events.groupBy("view_date", "collection").agg(F.count(F.lit(1)).alias("records"))
-    totals = counts.groupBy("view_date").agg(F.sum("records").alias("total"))
-    return (counts.join(totals, "view_date")
-            .select("view_date", "collection", "records",
-                    (F.col("records") / F.col("total")).alias("share")))
+    total = F.sum("records").over(Window.partitionBy("view_date"))
+    return counts.select("view_date", "collection", "records", (F.col("records") / total).alias("share"))
 
 
 def bot_traffic_share(events: DataFrame) -> DataFrame:
@@ -183,9 +175,11 @@ def option_popularity(events: DataFrame) -> DataFrame:
 def views_rollup_country_store_day(events: DataFrame, lookup: DataFrame) -> DataFrame:
     """Views by (country, store, day) with subtotals per (country, store),
     per country and overall; ``level`` is the number of grouped columns."""
-    rows = with_countries(events, lookup)
-    agg = (rows.rollup("country_name", "store_id", "view_date")
-           .agg(F.count(F.lit(1)).alias("views"), F.grouping_id().alias("gid")))
+    # A rollup copies its input once a level, so views are counted at the finest level first.
+    counts = (with_countries(events, lookup).groupBy("country_name", "store_id", "view_date")
+              .agg(F.count(F.lit(1)).alias("views")))
+    agg = (counts.rollup("country_name", "store_id", "view_date")
+           .agg(F.sum("views").alias("views"), F.grouping_id().alias("gid")))
     level = (F.when(F.col("gid") == 0, 3).when(F.col("gid") == 1, 2)
              .when(F.col("gid") == 3, 1).otherwise(0))
     return agg.select(level.cast("int").alias("level"), "country_name", "store_id",

@@ -48,9 +48,8 @@ def lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def accepted(spark: SparkSession, tables_dir: str, columns,
-             normalize_hosts: bool = False) -> DataFrame:
-    return decode.accepted(records(spark, tables_dir), columns,
-                           normalize_hosts=normalize_hosts)
+             normalize_hosts: bool = False, distinct: bool = True) -> DataFrame:
+    return decode.accepted(records(spark, tables_dir), columns, distinct, normalize_hosts)
 
 
 def stored(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -709,7 +708,8 @@ def host_referral_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct devices per store and day."""
     from viewstar.operators import analytics
-    ev = accepted(spark, tables_dir, ["store_id", "view_date", "device_id"])
+    # Copies of a record name no other device, so they need not be removed.
+    ev = accepted(spark, tables_dir, ["store_id", "view_date", "device_id"], distinct=False)
     return analytics.approx_distinct_devices(ev)
 
 
