@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from viewstar.llm.columns import saved
+
 RUN = 6
 PAGES_AT_ONCE = 256
 MOST_PAGES_FROM = 8
@@ -174,10 +176,13 @@ def extract_text(df: DataFrame, ident: str, url: str, page: str, name: str = "te
     from pyspark.sql.pandas.types import to_arrow_schema
 
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
-    groups = df.groupBy(host.alias("_host")).agg(F.ceil(F.count(F.lit(1)) / PAGES_AT_ONCE).alias("_groups"))
+    # Few hosts have more than one group.  Their table is saved first, so that Spark knows its
+    # size: if small, it goes to the pages, and they are shuffled only once.
+    groups = saved(df.groupBy(host.alias("_host")).agg(F.ceil(F.count(F.lit(1)) / PAGES_AT_ONCE).alias("_groups"))
+                   .where("_groups > 1"), "large-hosts")
     rows = (df.select(F.col(ident), F.col(url), F.col(page).alias("_page"), host.alias("_host"))
-            .join(groups, "_host")
-            .withColumn("_group", F.xxhash64("_host", F.pmod(F.xxhash64(ident, url), F.col("_groups"))))
+            .join(groups, "_host", "left")
+            .withColumn("_group", F.xxhash64("_host", F.pmod(F.xxhash64(ident, url), F.coalesce("_groups", F.lit(1)))))
             .select(ident, url, "_page", "_group"))
     schema = T.StructType([rows.schema[ident], rows.schema[url], T.StructField(name, T.StringType())])
     arrow = to_arrow_schema(schema)
