@@ -25,6 +25,16 @@ def test_repeated_runs_go_and_unique_text_stays(spark):
     assert (found[20], found[21], found[22]) == ("", "", "a < b bold")
 
 
+def test_repeats_count_over_all_pages_of_a_large_host(spark):
+    # Made-up articles; just over half of them carry the notice.
+    notice = "This shop is closed on public holidays and during the summer break"
+    pages = [(k, f"http://large.example/{k}", "<article><p>" + " ".join(f"w{k}x{i}" for i in range(40)) + "</p>"
+              + (f"<p>{notice}</p>" if k < 1010 else "") + "</article>") for k in range(2000)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = page_text.extract_text(table, "page_id", "url", "html")
+    assert found.agg(F.count("*"), F.count_if(F.col("text").contains("closed"))).first() == (2000, 0)
+
+
 def test_repeated_matches_all_windows():
     rng = np.random.default_rng(0)
     words, pages = rng.integers(0, 3, 400).astype(np.uint64), np.repeat(np.arange(8), 50)

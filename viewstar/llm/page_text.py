@@ -1,38 +1,45 @@
-"""Main text of web pages, with boilerplate found through a suffix array per host.
+"""Main text of web pages, with boilerplate found by its repetition on a host.
 
 A page's markup gives its blocks of text and what they belong to: parts that are never
 main text (menus, footers, forms, adverts, comments ...), a declared article, or neither.
-The word streams of a host's pages are put one after the other, and their suffixes
-sorted as far as ``RUN`` words.  Suffixes that agree that far on different pages mark a
-repeated run.  Outside a declared article such runs are boilerplate and are removed, and
-what is unique to a page stays.  Inside an article a run must stand on most pages of the
-host to be removed, since articles quote and repeat each other; an article that would
-lose most of its words is a copy of another, not boilerplate, and stays whole.  Text
-outside the article of a page that declares one is dropped.
-
-Pages of a host are handled in groups of bounded size, so a very large host spreads over
-many tasks.  Null and empty pages have an empty text; pages without a url form a host of
-their own.
+Text outside the article of a page that declares one is dropped.
+
+Runs of ``RUN`` words that stand on several pages of a host are boilerplate.  Tasks sort
+the suffixes of their pages' word streams as far as ``RUN`` words; suffixes that agree
+that far are one run, and the pages it stands on are counted.  The counts are summed over
+all pages of the host, however many there are, and stored as sorted arrays by run hash.
+A second pass over the pages looks their runs up, so pages themselves are never shuffled.
+Outside a declared article repeated runs are removed, and what is unique to a page stays.
+Inside an article a run must stand on most pages of the host to be removed, since articles
+quote and repeat each other; an article that would lose most of its words is a copy of
+another, not boilerplate, and stays whole.
+
+Null and empty pages have an empty text; pages without a url form a host of their own.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewstar.llm.columns import saved
+from viewstar.llm.arrays import read_array, write_array
+from viewstar.llm.kneser_ney import HASH_BITS, merged, shard_edges, squeeze, unsqueeze
+from viewstar.session import fresh_dir
 
 RUN = 6
-PAGES_AT_ONCE = 256
 MOST_PAGES_FROM = 8
+SHARED_FROM = 2
+SHARD_BYTES = 16 << 20
+WORDS_AT_ONCE = 1 << 20
 
 DROPPED, OPEN, ARTICLE = 0, 1, 2
 
@@ -97,78 +104,167 @@ def blocks_of(page: str) -> list[tuple[int, str]]:
     return out
 
 
-def repeated(words: np.ndarray, blocks: np.ndarray, pages: np.ndarray) -> np.ndarray:
-    """For each word, on how many pages the most widespread run of ``RUN`` words over it stands.
-
-    Runs end with their block.
+def sorted_runs(words: np.ndarray, blocks: np.ndarray, pages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts of all runs of ``RUN`` words in suffix order, the number of the run each
+    starts, and whether it is the run's first on its page.  Runs end with their block.
 
     The suffix array is sorted as far as runs matter: ranks of one word are doubled to
     two, four and so on, until they cover ``RUN``.
     """
-    spread = np.ones(len(words), np.int64)
     n = len(words) - RUN + 1
-    if n < 2:
-        return spread
+    if n < 1:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
     rank, length = np.unique(words, return_inverse=True)[1].astype(np.uint64), 1
     while length < RUN:
         step = min(length, RUN - length)
         pair = rank[:-step] * np.uint64(len(words) + 1) + rank[step:]
         rank, length = np.unique(pair, return_inverse=True)[1].astype(np.uint64), length + step
-    suffixes = np.flatnonzero(blocks[:n] == blocks[RUN - 1:])
-    suffixes = suffixes[np.lexsort((pages[suffixes], rank[suffixes]))]
-    if not len(suffixes):
-        return spread
-    ranks, home = rank[suffixes], pages[suffixes]
-    new_rank = np.r_[True, ranks[1:] != ranks[:-1]]
-    new_page = new_rank | np.r_[True, home[1:] != home[:-1]]
-    group = np.cumsum(new_rank) - 1
-    on_pages = np.bincount(group, weights=new_page).astype(np.int64)[group]
+    starts = np.flatnonzero(blocks[:n] == blocks[RUN - 1:])
+    starts = starts[np.argsort(rank[starts], kind="stable")]  # pages stay in order within a run
+    ranks, home = rank[starts], pages[starts]
+    new_run = np.r_[True, ranks[1:] != ranks[:-1]][:len(starts)]
+    return starts, np.cumsum(new_run) - 1, new_run | np.r_[True, home[1:] != home[:-1]][:len(starts)]
+
+
+def run_keys(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hashes of the runs that begin at ``starts``."""
+    key = np.zeros(len(starts), np.uint64)
+    for k in range(RUN):
+        key = (key ^ words[starts + k]) * np.uint64(0x9E3779B97F4A7C15)
+        key ^= key >> np.uint64(32)
+    return key >> np.uint64(64 - HASH_BITS)
+
+
+def repeated(words: np.ndarray, blocks: np.ndarray, pages: np.ndarray,
+             pages_of: Callable[[np.ndarray], np.ndarray] | None = None) -> np.ndarray:
+    """For each word, on how many pages the most widespread run of ``RUN`` words over it stands.
+
+    ``pages_of`` gives the number of pages for run hashes; without it the given pages are all.
+    """
+    spread = np.ones(len(words), np.int64)
+    if pages_of:
+        starts = np.flatnonzero(blocks[:max(len(words) - RUN + 1, 0)] == blocks[RUN - 1:])
+        on_pages = pages_of(run_keys(words, starts))
+    else:
+        starts, run, new_page = sorted_runs(words, blocks, pages)
+        on_pages = np.bincount(run, weights=new_page).astype(np.int64)[run]
     wide = on_pages > 1
     for k in range(RUN):
-        np.maximum.at(spread, suffixes[wide] + k, on_pages[wide])
+        np.maximum.at(spread, starts[wide] + k, on_pages[wide])
     return spread
 
 
-def main_texts(pages: list[list[tuple[int, str]]]) -> list[str]:
-    """The text of each page of one host, given its blocks."""
-    chosen = []
-    for blocks in pages:
-        declared = [b for b in blocks if b[0] == ARTICLE]
-        chosen.append(declared or blocks)
-    words = [[text.split(" ") for _, text in blocks] for blocks in chosen]
-    # A block shorter than a run is filled up, so it repeats only as a whole.
-    lengths = [[max(len(block), RUN) for block in page] for page in words]
-    sizes = [sum(page) for page in lengths]
-    flat = np.zeros(sum(sizes), np.uint64)
-    real = np.zeros(len(flat), bool)
-    at = 0
-    for page, filled in zip(words, lengths):
-        for block, length in zip(page, filled):
-            flat[at:at + len(block)] = [xxhash.xxh3_64_intdigest(w) for w in block]
-            real[at:at + len(block)] = True
+class PageRun:
+    """Some pages, and the words of their main blocks in one stream."""
+
+    def __init__(self, hosts: list[int], pages: list[str | None]):
+        self.hosts = np.array(hosts, np.int64).view(np.uint64)
+        self.blocks = []
+        for page in pages:
+            blocks = blocks_of(page or "")
+            self.blocks.append([b for b in blocks if b[0] == ARTICLE] or blocks)
+        self.words = [[text.split(" ") for _, text in blocks] for blocks in self.blocks]
+        self.sizes = [sum(map(len, page)) for page in self.words]
+        # A block shorter than a run is filled up, so it repeats only as a whole.
+        lengths = [max(len(block), RUN) for page in self.words for block in page]
+        filled = [sum(max(len(block), RUN) for block in page) for page in self.words]
+        self.stream, self.real, at = np.zeros(sum(lengths), np.uint64), np.zeros(sum(lengths), bool), 0
+        for block, length in zip((block for page in self.words for block in page), lengths):
+            self.stream[at:at + len(block)] = [xxhash.xxh3_64_intdigest(w) for w in block]
+            self.real[at:at + len(block)] = True
             at += length
-    block_lengths = [n for page in lengths for n in page]
-    spread = repeated(flat, np.repeat(np.arange(len(block_lengths)), block_lengths), np.repeat(np.arange(len(pages)), sizes))[real]
-    sizes = [sum(map(len, page)) for page in words]
-    most = max(len(pages) / 2, MOST_PAGES_FROM)
-    out, at = [], 0
-    for blocks, page, size in zip(chosen, words, sizes):
-        article = bool(blocks) and blocks[0][0] == ARTICLE
-        covered = spread[at:at + size] > (most if article else 1)
-        if article and 2 * covered.sum() > size:
-            covered[:] = False
-        if not covered.any():
-            out.append("\n".join(text for _, text in blocks))
-        else:
+        self.block_of = np.repeat(np.arange(len(lengths)), lengths)
+        self.page_of = np.repeat(np.arange(len(pages)), filled)
+        # Words of different hosts differ, so runs never repeat across hosts.
+        self.stream ^= self.hosts[self.page_of]
+        self.host_keys = self.hosts >> np.uint64(64 - HASH_BITS)
+
+    def counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the runs and hosts, in order, and the number of pages with each."""
+        starts, run, new_page = sorted_runs(self.stream, self.block_of, self.page_of)
+        first = np.flatnonzero(np.diff(run, prepend=-1))
+        on_pages = np.bincount(run, weights=new_page).astype(np.uint64)
+        (keys,), (n,) = merged([np.r_[run_keys(self.stream, starts[first]), self.host_keys]],
+                               [np.r_[on_pages, np.ones(len(self.hosts), np.uint64)]])
+        return keys, n
+
+    def texts(self, pages_of: Callable[[np.ndarray], np.ndarray]) -> list[str]:
+        """The main text of each page."""
+        spread = repeated(self.stream, self.block_of, self.page_of, pages_of)[self.real]
+        out, at = [], 0
+        for blocks, words, size, on_host in zip(self.blocks, self.words, self.sizes, pages_of(self.host_keys)):
+            gone = boilerplate(spread[at:at + size], bool(blocks) and blocks[0][0] == ARTICLE, on_host)
+            at += size
+            if not gone.any():
+                out.append("\n".join(text for _, text in blocks))
+                continue
             left, k = [], 0
-            for block in page:
-                stays = [w for w, gone in zip(block, covered[k:k + len(block)]) if not gone]
+            for block in words:
+                stays = [w for w, lost in zip(block, gone[k:k + len(block)]) if not lost]
                 k += len(block)
                 if stays:
                     left.append(" ".join(stays))
             out.append("\n".join(left))
-        at += size
-    return out
+        return out
+
+
+def boilerplate(spread: np.ndarray, article: bool, on_host: int) -> np.ndarray:
+    """Which words of a page are boilerplate, given on how many of the host's pages each repeats."""
+    gone = spread > (max(on_host / 2, MOST_PAGES_FROM) if article else 1)
+    if article and 2 * gone.sum() > len(gone):
+        gone[:] = False
+    return gone
+
+
+def in_portions(batch: pa.RecordBatch) -> Iterator[tuple[slice, PageRun]]:
+    """Runs of whole pages from a batch of (host, page, ...) rows, bounded by their size."""
+    hosts, pages = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+    first, size = 0, 0
+    for k, page in enumerate(pages, start=1):
+        size += len(page or "")
+        if size >= 8 * WORDS_AT_ONCE or k == len(pages):
+            yield slice(first, k), PageRun(hosts[first:k], pages[first:k])
+            first, size = k, 0
+
+
+def count_keys(df: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]],
+               shards: int, least: int) -> str:
+    """Sum the numbers that ``keys_of`` gives for sorted keys over all of ``df``, and store
+    sums of at least ``least`` in a new folder, by ranges of keys."""
+    folder, edges = fresh_dir(df.sparkSession, "page-runs"), shard_edges(shards)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, n in keys_of(batch):
+                cuts = np.searchsorted(keys, edges)
+                full = np.flatnonzero(np.diff(cuts))
+                # Steps between sorted keys take fewer bytes than the keys.
+                blocks = [squeeze(np.diff(keys[cuts[k]:cuts[k + 1]], prepend=np.uint64(0)), n[cuts[k]:cuts[k + 1]]) for k in full]
+                yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array(blocks, pa.binary())], names=["shard", "counts"])
+
+    def store(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        steps, n = zip(*(unsqueeze([block], 2) for block in rows["counts"]))
+        (keys,), (n,) = merged([np.concatenate([np.cumsum(s, dtype=np.uint64) for s in steps])], [np.concatenate(n)])
+        kept = n >= least
+        write_array(folder, f"counts-{key[0]}", np.stack([keys[kept], n[kept]]))
+        return pd.DataFrame({"stored": [int(kept.sum())]})
+
+    (df.mapInArrow(count, "shard int, counts binary").groupBy("shard").applyInPandas(store, "stored long")
+     .agg(F.sum("stored")).first())
+    return folder
+
+
+def stored_counts(folder: str, shards: int, keys: np.ndarray) -> np.ndarray:
+    """What :func:`count_keys` stored for each key, 1 for others."""
+    asked, at = np.unique(keys, return_inverse=True)
+    found, cuts = np.ones(len(asked), np.int64), np.searchsorted(asked, shard_edges(shards))
+    for shard in np.flatnonzero(np.diff(cuts)):
+        part = slice(cuts[shard], cuts[shard + 1])
+        stored, n = read_array(folder, f"counts-{shard}")
+        if len(stored):
+            place = np.minimum(np.searchsorted(stored, asked[part]), len(stored) - 1)
+            found[part] = np.where(stored[place] == asked[part], n[place], 1)
+    return found[at]
 
 
 def extract_text(df: DataFrame, ident: str, url: str, page: str, name: str = "text") -> DataFrame:
@@ -176,32 +272,18 @@ def extract_text(df: DataFrame, ident: str, url: str, page: str, name: str = "te
     from pyspark.sql.pandas.types import to_arrow_schema
 
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
-    # Few hosts have more than one group.  Their table is saved first, so that Spark knows its
-    # size: if small, it goes to the pages, and they are shuffled only once.
-    groups = saved(df.groupBy(host.alias("_host")).agg(F.ceil(F.count(F.lit(1)) / PAGES_AT_ONCE).alias("_groups"))
-                   .where("_groups > 1"), "large-hosts")
-    rows = (df.select(F.col(ident), F.col(url), F.col(page).alias("_page"), host.alias("_host"))
-            .join(groups, "_host", "left")
-            .withColumn("_group", F.xxhash64("_host", F.pmod(F.xxhash64(ident, url), F.coalesce("_groups", F.lit(1)))))
-            .select(ident, url, "_page", "_group"))
+    rows = df.select(F.xxhash64(host).alias("_host"), F.col(page).alias("_page"), F.col(ident), F.col(url))
+    size = df.agg(F.sum(F.octet_length(page))).first()[0] or 0
+    shards = max(4, -(-size // SHARD_BYTES))
+    folder = count_keys(rows.select("_host", "_page"), lambda batch: (p.counts() for _, p in in_portions(batch)), shards, SHARED_FROM)
     schema = T.StructType([rows.schema[ident], rows.schema[url], T.StructField(name, T.StringType())])
     arrow = to_arrow_schema(schema)
 
-    def finish(ids: list, urls: list, held: list) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip((ids, urls, main_texts(held)), arrow)], schema=arrow)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, ids, urls, held = None, [], [], []
         for batch in batches:
-            for i, u, text, group in zip(*[c.to_pylist() for c in batch.columns]):
-                if group != current:
-                    if held:
-                        yield finish(ids, urls, held)
-                    current, ids, urls, held = group, [], [], []
-                ids.append(i)
-                urls.append(u)
-                held.append(blocks_of(text or ""))
-        if held:
-            yield finish(ids, urls, held)
-
-    return rows.repartition("_group").sortWithinPartitions("_group").mapInArrow(run, schema)
+            for part, portion in in_portions(batch):
+                texts = portion.texts(lambda keys: stored_counts(folder, shards, keys))
+                kept = [batch.column(k).slice(part.start, part.stop - part.start) for k in (2, 3)]
+                yield pa.RecordBatch.from_arrays([*(c.cast(f.type) for c, f in zip(kept, arrow)), pa.array(texts, arrow[2].type)], schema=arrow)
+
+    return rows.mapInArrow(run, schema)
