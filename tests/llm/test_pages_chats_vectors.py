@@ -35,6 +35,24 @@ def test_repeats_count_over_all_pages_of_a_large_host(spark):
     assert found.agg(F.count("*"), F.count_if(F.col("text").contains("closed"))).first() == (2000, 0)
 
 
+def test_what_few_pages_share_stays(spark):
+    # Made-up pages without a declared article.
+    shared = "a sentence of some length that two of the stories on this host have in common"
+    notice = "We value your privacy and use small files to remember you"
+    stories = [" ".join(f"s{k}w{i}" for i in range(30)) for k in range(8)]
+    rows = [(k, "http://a.example/", f"<p>{notice}</p><p>{s} {shared if k < 2 else ''}</p>") for k, s in enumerate(stories)]
+    rows += [(10, "http://b.example/", f"<p>{stories[0]}</p>")] * 5  # one row repeated exactly
+    rows += [(20 + k, f"http://c.example/{k}", f"<p>{stories[1]}</p><p>{k}</p>") for k in range(5)]  # near copies
+    rows += [(30 + k, None, f"<p>{notice}</p><p>{s}</p>") for k, s in enumerate(stories)]
+    rows += [(40, "http://d.example/", f"<p>{notice}</p><p>{stories[0]}</p>")] * 4 + [(41, "http://d.example/", f"<p>{notice}</p><p>{stories[1]}</p>")]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"), "page_id", "url", "html").collect()
+    texts = {r["page_id"]: r["text"] for r in found}
+    assert len(found) == len(rows)
+    assert [texts[k] for k in range(8)] == [f"{s} {shared}" if k < 2 else s for k, s in enumerate(stories)]
+    assert texts[10] == stories[0] and texts[23] == f"{stories[1]}\n3"
+    assert texts[34] == f"{notice}\n{stories[4]}" and texts[41] == f"{notice}\n{stories[1]}"
+
+
 def test_repeated_matches_all_windows():
     rng = np.random.default_rng(0)
     words, pages = rng.integers(0, 3, 400).astype(np.uint64), np.repeat(np.arange(8), 50)

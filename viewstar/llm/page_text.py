@@ -9,12 +9,17 @@ the suffixes of their pages' word streams as far as ``RUN`` words; suffixes that
 that far are one run, and the pages it stands on are counted.  The counts are summed over
 all pages of the host, however many there are, and stored as sorted arrays by run hash.
 A second pass over the pages looks their runs up, so pages themselves are never shuffled.
-Outside a declared article repeated runs are removed, and what is unique to a page stays.
-Inside an article a run must stand on most pages of the host to be removed, since articles
-quote and repeat each other; an article that would lose most of its words is a copy of
-another, not boilerplate, and stays whole.
+Equal pages of a host count as one.
 
-Null and empty pages have an empty text; pages without a url form a host of their own.
+Outside a declared article a repeat is boilerplate if it stands on at least
+``SHARED_FROM`` pages and a share of ``SHARED`` of the host's pages, and if it is a whole
+block or ``LONG`` words.  Inside an article a run must stand on most pages of the host,
+since articles quote and repeat each other.  A page that would lose most of its words is a
+copy of others, not boilerplate, and stays whole; as pages without a declared article hold
+more boilerplate, they must lose more for that.
+
+Null and empty pages have an empty text.  A page without a host in its url is compared with
+no other.
 """
 
 from __future__ import annotations
@@ -37,7 +42,9 @@ from viewstar.session import fresh_dir
 
 RUN = 6
 MOST_PAGES_FROM = 8
-SHARED_FROM = 2
+SHARED_FROM, SHARED, LONG = 3, 0.1, 10
+MOST_OF_ARTICLE, MOST_OF_PAGE = 0.5, 0.75
+ONE_PAGE = 1 << 32
 SHARD_BYTES = 16 << 20
 WORDS_AT_ONCE = 1 << 20
 
@@ -179,13 +186,14 @@ class PageRun:
         self.stream ^= self.hosts[self.page_of]
         self.host_keys = self.hosts >> np.uint64(64 - HASH_BITS)
 
-    def counts(self) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of the runs and hosts, in order, and the number of pages with each."""
+    def counts(self, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the runs and hosts, in order, and the number of pages with each, in
+        parts of ``ONE_PAGE``.  Each of a page's ``copies`` counts for its share of one page."""
+        weights = np.uint64(ONE_PAGE) // copies.astype(np.uint64)
         starts, run, new_page = sorted_runs(self.stream, self.block_of, self.page_of)
         first = np.flatnonzero(np.diff(run, prepend=-1))
-        on_pages = np.bincount(run, weights=new_page).astype(np.uint64)
-        (keys,), (n,) = merged([np.r_[run_keys(self.stream, starts[first]), self.host_keys]],
-                               [np.r_[on_pages, np.ones(len(self.hosts), np.uint64)]])
+        on_pages = np.bincount(run, weights=new_page * weights[self.page_of[starts]]).astype(np.uint64)
+        (keys,), (n,) = merged([np.r_[run_keys(self.stream, starts[first]), self.host_keys]], [np.r_[on_pages, weights]])
         return keys, n
 
     def texts(self, pages_of: Callable[[np.ndarray], np.ndarray]) -> list[str]:
@@ -193,7 +201,8 @@ class PageRun:
         spread = repeated(self.stream, self.block_of, self.page_of, pages_of)[self.real]
         out, at = [], 0
         for blocks, words, size, on_host in zip(self.blocks, self.words, self.sizes, pages_of(self.host_keys)):
-            gone = boilerplate(spread[at:at + size], bool(blocks) and blocks[0][0] == ARTICLE, on_host)
+            gone = boilerplate(spread[at:at + size], [len(block) for block in words],
+                               bool(blocks) and blocks[0][0] == ARTICLE, on_host)
             at += size
             if not gone.any():
                 out.append("\n".join(text for _, text in blocks))
@@ -208,10 +217,20 @@ class PageRun:
         return out
 
 
-def boilerplate(spread: np.ndarray, article: bool, on_host: int) -> np.ndarray:
-    """Which words of a page are boilerplate, given on how many of the host's pages each repeats."""
-    gone = spread > (max(on_host / 2, MOST_PAGES_FROM) if article else 1)
-    if article and 2 * gone.sum() > len(gone):
+def boilerplate(spread: np.ndarray, lengths: list[int], article: bool, on_host: int) -> np.ndarray:
+    """Which words of a page are boilerplate, given on how many of the host's pages each
+    repeats and the lengths of the page's blocks."""
+    if article:
+        gone = spread > max(on_host / 2, MOST_PAGES_FROM)
+    else:
+        gone = spread >= max(on_host * SHARED, SHARED_FROM)
+        if gone.any():
+            edges = np.cumsum([0, *lengths])
+            cuts = np.union1d(edges, np.flatnonzero(np.diff(gone)) + 1)
+            whole = np.isin(cuts, edges)
+            for k in np.flatnonzero((np.diff(cuts) < LONG) & ~(whole[:-1] & whole[1:])):
+                gone[cuts[k]:cuts[k + 1]] = False
+    if gone.sum() > len(gone) * (MOST_OF_ARTICLE if article else MOST_OF_PAGE):
         gone[:] = False
     return gone
 
@@ -228,13 +247,13 @@ def in_portions(batch: pa.RecordBatch) -> Iterator[tuple[slice, PageRun]]:
 
 
 def count_keys(df: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]],
-               shards: int, least: int) -> str:
+               shards: int, least: int, unit: int = 1) -> str:
     """Sum the numbers that ``keys_of`` gives for sorted keys over all of ``df``, and store
-    sums of at least ``least`` in a new folder, by ranges of keys."""
+    sums of at least ``least`` units in a new folder, by ranges of keys."""
     folder, edges = fresh_dir(df.sparkSession, "page-runs"), shard_edges(shards)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in filter(len, batches):
             for keys, n in keys_of(batch):
                 cuts = np.searchsorted(keys, edges)
                 full = np.flatnonzero(np.diff(cuts))
@@ -245,6 +264,7 @@ def count_keys(df: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[tuple
     def store(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         steps, n = zip(*(unsqueeze([block], 2) for block in rows["counts"]))
         (keys,), (n,) = merged([np.concatenate([np.cumsum(s, dtype=np.uint64) for s in steps])], [np.concatenate(n)])
+        n = (n + np.uint64(unit // 2)) // np.uint64(unit)
         kept = n >= least
         write_array(folder, f"counts-{key[0]}", np.stack([keys[kept], n[kept]]))
         return pd.DataFrame({"stored": [int(kept.sum())]})
@@ -260,7 +280,10 @@ def stored_counts(folder: str, shards: int, keys: np.ndarray) -> np.ndarray:
     found, cuts = np.ones(len(asked), np.int64), np.searchsorted(asked, shard_edges(shards))
     for shard in np.flatnonzero(np.diff(cuts)):
         part = slice(cuts[shard], cuts[shard + 1])
-        stored, n = read_array(folder, f"counts-{shard}")
+        try:
+            stored, n = read_array(folder, f"counts-{shard}")
+        except FileNotFoundError:  # nothing was counted in this range
+            continue
         if len(stored):
             place = np.minimum(np.searchsorted(stored, asked[part]), len(stored) - 1)
             found[part] = np.where(stored[place] == asked[part], n[place], 1)
@@ -272,10 +295,26 @@ def extract_text(df: DataFrame, ident: str, url: str, page: str, name: str = "te
     from pyspark.sql.pandas.types import to_arrow_schema
 
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
-    rows = df.select(F.xxhash64(host).alias("_host"), F.col(page).alias("_page"), F.col(ident), F.col(url))
+    same = F.xxhash64(host, F.col(page))
+    home = F.when(host == "", same).otherwise(F.xxhash64(host)).alias("_host")
+    rows = df.select(home, F.col(page).alias("_page"), F.col(ident), F.col(url))
     size = df.agg(F.sum(F.octet_length(page))).first()[0] or 0
     shards = max(4, -(-size // SHARD_BYTES))
-    folder = count_keys(rows.select("_host", "_page"), lambda batch: (p.counts() for _, p in in_portions(batch)), shards, SHARED_FROM)
+
+    def page_keys(batch: pa.RecordBatch) -> np.ndarray:
+        return batch.column(batch.num_columns - 1).to_numpy().view(np.uint64) >> np.uint64(64 - HASH_BITS)
+
+    def pages(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        (keys,), (n,) = merged([page_keys(batch)], [np.ones(batch.num_rows, np.uint64)])
+        yield keys, n
+
+    def runs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        number = stored_counts(copies, shards, page_keys(batch))
+        for part, portion in in_portions(batch):
+            yield portion.counts(number[part])
+
+    copies = count_keys(df.select(same.alias("_same")), pages, shards, least=2)
+    folder = count_keys(df.select(home, F.col(page).alias("_page"), same.alias("_same")), runs, shards, SHARED_FROM, ONE_PAGE)
     schema = T.StructType([rows.schema[ident], rows.schema[url], T.StructField(name, T.StringType())])
     arrow = to_arrow_schema(schema)
 
