@@ -53,6 +53,20 @@ def test_what_few_pages_share_stays(spark):
     assert texts[34] == f"{notice}\n{stories[4]}" and texts[41] == f"{notice}\n{stories[1]}"
 
 
+def test_wrappers_with_names_of_side_parts_keep_their_text():
+    def text(page):
+        return " | ".join(t for _, t in page_text.blocks_of(page))
+
+    story = "A story of more than ten words that nobody would want to miss here"
+    article = f'<nav>Home</nav><article><h1 class="article-header">Title</h1><p>{story}</p><div class="share">Like</div></article>'
+    for around in ('<body class="right-sidebar">%s</body>', '<form id="page">%s</form>', '<div class="has-cookie-banner">%s</div>'):
+        assert text(around % article) == f"Title | {story}"
+        assert text(around % f"<nav>Home</nav><p>{story}</p>") == story
+    assert text(f'<div class="sidebar"><article>Teaser</article></div>{article}') == f"Title | {story}"
+    assert text(f'<main class="with-sidebar">{story}<aside>x</aside></main><div>y</div>') == story
+    assert text('<div class="menu">Home</div><form>Name <input></form>') == ""
+
+
 def test_repeated_matches_all_windows():
     rng = np.random.default_rng(0)
     words, pages = rng.integers(0, 3, 400).astype(np.uint64), np.repeat(np.arange(8), 50)

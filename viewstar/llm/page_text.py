@@ -4,6 +4,10 @@ A page's markup gives its blocks of text and what they belong to: parts that are
 main text (menus, footers, forms, adverts, comments ...), a declared article, or neither.
 Text outside the article of a page that declares one is dropped.
 
+Names such as sidebar or header mark side parts, but also wrappers of whole pages.  So an
+article inside a side part counts if there is none elsewhere, and a side part with running
+text that leaves next to no text beside it is the page itself.
+
 Runs of ``RUN`` words that stand on several pages of a host are boilerplate.  Tasks sort
 the suffixes of their pages' word streams as far as ``RUN`` words; suffixes that agree
 that far are one run, and the pages it stands on are counted.  The counts are summed over
@@ -48,7 +52,8 @@ ONE_PAGE = 1 << 32
 SHARD_BYTES = 16 << 20
 WORDS_AT_ONCE = 1 << 20
 
-DROPPED, OPEN, ARTICLE = 0, 1, 2
+#: What a text belongs to; the negative of a kind is a side part inside it.
+DROPPED, OPEN, ARTICLE, SIDE_ARTICLE = 0, 1, 2, 3
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
                     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
@@ -56,16 +61,18 @@ _NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                     "strike strong sub sup time tt u var wbr".split())
-_NEVER_MAIN = frozenset("nav footer aside form iframe button select menu dialog head header object".split())
-_NEVER_MAIN_NAMES = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "footer header menu nav navbar navigation newsletter notice popup promo related share sharing sidebar social "
-    "sponsored subscribe toolbar widget".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_NEVER_MAIN = frozenset("nav footer aside iframe button select menu dialog head object".split())
+_NEVER_MAIN_NAMES = frozenset("ad ads advert adverts advertisement comment comments promo related sponsored".split())
+_SIDE = frozenset("form header".split())
+_SIDE_NAMES = frozenset(
+    "banner breadcrumb breadcrumbs consent cookie cookies footer header menu nav navbar navigation newsletter notice "
+    "popup share sharing sidebar social subscribe toolbar widget".split())
 _MAIN_NAMES = frozenset(("main", "articlebody"))
 
 
 def blocks_of(page: str) -> list[tuple[int, str]]:
-    """(kind, text) of each block of a page, in order, references decoded and white space single."""
+    """(kind, text) of each main block of a page, in order, references decoded and white space single."""
     out: list[tuple[int, str]] = []
     stack: list[tuple[str, int]] = []
     kind, held, at = OPEN, [], 0
@@ -98,17 +105,35 @@ def blocks_of(page: str) -> list[tuple[int, str]]:
         elif name not in _VOID:
             inside = kind
             names = {part for found in _NAMES.findall(tag[4]) for part in re.split(r"[\s_-]+", "".join(found).lower())}
-            if name in _NEVER_MAIN and not (name == "header" and kind == ARTICLE) or names & _NEVER_MAIN_NAMES:
+            if name in _HEADINGS:
+                names.discard("header")
+            side = name in _SIDE and not (name == "header" and kind in (ARTICLE, SIDE_ARTICLE)) or names & _SIDE_NAMES
+            if name in ("html", "body"):
+                pass
+            elif name in _NEVER_MAIN or names & _NEVER_MAIN_NAMES:
                 inside = DROPPED
-            elif kind == OPEN and (name in ("article", "main") or names & _MAIN_NAMES):
-                inside = ARTICLE
+            elif kind in (OPEN, -OPEN) and (name in ("article", "main") or names & _MAIN_NAMES and not side):
+                inside = SIDE_ARTICLE if side or kind == -OPEN else ARTICLE
+            elif side:
+                inside = -abs(kind)
             if inside != kind:
                 close()
             stack.append((name, kind))
             kind = inside
     held.append(page[at:])
     close()
-    return out
+    return main_blocks(out)
+
+
+def main_blocks(blocks: list[tuple[int, str]]) -> list[tuple[int, str]]:
+    """The blocks of the declared article, or else all that are not in side parts."""
+    for kind in (ARTICLE, SIDE_ARTICLE, OPEN):
+        main, side = ([text for k, text in blocks if k == wanted] for wanted in (kind, -kind))
+        if sum(map(len, side)) > 9 * sum(map(len, main)) and any(text.count(" ") >= LONG for text in side):
+            main = [text for k, text in blocks if abs(k) == kind]
+        if main:
+            return [(OPEN if kind == OPEN else ARTICLE, text) for text in main]
+    return []
 
 
 def sorted_runs(words: np.ndarray, blocks: np.ndarray, pages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -166,10 +191,7 @@ class PageRun:
 
     def __init__(self, hosts: list[int], pages: list[str | None]):
         self.hosts = np.array(hosts, np.int64).view(np.uint64)
-        self.blocks = []
-        for page in pages:
-            blocks = blocks_of(page or "")
-            self.blocks.append([b for b in blocks if b[0] == ARTICLE] or blocks)
+        self.blocks = [blocks_of(page or "") for page in pages]
         self.words = [[text.split(" ") for _, text in blocks] for blocks in self.blocks]
         self.sizes = [sum(map(len, page)) for page in self.words]
         # A block shorter than a run is filled up, so it repeats only as a whole.
