@@ -48,6 +48,39 @@ def test_scores_match_a_dictionary_model(spark):
     assert (found[2]["n_tokens"], found[2]["n_known"]) == (4, 1)
 
 
+def grams_by_hand(text, order):
+    """log10 probability by a model of any order, straight from its definition."""
+    counts = {order: Counter()}
+    for t in TRAINING:
+        tokens = [*["<s>"] * (order - 1), *(t or "").lower().split(), "</s>"]
+        counts[order].update(tuple(tokens[i:i + order]) for i in range(len(tokens) - order + 1))
+    for k in range(order - 1, 0, -1):
+        counts[k] = Counter(gram[1:] for gram in counts[k + 1])
+    off = {k: kn.discounts([sum(n == m for n in c.values()) for m in range(1, 5)]) for k, c in counts.items()}
+
+    def chance(gram):
+        k = len(gram)
+        if not k:
+            return 1 / (len(counts[1]) + 1)
+        after = [n for g, n in counts[k].items() if g[:-1] == gram[:-1]]
+        if not after:
+            return chance(gram[1:])
+        n = counts[k][gram]
+        return (n - off[k][min(n, 3)] + sum(off[k][min(m, 3)] for m in after) * chance(gram[1:])) / sum(after)
+
+    tokens = [*["<s>"] * (order - 1), *text.split(), "</s>"]
+    return sum(math.log10(chance(tuple(tokens[i:i + order]))) for i in range(len(tokens) - order + 1))
+
+
+def test_longer_grams_match_their_definition(spark):
+    training = spark.createDataFrame([(t,) for t in TRAINING], "text string")
+    asked = spark.createDataFrame(ASKED[:4], "id long, text string")
+    for order in (3, 4):
+        found = {r["id"]: r["score"] for r in kn.score_texts(asked, "text", kn.train(training, "text", order)).collect()}
+        for ident, text in ASKED[:4]:
+            assert math.isclose(found[ident], grams_by_hand(text or "", order), rel_tol=1e-9)
+
+
 def test_without_training_texts_words_are_equally_likely(spark):
     empty = spark.createDataFrame([], "text string")
     model = kn.train(empty, "text")

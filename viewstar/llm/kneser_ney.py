@@ -1,26 +1,27 @@
-"""Scoring texts with an interpolated modified Kneser-Ney bigram model.
-
-Spark counts the pairs of successive words of all training texts.  Words are known by
-48-bit hashes.  Tasks send their counts as sorted, compressed arrays to the shard that
-the pair's hash belongs to, so the pairs of a very frequent word spread over all shards;
-each shard merges what it gets and stores sorted hash arrays.  What is counted per word
-is summed in a second step.  The number of shards follows the size of the texts.
-Scoring tasks map the arrays into memory, sort the words they ask for, and read each
-array from front to back.
-
-A pair seen n times after v has probability (n - D(n)) / c(v) + g(v) P(w), where g(v) is
-the mass the discounts D free after v.  P(w) is built the same way from the number of
-different words that w follows, and ends in an equal share for every word, one unknown
-word included.  Discounts come from the counts of counts.
+"""Scoring texts with an interpolated modified Kneser-Ney model of any order from two.
+
+Spark counts the runs of ``order`` successive words (grams) of all training texts.  Words
+are known by 48-bit hashes.  Tasks send their counts as sorted, compressed arrays to the
+shard that the gram's hash belongs to, so the pairs of a very frequent word spread over all
+shards; each shard merges what it gets, stores sorted hash arrays, and sends on what it
+knows of the grams one word shorter, down to single words.  The number of shards follows
+the size of the texts.  Scoring tasks map the arrays into memory, sort the grams they ask
+for, and read each array from front to back.
+
+A gram hw seen n times has probability (n - D(n)) / c(h) + g(h) P(w after h without its
+first word), where c(h) is the sum of n over all words after h and g(h) is the mass the
+discounts D free there.  For grams shorter than the order, n is the number of different
+words before them.  The last step is an equal share for every word, one unknown word
+included.  Discounts come from the counts of counts of each length.
 
 Words are runs of characters other than ASCII white space with A-Z lower-cased; every
-text ends in an end mark, which counts as a word.  A null text is that mark alone.
-Without training texts every word is equally likely.
+text ends in an end mark, which counts as a word, and begins after begin marks.  A null
+text is the end mark alone.  Without training texts every word is equally likely.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -47,25 +48,28 @@ def word_hashes(text: bytes) -> np.ndarray:
     return np.append(found, np.uint64(END))
 
 
-def in_portions(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(previous words, words, first position of each text) for runs of whole texts."""
+def in_portions(texts: list[bytes], order: int) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+    """(grams, first position of each text) for runs of whole texts; a gram's words are in
+    ``order`` columns, the last of which holds the words of the texts."""
     held, size = [], 0
     for text in texts:
         held.append(word_hashes(text))
         size += len(held[-1])
         if size >= WORDS_AT_ONCE:
-            yield _portion(held)
+            yield _portion(held, order)
             held, size = [], 0
     if held:
-        yield _portion(held)
+        yield _portion(held, order)
 
 
-def _portion(held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    words = np.concatenate(held)
+def _portion(held: list[np.ndarray], order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    grams = [np.concatenate(held)]
     starts = np.cumsum([0, *(len(h) for h in held[:-1])])
-    before = np.r_[np.uint64(0), words[:-1]]
-    before[starts] = BEGIN
-    return before, words, starts
+    for _ in range(order - 1):
+        before = np.r_[np.uint64(0), grams[0][:-1]]
+        before[starts] = BEGIN
+        grams.insert(0, before)
+    return grams, starts
 
 
 def squeeze(*arrays: np.ndarray) -> bytes:
@@ -93,20 +97,23 @@ def merged(keys: list[np.ndarray], values: list[np.ndarray]) -> tuple[list[np.nd
     return [k[first] for k in keys], [np.add.reduceat(v[order], first) for v in values]
 
 
-def shard_edges(shards: int) -> np.ndarray:
-    """First hash of every shard, and one past the last hash."""
-    return np.array([-(-(k << HASH_BITS) // shards) for k in range(shards + 1)], np.uint64)
-
-
-def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    key = before * np.uint64(0x9E3779B97F4A7C15) + words
-    key ^= key >> np.uint64(32)
-    key *= np.uint64(0xD6E8FEB86659FD93)
-    return key ^ (key >> np.uint64(32))
+def gram_keys(grams: list[np.ndarray]) -> np.ndarray:
+    """64-bit hashes of grams.  Longer grams that differ in their first word only are
+    neighbours, so a shard knows most of what comes before their other words."""
+    key = np.zeros(len(grams[0]), np.uint64)
+    for words in grams:
+        key = key * np.uint64(0x9E3779B97F4A7C15) + words
+        key ^= key >> np.uint64(32)
+        key *= np.uint64(0xD6E8FEB86659FD93)
+        key ^= key >> np.uint64(32)
+    if len(grams) < 3:
+        return key
+    half = np.uint64(32)
+    return gram_keys(grams[-2:]) >> half << half | key >> half
 
 
-def pair_shard(keys: np.ndarray, shards: int) -> np.ndarray:
-    """Shard of each pair key: even ranges of keys, in order."""
+def gram_shard(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Shard of each key: even ranges of keys, in order."""
     return (((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).astype(np.int64)
 
 
@@ -125,143 +132,128 @@ def discounts(n: list[int]) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class BigramModel:
+class WordModel:
     """Where the arrays lie, and the few numbers that hold for the whole corpus."""
 
     folder: str
+    order: int
     shards: int
     tokens: int
     vocabulary: int
     pairs: int
-    pair_counts: tuple
-    follow_counts: tuple
+    #: For grams of one word, two words and so on: how many have a count of 1, 2, 3 and 4.
+    gram_counts: tuple
     follow_more: int
 
 
-def train(df: DataFrame, text: str) -> BigramModel:
+def train(df: DataFrame, text: str, order: int = 2) -> WordModel:
     """Count all texts of ``df`` and store the model in the shared folder."""
+    if order < 2:
+        raise ValueError("a model needs an order of at least two")
     spark = df.sparkSession
     folder = fresh_dir(spark, "language-model")
     size = df.agg(F.sum(F.octet_length(text))).first()[0] or 0
     shards = max(4, -(-size // SHARD_BYTES))
-    edges = shard_edges(shards)
 
-    def dealt(home: np.ndarray, *columns: np.ndarray) -> tuple[list[int], list[bytes]]:
+    def dealt(grams: list[np.ndarray], values: list[np.ndarray]) -> tuple[list[int], list[bytes]]:
+        home = gram_shard(gram_keys(grams), shards)
         order = np.argsort(home, kind="stable")
         cuts = np.searchsorted(home[order], np.arange(shards + 1))
         full = np.flatnonzero(np.diff(cuts))
-        return full.tolist(), [squeeze(*(c[order[cuts[k]:cuts[k + 1]]] for c in columns)) for k in full]
+        return full.tolist(), [squeeze(*(c[order[cuts[k]:cuts[k + 1]]] for c in (*grams, *values))) for k in full]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for before, words, _ in in_portions(text_bytes(batch.column(0))):
-                (before, words), (n,) = merged([before, words], [np.ones(len(words), np.uint64)])
-                found = dealt(pair_shard(pair_keys(before, words), shards), before, words, n)
+            for grams, _ in in_portions(text_bytes(batch.column(0)), order):
+                found = dealt(*merged(grams, [np.ones(len(grams[0]), np.uint64)]))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(found, (pa.int32(), pa.binary()))],
                                                  names=["shard", "counts"])
 
-    def store_pairs(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        (before, words), (n,) = (lambda v, w, n: merged([v, w], [n]))(*unsqueeze(rows["counts"].to_list(), 3))
-        keys = pair_keys(before, words)
-        order = np.argsort(keys)
-        write_array(folder, f"pairs-{key[0]}", keys[order])
-        write_array(folder, f"pair-counts-{key[0]}", np.minimum(n[order], 2 ** 32 - 1).astype(np.uint32))
-        one, none = np.ones(len(n), np.uint64), np.zeros(len(n), np.uint64)
-        as_word = [n, one, none, none, none, none]
-        as_head = [none, none, n, *(seen.astype(np.uint64) for seen in (n == 1, n == 2, n > 2))]
-        (each,), sums = merged([np.r_[words, before]], [np.r_[a, b] for a, b in zip(as_word, as_head)])
-        to, blocks = dealt(np.searchsorted(edges, each, side="right") - 1, each, *sums)
-        known = pd.DataFrame({"shard": to, "counts": blocks})
-        for k, c in enumerate(counts_of_counts(n), start=1):
-            known[f"c{k}"] = [c] + [0] * (len(to) - 1)
-        return known
-
-    def store_words(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        words, *counts = unsqueeze(rows["counts"].to_list(), 7)
-        (words,), counts = merged([words], counts)
-        write_array(folder, f"words-{key[0]}", words)
-        write_array(folder, f"word-counts-{key[0]}", np.stack(counts, axis=1))
-        n, follows = counts[:2]
-        out = {"tokens": int(n.sum()), "vocabulary": int((n > 0).sum()), "pairs": int(follows.sum()),
-               "more": int((follows > 2).sum())}
-        out |= {f"c{k}": int(rows[f"c{k}"].sum()) for k in range(1, 5)}
-        out |= {f"f{k}": c for k, c in enumerate(counts_of_counts(follows), start=1)}
-        return pd.DataFrame([out])
-
-    numbers = ["tokens", "vocabulary", "pairs", "more", "c1", "c2", "c3", "c4", "f1", "f2", "f3", "f4"]
-    totals = (df.select(text).mapInArrow(count, "shard int, counts binary")
-              .groupBy("shard").applyInPandas(store_pairs, "shard int, counts binary, c1 long, c2 long, c3 long, c4 long")
-              .groupBy("shard").applyInPandas(store_words, ", ".join(f"{n} long" for n in numbers))
-              .agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in numbers]).first())
-    return BigramModel(folder, shards, totals["tokens"], totals["vocabulary"], totals["pairs"],
-                       tuple(totals[f"c{k}"] for k in range(1, 5)), tuple(totals[f"f{k}"] for k in range(1, 5)), totals["more"])
-
-
-class Lookup:
-    """Reads counts for sorted hashes, shard by shard."""
-
-    def __init__(self, model: BigramModel):
-        self.model, self.edges = model, shard_edges(model.shards)
-
-    def _find(self, kind: str, values: str, shard: int, keys: np.ndarray, out: np.ndarray) -> None:
+    def store(length: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+        """Stores grams of ``length`` words with, in this order: their count, their count as
+        the beginning of longer grams, how many of those have a count of 1, 2, and more, and
+        how often they occur.  The longest grams have their count only."""
+
+        def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+            columns = unsqueeze(rows["counts"].to_list(), length + (1 if length == order else 6))
+            grams, values = merged(columns[:length], columns[length:])
+            keys = gram_keys(grams)
+            by_key = np.argsort(keys)
+            write_array(folder, f"grams-{length}-{key[0]}", keys[by_key])
+            write_array(folder, f"counts-{length}-{key[0]}",
+                        np.stack([np.minimum(v[by_key], 2 ** 32 - 1).astype(np.uint32) for v in values], axis=1))
+            n, times = values[0], values[-1]
+            known = counts_of_counts(n)
+            if length < order:
+                known += np.sum(rows["known"].to_list(), axis=0).tolist()
+            if length == 1:
+                return pd.DataFrame({"known": [[int(times.sum()), int((times > 0).sum()), int(n.sum()), int((n > 2).sum()), *known]]})
+            seen = n > 0
+            if not seen.any():  # one empty count carries on what is known
+                seen[0] = True
+            grams, n, times = [g[seen] for g in grams], n[seen], times[seen]
+            shorter, ends = merged(grams[1:], [(n > 0).astype(np.uint64), times])
+            zero = np.zeros(len(ends[0]), np.uint64)
+            begun, begins = merged(grams[:-1], [n, *(part.astype(np.uint64) for part in (n == 1, n == 2, n > 2))])
+            none = np.zeros(len(begins[0]), np.uint64)
+            to, blocks = dealt(*merged([np.r_[a, b] for a, b in zip(shorter, begun)],
+                                       [np.r_[a, b] for a, b in zip([ends[0], zero, zero, zero, zero, ends[1]], [none, *begins, none])]))
+            return pd.DataFrame({"shard": to, "counts": blocks, "known": [known] + [[0] * len(known)] * (len(to) - 1)})
+
+        return run
+
+    counted = df.select(text).mapInArrow(count, "shard int, counts binary")
+    for length in range(order, 0, -1):
+        fields = "shard int, counts binary, known array<long>" if length > 1 else "known array<long>"
+        counted = counted.groupBy("shard").applyInPandas(store(length), fields)
+    size = 4 + 4 * order
+    totals = counted.agg(*[F.coalesce(F.sum(F.col("known")[k]), F.lit(0)) for k in range(size)]).first()
+    return WordModel(folder, order, shards, totals[0], totals[1], totals[2],
+                     tuple(tuple(totals[k:k + 4]) for k in range(4, size, 4)), totals[3])
+
+
+def look_up(model: WordModel, grams: list[np.ndarray]) -> np.ndarray:
+    """What is stored for each gram, in any order; zeros for unseen ones."""
+    length = len(grams)
+    keys, at = np.unique(gram_keys(grams), return_inverse=True)
+    found = np.zeros((len(keys), 1 if length == model.order else 6))
+    cuts = np.searchsorted(gram_shard(keys, model.shards), np.arange(model.shards + 1))
+    for shard in np.flatnonzero(np.diff(cuts)):
+        part = slice(cuts[shard], cuts[shard + 1])
         try:
-            stored, counts = (read_array(self.model.folder, f"{k}-{shard}") for k in (kind, values))
-        except FileNotFoundError:  # no training word falls into this shard
-            return
-        at = np.minimum(np.searchsorted(stored, keys), len(stored) - 1)
-        hit = stored[at] == keys
-        out[hit] = counts[at[hit]]
-
-    def words(self, hashes: np.ndarray) -> np.ndarray:
-        """For distinct, sorted words: count, words followed, count as first of a pair, and
-        the pairs it begins that were seen once, twice, more often.  Zeros for unseen words."""
-        out = np.zeros((len(hashes), 6), np.uint64)
-        cuts = np.searchsorted(hashes, self.edges)
-        for shard in np.flatnonzero(np.diff(cuts)):
-            part = slice(cuts[shard], cuts[shard + 1])
-            self._find("words", "word-counts", shard, hashes[part], out[part])
-        return out
-
-    def pairs(self, before: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Counts of word pairs, given in any order."""
-        keys = pair_keys(before, words)
-        order = np.argsort(keys)
-        keys, found = keys[order], np.zeros(len(keys), np.uint64)
-        cuts = np.searchsorted(pair_shard(keys, self.model.shards), np.arange(self.model.shards + 1))
-        for shard in np.flatnonzero(np.diff(cuts)):
-            part = slice(cuts[shard], cuts[shard + 1])
-            self._find("pairs", "pair-counts", shard, keys[part], found[part])
-        out = np.empty(len(keys), np.uint64)
-        out[order] = found
-        return out
+            stored, counts = (read_array(model.folder, f"{kind}-{length}-{shard}") for kind in ("grams", "counts"))
+        except FileNotFoundError:  # no training text has a gram in this shard
+            continue
+        place = np.minimum(np.searchsorted(stored, keys[part]), len(stored) - 1)
+        hit = stored[place] == keys[part]
+        found[part][hit] = counts[place[hit]]
+    return found[at]
 
 
 SCORE_FIELDS = "n_tokens long, n_known long, base_score double, score double"
 
 
-def score_texts(df: DataFrame, text: str, model: BigramModel, keep: list[str] | None = None) -> DataFrame:
+def score_texts(df: DataFrame, text: str, model: WordModel, keep: list[str] | None = None) -> DataFrame:
     """``df`` (or ``keep``) with each text's tokens, tokens known from training, and log10
     probabilities: ``score`` by the model, ``base_score`` by smoothed word frequencies."""
 
     def compute(texts: list[bytes]) -> list[list]:
-        lookup, out = Lookup(model), []
-        pair_off, follow_off = discounts(list(model.pair_counts)), discounts(list(model.follow_counts))
-        n1, n2, *_ = model.follow_counts
-        spread = (follow_off[1:] @ [n1, n2, model.follow_more]) / model.pairs if model.pairs else 1.0
-        for before, words, starts in in_portions(texts):
-            distinct, at = np.unique(words, return_inverse=True)
-            counts, follows = lookup.words(distinct)[:, :2].astype(np.float64).T
-            base = np.log10((counts + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1)))
-            lower = (follows - follow_off[np.minimum(follows, 3).astype(int)]) / max(model.pairs, 1) \
-                + spread / (model.vocabulary + 1)
-            heads, head_at = np.unique(before, return_inverse=True)
-            total, *seen = lookup.words(heads)[:, 2:].astype(np.float64).T
-            freed = np.where(total > 0, pair_off[1:] @ np.array(seen) / np.maximum(total, 1), 1.0)
-            n = lookup.pairs(before, words).astype(np.float64)
-            direct = (n - pair_off[np.minimum(n, 3).astype(int)]) / np.maximum(total[head_at], 1)
-            score = np.log10(direct + freed[head_at] * lower[at])
-            out.append([np.diff(np.r_[starts, len(words)]), np.add.reduceat((counts[at] > 0).astype(np.int64), starts),
-                        np.add.reduceat(base[at], starts), np.add.reduceat(score, starts)])
+        out, off = [], [discounts(list(n)) for n in model.gram_counts]
+        n1, n2, *_ = model.gram_counts[0]
+        spread = (off[0][1:] @ [n1, n2, model.follow_more]) / model.pairs if model.pairs else 1.0
+        for grams, starts in in_portions(texts, model.order):
+            words = look_up(model, grams[-1:])
+            follows, times = words[:, 0], words[:, -1]
+            base = np.log10((times + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1)))
+            chance = (follows - off[0][np.minimum(follows, 3).astype(int)]) / max(model.pairs, 1) + spread / (model.vocabulary + 1)
+            for length in range(2, model.order + 1):
+                n = look_up(model, grams[-length:])[:, 0]
+                _, total, *seen, _ = look_up(model, grams[-length:-1]).T
+                taken = off[length - 1]
+                freed = np.where(total > 0, taken[1:] @ np.array(seen) / np.maximum(total, 1), 1.0)
+                chance = (n - taken[np.minimum(n, 3).astype(int)]) / np.maximum(total, 1) + freed * chance
+            out.append([np.diff(np.r_[starts, len(base)]), np.add.reduceat((times > 0).astype(np.int64), starts),
+                        np.add.reduceat(base, starts), np.add.reduceat(np.log10(chance), starts)])
         return [np.concatenate(c) for c in zip(*out)] if out else [[], [], [], []]
 
     return with_computed(df, text, SCORE_FIELDS, compute, keep)

@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewstar.llm.arrays import read_array, write_array
-from viewstar.llm.kneser_ney import HASH_BITS, merged, shard_edges, squeeze, unsqueeze
+from viewstar.llm.kneser_ney import HASH_BITS, merged, squeeze, unsqueeze
 from viewstar.session import fresh_dir
 
 RUN = 6
@@ -268,6 +268,11 @@ def in_portions(batch: pa.RecordBatch) -> Iterator[tuple[slice, PageRun]]:
             first, size = k, 0
 
 
+def shard_edges(shards: int) -> np.ndarray:
+    """First hash of every shard, and one past the last hash."""
+    return np.array([-(-(k << HASH_BITS) // shards) for k in range(shards + 1)], np.uint64)
+
+
 def count_keys(df: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]],
                shards: int, least: int, unit: int = 1) -> str:
     """Sum the numbers that ``keys_of`` gives for sorted keys over all of ``df``, and store

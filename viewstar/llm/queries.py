@@ -71,7 +71,7 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is to a word model learned from four fifths of them."""
     documents = read(spark, tables_dir, "documents")
-    model = kneser_ney.train(documents.where(id_fold("doc_id") != 1), "text")
+    model = kneser_ney.train(documents.where(id_fold("doc_id") != 1), "text", order=3)
     return (kneser_ney.score_texts(documents, "text", model, keep=["doc_id"])
             .select("doc_id", (id_fold("doc_id") == 1).alias("held_out"), "n_tokens", "n_known",
                     F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"))
