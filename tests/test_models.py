@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from viewstar.operators import models
 from viewstar.plans import jobs
+from viewstar.session import shared_dir
 
 
 def test_recommendations_beat_or_match_popularity(spark, sf001):
@@ -32,6 +34,23 @@ def test_recommendations_beat_or_match_popularity(spark, sf001):
     assert seen == 0
 
 
+def test_blended_recommendations_are_the_best_unseen_of_all_products(spark):
+    shared_dir(spark)
+    views = [(f"d{d}", p, 1 + (d * p) % 3) for d in range(12) for p in range(90) if (p * 7 + d) % 12 > d or p < 5]
+    train = spark.createDataFrame(views, "device_id string, product_id long, strength long")
+    users, items = models._learn(train, 1)
+    found = {}
+    for row in models._blended(train, users, items, 0.5, 5).orderBy("device_id", "rank").collect():
+        found.setdefault(row["device_id"], []).append(row["product_id"])
+    products, seen = items.collect(), {(d, p) for d, p, _ in views}
+    for user in users.collect():
+        device = user["device_id"]
+        scores = {p["product_id"]: 0.5 * p["pop"] + 0.5 * sum(a * b for a, b in zip(user["features"], p["features"])) / user["best"]
+                  for p in products if (device, p["product_id"]) not in seen}
+        best = sorted(scores.values(), reverse=True)[:5]
+        assert [scores[p] for p in found.get(device, [])] == pytest.approx(best, abs=1e-5)
+
+
 def test_forecast_not_worse_than_last_week_mean(spark, sf001):
     ev = jobs.accepted(spark, sf001, ["store_id", "view_date"]).cache()
     fc = jobs.daily_views_forecast(spark, sf001)
