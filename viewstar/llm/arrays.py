@@ -14,6 +14,7 @@ import re
 import uuid
 
 import numpy as np
+import pyarrow as pa
 from pyarrow import fs
 
 
@@ -41,3 +42,27 @@ def read_array(folder: str, name: str) -> np.ndarray:
         return np.load(file, mmap_mode="r") if os.path.getsize(file) > 256 else np.load(file)
     with system.open_input_file(f"{path}/{name}.npy") as source:
         return np.load(io.BytesIO(source.read()))
+
+
+def pack(*columns: np.ndarray) -> bytes:
+    """Equally long columns of whole numbers, byte plane by byte plane and without the empty
+    ones, compressed.  Sorted columns get smallest."""
+    n = len(columns[0])
+    widths = [(int(c.max(initial=0)).bit_length() + 7) // 8 for c in columns]
+    planes = [np.ascontiguousarray(c, "<u8").view(np.uint8).reshape(n, 8)[:, :w].T.tobytes() for c, w in zip(columns, widths)]
+    return n.to_bytes(8, "little") + bytes(widths) + pa.compress(b"".join(planes), codec="zstd", asbytes=True)
+
+
+def unpack(blocks: list[bytes], columns: int) -> list[np.ndarray]:
+    """The columns of several packed blocks, one after the other."""
+    sizes = [int.from_bytes(block[:8], "little") for block in blocks]
+    out, at = np.zeros((columns, sum(sizes), 8), np.uint8), 0
+    for block, n in zip(blocks, sizes):
+        widths = block[8:8 + columns]
+        raw = pa.decompress(block[8 + columns:], decompressed_size=n * sum(widths), codec="zstd", asbytes=True)
+        planes, first = np.frombuffer(raw, np.uint8).reshape(sum(widths), n), 0
+        for column, width in zip(out, widths):
+            column[at:at + n, :width] = planes[first:first + width].T
+            first += width
+        at += n
+    return [column.reshape(-1).view("<u8") for column in out]

@@ -31,23 +31,28 @@ CHILDREN = 12
 PIECE_FIELDS = "pieces array<struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint>>"
 
 
-def byte_encoder(vocabulary: bytes) -> Callable[[str], np.ndarray]:
+def byte_encoder(vocabulary: bytes, special: bool = True) -> Callable[[str], np.ndarray]:
     """Encode with the byte-level BPE vocabulary of a tokenizer file's JSON.
 
-    Its ids rise in the order of its merges, so they serve as merge ranks; strings of
-    special tokens inside a text are ordinary text.
+    Its ids rise in the order of its merges, so they serve as merge ranks.  Strings of special
+    tokens inside a text become those tokens, or are ordinary text if ``special`` is false.
     """
     import tiktoken
 
+    spec = json.loads(vocabulary)
+    marks = {t["content"]: t["id"] for t in spec.get("added_tokens", []) if t.get("special")}
+    ranks = {token: i for i, token in token_bytes(spec).items() if i not in marks.values()}
+    encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=marks if special else {})
+    return lambda text: encoding.encode_to_numpy(text, allowed_special="all", disallowed_special=())
+
+
+def token_bytes(spec: dict) -> dict[int, bytes]:
+    """The bytes that each id of a byte-level tokenizer file stands for."""
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in visible]
     byte_of = {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
-    spec = json.loads(vocabulary)
-    special = {t["content"] for t in spec.get("added_tokens", []) if t.get("special")}
-    ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items()
-             if token not in special}
-    encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: np.array(encoding.encode_ordinary(text), np.uint32)
+    special = {t["id"]: t["content"].encode() for t in spec.get("added_tokens", []) if t.get("special")}
+    return {i: special.get(i) or bytes(byte_of[c] for c in token) for token, i in spec["model"]["vocab"].items()} | special
 
 
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:

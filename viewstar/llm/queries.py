@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewstar.llm import (chat, discriminant, divergence, kneser_ney, mixing, neighbours, packing,
-                          page_text, shards, simhash)
+from viewstar.llm import (alignment, chat, discriminant, divergence, kneser_ney, mixing, neighbours, packing,
+                          page_text, phrases, shards, simhash)
 from viewstar.llm.columns import id_fold, saved
 from viewstar.session import table_path
 
@@ -106,3 +106,16 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     texts = page_text.extract_text(read(spark, tables_dir, "pages"), "page_id", "url", "html")
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2000 phrases of two or three words that stick together most."""
+    return phrases.top_phrases(read(spark, tables_dir, "documents"), "text", "lang")
+
+
+def document_token_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and of a piece model line up in every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    found = alignment.aligned_tokens(read(spark, tables_dir, "documents"), "text", os.path.join(folder, "byte_bpe_50k.json"),
+                                     os.path.join(folder, "piece_bpe_32k.model"), keep=["doc_id"])
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps")
