@@ -163,7 +163,7 @@ def dealt(lang: str, part: int, runs: list[np.ndarray], weights: np.ndarray, gri
 
 def runs_of(places: np.ndarray, ids: np.ndarray, numbers: np.ndarray, longest: int) -> list[np.ndarray]:
     """Every run of numbered words in a portion, column by column, 0 where it has ended."""
-    number_at = np.zeros(int(places.max(initial=0)) + 1, np.int64)
+    number_at = np.zeros(int(max(places.max(initial=0), ids.max(initial=0))) + 1, np.int64)
     number_at[ids] = numbers
     text = number_at[places]
     runs = [np.r_[text[k:], np.zeros(k, np.int64)][:len(text)] for k in range(longest)]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewstar.llm import (alignment, chat, discriminant, divergence, kneser_ney, mixing, neighbours, packing,
-                          page_text, phrases, shards, simhash)
+                          page_text, phrases, repeats, shards, simhash)
 from viewstar.llm.columns import id_fold, saved
 from viewstar.session import table_path
 
@@ -119,3 +119,10 @@ def document_token_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir
     found = alignment.aligned_tokens(read(spark, tables_dir, "documents"), "text", os.path.join(folder, "byte_bpe_50k.json"),
                                      os.path.join(folder, "piece_bpe_32k.model"), keep=["doc_id"])
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps")
+
+
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that stand in the documents before."""
+    found = repeats.without_repeats(read(spark, tables_dir, "documents"), "doc_id", "text", length=100)
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
