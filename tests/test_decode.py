@@ -28,6 +28,16 @@ def test_store_id_and_time_stamp_forms(spark):
     assert [got[i].time_stamp for i in range(5)] == [1718020800, 1718020800, None, None, None]
 
 
+def test_text_fields_hold_strings_only(spark):
+    values = [json.dumps(event(0, product_id=5, ip=True, id="7", collection="{a", api_version="2")),
+              json.dumps(event(1, email_address=3, device_id="5")).replace('"device_id"', '"device\\u005fid"'),
+              json.dumps(event(2)).replace('"id"', '"x": NaN, "id"')]
+    got = _decoded(spark, values)
+    assert set(got) == {0, 1}
+    assert (got[0].product_id, got[0].ip, got[0].id, got[0].collection, got[0].api_version) == (None, None, "7", "{a", "2")
+    assert (got[1].email_address, got[1].device_id, got[1].product_id) == (None, "5", "101")
+
+
 def test_email_alias_and_options(spark):
     e1 = event(0)
     e1.pop("email_address")

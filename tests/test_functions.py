@@ -34,7 +34,7 @@ def test_url_host_and_tld(spark):
 
 def test_normalize_host_cases_and_idempotence(spark):
     cases = {"SHOP.DE": "shop.de", "shop.de:8443": "shop.de", "shop.de?x=1.5": "shop.de",
-             "shop.de.": "shop.de", "www.shop.co.uk": "www.shop.co.uk", "": ""}
+             "a:80.": "a", "a.:80:81..": "a", "a.b?x\ny": "a.b", "shop.de.": "shop.de", "www.shop.co.uk": "www.shop.co.uk", "": ""}
     df = spark.createDataFrame([(h,) for h in cases], "h string")
     once = df.select("h", normalize_host("h").alias("n"))
     twice = once.select("h", "n", normalize_host("n").alias("nn"), url_tld(F.col("n")).alias("t"))

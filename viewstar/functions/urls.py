@@ -35,14 +35,11 @@ def url_tld(host: Column | str) -> Column:
 def normalize_host(host: Column | str) -> Column:
     """Lower-cased host without query or fragment, port, or trailing dots.
 
-    Steps, in order: cut at the first ``?`` or ``#``; drop a final ``:``
-    followed by digits; drop trailing dots; lower-case.
+    The host is cut at the first ``?`` or ``#``.  Final dots and ports go, however many
+    follow each other (``a:80.`` -> ``a``), so normalising twice changes nothing.
     """
-    h = F.col(host) if isinstance(host, str) else host
-    h = F.regexp_replace(h, r"[?#].*$", "")
-    h = F.regexp_replace(h, r":[0-9]+$", "")
-    h = F.regexp_replace(h, r"\.+$", "")
-    return F.lower(h)
+    h = F.regexp_replace(F.col(host) if isinstance(host, str) else host, r"(?s)[?#].*\z", "")
+    return F.lower(F.regexp_replace(h, r"(\.|:[0-9]+)+\z", ""))
 
 
 def url_parameter(url: Column | str, name: str) -> Column:

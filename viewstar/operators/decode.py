@@ -9,8 +9,8 @@ digits) and the e-mail field (``email_address`` or ``email``) are accepted.
 A record is rejected with reason ``bad_json`` when its payload is NULL or not
 one JSON object, and ``bad_local_time`` when ``local_time`` is missing or not
 an exact ``yyyy-MM-dd HH:mm:ss`` with a real date and hour 0-23.  Every other
-record is accepted and counts as one view; a wrongly typed field just becomes
-NULL (a number or boolean in a text field is taken as its text).  Parsing happens before records are de-duplicated by (partition,
+record is accepted and counts as one view; a wrongly typed field, such as a number in a
+text field, just becomes NULL.  Parsing happens before records are de-duplicated by (partition,
 offset), so the de-duplicating shuffle moves the narrow decoded columns and
 never the raw payload (unless a caller asks for it, as the rejects table does).
 """
@@ -92,7 +92,8 @@ def _with_object(records: DataFrame, schema: T.StructType) -> DataFrame:
     braced = trimmed.startswith("{") & trimmed.endswith("}")
     return (records
             .withColumn("_elements", F.when(braced, F.from_json(
-                F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})))
+                F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(schema),
+                {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})))
             .withColumn("is_object", F.coalesce(F.size("_elements") == 1, F.lit(False)))
             .withColumn(_J, F.when(F.col("is_object"), F.get("_elements", F.lit(0))))
             .drop("_elements"))
@@ -121,6 +122,10 @@ def _looks_nested(text: Column) -> Column:
     return text.startswith("{") | text.startswith("[")
 
 
+#: A text field, or a name written with escapes, followed by a number or a boolean.
+_UNQUOTED = r'"(?:%s|[^"\\]*\\[^"]*)"\s*:\s*[-0-9tf]' % "|".join(_TEXT_FIELDS)
+
+
 def parse_payloads(records: DataFrame, keep_payload: bool = False) -> DataFrame:
     """Add the decoded event fields, ``is_object``, ``view_date``,
     ``view_hour`` and ``reason`` (NULL for accepted records) to records.
@@ -128,10 +133,11 @@ def parse_payloads(records: DataFrame, keep_payload: bool = False) -> DataFrame:
     Record columns other than ``value`` pass through unchanged.
     """
     parsed = _with_object(records, PAYLOAD_SCHEMA)
-    # Text that looks like an object or array is rare; only then is the payload read
-    # again to see whether the field holds a string or something nested.
+    # Text fields that hold or look like something else are rare; only then is the payload
+    # read again to see which of them are strings.
     nested = reduce(or_, [F.coalesce(_looks_nested(F.col(f"{_J}.{n}")), F.lit(False)) for n in _TEXT_FIELDS])
-    parsed = parsed.withColumn("_typed", F.when(nested, F.try_parse_json("value")))
+    doubtful = F.col("is_object") & (nested | F.col("value").rlike(_UNQUOTED))
+    parsed = parsed.withColumn("_typed", F.when(doubtful, F.try_parse_json("value")))
     passthrough = [c for c in records.columns if c != "value"]
     # The one-row generator over the parsed struct is a barrier: filters on
     # decoded fields stay above it, so the payload is parsed once per record
@@ -139,7 +145,7 @@ def parse_payloads(records: DataFrame, keep_payload: bool = False) -> DataFrame:
     # pushed-down predicate).
     fields = parsed.select(*passthrough, *(["value"] if keep_payload else []), "is_object", "_typed",
                            F.inline(F.array(F.col(_J))))
-    texts = {n: F.when(~_looks_nested(F.col(n))
+    texts = {n: F.when(F.col("_typed").isNull() & ~_looks_nested(F.col(n))
                        | F.to_json(F.variant_get("_typed", f"$.{n}", "variant")).startswith('"'), F.col(n))
              for n in _TEXT_FIELDS}
     typed = fields.withColumns(texts | {

@@ -550,18 +550,16 @@ def stream_to_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backfill_warehouse(spark: SparkSession, tables_dir: str,
                        batch_id: str = "backfill") -> DataFrame:
     """All landed records loaded as one bounded batch; per view date, the
-    views loaded and the country rows they make (one per country owning the
-    page's domain, one where none does)."""
+    views loaded and the rows they add to the daily fact."""
     wh = new_warehouse(spark, tables_dir, "backfill")
     lk = lookup(spark, tables_dir)
     loader.load_batch(wh, records(spark, tables_dir), lk, batch_id,
                       skip_loaded_records=True).collect()
-    owners = lk.groupBy("domain").agg(F.count(F.lit(1)).alias("owners"))
-    loaded = wh.read_side_table(loader.EVENTS_TABLE).where(F.col("batch_id") == batch_id)
-    return (loaded.join(owners, "domain", "left")
-            .groupBy("view_date")
-            .agg(F.count(F.lit(1)).alias("views"),
-                 F.sum(F.coalesce("owners", F.lit(1))).cast("bigint").alias("country_rows")))
+    views = (wh.read_side_table(loader.EVENTS_TABLE).where(F.col("batch_id") == batch_id)
+             .groupBy("view_date").agg(F.count(F.lit(1)).alias("views")))
+    rows = (wh.read_batch("fact_every_day", batch_id)
+            .groupBy("view_date").agg(F.count(F.lit(1)).alias("country_rows")))
+    return views.join(rows, "view_date")
 
 
 def live_top_products(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -626,12 +624,37 @@ def dedupe_dimension_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compact_fact_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Closed days of the stored facts rewritten into few files, published as a new
-    warehouse; row counts before and after."""
+    """Closed days of the stored facts rewritten into few files; row counts before and after."""
     from viewstar.plans import maintenance
-    source = new_warehouse(spark, tables_dir, "compact-source")
-    target = Warehouse(spark, fresh_dir(spark, "compact-target"))
-    return maintenance.compact_facts(source, target)
+    return maintenance.compact_facts(new_warehouse(spark, tables_dir, "compact"))
+
+
+def reprocess_loaded_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts of all records built anew with normalised hosts and completed days; per day and
+    country, the views that found it before and after."""
+    from viewstar.plans import maintenance
+    wh, lk = new_warehouse(spark, tables_dir, "reprocess"), lookup(spark, tables_dir)
+    loader.load_batch(wh, records(spark, tables_dir), lk, "batch-0")
+    maintenance.reprocess_loaded_facts(wh, lk)
+    return maintenance.country_gain(maintenance.loaded_events(wh), lk)
+
+
+def erase_shopper_records(spark: SparkSession, tables_dir: str, addresses: list[str] | None = None) -> DataFrame:
+    """The records of one shopper, erased from archive, landed events and rejects.
+
+    Without ``addresses`` it is the shopper of the most used one."""
+    from viewstar.plans import erasure, maintenance
+    wh, landed = new_warehouse(spark, tables_dir, "erase"), records(spark, tables_dir)
+    archive = maintenance.raw_archive_rows(landed)
+    wh.write_side_table(erasure.ARCHIVE, archive, ["arrival_date"])
+    kept = wh.read_side_table(erasure.ARCHIVE)
+    wh.write_side_table(loader.EVENTS_TABLE, decode.accepted(kept, LANDED_COLUMNS, distinct=False)
+                        .withColumn("batch_id", F.lit("all")), ["view_date", "batch_id"])
+    wh.write_side_table(loader.REJECTS_TABLE, decode.rejected_records(kept, distinct=False)
+                        .withColumn("batch_id", F.lit("all")), ["batch_id"])
+    shopper = spark.createDataFrame([(a,) for a in addresses], "address string") if addresses is not None \
+        else erasure.most_used_address(kept)
+    return erasure.erase_shopper_records(wh, shopper)
 
 
 def daily_product_views_upsert(spark: SparkSession, tables_dir: str,

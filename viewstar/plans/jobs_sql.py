@@ -115,8 +115,8 @@ SELECT DISTINCT current_host AS host, domain AS tld FROM accepted WHERE current_
 NORMALIZED_HOSTS_SQL = "WITH" + _EVENTS + """,
 n AS (
     SELECT DISTINCT current_host AS host,
-           lower(regexp_replace(regexp_replace(regexp_replace(current_host, '[?#].*$', ''),
-                                               ':[0-9]+$', ''), '\\.+$', '')) AS normalized_host
+           lower(regexp_replace(regexp_replace(current_host, '[?#].*$', '', 's'),
+                                '(\\.|:[0-9]+)+$', '')) AS normalized_host
     FROM accepted WHERE current_host IS NOT NULL
 )
 SELECT host, normalized_host,
@@ -548,12 +548,6 @@ SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, product_id,
 FROM w GROUP BY 1, 2, 3
 """
 
-BACKFILL_DAILY_SQL = "WITH" + _EVENTS + """,
-n AS (SELECT domain, count(*) AS owners FROM lookup GROUP BY domain)
-SELECT a.view_date, count(*) AS views, CAST(sum(coalesce(n.owners, 1)) AS BIGINT) AS country_rows
-FROM accepted a LEFT JOIN n ON a.domain = n.domain GROUP BY a.view_date
-"""
-
 LANDED_EVENTS_SQL = "WITH" + _EVENTS + """
 SELECT kafka_partition, kafka_offset, id, device_id, product_id, store_id, current_url,
        referrer_url, user_agent, collection, view_date, view_hour
@@ -671,6 +665,43 @@ LEFT JOIN dates d ON d.year = year(a.view_date) AND d.month = month(a.view_date)
  AND d.day = day(a.view_date) AND d.hour = 24
 """
 
+BACKFILL_DAILY_SQL = """
+SELECT view_date, count(DISTINCT (kafka_partition, kafka_offset)) AS views, count(*) AS country_rows
+FROM (""" + FACT_DAILY_SQL + """) GROUP BY view_date
+"""
+
+REPROCESSED_VIEWS_SQL = "WITH" + _EVENTS + """,
+hosts AS (
+    SELECT view_date, domain, lower(regexp_replace(regexp_replace(current_host, '[?#].*$', '', 's'),
+                                                   '(\\.|:[0-9]+)+$', '')) AS host
+    FROM accepted
+),
+found AS (
+    SELECT view_date, domain, 1 AS before, 0 AS after FROM hosts
+    UNION ALL
+    SELECT view_date, CASE WHEN strpos(host, '.') = 0 THEN host ELSE regexp_extract(host, '[^.]*$') END, 0, 1 FROM hosts
+)
+SELECT f.view_date, l.country AS country_name, CAST(sum(before) AS BIGINT) AS views_before,
+       CAST(sum(after) AS BIGINT) AS views_after
+FROM found f LEFT JOIN (SELECT DISTINCT domain, country FROM lookup) l ON f.domain = l.domain
+GROUP BY ALL
+"""
+
+ERASED_RECORDS_SQL = "WITH" + _EVENTS + """,
+address AS (
+    SELECT email_address FROM events WHERE email_address <> '' GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1
+),
+devices AS (
+    SELECT DISTINCT device_id FROM events
+    WHERE device_id <> '' AND email_address IN (SELECT email_address FROM address)
+),
+listed AS (SELECT email_address AS text FROM address UNION SELECT device_id FROM devices)
+SELECT DISTINCT kafka_partition, kafka_offset, DATE '1970-01-01' + arrival_day AS arrival_date
+FROM events e
+WHERE email_address IN (SELECT email_address FROM address) OR device_id IN (SELECT device_id FROM devices)
+   OR NOT is_object AND EXISTS (SELECT 1 FROM listed l WHERE contains(e.value, l.text))
+"""
+
 PAYLOAD_FORMS_SQL = "WITH" + _EVENTS + """,
 f AS (SELECT j, unnest(['id', 'time_stamp', 'ip', 'user_agent', 'resolution', 'device_id',
                         'api_version', 'store_id', 'local_time', 'show_recommendation',

@@ -1,28 +1,32 @@
 """Warehouse maintenance: repairs, de-duplication, compaction, merges and
 raw archives.
 
-Jobs that rewrite whole tables (:func:`dedupe_dimension_members`,
-:func:`compact_facts`) publish into a *new* warehouse root, written completely
-before anyone reads it, so dimensions and facts change together and nothing
-is deleted; the caller switches to the new root.  Jobs that add rows append
-only what is not there yet, so re-running them adds nothing.
+:func:`dedupe_dimension_members` rewrites all tables and publishes them as a *new*
+warehouse root, to which the caller switches.  Jobs that change part of the stored rows
+(:func:`compact_facts`, :func:`reprocess_loaded_facts`) write just these and publish them
+for all tables at once (see :mod:`viewstar.plans.versions`).  Nothing is deleted.  Jobs that
+add rows append only what is not there yet, so re-running them adds nothing.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewstar.functions.timeutil import utc_date
+from viewstar.functions.urls import normalize_host, url_host, url_tld
 from viewstar.operators.audits import DIMENSION_KEYS, FACT_REFERENCES
 from viewstar.operators.common import with_totals
 from viewstar.operators.decode import accepted
-from viewstar.operators.dimensions import checked_ids, explode_day_hours, with_ids
+from viewstar.operators.dimensions import batch_members, checked_ids, explode_day_hours, with_ids
+from viewstar.operators.facts import stored_fact
 from viewstar.plans.counts import merge_counts, replace_partitions
 from viewstar.plans.ledger import RecordLedger
-from viewstar.plans.store import DIMENSION_TABLES, FACT_TABLES, MERGED_BATCH, Warehouse, check_batch_id
+from viewstar.plans.load import build_facts, load_dimension, run_together
+from viewstar.plans.store import FACT_TABLES, MERGED_BATCH, SEED_BATCH, Warehouse, check_batch_id
+from viewstar.plans.versions import in_values
 from viewstar.session import path_exists, shared_dir
 from viewstar.sources.records import distinct_records
 
@@ -103,34 +107,95 @@ def _with_days(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
             .select(*fact.columns, F.coalesce("view_date", "member_day").alias("day")))
 
 
-def compact_facts(source: Warehouse, target: Warehouse) -> DataFrame:
-    """Write into ``target`` the warehouse of ``source`` with the many small files of each
-    closed day's facts merged into few.
+COMPACTED, REPROCESSED = "compacted", "normalized hosts"
+
+
+def compact_facts(warehouse: Warehouse) -> DataFrame:
+    """Merge the many small files of each closed day's facts into few.
 
     A day is closed once a later one has been loaded.  Only rows of finished batches are
-    merged; open days and unfinished batches keep their partitions.  Rows no day is known
-    for were imported whole and are merged too.  The batch log is copied last, so
-    ``target`` is complete once it has one.  Returns each fact's row count before and after.
+    merged, and only days that hold rows not merged before; all other partitions stay as they
+    are.  Imported rows are filed under their day.  All three facts change at once.  Returns
+    each fact's row count before and after.
     """
-    dim_date, finished = source.read("dim_date"), source.finished_batches().withColumn("done", F.lit(True))
-    facts = {fact: _with_days(source.read_all(fact), dim_date) for fact in FACT_TABLES}
+    before, published = warehouse.pinned(), warehouse.published()
+    dim_date, finished = before.read("dim_date"), before.finished_batches().withColumn("done", F.lit(True))
+    facts = {fact: _with_days(before.read_all(fact), dim_date) for fact in FACT_TABLES}
     latest = reduce(DataFrame.unionByName, [rows.select("day") for rows in facts.values()]).agg(F.max("day")).first()[0]
+    folder, replaces, imported = published.new_folder("compacted"), {}, F.col("batch_id") == SEED_BATCH
     for fact, rows in facts.items():
-        rows = rows.join(finished, "batch_id", "left")
-        closed = F.col("done").isNotNull() & F.coalesce(F.col("day") < F.lit(latest), F.lit(True))
-        columns = [c for c in rows.columns if c not in ("day", "done", "view_date", "batch_id")]
-        target._write(fact, rows.where(closed).select(*columns, F.col("day").alias("view_date"),
-                                                      F.lit(MERGED_BATCH).alias("batch_id")))
-        target._write(fact, rows.where(~closed).select(*columns, "view_date", "batch_id"), mode="append")
-    for table in DIMENSION_TABLES:
-        target._write(table, source.read_all(table))
-    source.copy_side_tables(target)
-    rows_of = [with_totals(source.read(fact).agg(F.count(F.lit(1)).alias("rows_before")),
-                           target.read(fact).agg(F.count(F.lit(1)).alias("rows_after")))
+        closed = rows.join(finished, "batch_id", "left").where(
+            F.col("done") & (imported | F.coalesce(F.col("day") < F.lit(latest), F.lit(True))))
+        merged = {MERGED_BATCH} | published.replaced_batches(COMPACTED, fact) & {SEED_BATCH}
+        new = closed.where(~F.col("batch_id").isin(list(merged))).select(F.col("day").cast("string"), "batch_id").distinct().collect()
+        if not new:
+            continue
+        batches = sorted({r["batch_id"] for r in new} | {MERGED_BATCH})
+        days = sorted({r["day"] for r in new} | ({None} if SEED_BATCH in batches else set()), key=str)
+        # Imported rows stay apart from loaded ones, which can be built anew from their events.
+        before._write(fact, closed.where(in_values("day", days) & F.col("batch_id").isin(batches)).select(
+            *before.read(fact).columns, F.col("day").alias("view_date"),
+            F.when(imported, F.lit(SEED_BATCH)).otherwise(F.lit(MERGED_BATCH)).alias("batch_id")), root=folder)
+        replaces[fact] = {"batch_id": batches, "view_date": days}
+    if replaces:
+        published.publish(folder, replaces, COMPACTED)
+    rows_of = [with_totals(before.read(fact).agg(F.count(F.lit(1)).alias("rows_before")),
+                           warehouse.read(fact).agg(F.count(F.lit(1)).alias("rows_after")))
                .select(F.lit(fact).alias("table_name"), "rows_before", "rows_after") for fact in FACT_TABLES]
     return reduce(DataFrame.unionByName, rows_of)
 
 
+# -- reprocessing ---------------------------------------------------------------------------
+def reprocess_loaded_facts(warehouse: Warehouse, lookup: DataFrame) -> None:
+    """Build the facts of loaded records anew, with their page hosts normalised.
+
+    Views on hosts spelt with a port, capitals or a final dot gain their country, and views of
+    days that the date dimension held in part gain their date.  New members are appended
+    first.  The facts of every finished batch not reprocessed before are replaced, in all
+    three tables at once; imported rows have no URL and stay.  A second run finds nothing to do.
+    """
+    published, fact = warehouse.published(), FACT_TABLES[0]
+    loaded = {r[0] for r in loaded_events(warehouse).select("batch_id").distinct().collect()}
+    batches = loaded - published.replaced_batches(REPROCESSED, fact)
+    if not batches:
+        return
+    replaced = batches
+    if batches & published.replaced_batches(COMPACTED, fact):
+        # Compaction has put their rows together with those of other batches.
+        batches, replaced = loaded, loaded | {MERGED_BATCH}
+    # A run that is repeated after a failure goes by the same name.
+    run = f"reprocess-{published.number + 1}"
+    repair_date_dimension(warehouse, run)
+    events = with_normalized_domain(loaded_events(warehouse).where(F.col("batch_id").isin(list(batches))))
+    load_dimension(warehouse, "dim_country", batch_members(events, lookup)["dim_country"], run)
+    folder, facts = published.new_folder("reprocessed"), build_facts(warehouse, events, lookup)
+    written = run_together(*[partial(warehouse._write, name, stored_fact(name, facts[name]).withColumn("batch_id", F.lit(MERGED_BATCH)),
+                                     root=folder) for name in FACT_TABLES])
+    warehouse.commit_batch(run, warehouse.spark.createDataFrame(list(zip(FACT_TABLES, written)), "table_name string, rows_appended bigint"))
+    published.publish(folder, {name: {"batch_id": sorted(replaced)} for name in FACT_TABLES}, REPROCESSED)
+
+
+def loaded_events(warehouse: Warehouse) -> DataFrame:
+    """Landed events of finished batches, with the parts of their date."""
+    events = warehouse.read_side_table("events").join(warehouse.finished_batches(), "batch_id", "left_semi")
+    return events.withColumns({"year": F.year("view_date"), "month": F.month("view_date"), "day": F.dayofmonth("view_date")})
+
+
+def with_normalized_domain(events: DataFrame) -> DataFrame:
+    return events.withColumn("domain", url_tld(normalize_host(url_host("current_url"))))
+
+
+def country_gain(events: DataFrame, lookup: DataFrame) -> DataFrame:
+    """(view_date, country_name, views_before, views_after): views that find the country by the
+    host as written, and by the normalised one.  Views without a country have the name NULL."""
+    after = with_normalized_domain(events).select("view_date", "domain", F.lit(0).alias("before"), F.lit(1).alias("after"))
+    both = events.select("view_date", "domain", F.lit(1).alias("before"), F.lit(0).alias("after")).unionByName(after)
+    counted = both.groupBy("view_date", "domain").agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+    owners = lookup.select("domain", F.col("country").alias("country_name")).distinct()
+    return (counted.join(owners, "domain", "left").groupBy("view_date", "country_name")
+            .agg(F.sum("before").alias("views_before"), F.sum("after").alias("views_after")))
+
+
 # -- merged daily counts --------------------------------------------------------------------
 COUNTS_SCHEMA = "product_id string, views bigint, view_date date"
 

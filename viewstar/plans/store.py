@@ -10,6 +10,9 @@ A warehouse can start from an existing one (``seed_dir``): the stored tables
 are a read-only base layer under batch id ``imported``, read together with
 everything written under the root, so nothing has to be copied before the
 first load.  Missing tables read as empty with their declared columns.
+
+Jobs that change stored rows publish replacements of partitions (see
+:mod:`viewstar.plans.versions`), which every read follows.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from viewstar.plans.versions import Published, stored_schema
 from viewstar.session import table_path
 
 TABLE_SCHEMAS = {
@@ -58,7 +62,7 @@ SEED_BATCH = "imported"
 MERGED_BATCH = "merged"
 # Tables outside the star and their partition columns; the batch log comes last.
 SIDE_TABLES = {"rejects": ["batch_id"], "events": ["view_date", "batch_id"],
-               "loaded_records": ["kafka_partition", "offset_block"], "batches": ["batch_id"]}
+               "archive": ["arrival_date"], "loaded_records": ["kafka_partition", "offset_block"], "batches": ["batch_id"]}
 BATCH_LOG_SCHEMA = "table_name string, rows_appended bigint, batch_id string"
 _BATCH_ID = re.compile(r"^[A-Za-z0-9_.\-]+$")
 
@@ -82,6 +86,18 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.seed_dir = seed_dir
         self.seed_names = dict(STORED_NAMES if seed_names is None else seed_names)
+        self._pinned: Published | None = None
+
+    # -- published replacements ----------------------------------------------
+    def published(self) -> Published:
+        return self._pinned or Published(self.spark, self.root).newest()
+
+    def pinned(self) -> Warehouse:
+        """This warehouse for a reader of several tables: what is published meanwhile does
+        not show."""
+        same = Warehouse(self.spark, self.root, self.seed_dir, self.seed_names)
+        same._pinned = self.published()
+        return same
 
     # -- paths -------------------------------------------------------------
     def path(self, table: str) -> str:
@@ -137,7 +153,7 @@ class Warehouse:
         out = layers[0]
         for layer in layers[1:]:
             out = out.unionByName(layer)
-        return out
+        return self.published().apply(table, out)
 
     def read(self, table: str) -> DataFrame:
         """The table's own columns, every stored row as it stands."""
@@ -171,8 +187,8 @@ class Warehouse:
         if seed:
             self._write(table, self._read_seed(table, seed))
 
-    def _write(self, table: str, df: DataFrame, mode: str = "overwrite") -> int:
-        """Write rows and return their number, counted on the way."""
+    def _write(self, table: str, df: DataFrame, mode: str = "overwrite", root: str | None = None) -> int:
+        """Write rows, under another root if given, and return their number, counted on the way."""
         parts = ["view_date", "batch_id"] if table in FACT_TABLES else ["batch_id"]
         if table in FACT_TABLES:
             # Few files per day, and several tasks for a day with many rows.
@@ -181,7 +197,7 @@ class Warehouse:
         (df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode(mode)
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts)
-         .parquet(self.path(table)))
+         .parquet(f"{root or self.root}/{table}"))
         return written.get["rows"]
 
     def write_batch(self, table: str, df: DataFrame, batch_id: str) -> int:
@@ -189,18 +205,17 @@ class Warehouse:
         check_batch_id(batch_id)
         return self._write(table, df.withColumn("batch_id", F.lit(batch_id)))
 
-    def write_side_table(self, name: str, df: DataFrame, partition_by) -> None:
+    def write_side_table(self, name: str, df: DataFrame, partition_by, root: str | None = None) -> None:
         """Write a table outside the star (rejects, landed events, logs)."""
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(self.path(name)))
+         .partitionBy(*partition_by).parquet(f"{root or self.root}/{name}"))
 
-    def read_side_table(self, name: str, schema: str | None = None) -> DataFrame:
+    def read_side_table(self, name: str, schema: str | T.StructType | None = None) -> DataFrame:
         """A side table; ``schema`` (DDL, partition columns included) fixes the
         column types, and is what a table that does not exist yet reads as."""
         path = self.path(name)
         if self._exists(path):
-            reader = self.spark.read.schema(schema) if schema else self.spark.read
-            return reader.parquet(path)
+            return self.published().apply(name, self.spark.read.schema(schema or stored_schema(self.spark, path)).parquet(path))
         return self.spark.createDataFrame([], schema or "batch_id string")
 
     def copy_all(self) -> None:
@@ -215,11 +230,7 @@ class Warehouse:
         ``target`` skips what this warehouse has loaded."""
         for name, parts in SIDE_TABLES.items():
             if self._has_rows(self.path(name)):
-                found = self.spark.read.parquet(self.path(name)).schema
-                # Batch ids stay text even if all look like numbers.
-                schema = T.StructType([T.StructField(f.name, T.StringType() if f.name == "batch_id" else f.dataType)
-                                       for f in found])
-                target.write_side_table(name, self.spark.read.schema(schema).parquet(self.path(name)), parts)
+                target.write_side_table(name, self.read_side_table(name), parts)
 
     # -- batch log -----------------------------------------------------------
     def batch_committed(self, batch_id: str) -> bool:
