@@ -42,8 +42,8 @@ from viewstar.session import fresh_dir
 ANCHOR = 32
 SHALLOW = 32
 SLICE = 1 << 20
-STRETCHES_AT_ONCE = 1 << 20
-SHARD_BYTES, SUFFIX_BYTES = 32 << 20, 4 << 20
+STRETCHES_AT_ONCE = 1 << 19
+SHARD_BYTES, SUFFIX_BYTES = 8 << 20, 2 << 20
 KEY_BITS = 48
 ROW_BITS = 33
 _MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
