@@ -1,8 +1,10 @@
 """Page text, chat formatting and neighbour search on small tables made for the tests."""
 
 import hashlib
+import time
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -67,6 +69,26 @@ def test_wrappers_with_names_of_side_parts_keep_their_text():
     assert text('<div class="menu">Home</div><form>Name <input></form>') == ""
 
 
+def test_side_names_within_lines_and_on_articles():
+    def text(page):
+        return " | ".join(t for _, t in page_text.blocks_of(page))
+
+    assert text('<p>He read <a class="share" href="x">this</a> and then he left.</p>') == "He read this and then he left."
+    assert text('<article><p>One</p><p><a class="share">Like</a> <span id="ad">Buy</span></p></article>') == "One"
+    for opening in ('<article class="post related">', '<article class="post comments-open">', '<div class="ad-free"><article>'):
+        assert text(f"<nav>Home</nav>{opening}<p>Story</p></article><footer>Us</footer>") == "Story"
+    assert text('<article>Story</article><div class="comments"><article>First!</article></div><article class="related">More</article>') == "Story"
+    assert text('<div>Story</div><div class="comments"><article class="comment">First!</article></div>') == "Story"
+    assert text("""<p title=it's>a</p><p data-x="<b>" >b</p><p class='x"'>c</p>""") == "a | b | c"
+
+
+@pytest.mark.parametrize("part", ["<a ", "<script ", '<a b="', "<div>", "</i><b>", "<p x='"])
+def test_broken_pages_are_read_in_linear_time(part):
+    started = time.process_time()
+    page_text.blocks_of(part * 200_000)
+    assert time.process_time() - started < 30
+
+
 def test_repeated_matches_all_windows():
     rng = np.random.default_rng(0)
     words, pages = rng.integers(0, 3, 400).astype(np.uint64), np.repeat(np.arange(8), 50)
@@ -115,3 +137,7 @@ def test_neighbours_match_brute_force(spark):
         away = np.sqrt(((exact - exact[q]) ** 2).sum(axis=1))
         want += [(q, int(i)) for i in np.lexsort((np.arange(400), away)) if i != q][:5]
     assert [(r["query_id"], r["neighbour_id"]) for r in found] == want
+    again = table.union(table.where("id % 10 = 0 AND id < 100"))
+    asked = neighbours.nearest(again, "id", "v", F.col("id") == 50, k=5).collect()
+    assert sorted(r["rank"] for r in asked) == [1, 2, 3, 4, 5]
+    assert neighbours.nearest(table.limit(0), "id", "v", F.lit(True)).count() == 0

@@ -184,3 +184,14 @@ def test_crossover_keeps_every_piece():
     parents = [packing.evolve(lengths, [], 1000, [k], children=0) for k in (1, 2)]
     child = packing.crossover(*parents, lengths, 1000, rng)
     assert np.bincount(child, weights=lengths).max() <= 1000 and (np.bincount(child) > 0).all()
+
+
+def test_ids_equal_those_of_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, "rb") as file:
+        encode = packing.byte_encoder(file.read())
+    plain = Tokenizer.from_file(path)
+    for text in (*made_texts(20), "x <|endoftext|> y", "<|endoftext|><|endoftext|>\n", "naïve 你好  \U0001f600\x00", ""):
+        assert encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids

@@ -7,7 +7,8 @@ the neighbours found so far.  ``relax`` multiplies that bound: above one more br
 are skipped and some neighbours may be missed; at one the search is exact, ties included.
 
 Vectors that are null, zero, or hold null or non-finite components take no part.  Only
-vectors of equal length are compared.  Rows that share a query's id are its own.
+vectors of equal length are compared.  Rows that share a query's id are its own, and rows of
+queries with one id are one query.
 """
 
 from __future__ import annotations
@@ -91,7 +92,8 @@ def nearest(vectors: DataFrame, ident: str, vector: str, is_query: Column, k: in
     shards = max(1, -(-rows.count() // SHARD_VECTORS))
     to_shard = rows.select(F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), F.size("v").alias("d"),
                            F.lit(False).alias("asks"), "id", "v")
-    asking = rows.where("q").select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
+    # A query that is repeated is searched once.
+    asking = rows.where("q").groupBy("id").agg(F.min("v").alias("v")).select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
                                     F.size("v").alias("d"), F.lit(True).alias("asks"), "id", "v")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

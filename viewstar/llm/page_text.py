@@ -4,9 +4,10 @@ A page's markup gives its blocks of text and what they belong to: parts that are
 main text (menus, footers, forms, adverts, comments ...), a declared article, or neither.
 Text outside the article of a page that declares one is dropped.
 
-Names such as sidebar or header mark side parts, but also wrappers of whole pages.  So an
+Names such as sidebar, header or ad mark side parts, but also wrappers of whole pages.  So an
 article inside a side part counts if there is none elsewhere, and a side part with running
-text that leaves next to no text beside it is the page itself.
+text that leaves next to no text beside it is the page itself.  Within a line such names drop
+nothing, unless the whole block consists of elements that bear them.
 
 Runs of ``RUN`` words that stand on several pages of a host are boilerplate.  Tasks sort
 the suffixes of their pages' word streams as far as ``RUN`` words; suffixes that agree
@@ -30,6 +31,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -52,11 +54,15 @@ ONE_PAGE = 1 << 32
 SHARD_BYTES = 16 << 20
 WORDS_AT_ONCE = 1 << 20
 
-#: What a text belongs to; the negative of a kind is a side part inside it.
-DROPPED, OPEN, ARTICLE, SIDE_ARTICLE = 0, 1, 2, 3
+#: What a text belongs to; the negative of a kind is a side part inside it.  Parts that only
+#: their names mark as adverts, comments and so on are lost, but may be wrappers of an article.
+DROPPED, OPEN, ARTICLE, SIDE_ARTICLE, LAST_ARTICLE, NAMED, COMMENTS = range(7)
+_LOST = frozenset((DROPPED, NAMED, COMMENTS))
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-                    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+#: Attributes, read forwards only: a broken tag ends where the next one begins.
+_ATTRIBUTES = r"""(?:[^<>"'=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|["'=])*+"""
+_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+                    rf"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)({_ATTRIBUTES})>|<[!?][^<>]*+>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span "
@@ -64,6 +70,7 @@ _INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img in
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _NEVER_MAIN = frozenset("nav footer aside iframe button select menu dialog head object".split())
 _NEVER_MAIN_NAMES = frozenset("ad ads advert adverts advertisement comment comments promo related sponsored".split())
+_COMMENT_NAMES = frozenset(("comment", "comments"))
 _SIDE = frozenset("form header".split())
 _SIDE_NAMES = frozenset(
     "banner breadcrumb breadcrumbs consent cookie cookies footer header menu nav navbar navigation newsletter notice "
@@ -75,59 +82,98 @@ def blocks_of(page: str) -> list[tuple[int, str]]:
     """(kind, text) of each main block of a page, in order, references decoded and white space single."""
     out: list[tuple[int, str]] = []
     stack: list[tuple[str, int]] = []
+    still_open: Counter = Counter()
     kind, held, at = OPEN, [], 0
+    #: Side parts within a line, and whether the block has text outside them.
+    aside, plain = 0, False
 
     def close() -> None:
+        nonlocal plain
         text = " ".join(html.unescape("".join(held)).split())
-        if text and kind != DROPPED:
+        if text and abs(kind) not in _LOST and plain:
             out.append((kind, text))
         held.clear()
+        plain = False
+
+    def add(text: str) -> None:
+        nonlocal plain
+        held.append(text)
+        plain = plain or not aside and not text.isspace() and text != ""
 
     for tag in _TOKEN.finditer(page):
-        held.append(page[at:tag.start()])
+        add(page[at:tag.start()])
         at = tag.end()
         name = (tag[3] or "").lower()
         if not name:
             continue
-        if name in _INLINE and not tag[4]:
-            if name == "br":
-                held.append(" ")
-            continue
         if name not in _INLINE:
             close()
-        if tag[2]:
-            depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == name), None)
-            if depth is not None:
-                if stack[depth][1] != kind:
-                    close()
-                kind = stack[depth][1]
-                del stack[depth:]
-        elif name not in _VOID:
-            inside = kind
-            names = {part for found in _NAMES.findall(tag[4]) for part in re.split(r"[\s_-]+", "".join(found).lower())}
-            if name in _HEADINGS:
-                names.discard("header")
-            side = name in _SIDE and not (name == "header" and kind in (ARTICLE, SIDE_ARTICLE)) or names & _SIDE_NAMES
-            if name in ("html", "body"):
-                pass
-            elif name in _NEVER_MAIN or names & _NEVER_MAIN_NAMES:
-                inside = DROPPED
-            elif kind in (OPEN, -OPEN) and (name in ("article", "main") or names & _MAIN_NAMES and not side):
-                inside = SIDE_ARTICLE if side or kind == -OPEN else ARTICLE
-            elif side:
-                inside = -abs(kind)
+        if name in _VOID:
+            if name == "br":
+                held.append(" ")
+        elif tag[2]:
+            while still_open[name]:
+                last, before = stack.pop()
+                still_open[last] -= 1
+                if last in _INLINE:
+                    aside -= before
+                else:
+                    if before != kind:
+                        close()
+                    kind = before
+                if last == name:
+                    break
+        elif name in _INLINE:
+            # A link named share inside a sentence is part of it; alone in a block it is not.
+            side = bool(tag[4] and names_in(tag[4])[1] & (_SIDE_NAMES | _NEVER_MAIN_NAMES) or name in _NEVER_MAIN)
+            stack.append((name, side))
+            still_open[name] += 1
+            aside += side
+        else:
+            inside = kind_inside(name, tag[4], kind)
             if inside != kind:
                 close()
             stack.append((name, kind))
+            still_open[name] += 1
             kind = inside
-    held.append(page[at:])
+    add(page[at:])
     close()
     return main_blocks(out)
 
 
+def names_in(attributes: str) -> tuple[set[str], set[str]]:
+    """The names an element bears in its class, id and role, and the parts they are made of."""
+    names = {name for found in _NAMES.findall(attributes) for name in "".join(found).lower().split()}
+    return names, {part for name in names for part in re.split(r"[_-]+", name)}
+
+
+def kind_inside(name: str, attributes: str, kind: int) -> int:
+    """What the text of a block element belongs to, given what the element stands in."""
+    names, parts = names_in(attributes) if attributes else (set(), set())
+    if name in _HEADINGS:
+        parts.discard("header")
+    if name in ("html", "body"):
+        return kind
+    if name in _NEVER_MAIN:
+        return DROPPED
+    side = name in _SIDE and not (name == "header" and kind in (ARTICLE, SIDE_ARTICLE)) or parts & _SIDE_NAMES
+    if name in ("article", "main") or parts & _MAIN_NAMES and not side and not parts & _NEVER_MAIN_NAMES:
+        # An article opens any wrapper that only a name has closed.  One that is named a comment,
+        # or stands among comments, counts if there is nothing else.
+        if kind == COMMENTS or abs(kind) != ARTICLE and names & _COMMENT_NAMES:
+            return LAST_ARTICLE
+        if kind in (OPEN, -OPEN, NAMED, -NAMED):
+            return SIDE_ARTICLE if side or kind != OPEN or names & _NEVER_MAIN_NAMES else ARTICLE
+    if parts & _COMMENT_NAMES:
+        return DROPPED if kind == DROPPED else COMMENTS
+    if parts & _NEVER_MAIN_NAMES:
+        return kind if kind in _LOST else NAMED
+    return -abs(kind) if side else kind
+
+
 def main_blocks(blocks: list[tuple[int, str]]) -> list[tuple[int, str]]:
     """The blocks of the declared article, or else all that are not in side parts."""
-    for kind in (ARTICLE, SIDE_ARTICLE, OPEN):
+    for kind in (ARTICLE, SIDE_ARTICLE, OPEN, LAST_ARTICLE):
         main, side = ([text for k, text in blocks if k == wanted] for wanted in (kind, -kind))
         if sum(map(len, side)) > 9 * sum(map(len, main)) and any(text.count(" ") >= LONG for text in side):
             main = [text for k, text in blocks if abs(k) == kind]

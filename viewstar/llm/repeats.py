@@ -41,8 +41,8 @@ from viewstar.session import fresh_dir
 
 ANCHOR = 32
 SHALLOW = 32
-SLICE = 1 << 20
-STRETCHES_AT_ONCE = 1 << 19
+SLICE = 1 << 18
+STRETCHES_AT_ONCE = 1 << 18
 SHARD_BYTES, SUFFIX_BYTES = 8 << 20, 2 << 20
 KEY_BITS = 48
 ROW_BITS = 33
