@@ -25,6 +25,13 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.cast(kind).to_pylist()]
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of a few rows, so that texts are not all copied at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def with_computed(df: DataFrame, text: str, fields: str,
                   compute: Callable[[list[bytes]], list[list]],
                   keep: list[str] | None = None) -> DataFrame:

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewstar.llm.arrays import pack, read_array, unpack, write_array
-from viewstar.llm.columns import saved, text_bytes
+from viewstar.llm.columns import in_slices, saved, text_bytes
 from viewstar.session import fresh_dir
 
 ANCHOR = 32
@@ -209,7 +209,7 @@ def same_anchor(texts: DataFrame, length: int, shards: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(shard[cuts[:-1]], pa.int64()), pa.array(blocks, pa.binary())],
                                               names=["shard", "stretches"])
 
-        for batch in batches:
+        for batch in in_slices(batches):
             for row, place, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), text_bytes(batch.column(2))):
                 if len(text) < length:
                     continue
@@ -241,7 +241,7 @@ def same_suffixes(texts: DataFrame, folder: str, length: int, shards: int) -> Da
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         findings = Findings(folder, 4)
-        for batch in batches:
+        for batch in in_slices(batches):
             out = []
             for row, place, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), text_bytes(batch.column(2))):
                 _, first, last, key = findings.of(row)
@@ -298,7 +298,7 @@ def without_repeats(df: DataFrame, ident: str, text: str, length: int = 100) ->
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stretches, strings = Findings(anchors, 4), Findings(suffixes, 3)
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        for batch in batches:
+        for batch in in_slices(batches):
             sizes, removed, kept = [], [], []
             for row, content in zip(batch.column(0).to_pylist(), text_bytes(batch.column(2))):
                 whole, part = stretches.of(row), strings.of(row)
