@@ -223,3 +223,47 @@ def test_components_of_a_long_chain(spark):
     links = spark.range(1000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     found = connected_components(links.union(links.limit(1))).collect()
     assert len(found) == 1001 and {r["component"] for r in found} == {0}
+
+
+def test_top_of_days_reads_only_the_head_of_long_lists(spark, tmp_path):
+    from viewstar.plans import ranking
+
+    rng = random.Random(3)
+    days = [f"2024-06-{d:02d}" for d in range(1, 6)]
+    head = [(d, f"p{p}", 1000 + 10 * p + rng.randint(0, 9)) for d in days for p in range(12)]
+    tail = [(d, f"t{rng.randint(0, 9)}-{n}", rng.randint(1, 7)) for d in days for n in range(2000)]
+    rows = head + tail + [(days[0], "q", 10**7), ("2024-06-09", "late", 10**9), (days[2], "", 1050)]
+    rows = [r for r in rows if not (r[1] == "p3" and r[0] == days[4])] + [(days[4], "p3", 2)]
+    counts = spark.createDataFrame(rows, "view_date string, product_id string, views long").withColumn("view_date", F.to_date("view_date"))
+    ranking.file_daily_counts(counts, f"{tmp_path}/t")
+    for first, last, k in ((days[0], days[4], 10), (days[1], days[1], 3), (days[0], days[4], 5000), ("2020-01-01", "2020-01-02", 5)):
+        total = Counter()
+        for d, p, n in rows:
+            if first <= d <= last:
+                total[p] += n
+        want = sorted(total.items(), key=lambda r: (-r[1], r[0]))[:k]
+        top, lowest = ranking.top_of_days(spark, f"{tmp_path}/t", first, last, k)
+        assert [(r["rank"], r["product_id"], r["views"]) for r in top.orderBy("rank").collect()] == [(i, *r) for i, r in enumerate(want, 1)]
+        assert lowest > 3 or k == 5000 or not want
+
+
+def test_follow_ups_match_all_pairs(spark):
+    from viewstar.operators.audience import recommendation_follow_ups
+
+    rng, shown = random.Random(4), "product_detail_recommendation_visible"
+    rows = [(rng.choice("abc"), rng.randint(-9000, 40_000), rng.choice([shown, "view", None]), rng.choice(["p", "q", "r", None, ""]),
+             rng.choice([None, "http://x/?itm_source=recommendation", "http://x/?itm_source=search"])) for _ in range(600)]
+    rows += [("a", t, shown, "p", None) for t in (2**63 - 1, -2**63, 2**63 - 3)] + [(None, 5, shown, "p", None), ("a", None, shown, "p", None)]
+    count = {}
+    usable = [r for r in rows if r[0] is not None and r[1] is not None]
+    for device, ts, kind, product, _ in usable:
+        if kind == shown:
+            entry = count.setdefault(product, [0, 0, set()])
+            after = {i for i, v in enumerate(usable) if v[0] == device and 1 <= v[1] - ts <= 1800 and abs(ts) < 2**62 and v[3] is not None and v[3] != product}
+            entry[0] += 1
+            entry[1] += bool(after)
+            entry[2] |= after
+    want = {p: (n, f, len(v), sum("recommendation" in (usable[i][4] or "") for i in v)) for p, (n, f, v) in count.items()}
+    df = spark.createDataFrame(rows, "device_id string, time_stamp long, collection string, product_id string, current_url string")
+    found = {r[0]: tuple(r)[1:5] for r in recommendation_follow_ups(df).collect()}
+    assert found == want

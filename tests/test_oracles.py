@@ -83,6 +83,8 @@ CASES = [
     (jobs.compact_fact_partitions, sql.COMPACTED_FACT_COUNTS_SQL),
     (jobs.reprocess_loaded_facts, sql.REPROCESSED_VIEWS_SQL),
     (jobs.erase_shopper_records, sql.ERASED_RECORDS_SQL),
+    (jobs.top_products_period, sql.PERIOD_TOP_PRODUCTS_SQL),
+    (jobs.recommendation_follow_up_views, sql.RECOMMENDATION_FOLLOW_UPS_SQL),
     (jobs.landed_offset_ranges, sql.LANDED_OFFSET_RANGES_SQL),
     (jobs.campaign_views_daily, sql.CAMPAIGN_VIEWS_SQL),
     (jobs.country_store_share_change, sql.STORE_SHARE_CHANGE_SQL),

@@ -89,3 +89,46 @@ def referrer_session_value(events: DataFrame) -> DataFrame:
                  F.count_if(opens & (F.col("in_session") == 1)).alias("single_view_sessions"),
                  F.count_distinct("product_id").alias("products"))
             .withColumn("avg_views", F.col("views") / F.col("sessions")))
+
+
+_LATEST = 1 << 62
+
+
+def recommendation_follow_ups(events: DataFrame, window: int = 1800) -> DataFrame:
+    """For every recommended product, how often a device that was shown it viewed another one
+    within ``window`` seconds, and how many views followed.
+
+    A device's records are cut into spans of time, each with the records just before and
+    after it, so a busy device is spread over tasks.  Views and showings meet in sliding
+    windows over a span instead of a join of all pairs.
+    (events: device_id, time_stamp, collection, product_id, current_url)
+    """
+    # Clients send any number; the outermost ones meet no other.
+    time = F.greatest(F.least(F.col("time_stamp"), F.lit(_LATEST)), F.lit(-_LATEST))
+    span = F.lit(8 * window)
+    rows = (events.where("device_id IS NOT NULL AND time_stamp IS NOT NULL")
+            .select("device_id", time.alias("ts"), "product_id",
+                    (F.col("collection") == "product_detail_recommendation_visible").alias("shows"),
+                    F.coalesce(url_parameter("current_url", "itm_source") == "recommendation", F.lit(False)).cast("long").alias("led"))
+            .withColumn("home", F.call_function("div", "ts", span))
+            .withColumn("span", F.explode(F.array_distinct(F.array(
+                "home", F.call_function("div", F.col("ts") - window, span), F.call_function("div", F.col("ts") + window, span))))))
+    by_time = Window.partitionBy("device_id", "span").orderBy("ts")
+    after, before = by_time.rangeBetween(1, window), by_time.rangeBetween(-window, -1)
+    rows = (rows.withColumn("low", F.min("product_id").over(after)).withColumn("high", F.max("product_id").over(after))
+            .withColumn("shown", F.collect_set(F.when(F.col("shows"), F.struct("product_id"))).over(before))
+            .where(F.col("home") == F.col("span")))
+    another = F.col("low").isNotNull() & ~(F.col("low").eqNullSafe(F.col("product_id")) & F.col("high").eqNullSafe(F.col("product_id")))
+
+    def counted(product, showings, followed, views, led):
+        return F.struct(product.alias("product_id"), showings.alias("showings"), followed.alias("followed"),
+                        views.alias("follow_up_views"), led.alias("recommended_views"))
+
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    own = F.when(F.col("shows"), F.array(counted(F.col("product_id"), one, another.cast("long"), none, none)))
+    follows = F.when(F.col("product_id").isNotNull(), F.transform(
+        F.filter("shown", lambda p: ~p["product_id"].eqNullSafe(F.col("product_id"))),
+        lambda p: counted(p["product_id"], none, none, one, F.col("led"))))
+    sums = [F.sum(c).alias(c) for c in ("showings", "followed", "follow_up_views", "recommended_views")]
+    return (rows.select(F.explode(F.array_compact(F.array(own, follows))).alias("some")).select(F.inline("some"))
+            .groupBy("product_id").agg(*sums).withColumn("rate", F.col("followed") / F.col("showings")))

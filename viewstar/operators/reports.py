@@ -184,3 +184,14 @@ def views_rollup_country_store_day(events: DataFrame, lookup: DataFrame) -> Data
              .when(F.col("gid") == 3, 1).otherwise(0))
     return agg.select(level.cast("int").alias("level"), "country_name", "store_id",
                       "view_date", "views")
+
+
+def stored_daily_views(fact_hour: DataFrame, dim_product: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """(view_date, product_id, views) of the stored hourly fact.  Rows without a stored date
+    or a named product are left out."""
+    day = F.try_to_date(F.concat_ws("-", "year", "month", "day"), "y-M-d")
+    dates = dim_date.select(F.col("id").alias("date_id"), day.alias("view_date")).where("view_date IS NOT NULL")
+    products = dim_product.where("product_id IS NOT NULL").select(F.col("id").alias("_id"), F.col("product_id").alias("name"))
+    counts = fact_hour.groupBy("product_id", "date_id").agg(F.count(F.lit(1)).alias("n"))
+    return (counts.join(dates, "date_id").join(products, F.col("product_id") == F.col("_id"))
+            .groupBy("view_date", F.col("name").alias("product_id")).agg(F.sum("n").alias("views")))

@@ -830,6 +830,25 @@ def referrer_session_value(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, tables_dir, ["device_id", "time_stamp", "kafka_ts", "referrer_host", "product_id"]))
 
 
+def recommendation_follow_up_views(spark: SparkSession, tables_dir: str, window: int = 1800) -> DataFrame:
+    """How often devices that were shown a product viewed another one soon after."""
+    return audience.recommendation_follow_ups(
+        accepted(spark, tables_dir, ["device_id", "time_stamp", "collection", "product_id", "current_url"]), window)
+
+
+def top_products_period(spark: SparkSession, tables_dir: str, first_day: str = "2024-05-20",
+                        last_day: str = "2024-06-09", k: int = 10) -> DataFrame:
+    """The most viewed products of a span of days, over stored and new views."""
+    from viewstar.plans import ranking
+    stored_views = reports.stored_daily_views(stored(spark, tables_dir, "fact_every_hour"), stored(spark, tables_dir, "dim_product"),
+                                              stored(spark, tables_dir, "dim_date"))
+    new = (accepted(spark, tables_dir, ["view_date", "product_id"]).where("product_id IS NOT NULL")
+           .groupBy("view_date", "product_id").agg(F.count(F.lit(1)).alias("views")))
+    table = f"{fresh_dir(spark, 'daily-counts')}/table"
+    ranking.file_daily_counts(stored_views.unionByName(new).groupBy("view_date", "product_id").agg(F.sum("views").alias("views")), table)
+    return ranking.top_of_days(spark, table, first_day, last_day, k)[0]
+
+
 PSEUDONYMS = {"device_id": "device_key", "ip": "ip_key", "email_address": "email_key"}
 
 

@@ -926,3 +926,37 @@ SELECT DATE '1970-01-01' + CAST(floor(start / 86400) AS INTEGER) AS session_date
        count(*) / count(DISTINCT (h.device_id, h.session)) AS avg_views
 FROM h JOIN s ON h.device_id = s.device_id AND h.session = s.session GROUP BY 1, 2
 """
+
+PERIOD_TOP_PRODUCTS_SQL = "WITH" + _EVENTS + """,
+days AS (
+    SELECT p.product_id, try_cast(concat_ws('-', d.year, d.month, d.day) AS DATE) AS day
+    FROM wh_fact_hour f JOIN wh_date d ON f.date_id = d.id JOIN wh_product p ON f.product_id = p.id
+    UNION ALL SELECT product_id, view_date FROM accepted
+),
+counts AS (
+    SELECT product_id, count(*) AS views FROM days
+    WHERE product_id IS NOT NULL AND day BETWEEN DATE '2024-05-20' AND DATE '2024-06-09' GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY views DESC, product_id) AS INTEGER) AS rank, product_id, views
+FROM counts ORDER BY views DESC, product_id LIMIT 10
+"""
+
+RECOMMENDATION_FOLLOW_UPS_SQL = "WITH" + _EVENTS + """,
+v AS (
+    SELECT kafka_partition, kafka_offset, device_id, time_stamp AS ts, product_id, collection,
+           coalesce(""" + _PLACEMENT.format("itm_source") + """ = 'recommendation', false) AS led
+    FROM accepted WHERE device_id IS NOT NULL AND time_stamp IS NOT NULL
+),
+s AS (SELECT * FROM v WHERE collection = 'product_detail_recommendation_visible'),
+pairs AS (
+    SELECT s.product_id, s.kafka_partition AS sp, s.kafka_offset AS so, v.kafka_partition AS vp, v.kafka_offset AS vo, v.led
+    FROM s JOIN v ON s.device_id = v.device_id AND v.ts - s.ts BETWEEN 1 AND 1800
+    WHERE v.product_id IS NOT NULL AND v.product_id IS DISTINCT FROM s.product_id
+),
+f AS (SELECT product_id, count(DISTINCT (sp, so)) AS followed, count(DISTINCT (vp, vo)) AS follow_up_views,
+             count(DISTINCT (vp, vo)) FILTER (led) AS recommended_views FROM pairs GROUP BY 1),
+n AS (SELECT product_id, count(*) AS showings FROM s GROUP BY 1)
+SELECT n.product_id, showings, coalesce(followed, 0) AS followed, coalesce(follow_up_views, 0) AS follow_up_views,
+       coalesce(recommended_views, 0) AS recommended_views, coalesce(followed, 0) / showings AS rate
+FROM n LEFT JOIN f ON n.product_id IS NOT DISTINCT FROM f.product_id
+"""
