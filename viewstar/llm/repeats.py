@@ -95,7 +95,8 @@ class Stretches:
         sums = np.r_[np.uint64(0), np.cumsum(mixed * self.up[:len(mixed)])]
         whole = (sums[last + self.length - 7] - sums[first]) * self.down[first]
         whole = (whole ^ whole >> np.uint64(32)) * _MIX[0] + (last - first).astype(np.uint64)
-        key = grams[least[first] & _PLACE] >> np.uint64(64 - KEY_BITS)
+        # Anchors have small hashes; mixed again, their keys spread evenly over the shards.
+        key = grams[least[first] & _PLACE] * _MIX[0] >> np.uint64(64 - KEY_BITS)
         return key, whole, (first + at).astype(np.uint64), (last + at).astype(np.uint64)
 
 
