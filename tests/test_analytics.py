@@ -267,3 +267,32 @@ def test_follow_ups_match_all_pairs(spark):
     df = spark.createDataFrame(rows, "device_id string, time_stamp long, collection string, product_id string, current_url string")
     found = {r[0]: tuple(r)[1:5] for r in recommendation_follow_ups(df).collect()}
     assert found == want
+
+
+def test_path_templates_match_a_walk_over_all_paths(spark):
+    import re
+
+    from viewstar.operators.templates import path_templates
+
+    rng = random.Random(6)
+    paths = ["".join(rng.choice(["ring", "gem", f"sku{rng.randint(0, 9)}", "*", ""]) + rng.choice("/-_.") for _ in range(rng.randint(0, 4)))
+             + rng.choice(["html", f"{rng.randint(0, 30)}", ""]) for _ in range(300)]
+    urls = [f"https://shop.example/{p}{rng.choice(['', '?a=/b', '#x'])}" for p in paths] + [None, "direct", "http://shop.example", "a/b/c/" + "x-" * 400]
+    known = Counter(re.split("[?#]", u)[0].split("/", 3)[3] if u and re.split("[?#]", u)[0].count("/") > 2 else None for u in urls)
+    parts = {p: re.split(r"([/_.\-])", p) for p in known if p is not None}
+    template = {p: "" for p in parts}
+    for at in range(0, max(map(len, parts.values())), 2):
+        ways = defaultdict(set)
+        for p, words in parts.items():
+            if at < len(words):
+                ways[template[p]].add(words[at])
+        for p, words in parts.items():
+            if at < len(words):
+                template[p] += ("*" if len(ways[template[p]]) > 4 else words[at]) + "".join(words[at + 1:at + 2])
+    want = {None: [0, known[None]]}
+    for p, t in template.items():
+        entry = want.setdefault(t, [0, 0])
+        entry[0] += 1
+        entry[1] += known[p]
+    found = path_templates(spark.createDataFrame([(u,) for u in urls], "current_url string").repartition(3), 4)
+    assert {r["template"]: [r["paths"], r["views"]] for r in found.collect()} == want

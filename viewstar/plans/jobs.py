@@ -836,6 +836,12 @@ def recommendation_follow_up_views(spark: SparkSession, tables_dir: str, window:
         accepted(spark, tables_dir, ["device_id", "time_stamp", "collection", "product_id", "current_url"]), window)
 
 
+def url_templates(spark: SparkSession, tables_dir: str, max_words: int = 20) -> DataFrame:
+    """The kinds of pages viewed: path templates in which changing words are left open."""
+    from viewstar.operators.templates import path_templates
+    return path_templates(accepted(spark, tables_dir, ["current_url"]), max_words)
+
+
 def top_products_period(spark: SparkSession, tables_dir: str, first_day: str = "2024-05-20",
                         last_day: str = "2024-06-09", k: int = 10) -> DataFrame:
     """The most viewed products of a span of days, over stored and new views."""
