@@ -12,6 +12,7 @@ import io
 import os
 import re
 import uuid
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,12 @@ def read_array(folder: str, name: str) -> np.ndarray:
         return np.load(io.BytesIO(source.read()))
 
 
+@lru_cache(maxsize=256)
+def mapped_array(folder: str, name: str) -> np.ndarray:
+    """``read_array`` for files that never change: a worker opens each once while it uses it."""
+    return read_array(folder, name)
+
+
 def pack(*columns: np.ndarray) -> bytes:
     """Equally long columns of whole numbers, byte plane by byte plane and without the empty
     ones, compressed.  Sorted columns get smallest."""
@@ -66,3 +73,11 @@ def unpack(blocks: list[bytes], columns: int) -> list[np.ndarray]:
             first += width
         at += n
     return [column.reshape(-1).view("<u8") for column in out]
+
+
+def merged(keys: list[np.ndarray], values: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Distinct rows of ``keys`` in order, with their summed ``values``."""
+    order = np.lexsort(keys[::-1])
+    keys = [k[order] for k in keys]
+    first = np.flatnonzero(np.r_[True, np.any([k[1:] != k[:-1] for k in keys], axis=0)])
+    return [k[first] for k in keys], [np.add.reduceat(v[order], first) for v in values]

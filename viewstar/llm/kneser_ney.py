@@ -31,14 +31,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewstar.llm.arrays import read_array, write_array
+from viewstar.llm.arrays import mapped_array, pack, unpack, write_array
 from viewstar.llm.columns import text_bytes, with_computed
 from viewstar.session import fresh_dir
 
 HASH_BITS = 48
 BEGIN, END = (xxhash.xxh3_64_intdigest(mark) >> (64 - HASH_BITS) for mark in (b"\nbegin", b"\nend"))
 SHARD_BYTES = 10 << 20
-WORDS_AT_ONCE = 1 << 20
+WORDS_AT_ONCE = 1 << 21
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -72,29 +72,36 @@ def _portion(held: list[np.ndarray], order: int) -> tuple[list[np.ndarray], np.n
     return grams, starts
 
 
-def squeeze(*arrays: np.ndarray) -> bytes:
-    """Equally long arrays, byte plane by byte plane, compressed."""
-    n = len(arrays[0])
-    planes = [a.astype("<u8").view(np.uint8).reshape(n, 8).T.tobytes() for a in arrays]
-    return n.to_bytes(8, "little") + pa.compress(b"".join(planes), codec="zstd", asbytes=True)
+def pack_grams(grams: list[np.ndarray], values: list[np.ndarray]) -> bytes:
+    """Grams and their numbers, compressed: the words once, most used first, then small
+    places in that list."""
+    places, words = pd.factorize(np.concatenate(grams))
+    by_use = np.argsort(-np.bincount(places, minlength=len(words)), kind="stable")
+    rank = np.empty(len(words), np.uint64)
+    rank[by_use] = np.arange(len(words), dtype=np.uint64)
+    head = pack(words[by_use])
+    return len(head).to_bytes(8, "little") + head + pack(*rank[places].reshape(len(grams), -1), *values)
 
 
-def unsqueeze(blocks: list[bytes], columns: int) -> list[np.ndarray]:
-    """The columns of several squeezed blocks, one after the other."""
+def unpack_grams(blocks: list[bytes], length: int, columns: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The grams of several blocks, one after the other, and their ``columns`` numbers."""
     parts = []
     for block in blocks:
-        n = int.from_bytes(block[:8], "little")
-        raw = pa.decompress(block[8:], decompressed_size=n * 8 * columns, codec="zstd", asbytes=True)
-        parts.append(np.frombuffer(raw, np.uint8).reshape(columns, 8, n).transpose(0, 2, 1).copy().view("<u8")[..., 0])
-    return list(np.concatenate(parts, axis=1))
+        at = 8 + int.from_bytes(block[:8], "little")
+        words, = unpack([block[8:at]], 1)
+        found = unpack([block[at:]], length + columns)
+        parts.append([*(words[places.astype(np.int64)] for places in found[:length]), *found[length:]])
+    found = [np.concatenate(column) for column in zip(*parts)]
+    return found[:length], found[length:]
 
 
-def merged(keys: list[np.ndarray], values: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Distinct rows of ``keys`` in order, with their summed ``values``."""
-    order = np.lexsort(keys[::-1])
-    keys = [k[order] for k in keys]
-    first = np.flatnonzero(np.r_[True, np.any([k[1:] != k[:-1] for k in keys], axis=0)])
-    return [k[first] for k in keys], [np.add.reduceat(v[order], first) for v in values]
+def merged_grams(grams: list[np.ndarray], values: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """Keys of the distinct grams in order, the grams, and their summed ``values``."""
+    keys = gram_keys(grams)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    return keys[first], [g[order[first]] for g in grams], [np.add.reduceat(v[order], first) for v in values]
 
 
 def gram_keys(grams: list[np.ndarray]) -> np.ndarray:
@@ -117,6 +124,33 @@ def gram_shard(keys: np.ndarray, shards: int) -> np.ndarray:
     return (((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).astype(np.int64)
 
 
+def write_counts(folder: str, name: str, keys: np.ndarray, values: list[np.ndarray]) -> None:
+    """Sorted keys and their numbers in one file: a byte for each number, and those that
+    need more in a list of (place, number)."""
+    flat = np.concatenate(values)
+    large = np.flatnonzero(flat >= 255).astype(np.uint64)
+    head = np.array([len(keys), len(large)], np.uint64)
+    words = np.concatenate([head, keys, large, flat[large.astype(np.int64)]])
+    write_array(folder, name, np.concatenate([words.view(np.uint8), np.minimum(flat, 255).astype(np.uint8)]))
+
+
+def read_counts(folder: str, name: str, asked: np.ndarray, columns: int) -> np.ndarray:
+    """One row of numbers for each asked key, in order; zeros for keys that are not stored."""
+    file = mapped_array(folder, name)
+    n, more = file[:16].view(np.uint64).tolist()
+    keys, large, numbers = np.split(file[16:16 + 8 * (n + 2 * more)].view(np.uint64), [n, n + more])
+    place = np.minimum(np.searchsorted(keys, asked), n - 1)
+    hit = np.flatnonzero(keys[place] == asked)
+    found = np.zeros((len(asked), columns))
+    for column in range(columns):
+        at = column * n + place[hit]
+        small = file[16 + 8 * (n + 2 * more) + at].astype(float)
+        full = np.flatnonzero(small == 255)
+        small[full] = numbers[np.searchsorted(large, at[full].astype(np.uint64))]
+        found[hit, column] = small
+    return found
+
+
 def counts_of_counts(counts: np.ndarray) -> list[int]:
     return np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=6)[1:5].tolist()
 
@@ -155,33 +189,26 @@ def train(df: DataFrame, text: str, order: int = 2) -> WordModel:
     size = df.agg(F.sum(F.octet_length(text))).first()[0] or 0
     shards = max(4, -(-size // SHARD_BYTES))
 
-    def dealt(grams: list[np.ndarray], values: list[np.ndarray]) -> tuple[list[int], list[bytes]]:
-        home = gram_shard(gram_keys(grams), shards)
-        order = np.argsort(home, kind="stable")
-        cuts = np.searchsorted(home[order], np.arange(shards + 1))
+    def dealt(keys: np.ndarray, grams: list[np.ndarray], values: list[np.ndarray]) -> tuple[list[int], list[bytes]]:
+        cuts = np.searchsorted(gram_shard(keys, shards), np.arange(shards + 1))
         full = np.flatnonzero(np.diff(cuts))
-        return full.tolist(), [squeeze(*(c[order[cuts[k]:cuts[k + 1]]] for c in (*grams, *values))) for k in full]
+        return full.tolist(), [pack_grams(*([c[cuts[k]:cuts[k + 1]] for c in part] for part in (grams, values))) for k in full]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for grams, _ in in_portions(text_bytes(batch.column(0)), order):
-                found = dealt(*merged(grams, [np.ones(len(grams[0]), np.uint64)]))
+                found = dealt(*merged_grams(grams, [np.ones(len(grams[0]), np.uint64)]))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(found, (pa.int32(), pa.binary()))],
                                                  names=["shard", "counts"])
 
     def store(length: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
         """Stores grams of ``length`` words with, in this order: their count, their count as
         the beginning of longer grams, how many of those have a count of 1, 2, and more, and
-        how often they occur.  The longest grams have their count only."""
+        how often they occur (kept for single words).  The longest grams have their count only."""
 
         def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-            columns = unsqueeze(rows["counts"].to_list(), length + (1 if length == order else 6))
-            grams, values = merged(columns[:length], columns[length:])
-            keys = gram_keys(grams)
-            by_key = np.argsort(keys)
-            write_array(folder, f"grams-{length}-{key[0]}", keys[by_key])
-            write_array(folder, f"counts-{length}-{key[0]}",
-                        np.stack([np.minimum(v[by_key], 2 ** 32 - 1).astype(np.uint32) for v in values], axis=1))
+            keys, grams, values = merged_grams(*unpack_grams(rows["counts"].to_list(), length, 1 if length == order else 6))
+            write_counts(folder, f"grams-{length}-{key[0]}", keys, values if length in (1, order) else values[:-1])
             n, times = values[0], values[-1]
             known = counts_of_counts(n)
             if length < order:
@@ -192,12 +219,11 @@ def train(df: DataFrame, text: str, order: int = 2) -> WordModel:
             if not seen.any():  # one empty count carries on what is known
                 seen[0] = True
             grams, n, times = [g[seen] for g in grams], n[seen], times[seen]
-            shorter, ends = merged(grams[1:], [(n > 0).astype(np.uint64), times])
-            zero = np.zeros(len(ends[0]), np.uint64)
-            begun, begins = merged(grams[:-1], [n, *(part.astype(np.uint64) for part in (n == 1, n == 2, n > 2))])
-            none = np.zeros(len(begins[0]), np.uint64)
-            to, blocks = dealt(*merged([np.r_[a, b] for a, b in zip(shorter, begun)],
-                                       [np.r_[a, b] for a, b in zip([ends[0], zero, zero, zero, zero, ends[1]], [none, *begins, none])]))
+            none = np.zeros(len(n), np.uint64)
+            ends = [(n > 0).astype(np.uint64), none, none, none, none, times]
+            begins = [none, n, *(part.astype(np.uint64) for part in (n == 1, n == 2, n > 2)), none]
+            to, blocks = dealt(*merged_grams([np.r_[a, b] for a, b in zip(grams[1:], grams[:-1])],
+                                       [np.r_[a, b] for a, b in zip(ends, begins)]))
             return pd.DataFrame({"shard": to, "counts": blocks, "known": [known] + [[0] * len(known)] * (len(to) - 1)})
 
         return run
@@ -216,17 +242,14 @@ def look_up(model: WordModel, grams: list[np.ndarray]) -> np.ndarray:
     """What is stored for each gram, in any order; zeros for unseen ones."""
     length = len(grams)
     keys, at = np.unique(gram_keys(grams), return_inverse=True)
-    found = np.zeros((len(keys), 1 if length == model.order else 6))
+    found = np.zeros((len(keys), 1 if length == model.order else 6 if length == 1 else 5))
     cuts = np.searchsorted(gram_shard(keys, model.shards), np.arange(model.shards + 1))
     for shard in np.flatnonzero(np.diff(cuts)):
         part = slice(cuts[shard], cuts[shard + 1])
         try:
-            stored, counts = (read_array(model.folder, f"{kind}-{length}-{shard}") for kind in ("grams", "counts"))
+            found[part] = read_counts(model.folder, f"grams-{length}-{shard}", keys[part], found.shape[1])
         except FileNotFoundError:  # no training text has a gram in this shard
             continue
-        place = np.minimum(np.searchsorted(stored, keys[part]), len(stored) - 1)
-        hit = stored[place] == keys[part]
-        found[part][hit] = counts[place[hit]]
     return found[at]
 
 
@@ -248,7 +271,7 @@ def score_texts(df: DataFrame, text: str, model: WordModel, keep: list[str] | No
             chance = (follows - off[0][np.minimum(follows, 3).astype(int)]) / max(model.pairs, 1) + spread / (model.vocabulary + 1)
             for length in range(2, model.order + 1):
                 n = look_up(model, grams[-length:])[:, 0]
-                _, total, *seen, _ = look_up(model, grams[-length:-1]).T
+                _, total, *seen = look_up(model, grams[-length:-1]).T[:5]
                 taken = off[length - 1]
                 freed = np.where(total > 0, taken[1:] @ np.array(seen) / np.maximum(total, 1), 1.0)
                 chance = (n - taken[np.minimum(n, 3).astype(int)]) / np.maximum(total, 1) + freed * chance

@@ -42,8 +42,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewstar.llm.arrays import read_array, write_array
-from viewstar.llm.kneser_ney import HASH_BITS, merged, squeeze, unsqueeze
+from viewstar.llm.arrays import merged, pack, read_array, unpack, write_array
+from viewstar.llm.kneser_ney import HASH_BITS
 from viewstar.session import fresh_dir
 
 RUN = 6
@@ -331,11 +331,11 @@ def count_keys(df: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[tuple
                 cuts = np.searchsorted(keys, edges)
                 full = np.flatnonzero(np.diff(cuts))
                 # Steps between sorted keys take fewer bytes than the keys.
-                blocks = [squeeze(np.diff(keys[cuts[k]:cuts[k + 1]], prepend=np.uint64(0)), n[cuts[k]:cuts[k + 1]]) for k in full]
+                blocks = [pack(np.diff(keys[cuts[k]:cuts[k + 1]], prepend=np.uint64(0)), n[cuts[k]:cuts[k + 1]]) for k in full]
                 yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array(blocks, pa.binary())], names=["shard", "counts"])
 
     def store(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        steps, n = zip(*(unsqueeze([block], 2) for block in rows["counts"]))
+        steps, n = zip(*(unpack([block], 2) for block in rows["counts"]))
         (keys,), (n,) = merged([np.concatenate([np.cumsum(s, dtype=np.uint64) for s in steps])], [np.concatenate(n)])
         n = (n + np.uint64(unit // 2)) // np.uint64(unit)
         kept = n >= least
