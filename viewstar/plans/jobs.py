@@ -842,6 +842,19 @@ def url_templates(spark: SparkSession, tables_dir: str, max_words: int = 20) ->
     return path_templates(accepted(spark, tables_dir, ["current_url"]), max_words)
 
 
+def frequent_view_paths(spark: SparkSession, tables_dir: str, min_devices: int = 5, min_share: float = 0.01) -> DataFrame:
+    """Products that many devices view one after another within a session."""
+    from viewstar.operators import patterns
+    return patterns.frequent_view_paths(accepted(spark, tables_dir, ["device_id", "time_stamp", "kafka_ts", "product_id"]),
+                                        min_devices, min_share)
+
+
+def product_view_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When interest in a product lastingly rose or fell."""
+    from viewstar.operators import patterns
+    return patterns.view_change_points(accepted(spark, tables_dir, ["kafka_ts", "product_id"]))
+
+
 def top_products_period(spark: SparkSession, tables_dir: str, first_day: str = "2024-05-20",
                         last_day: str = "2024-06-09", k: int = 10) -> DataFrame:
     """The most viewed products of a span of days, over stored and new views."""
