@@ -1,7 +1,8 @@
 """Scoring texts with an interpolated modified Kneser-Ney model of any order from two.
 
-Spark counts the runs of ``order`` successive words (grams) of all training texts.  Words
-are known by 48-bit hashes.  Tasks send their counts as sorted, compressed arrays to the
+Spark counts all words of the training texts first and numbers them, frequent words lowest,
+then counts the runs of ``order`` successive words (grams).  Words are known by 48-bit
+hashes.  Tasks send their counts as compressed arrays of word numbers to the
 shard that the gram's hash belongs to, so the pairs of a very frequent word spread over all
 shards; each shard merges what it gets, stores sorted hash arrays, and sends on what it
 knows of the grams one word shorter, down to single words.  The number of shards follows
@@ -31,12 +32,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewstar.llm.arrays import mapped_array, pack, unpack, write_array
+from viewstar.llm.arrays import mapped_array, merged, pack, unpack, write_array
 from viewstar.llm.columns import text_bytes, with_computed
 from viewstar.session import fresh_dir
 
 HASH_BITS = 48
-BEGIN, END = (xxhash.xxh3_64_intdigest(mark) >> (64 - HASH_BITS) for mark in (b"\nbegin", b"\nend"))
+END = xxhash.xxh3_64_intdigest(b"\nend") >> (64 - HASH_BITS)
+#: Numbers of the begin mark and of words that no training text has; others lie between.
+BEGIN, UNKNOWN = 0, 2 ** 63
 SHARD_BYTES = 10 << 20
 WORDS_AT_ONCE = 1 << 21
 
@@ -48,51 +51,31 @@ def word_hashes(text: bytes) -> np.ndarray:
     return np.append(found, np.uint64(END))
 
 
-def in_portions(texts: list[bytes], order: int) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
-    """(grams, first position of each text) for runs of whole texts; a gram's words are in
-    ``order`` columns, the last of which holds the words of the texts."""
+def in_portions(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(word hashes, first position of each text) for runs of whole texts."""
     held, size = [], 0
-    for text in texts:
+    for k, text in enumerate(texts, start=1):
         held.append(word_hashes(text))
         size += len(held[-1])
-        if size >= WORDS_AT_ONCE:
-            yield _portion(held, order)
+        if size >= WORDS_AT_ONCE or k == len(texts):
+            yield np.concatenate(held), np.cumsum([0, *(len(h) for h in held[:-1])])
             held, size = [], 0
-    if held:
-        yield _portion(held, order)
 
 
-def _portion(held: list[np.ndarray], order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    grams = [np.concatenate(held)]
-    starts = np.cumsum([0, *(len(h) for h in held[:-1])])
+def grams_of(words: np.ndarray, starts: np.ndarray, order: int) -> list[np.ndarray]:
+    """The gram that ends at each word: ``order`` columns, the last of which is ``words``."""
+    grams = [words]
     for _ in range(order - 1):
-        before = np.r_[np.uint64(0), grams[0][:-1]]
+        before = np.r_[np.uint64(BEGIN), grams[0][:-1]]
         before[starts] = BEGIN
         grams.insert(0, before)
-    return grams, starts
+    return grams
 
 
 def pack_grams(grams: list[np.ndarray], values: list[np.ndarray]) -> bytes:
-    """Grams and their numbers, compressed: the words once, most used first, then small
-    places in that list."""
-    places, words = pd.factorize(np.concatenate(grams))
-    by_use = np.argsort(-np.bincount(places, minlength=len(words)), kind="stable")
-    rank = np.empty(len(words), np.uint64)
-    rank[by_use] = np.arange(len(words), dtype=np.uint64)
-    head = pack(words[by_use])
-    return len(head).to_bytes(8, "little") + head + pack(*rank[places].reshape(len(grams), -1), *values)
-
-
-def unpack_grams(blocks: list[bytes], length: int, columns: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """The grams of several blocks, one after the other, and their ``columns`` numbers."""
-    parts = []
-    for block in blocks:
-        at = 8 + int.from_bytes(block[:8], "little")
-        words, = unpack([block[8:at]], 1)
-        found = unpack([block[at:]], length + columns)
-        parts.append([*(words[places.astype(np.int64)] for places in found[:length]), *found[length:]])
-    found = [np.concatenate(column) for column in zip(*parts)]
-    return found[:length], found[length:]
+    """Grams and their numbers, compressed; sorted first words take next to no room."""
+    order = np.argsort(grams[0])
+    return pack(*(c[order] for c in (*grams, *values)))
 
 
 def merged_grams(grams: list[np.ndarray], values: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
@@ -124,6 +107,13 @@ def gram_shard(keys: np.ndarray, shards: int) -> np.ndarray:
     return (((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).astype(np.int64)
 
 
+def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
+    """The shards that sorted keys belong to, and where each one's keys lie."""
+    cuts = np.searchsorted(gram_shard(keys, shards), np.arange(shards + 1))
+    for shard in np.flatnonzero(np.diff(cuts)).tolist():
+        yield shard, slice(cuts[shard], cuts[shard + 1])
+
+
 def write_counts(folder: str, name: str, keys: np.ndarray, values: list[np.ndarray]) -> None:
     """Sorted keys and their numbers in one file: a byte for each number, and those that
     need more in a list of (place, number)."""
@@ -180,6 +170,51 @@ class WordModel:
     follow_more: int
 
 
+def number_words(df: DataFrame, text: str, folder: str, shards: int) -> tuple[int, int]:
+    """Store every word's number and how often it occurs; returns all occurrences and words.
+
+    Each shard numbers its words by falling frequency and the shards take turns, so frequent
+    words of the corpus have small numbers without any sorting of the whole."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words, _ in in_portions(text_bytes(batch.column(0))):
+                words, times = np.unique(words, return_counts=True)
+                parts = [(shard, pack(np.diff(words[at], prepend=np.uint64(0)), times[at]))
+                         for shard, at in by_shard(words << np.uint64(64 - HASH_BITS), shards)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*parts), (pa.int32(), pa.binary()))],
+                                                 names=["shard", "counts"])
+
+    def store(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        steps, times = zip(*(unpack([block], 2) for block in rows["counts"]))
+        (words,), (times,) = merged([np.concatenate([np.cumsum(s, dtype=np.uint64) for s in steps])], [np.concatenate(times)])
+        numbers = np.empty(len(words), np.uint64)
+        numbers[np.lexsort([words, -times.astype(np.int64)])] = np.arange(len(words)) * shards + key[0] + 1
+        for kind, column in (("words", words), ("numbers", numbers), ("times", times)):
+            write_array(folder, f"{kind}-{key[0]}", column.astype(np.min_scalar_type(column.max())))
+        return pd.DataFrame({"tokens": [int(times.sum())], "words": [len(words)]})
+
+    found = (df.select(text).mapInArrow(count, "shard int, counts binary")
+             .groupBy("shard").applyInPandas(store, "tokens long, words long"))
+    return tuple(found.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "words")]).first())
+
+
+def look_up_words(folder: str, shards: int, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each word, and how often training texts have it."""
+    words, at = np.unique(words, return_inverse=True)
+    numbers, times = np.full(len(words), UNKNOWN, np.uint64), np.zeros(len(words))
+    for shard, part in by_shard(words << np.uint64(64 - HASH_BITS), shards):
+        try:
+            known = mapped_array(folder, f"words-{shard}")
+        except FileNotFoundError:  # no training text has a word in this shard
+            continue
+        place = np.minimum(np.searchsorted(known, words[part].astype(known.dtype)), len(known) - 1)
+        hit = known[place] == words[part]
+        numbers[part][hit] = mapped_array(folder, f"numbers-{shard}")[place[hit]]
+        times[part][hit] = mapped_array(folder, f"times-{shard}")[place[hit]]
+    return numbers[at], times[at]
+
+
 def train(df: DataFrame, text: str, order: int = 2) -> WordModel:
     """Count all texts of ``df`` and store the model in the shared folder."""
     if order < 2:
@@ -188,42 +223,43 @@ def train(df: DataFrame, text: str, order: int = 2) -> WordModel:
     folder = fresh_dir(spark, "language-model")
     size = df.agg(F.sum(F.octet_length(text))).first()[0] or 0
     shards = max(4, -(-size // SHARD_BYTES))
+    tokens, vocabulary = number_words(df, text, folder, shards)
 
-    def dealt(keys: np.ndarray, grams: list[np.ndarray], values: list[np.ndarray]) -> tuple[list[int], list[bytes]]:
-        cuts = np.searchsorted(gram_shard(keys, shards), np.arange(shards + 1))
-        full = np.flatnonzero(np.diff(cuts))
-        return full.tolist(), [pack_grams(*([c[cuts[k]:cuts[k + 1]] for c in part] for part in (grams, values))) for k in full]
+    def dealt(keys: np.ndarray, grams: list[np.ndarray], values: list[np.ndarray]) -> list[tuple[int, bytes]]:
+        return [(shard, pack_grams([g[at] for g in grams], [v[at] for v in values])) for shard, at in by_shard(keys, shards)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for grams, _ in in_portions(text_bytes(batch.column(0)), order):
-                found = dealt(*merged_grams(grams, [np.ones(len(grams[0]), np.uint64)]))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(found, (pa.int32(), pa.binary()))],
+            for words, starts in in_portions(text_bytes(batch.column(0))):
+                grams = grams_of(look_up_words(folder, shards, words)[0], starts, order)
+                found = dealt(*merged_grams(grams, [np.ones(len(words), np.uint64)]))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int32(), pa.binary()))],
                                                  names=["shard", "counts"])
 
     def store(length: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
         """Stores grams of ``length`` words with, in this order: their count, their count as
-        the beginning of longer grams, how many of those have a count of 1, 2, and more, and
-        how often they occur (kept for single words).  The longest grams have their count only."""
+        the beginning of longer grams, and how many of those have a count of 1, 2, and more.
+        The longest grams have their count only."""
 
         def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-            keys, grams, values = merged_grams(*unpack_grams(rows["counts"].to_list(), length, 1 if length == order else 6))
-            write_counts(folder, f"grams-{length}-{key[0]}", keys, values if length in (1, order) else values[:-1])
-            n, times = values[0], values[-1]
+            found = unpack(rows["counts"].to_list(), length + (1 if length == order else 5))
+            keys, grams, values = merged_grams(found[:length], found[length:])
+            write_counts(folder, f"grams-{length}-{key[0]}", keys, values)
+            n = values[0]
             known = counts_of_counts(n)
             if length < order:
                 known += np.sum(rows["known"].to_list(), axis=0).tolist()
             if length == 1:
-                return pd.DataFrame({"known": [[int(times.sum()), int((times > 0).sum()), int(n.sum()), int((n > 2).sum()), *known]]})
+                return pd.DataFrame({"known": [[int(n.sum()), int((n > 2).sum()), *known]]})
             seen = n > 0
             if not seen.any():  # one empty count carries on what is known
                 seen[0] = True
-            grams, n, times = [g[seen] for g in grams], n[seen], times[seen]
+            grams, n = [g[seen] for g in grams], n[seen]
             none = np.zeros(len(n), np.uint64)
-            ends = [(n > 0).astype(np.uint64), none, none, none, none, times]
-            begins = [none, n, *(part.astype(np.uint64) for part in (n == 1, n == 2, n > 2)), none]
-            to, blocks = dealt(*merged_grams([np.r_[a, b] for a, b in zip(grams[1:], grams[:-1])],
-                                       [np.r_[a, b] for a, b in zip(ends, begins)]))
+            ends = [(n > 0).astype(np.uint64), none, none, none, none]
+            begins = [none, n, *(part.astype(np.uint64) for part in (n == 1, n == 2, n > 2))]
+            to, blocks = zip(*dealt(*merged_grams([np.r_[a, b] for a, b in zip(grams[1:], grams[:-1])],
+                                                  [np.r_[a, b] for a, b in zip(ends, begins)])))
             return pd.DataFrame({"shard": to, "counts": blocks, "known": [known] + [[0] * len(known)] * (len(to) - 1)})
 
         return run
@@ -232,20 +268,18 @@ def train(df: DataFrame, text: str, order: int = 2) -> WordModel:
     for length in range(order, 0, -1):
         fields = "shard int, counts binary, known array<long>" if length > 1 else "known array<long>"
         counted = counted.groupBy("shard").applyInPandas(store(length), fields)
-    size = 4 + 4 * order
+    size = 2 + 4 * order
     totals = counted.agg(*[F.coalesce(F.sum(F.col("known")[k]), F.lit(0)) for k in range(size)]).first()
-    return WordModel(folder, order, shards, totals[0], totals[1], totals[2],
-                     tuple(tuple(totals[k:k + 4]) for k in range(4, size, 4)), totals[3])
+    return WordModel(folder, order, shards, tokens, vocabulary, totals[0],
+                     tuple(tuple(totals[k:k + 4]) for k in range(2, size, 4)), totals[1])
 
 
 def look_up(model: WordModel, grams: list[np.ndarray]) -> np.ndarray:
     """What is stored for each gram, in any order; zeros for unseen ones."""
     length = len(grams)
     keys, at = np.unique(gram_keys(grams), return_inverse=True)
-    found = np.zeros((len(keys), 1 if length == model.order else 6 if length == 1 else 5))
-    cuts = np.searchsorted(gram_shard(keys, model.shards), np.arange(model.shards + 1))
-    for shard in np.flatnonzero(np.diff(cuts)):
-        part = slice(cuts[shard], cuts[shard + 1])
+    found = np.zeros((len(keys), 1 if length == model.order else 5))
+    for shard, part in by_shard(keys, model.shards):
         try:
             found[part] = read_counts(model.folder, f"grams-{length}-{shard}", keys[part], found.shape[1])
         except FileNotFoundError:  # no training text has a gram in this shard
@@ -264,14 +298,15 @@ def score_texts(df: DataFrame, text: str, model: WordModel, keep: list[str] | No
         out, off = [], [discounts(list(n)) for n in model.gram_counts]
         n1, n2, *_ = model.gram_counts[0]
         spread = (off[0][1:] @ [n1, n2, model.follow_more]) / model.pairs if model.pairs else 1.0
-        for grams, starts in in_portions(texts, model.order):
-            words = look_up(model, grams[-1:])
-            follows, times = words[:, 0], words[:, -1]
+        for words, starts in in_portions(texts):
+            words, times = look_up_words(model.folder, model.shards, words)
+            grams = grams_of(words, starts, model.order)
+            follows = look_up(model, grams[-1:])[:, 0]
             base = np.log10((times + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1)))
             chance = (follows - off[0][np.minimum(follows, 3).astype(int)]) / max(model.pairs, 1) + spread / (model.vocabulary + 1)
             for length in range(2, model.order + 1):
                 n = look_up(model, grams[-length:])[:, 0]
-                _, total, *seen = look_up(model, grams[-length:-1]).T[:5]
+                _, total, *seen = look_up(model, grams[-length:-1]).T
                 taken = off[length - 1]
                 freed = np.where(total > 0, taken[1:] @ np.array(seen) / np.maximum(total, 1), 1.0)
                 chance = (n - taken[np.minimum(n, 3).astype(int)]) / np.maximum(total, 1) + freed * chance
