@@ -12,7 +12,6 @@ import io
 import os
 import re
 import uuid
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -45,12 +44,6 @@ def read_array(folder: str, name: str) -> np.ndarray:
         return np.load(io.BytesIO(source.read()))
 
 
-@lru_cache(maxsize=256)
-def mapped_array(folder: str, name: str) -> np.ndarray:
-    """``read_array`` for files that never change: a worker opens each once while it uses it."""
-    return read_array(folder, name)
-
-
 def pack(*columns: np.ndarray) -> bytes:
     """Equally long columns of whole numbers, byte plane by byte plane and without the empty
     ones, compressed.  Sorted columns get smallest."""

@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewstar.llm.arrays import mapped_array, merged, pack, unpack, write_array
+from viewstar.llm.arrays import merged, pack, read_array, unpack, write_array
 from viewstar.llm.columns import text_bytes, with_computed
 from viewstar.session import fresh_dir
 
@@ -41,7 +41,7 @@ END = xxhash.xxh3_64_intdigest(b"\nend") >> (64 - HASH_BITS)
 #: Numbers of the begin mark and of words that no training text has; others lie between.
 BEGIN, UNKNOWN = 0, 2 ** 63
 SHARD_BYTES = 10 << 20
-WORDS_AT_ONCE = 1 << 21
+WORDS_AT_ONCE = 1 << 20
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -126,7 +126,7 @@ def write_counts(folder: str, name: str, keys: np.ndarray, values: list[np.ndarr
 
 def read_counts(folder: str, name: str, asked: np.ndarray, columns: int) -> np.ndarray:
     """One row of numbers for each asked key, in order; zeros for keys that are not stored."""
-    file = mapped_array(folder, name)
+    file = read_array(folder, name)
     n, more = file[:16].view(np.uint64).tolist()
     keys, large, numbers = np.split(file[16:16 + 8 * (n + 2 * more)].view(np.uint64), [n, n + more])
     place = np.minimum(np.searchsorted(keys, asked), n - 1)
@@ -205,13 +205,13 @@ def look_up_words(folder: str, shards: int, words: np.ndarray) -> tuple[np.ndarr
     numbers, times = np.full(len(words), UNKNOWN, np.uint64), np.zeros(len(words))
     for shard, part in by_shard(words << np.uint64(64 - HASH_BITS), shards):
         try:
-            known = mapped_array(folder, f"words-{shard}")
+            known = read_array(folder, f"words-{shard}")
         except FileNotFoundError:  # no training text has a word in this shard
             continue
         place = np.minimum(np.searchsorted(known, words[part].astype(known.dtype)), len(known) - 1)
         hit = known[place] == words[part]
-        numbers[part][hit] = mapped_array(folder, f"numbers-{shard}")[place[hit]]
-        times[part][hit] = mapped_array(folder, f"times-{shard}")[place[hit]]
+        numbers[part][hit] = read_array(folder, f"numbers-{shard}")[place[hit]]
+        times[part][hit] = read_array(folder, f"times-{shard}")[place[hit]]
     return numbers[at], times[at]
 
 
@@ -301,12 +301,17 @@ def score_texts(df: DataFrame, text: str, model: WordModel, keep: list[str] | No
         for words, starts in in_portions(texts):
             words, times = look_up_words(model.folder, model.shards, words)
             grams = grams_of(words, starts, model.order)
-            follows = look_up(model, grams[-1:])[:, 0]
+            stored = look_up(model, grams[-1:])
+            follows = stored[:, 0]
             base = np.log10((times + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1)))
             chance = (follows - off[0][np.minimum(follows, 3).astype(int)]) / max(model.pairs, 1) + spread / (model.vocabulary + 1)
             for length in range(2, model.order + 1):
-                n = look_up(model, grams[-length:])[:, 0]
-                _, total, *seen = look_up(model, grams[-length:-1]).T
+                # What stands before a word is the shorter gram that ends there, or begin marks.
+                context = np.roll(stored, 1, axis=0)
+                context[starts] = look_up(model, [np.full(1, BEGIN, np.uint64)] * (length - 1))
+                _, total, *seen = context.T
+                stored = look_up(model, grams[-length:])
+                n = stored[:, 0]
                 taken = off[length - 1]
                 freed = np.where(total > 0, taken[1:] @ np.array(seen) / np.maximum(total, 1), 1.0)
                 chance = (n - taken[np.minimum(n, 3).astype(int)]) / np.maximum(total, 1) + freed * chance
