@@ -81,6 +81,18 @@ def test_mix_meets_targets_and_repeats(spark, docs):
     assert mixing.mix_sources(docs.limit(0), "doc_id", "source", mixing.word_count("text"), mixing.repeating_weights()).count() == 0
 
 
+def test_repeated_rows_and_null_ids_meet_their_targets(spark):
+    # Made-up rows: many of one size without an id, and one id many times over.
+    rows = [(None if k % 3 else 5, "abc"[k % 3], "word " * 10) for k in range(900)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(5)
+    mix = mixing.mix_sources(table, "doc_id", "source", mixing.word_count("text"), mixing.repeating_weights((1, 2, 3)))
+    taken = {r["source"]: r["taken"] for r in mix.groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("taken")).collect()}
+    assert all(abs(taken[s] - want) <= 10 for s, want in {"a": 1500, "b": 3000, "c": 4500}.items())
+    again = mixing.mix_sources(table.repartition(2), "doc_id", "source", mixing.word_count("text"), mixing.repeating_weights((1, 2, 3)))
+    assert Counter(map(str, mix.collect())) == Counter(map(str, again.collect()))
+    assert mixing.mixed_texts(table, "doc_id", "source", "text", mixing.repeating_weights()).count() == 900
+
+
 def test_mixed_texts_keep_columns_and_repeats(docs):
     taken = mixing.mix_sources(docs, "doc_id", "source", mixing.word_count("text"), mixing.repeating_weights())
     mixed = mixing.mixed_texts(docs, "doc_id", "source", "text", mixing.repeating_weights())

@@ -10,11 +10,12 @@ Words only change hands, so a source misses its target by less than one text.
 The pairing runs as a reduction tree: small blocks of texts settle all but one of
 theirs, long texts first so that a short one is left, and those form the blocks of
 the next level.  Every draw is a
-hash of the text's id, so a rerun or a recomputed task takes the same copies.
+hash of the text's id, source, size and number, so a rerun takes the same copies.
 
 Null texts have no words.  Texts without words hold nothing to hand over: they get
 the whole part of their copies.  A null source is a source of its own.  Rows equal in
-id, source and size share one draw, so repeated rows are taken alike.
+id, source and size are numbered and take part one by one, so sources of repeated rows or
+null ids meet their targets too.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ BLOCK = 32
 _MEET = """
 aggregate(
   members,
-  CAST(NULL AS STRUCT<hand: STRUCT<size: BIGINT, id: {id}, due: DOUBLE, draw: DOUBLE>,
-                      settled: ARRAY<STRUCT<id: {id}, size: BIGINT, extra: INT>>>),
+  CAST(NULL AS STRUCT<hand: STRUCT<size: BIGINT, id: STRUCT<key: BIGINT, row: BIGINT>, due: DOUBLE, draw: DOUBLE>,
+                      settled: ARRAY<STRUCT<id: STRUCT<key: BIGINT, row: BIGINT>, size: BIGINT, extra: INT>>>),
   (state, next) -> CASE
     WHEN state IS NULL THEN named_struct('hand', next, 'settled', array())
     WHEN next.draw * (least(state.hand.due, next.size - next.due) + least(next.due, state.hand.size - state.hand.due))
@@ -82,49 +83,70 @@ def _uniform(*parts) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*parts), 11) / F.lit(float(1 << 53))
 
 
-def mix_sources(df: DataFrame, ident: str, source: str, size: Column, weights,
-                max_repeats: float = 3.0, seed: int = 7) -> DataFrame:
-    """One row per row of ``df``: ident, source, size, source_size, target and copies.
+def _keyed(texts: DataFrame) -> DataFrame:
+    """Add ``at``: a hash to draw by, which no two texts share, and the text's ``row``.
 
-    ``weights`` maps the table of (source, source_size) to the same rows with a positive
-    ``weight``.  ``copies`` is how often the mix takes the text, at most ``max_repeats``.
+    Texts alike in id, source and size are numbered part by part of the table, each part
+    going on where the ones before it end, so a large group of them is no single task's work.
     """
-    texts = saved(df.select(F.col(ident).alias("id"), F.col(source).alias("source"), size.alias("size")), "mix-sizes")
+    alike = texts.withColumn("_like", F.xxhash64("id", "source", "size")).withColumn("_part", F.shiftright("row", 33))
+    earlier = Window.partitionBy("_like").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (alike.groupBy("_like", "_part").agg(F.count(F.lit(1)).alias("_n"))
+             .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).where("_before > 0").drop("_n"))
+    number = F.row_number().over(Window.partitionBy("_like", "_part").orderBy("row")) + F.coalesce("_before", F.lit(0))
+    return (alike.join(parts, ["_like", "_part"], "left").withColumn("_number", number.cast("long"))
+            .withColumn("at", F.struct(F.xxhash64("_like", "_number").alias("key"), "row"))
+            .drop("_like", "_part", "_before", "_number"))
+
+
+def _copies(texts: DataFrame, weights, max_repeats: float, seed: int) -> DataFrame:
+    """``texts`` (row, id, source, size) with source_size, target and copies."""
     totals = texts.groupBy("source").agg(F.sum("size").alias("source_size"),
                                          F.count(F.lit(1)).alias("_texts"))
     targets = saved(source_targets(weights(totals), max_repeats), "mix-targets")
     rate = F.least(F.lit(float(max_repeats)), F.coalesce(F.try_divide("target", F.col("source_size")), F.lit(0.0)))
-    due = (texts.join(targets, texts["source"].eqNullSafe(targets["source"])).drop(targets["source"])
-           .withColumn("_rate", rate))
-
-    kind = texts.schema["id"].dataType.simpleString()
-    member = F.struct("size", "id", "due", _uniform(F.lit(seed), "id", "size", "source").alias("draw"))
-    open_texts = (due.where("size > 0 AND _rate > floor(_rate)")
-                  .select("source", "id", "size", ((F.col("_rate") - F.floor("_rate")) * F.col("size")).alias("due"), "_texts")
-                  .distinct())
+
+    def with_rate(rows: DataFrame) -> DataFrame:
+        return (rows.join(targets, rows["source"].eqNullSafe(targets["source"])).drop(targets["source"])
+                .withColumn("_rate", rate))
+
+    member = F.struct("size", "id", "due", _uniform(F.lit(seed), "id.key").alias("draw"))
+    open_texts = (with_rate(_keyed(texts)).where("size > 0 AND _rate > floor(_rate)")
+                  .select("source", F.col("at").alias("id"), "size",
+                          ((F.col("_rate") - F.floor("_rate")) * F.col("size")).alias("due"), "_texts"))
     most = texts.groupBy("source").count().agg(F.max("count")).first()[0] or 0
     settled = None
     level = 0
     while True:
         blocks = F.greatest(F.lit(1), F.ceil(F.col("_texts") / F.lit(BLOCK ** (level + 1))))
-        reduced = saved(open_texts.withColumn("_block", F.pmod(F.xxhash64(F.lit(seed + level), "id", "size", "source"), blocks))
+        reduced = saved(open_texts.withColumn("_block", F.pmod(F.xxhash64(F.lit(seed + level), "id.key"), blocks))
                         .groupBy("source", "_block", "_texts")
                         .agg(F.sort_array(F.collect_list(member), asc=False).alias("members"))
-                        .select("source", "_texts", F.expr(_MEET.format(id=kind)).alias("met")), "mix-level")
-        done = reduced.select("source", F.inline("met.settled"))
+                        .select("source", "_texts", F.expr(_MEET).alias("met")), "mix-level")
+        done = reduced.select(F.inline("met.settled")).where("extra = 1").select("id.row")
         settled = done if settled is None else settled.union(done)
         level += 1
         open_texts = reduced.select("source", "met.hand.id", "met.hand.size", "met.hand.due", "_texts")
         if most <= BLOCK ** level:
             break
-    last = open_texts.select("source", "id", "size",
-                             (_uniform(F.lit(~seed), "id", "size", "source") * F.col("size") < F.col("due")).cast("int").alias("extra"))
-    extras = settled.union(last).where("extra = 1").select(
-        F.col("source").alias("_s"), F.col("id").alias("_i"), F.col("size").alias("_z"), "extra")
-    same = (F.col("source").eqNullSafe(F.col("_s"))) & (F.col("id").eqNullSafe(F.col("_i"))) & (F.col("size") == F.col("_z"))
-    return due.join(extras, same, "left").select(
-        F.col("id").alias(ident), F.col("source").alias(source), "size", "source_size", "target",
-        (F.floor("_rate") + F.coalesce("extra", F.lit(0))).cast("int").alias("copies"))
+    last = open_texts.where(_uniform(F.lit(~seed), "id.key") * F.col("size") < F.col("due")).select("id.row")
+    extras = settled.union(last).withColumn("_extra", F.lit(1))
+    return with_rate(texts).join(extras, "row", "left").select(
+        "row", "id", "source", "size", "source_size", "target",
+        (F.floor("_rate") + F.coalesce("_extra", F.lit(0))).cast("int").alias("copies"))
+
+
+def mix_sources(df: DataFrame, ident: str, source: str, size: Column, weights,
+                max_repeats: float = 3.0, seed: int = 7) -> DataFrame:
+    """One row per row of ``df``: ident, source, size, source_size, target and copies.
+
+    ``weights`` maps the table of (source, source_size) to the same rows with a positive
+    ``weight``.  ``copies`` is how often the mix takes the text, at most ``max_repeats``.
+    """
+    texts = saved(df.select(F.monotonically_increasing_id().alias("row"), F.col(ident).alias("id"),
+                            F.col(source).alias("source"), size.alias("size")), "mix-sizes")
+    return _copies(texts, weights, max_repeats, seed).select(
+        F.col("id").alias(ident), F.col("source").alias(source), "size", "source_size", "target", "copies")
 
 
 def repeating_weights(cycle: tuple[float, ...] = (1, 2, 3)):
@@ -137,12 +159,11 @@ def repeating_weights(cycle: tuple[float, ...] = (1, 2, 3)):
     return weigh
 
 
-def mixed_texts(df: DataFrame, ident: str, source: str, text: str, weights, max_repeats: float = 3.0) -> DataFrame:
+def mixed_texts(df: DataFrame, ident: str, source: str, text: str, weights, max_repeats: float = 3.0,
+                seed: int = 7) -> DataFrame:
     """The rows of ``df``, each as often as the mix takes it."""
-    taken = (mix_sources(df, ident, source, word_count(text), weights, max_repeats)
-             .where("copies > 0").select(F.col(ident).alias("_i"), F.col(source).alias("_s"), F.col("size").alias("_z"), "copies").distinct())
-    sized = df.select(F.struct(*df.columns).alias("row"), F.col(ident).alias("id"), F.col(source).alias("source"),
-                      word_count(text).alias("size"))
-    same = sized["id"].eqNullSafe(F.col("_i")) & sized["source"].eqNullSafe(F.col("_s")) & (sized["size"] == F.col("_z"))
-    return (sized.join(taken, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select("row.*"))
+    rows = saved(df.select(F.monotonically_increasing_id().alias("row"), F.col(ident).alias("id"), F.col(source).alias("source"),
+                           word_count(text).alias("size"), F.struct(*df.columns).alias("text")), "mix-texts")
+    taken = _copies(rows.drop("text"), weights, max_repeats, seed).where("copies > 0").select("row", "copies")
+    return (rows.select("row", "text").join(taken, "row")
+            .withColumn("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("text.*"))
