@@ -30,6 +30,12 @@ _BUCKET_SECONDS = 3600
 _LAST_SECOND = 253402300799
 
 
+def timed_views(events: DataFrame, keep=()) -> DataFrame:
+    """Views that can belong to a session: those of a device at a time (``ts``) that can be one."""
+    return (events.where(F.col("device_id").isNotNull() & F.col("time_stamp").between(0, _LAST_SECOND))
+            .select("device_id", F.col("time_stamp").alias("ts"), *keep))
+
+
 def session_views(events: DataFrame, gap: int = SESSION_GAP_SECONDS, keep=()) -> DataFrame:
     """Every view with the start of its session (``session_ts``), its own time
     (``ts``) and the columns ``keep``.  Views of a device separated by more than
@@ -42,9 +48,7 @@ def session_views(events: DataFrame, gap: int = SESSION_GAP_SECONDS, keep=()) ->
     is still spread over many tasks.  Views whose time stamp lies beyond the year
     9999 or before 1970 belong to no session, like those without one.
     """
-    views = (events.where(F.col("device_id").isNotNull() & F.col("time_stamp").between(0, _LAST_SECOND))
-             .select("device_id", F.col("time_stamp").alias("ts"), *keep)
-             .withColumn("bucket", F.floor(F.col("ts") / _BUCKET_SECONDS)))
+    views = timed_views(events, keep).withColumn("bucket", F.floor(F.col("ts") / _BUCKET_SECONDS))
     in_bucket = Window.partitionBy("device_id", "bucket").orderBy("ts")
     views = views.withColumn("prev_ts", F.lag("ts").over(in_bucket))
 

@@ -574,6 +574,17 @@ def live_top_products(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
             .select("view_date", "rank", "product_id", "views"))
 
 
+def live_device_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every device's sessions kept by a stream, and whether they are still open, after it
+    has caught up."""
+    from viewstar.sources.records import stream_view_records
+    from viewstar.streaming.live_sessions import live_sessions, start_live_sessions
+    out = fresh_dir(spark, "live-sessions")
+    _run(start_live_sessions(stream_view_records(spark, tables_dir), f"{out}/sessions", f"{out}/checkpoint",
+                             available_now=True))
+    return live_sessions(spark, f"{out}/sessions")
+
+
 def stream_hourly_product_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Views per product per hour kept by a stream, after it has caught up."""
     from viewstar.sources.records import stream_view_records
@@ -830,6 +841,12 @@ def referrer_session_value(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, tables_dir, ["device_id", "time_stamp", "kafka_ts", "referrer_host", "product_id"]))
 
 
+def referrer_goal_credit(spark: SparkSession, tables_dir: str, goal: str = "select_product_option") -> DataFrame:
+    """What each referrer contributes to shoppers reaching a goal, over all their visits."""
+    from viewstar.operators.attribution import referrer_goal_credit as credit
+    return credit(accepted(spark, tables_dir, ["device_id", "time_stamp", "kafka_ts", "referrer_host", "collection"]), goal)
+
+
 def recommendation_follow_up_views(spark: SparkSession, tables_dir: str, window: int = 1800) -> DataFrame:
     """How often devices that were shown a product viewed another one soon after."""
     return audience.recommendation_follow_ups(

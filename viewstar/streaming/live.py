@@ -1,13 +1,12 @@
 """Live reports maintained by streams.
 
 Every micro-batch first leaves out records that an earlier batch used (copies landed
-twice), by the ledger of record keys.  It then writes its own counts under its batch id
-and republishes the partitions of the report those counts fall in, summed over all
-batches.  A replayed batch replaces what it wrote before.  Nothing is dropped for
-lateness, and the streams keep no state in memory: views are booked to their own
+twice), by the ledger of record keys.  It then folds its own counts into running totals and
+republishes the partitions of the report those counts fall in.  A replayed batch replaces
+what it wrote before.  Nothing is dropped for lateness, and the streams keep no state in memory: views are booked to their own
 ``local_time``, so late views update past dates and hours.
 
-Beside a report's table lie its ``-changes`` (counts per batch) and its ``-records`` (the
+Beside a report's table lie its ``-totals`` (running counts) and its ``-records`` (the
 ledger).
 """
 
@@ -21,15 +20,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewstar.functions.timeutil import utc_date
 from viewstar.operators.decode import accepted
-from viewstar.plans.counts import merge_counts, replace_partitions
+from viewstar.plans.counts import fold_batch, replace_partitions, summed_views
 from viewstar.plans.ledger import RecordLedger
 from viewstar.session import path_exists
 from viewstar.sources.records import distinct_records
 from viewstar.streaming.warehouse_stream import stream_name
 
 
-def _start(records: DataFrame, handle: Callable[[DataFrame, str], None], table: str, checkpoint: str,
-           available_now: bool, trigger: str) -> StreamingQuery:
+def start_batches(records: DataFrame, handle: Callable[[DataFrame, str], None], table: str, checkpoint: str,
+                  available_now: bool, trigger: str) -> StreamingQuery:
     """Run ``handle(new records, batch id)`` for every micro-batch."""
     spark, name = records.sparkSession, stream_name(checkpoint)
     ledger = RecordLedger(spark, f"{table}-records")
@@ -52,7 +51,7 @@ def _counting(count: Callable[[DataFrame], DataFrame], table: str, schema: str,
     """A handler that adds a batch's counts and publishes every partition they change."""
 
     def handle(new: DataFrame, batch_id: str) -> None:
-        merged = merge_counts(count(new), batch_id, table, schema, partition_col)
+        merged = fold_batch(count(new), batch_id, table, schema, partition_col, summed_views)
         if merged is not None:
             publish(merged)
 
@@ -75,7 +74,7 @@ def start_hourly_product_views(records: DataFrame, table: str, checkpoint: str,
     per-hour product views."""
     handle = _counting(hourly_counts, table, HOURLY_SCHEMA, "view_date",
                        lambda counts: replace_partitions(counts, table, "view_date"))
-    return _start(records, handle, table, checkpoint, available_now, trigger)
+    return start_batches(records, handle, table, checkpoint, available_now, trigger)
 
 
 DAILY_SCHEMA = "product_id string, views bigint, view_date date"
@@ -100,7 +99,7 @@ def start_live_top_products(records: DataFrame, table: str, checkpoint: str, k:
                             table, "view_date")
 
     handle = _counting(daily_counts, table, DAILY_SCHEMA, "view_date", publish)
-    return _start(records, handle, table, checkpoint, available_now, trigger)
+    return start_batches(records, handle, table, checkpoint, available_now, trigger)
 
 
 WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, product_id string, " \
@@ -123,7 +122,7 @@ def start_trending_windows(records: DataFrame, table: str, checkpoint: str,
     """Keep ``table`` holding views per (window, product), updated per batch."""
     handle = _counting(lambda new: trending_counts(new, length, slide), table, WINDOW_SCHEMA,
                        "window_date", lambda counts: replace_partitions(counts, table, "window_date"))
-    return _start(records, handle, table, checkpoint, available_now, trigger)
+    return start_batches(records, handle, table, checkpoint, available_now, trigger)
 
 
 def start_record_landing(records: DataFrame, table: str, checkpoint: str, available_now: bool = False,
@@ -133,7 +132,7 @@ def start_record_landing(records: DataFrame, table: str, checkpoint: str, availa
     def handle(new: DataFrame, batch_id: str) -> None:
         replace_partitions(distinct_records(new).withColumn("batch_id", F.lit(batch_id)), table, "batch_id")
 
-    return _start(records, handle, table, checkpoint, available_now, trigger)
+    return start_batches(records, handle, table, checkpoint, available_now, trigger)
 
 
 EVENT_SCHEMA = "kafka_partition int, kafka_offset bigint, id string, kafka_ts timestamp, device_id string, " \
@@ -170,4 +169,4 @@ def start_event_dedupe(records: DataFrame, table: str, checkpoint: str, delay: s
         replace_partitions(kept.withColumn("arrival_date", utc_date(F.col("kafka_ts"))).withColumn("batch_id", F.lit(batch_id)),
                             table, "arrival_date", "batch_id")
 
-    return _start(records, handle, table, checkpoint, available_now, trigger)
+    return start_batches(records, handle, table, checkpoint, available_now, trigger)
