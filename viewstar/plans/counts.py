@@ -56,7 +56,16 @@ def fold_batch(new: DataFrame, batch_id: str, table: str, schema: str, partition
     two slots.  A batch reads the latest version that is not its own and writes the other slot,
     so a batch that failed halfway, the last one, can run again from where it began.
     """
-    spark, totals = new.sparkSession, f"{table}-totals"
+    new = new.persist()
+    try:
+        return _fold(new, batch_id, f"{table}-totals", schema, partition_col, merge)
+    finally:
+        new.unpersist()
+
+
+def _fold(new: DataFrame, batch_id: str, totals: str, schema: str, partition_col: str,
+          merge: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+    spark = new.sparkSession
     touched = [r[0] for r in new.select(partition_col).distinct().collect()]
     if not touched:
         return None
