@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 RECORD_DDL = "kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value string"
 BASE_TS = dt.datetime(2024, 6, 10, 12, 0, 0)
 
@@ -38,3 +40,14 @@ def records_df(spark, rows):
         ts = r[3] if len(r) > 3 else BASE_TS + dt.timedelta(seconds=r[1])
         out.append((r[0], r[1], ts, r[2]))
     return spark.createDataFrame(out, RECORD_DDL)
+
+
+def counting_reads(df, column):
+    """``df`` and a counter of how often a value of the text ``column`` is read."""
+    reads = df.sparkSession.sparkContext.accumulator(0)
+
+    def read(value):
+        reads.add(1)
+        return value
+
+    return df.withColumn(column, F.udf(read, "string").asNondeterministic()(column)), reads

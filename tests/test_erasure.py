@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from tests.helpers import event, records_df
+from tests.helpers import counting_reads, event, records_df
 from viewstar.operators import decode
 from viewstar.operators.search import rows_containing
 from viewstar.plans import erasure, maintenance
@@ -48,3 +48,25 @@ def test_erasure_removes_a_shopper_everywhere_and_nothing_else(spark, tmp_path):
     left = {r.kafka_offset: r.value for r in wh.read_side_table("archive").collect()}
     assert left == {i: values[i] for i in left}
     assert len(wh.published().replaced_paths("archive", wh.path("archive"))) >= 1
+
+
+def test_erasure_reads_payloads_once_to_find_and_once_to_rewrite(spark, tmp_path, monkeypatch):
+    # Made-up shoppers.
+    values = [json.dumps(event(i, email_address=f"person{i % 7 // 2}@mail.example", device_id=f"phone-{i % 7}")) for i in range(70)] + ["{broken"]
+    wh = Warehouse(spark, f"{tmp_path}/wh")
+    wh.write_side_table("archive", maintenance.raw_archive_rows(records_df(spark, [(0, i, v) for i, v in enumerate(values)])), ["arrival_date"])
+    stored, counters = Warehouse.read_side_table, []
+
+    def read(self, name, schema=None):
+        rows = stored(self, name, schema)
+        if name != "archive":
+            return rows
+        rows, reads = counting_reads(rows, "value")
+        counters.append(reads)
+        return rows
+
+    monkeypatch.setattr(Warehouse, "read_side_table", read)
+    erased = erasure.erase_shopper_records(wh)
+    # Three addresses are equally common; the first in order counts.
+    assert sorted(r.kafka_offset for r in erased.collect()) == [i for i in range(70) if i % 7 in (0, 1)]
+    assert 0 < sum(c.value for c in counters) <= 2 * len(values)

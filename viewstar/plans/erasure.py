@@ -11,6 +11,7 @@ whoever runs the storage; ``Published.replaced_paths`` lists them.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,35 +25,47 @@ ARCHIVE = "archive"
 ERASED_SCHEMA = "kafka_partition int, kafka_offset bigint, arrival_date date"
 
 
-def most_used_address(archive: DataFrame) -> DataFrame:
+def shopper_fields(archive: DataFrame) -> DataFrame:
+    """What tells whose records these are: address and device, or the payload if it cannot be read."""
+    read = parse_payloads(archive.select(*RECORD_KEY, "kafka_ts", "value"), keep_payload=True)
+    return read.select(*RECORD_KEY, "kafka_ts", "email_address", "device_id", F.when(~F.col("is_object"), F.col("value")).alias("unreadable"))
+
+
+def most_used_address(fields: DataFrame) -> DataFrame:
     """The non-empty e-mail address on most records, the first in code-point order of several."""
-    return (parse_payloads(archive).where("email_address <> ''").groupBy("email_address").agg(F.count(F.lit(1)).alias("n"))
+    return (fields.where("email_address <> ''").groupBy("email_address").agg(F.count(F.lit(1)).alias("n"))
             .orderBy(F.desc("n"), "email_address").limit(1).select("email_address"))
 
 
-def records_of_shopper(archive: DataFrame, addresses: DataFrame) -> DataFrame:
+def records_of_shopper(fields: DataFrame, addresses: DataFrame) -> DataFrame:
     """(kafka_partition, kafka_offset, arrival_date) of every record of the shopper with these addresses."""
-    read = parse_payloads(archive.select(*RECORD_KEY, "kafka_ts", "value"), keep_payload=True)
     listed = addresses.toDF("email_address").where("email_address <> ''").distinct()
-    used = read.select(*RECORD_KEY, "kafka_ts", "email_address", "device_id")
-    by_address = used.join(listed, "email_address", "left_semi")
-    devices = by_address.select("device_id").where("device_id <> ''").distinct()
-    by_device = used.join(devices, "device_id", "left_semi")
-    unreadable = read.where(~F.col("is_object")).select(*RECORD_KEY, "kafka_ts", "value")
-    found = rows_containing(unreadable, "value", listed.toDF("text").union(devices.toDF("text")), "text")
     keys = [*RECORD_KEY, "kafka_ts"]
+    by_address = fields.join(listed, "email_address", "left_semi")
+    devices = by_address.select("device_id").where("device_id <> ''").distinct()
+    by_device = fields.join(devices, "device_id", "left_semi")
+    found = rows_containing(fields.select(*keys, "unreadable").where("unreadable IS NOT NULL"), "unreadable",
+                            listed.toDF("text").union(devices.toDF("text")), "text")
     return (by_address.select(*keys).union(by_device.select(*keys)).union(found.select(*keys))
             .select(*RECORD_KEY, utc_date("kafka_ts").alias("arrival_date")).distinct())
 
 
-def erase_shopper_records(warehouse: Warehouse, addresses: DataFrame) -> DataFrame:
+def erase_shopper_records(warehouse: Warehouse, addresses: DataFrame | None = None) -> DataFrame:
     """Erase the shopper's records from the raw archive, the landed events and the rejects.
 
+    Without ``addresses`` it is the shopper of the most used one.  The archive's payloads are
+    read once.  What is found in them is cached, not filed, so no copy outlives the erasure.
     Returns the erased records.  A second run finds none and changes nothing.
     """
     spark, published, before = warehouse.spark, warehouse.published(), warehouse.pinned()
     path = fresh_dir(spark, "erased")
-    records_of_shopper(before.read_side_table(ARCHIVE), addresses).write.parquet(path)
+    fields = shopper_fields(before.read_side_table(ARCHIVE)).persist(StorageLevel.MEMORY_AND_DISK)
+    listed = (most_used_address(fields) if addresses is None else addresses).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        records_of_shopper(fields, listed).write.parquet(path)
+    finally:
+        listed.unpersist()
+        fields.unpersist()
     erased = spark.read.schema(ERASED_SCHEMA).parquet(path)
     folder, replaces = published.new_folder("erased"), {}
     for table in (ARCHIVE, "events", "rejects"):
