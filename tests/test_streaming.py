@@ -147,3 +147,17 @@ def test_redelivered_events_are_dropped_across_batches(spark):
     stream = stream_landed_records(spark, landing + "/*", max_files_per_trigger=1)
     live.start_event_dedupe(stream, f"{out}/d", f"{out}/c", available_now=True).awaitTermination()
     assert spark.read.parquet(f"{out}/d").count() == 6
+
+
+def test_live_reports_do_not_cache_payloads(spark, tmp_path):
+    recs, cached, seen = _records(spark), [], []
+    _land(recs, str(tmp_path), 2)
+
+    def handle(new, batch_id):
+        level = new.storageLevel
+        cached.append(level.useMemory or level.useDisk)
+        seen.extend(r.kafka_offset for r in new.collect())
+
+    stream = stream_landed_records(spark, f"{tmp_path}/part-*", max_files_per_trigger=1)
+    live.start_batches(stream, handle, f"{tmp_path}/report", f"{tmp_path}/checkpoint", True, "1 second").awaitTermination()
+    assert not any(cached) and sorted(seen) == sorted(r.kafka_offset for r in recs.collect())

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from viewstar.functions.timeutil import utc_date
 from viewstar.operators.decode import accepted
 from viewstar.plans.counts import fold_batch, replace_partitions, summed_views
-from viewstar.plans.ledger import RecordLedger
+from viewstar.plans.ledger import RECORD_KEY, RecordLedger
 from viewstar.session import path_exists
 from viewstar.sources.records import distinct_records
 from viewstar.streaming.warehouse_stream import stream_name
@@ -29,18 +29,18 @@ from viewstar.streaming.warehouse_stream import stream_name
 
 def start_batches(records: DataFrame, handle: Callable[[DataFrame, str], None], table: str, checkpoint: str,
                   available_now: bool, trigger: str) -> StreamingQuery:
-    """Run ``handle(new records, batch id)`` for every micro-batch."""
+    """Run ``handle(new records, batch id)`` for every micro-batch.
+
+    A batch is not cached: its payloads take many times the space of the files they come from.
+    What handlers use more than once they keep decoded, or counted.
+    """
     spark, name = records.sparkSession, stream_name(checkpoint)
     ledger = RecordLedger(spark, f"{table}-records")
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
         batch_id = f"{name}-{epoch_id}"
-        batch = batch.persist()
-        try:
-            handle(ledger.unseen(batch, batch_id), batch_id)
-            ledger.add(distinct_records(batch), batch_id)
-        finally:
-            batch.unpersist()
+        handle(ledger.unseen(batch, batch_id), batch_id)
+        ledger.add(batch.select(*RECORD_KEY).distinct(), batch_id)
 
     writer = records.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)).start()
@@ -151,7 +151,13 @@ def start_event_dedupe(records: DataFrame, table: str, checkpoint: str, delay: s
     spark, near = records.sparkSession, F.expr(f"INTERVAL {delay}")
 
     def handle(new: DataFrame, batch_id: str) -> None:
-        events = accepted(new, ["id", "kafka_ts", "device_id", "product_id", "store_id", "view_date", "view_hour"])
+        events = accepted(new, ["id", "kafka_ts", "device_id", "product_id", "store_id", "view_date", "view_hour"]).persist()
+        try:
+            land(events, batch_id)
+        finally:
+            events.unpersist()
+
+    def land(events: DataFrame, batch_id: str) -> None:
         by_id = Window.partitionBy("id").orderBy("kafka_ts", "kafka_partition", "kafka_offset")
         before = F.lag("kafka_ts").over(by_id)
         named = (events.where("id IS NOT NULL").withColumn("_before", before)
