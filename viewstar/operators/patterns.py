@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewstar.operators.analytics import session_views
+from viewstar.operators.common import dense_index, numbered
 from viewstar.session import shared_dir
 
 _SESSION = ["device_id", "session_ts"]
+# Up to so many products, or paths of a step, are sent to every task.
+BROADCAST_ROWS = 500_000
 
 
 def product_steps(events: DataFrame) -> DataFrame:
@@ -53,15 +56,33 @@ def frequent_view_paths(events: DataFrame, min_devices: int = 5, min_share: floa
     def followed(by: list[str], places: DataFrame) -> DataFrame:
         return places.groupBy(*by).agg(F.count_distinct("device_id").alias("devices")).where(F.col("devices") >= least)
 
-    steps = steps.join(followed(["product_id"], steps), "product_id", "left_semi").checkpoint()
-    places = (steps.groupBy(*_SESSION, F.array("product_id").alias("path")).agg(F.min("at").alias("end")))
+    def small(rows: DataFrame) -> DataFrame:
+        return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+    # Products and the paths of a step are numbered, so what is counted and moved is small.
+    items = dense_index(followed(["product_id"], steps), "product_id", "item").checkpoint()
+    steps = steps.join(small(items), "product_id").select(*_SESSION, "item", "at").repartition(*_SESSION)
+    lasts = steps.groupBy(*_SESSION, "item").agg(F.max("at").alias("last"))
+    places = steps.groupBy(*_SESSION, "item").agg(F.min("at").alias("end")).withColumn("path", F.col("item").cast("bigint")).drop("item")
+    names = items.select(F.col("item").cast("bigint").alias("path"), F.array("product_id").alias("products"))
     levels = []
-    while not levels or not levels[-1].isEmpty():
-        longer = (places.join(steps, _SESSION).where(F.col("at") > F.col("end"))
-                  .groupBy(*_SESSION, F.array_append("path", F.col("product_id")).alias("path"))
-                  .agg(F.min("at").alias("end")).checkpoint())
-        levels.append(followed(["path"], longer).checkpoint())
-        places = longer.join(levels[-1], "path", "left_semi")
+    while True:
+        # A product can follow a path if its last view in the session comes after the path's end.
+        longer = followed(["path", "item"], places.join(lasts, _SESSION).where(F.col("last") > F.col("end")))
+        longer = numbered(longer, ["path", "item"], "longer").checkpoint()
+        named = (longer.join(names, "path").join(items, "item")
+                 .select(F.col("longer").alias("path"), F.array_append("products", F.col("product_id")).alias("products"), "devices").checkpoint())
+        levels.append(named.select(F.col("products").alias("path"), "devices"))
+        if longer.isEmpty():
+            break
+        names = named.drop("devices")
+        # Leaving out its last product but one, a longer path is one of these: no other product can come last.
+        ending = small(longer.select("item").distinct())
+        steps, lasts = steps.join(ending, "item", "left_semi"), lasts.join(ending, "item", "left_semi")
+        places = places.join(small(longer.select("path").distinct()), "path", "left_semi")
+        places = (places.join(steps, _SESSION).where(F.col("at") > F.col("end"))
+                  .join(small(longer.select("path", "item", "longer")), ["path", "item"])
+                  .groupBy(*_SESSION, F.col("longer").alias("path")).agg(F.min("at").alias("end")).checkpoint())
     return reduce(DataFrame.union, levels)
 
 
