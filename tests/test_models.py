@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.helpers import counting_reads
 from viewstar.operators import models
 from viewstar.plans import jobs
 from viewstar.session import shared_dir
@@ -73,3 +74,13 @@ def test_segments_are_deterministic(spark, sf0001):
     a = sorted(map(tuple, jobs.device_segments(spark, sf0001).collect()))
     b = sorted(map(tuple, jobs.device_segments(spark, sf0001).collect()))
     assert a == b and len(a) > 0
+
+
+def test_segments_read_views_once(spark):
+    views = [(f"d{d}", (d * 5 + i) % 24 if i else d, f"p{i % 3}" if i % 4 else None) for d in range(30) for i in range(d + 3)]
+    events, reads = counting_reads(spark.createDataFrame(views, "device_id string, view_hour int, product_id string"), "product_id")
+    found = {r.device_id: r for r in models.device_segments(events, k=3).collect()}
+    assert reads.value == len(views)
+    for d in range(30):
+        hours = [h for device, h, _ in views if device == f"d{d}"]
+        assert (found[f"d{d}"].views, found[f"d{d}"].peak_hour) == (d + 3, min(hours, key=lambda h: (-hours.count(h), h)))
