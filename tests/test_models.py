@@ -52,6 +52,30 @@ def test_blended_recommendations_are_the_best_unseen_of_all_products(spark):
         assert [scores[p] for p in found.get(device, [])] == pytest.approx(best, abs=1e-5)
 
 
+def test_possible_recall_is_never_below_recall(spark):
+    shared_dir(spark)
+    views = [(f"d{d}", f"p{p}", 1 + (d * p) % 3) for d in range(40) for p in range(60) if (p * 7 + d * 3) % 13 > 10 or p < d % 5]
+    later = [(f"d{d}", f"p{(d * k) % 60}") for d in range(44) for k in (3, 5, 11)]
+    train = spark.createDataFrame(views, "device_id string, product_id string, strength long").cache()
+    held_out = spark.createDataFrame(later, "device_id string, product_id string")
+    model, users, items = models._factors(train, 1)
+    weights = (0.25, 1.0)
+    possible = models._possible_recalls(train, held_out, users, items, weights, 5)
+    scored = models._with_best(model, users)
+    recalls = [models.mean_recall(models._blended(train, scored, items, w, 5), train, held_out) for w in weights]
+    assert all(0 < r <= p + 1e-9 < 1 for r, p in zip(recalls, possible))
+    assert possible[1] == pytest.approx(recalls[1])  # few products, so all are compared
+
+
+def test_recommendations_read_views_once(spark):
+    views = [(f"d{d}", f"p{(d * k) % 17}", f"2024-06-{day:02d}") for d in range(20) for k, day in enumerate((3, 5, 9, 12, 13), 1)]
+    events = spark.createDataFrame(views, "device_id string, product_id string, day string")
+    events, reads = counting_reads(events.withColumn("view_date", F.to_date("day")), "product_id")
+    found, _ = models.recommend_products(events, "2024-06-14")
+    assert found.select("device_id").distinct().count() == 20
+    assert reads.value == len(views)
+
+
 def test_forecast_not_worse_than_last_week_mean(spark, sf001):
     ev = jobs.accepted(spark, sf001, ["store_id", "view_date"]).cache()
     fc = jobs.daily_views_forecast(spark, sf001)
