@@ -193,3 +193,12 @@ def test_replay_after_a_failed_write_loses_nothing(spark, monkeypatch, broken):
         load_batch(wh, batch, _lookup(spark), batch_id, skip_loaded_records=True)
     assert _table_sizes(wh) == _table_sizes(whole)
     assert wh.read_side_table("rejects").count() == whole.read_side_table("rejects").count() == 2
+
+
+def test_landed_events_lie_in_few_files(spark):
+    wh = _warehouse(spark)
+    values = [json.dumps(event(i, local_time=f"2024-06-{10 + i % 2} 08:00:00")) for i in range(60)]
+    load_batch(wh, records_df(spark, [(0, i, v) for i, v in enumerate(values)]), _lookup(spark), "b1").collect()
+    assert wh.read_side_table("events").count() == 60
+    files = [f for _, _, names in os.walk(wh.path("events")) for f in names if f.endswith(".parquet")]
+    assert len(files) == 2

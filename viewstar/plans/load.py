@@ -140,7 +140,9 @@ def load_batch(warehouse: Warehouse, records: DataFrame, lookup: DataFrame, batc
         steps = [partial(warehouse.write_batch, fact, stored_fact(fact, facts[fact]), batch_id)
                  for fact in FACT_TABLES]
         if land_events:
-            landed = events.select(*LANDED_EVENT_COLUMNS).withColumn("batch_id", F.lit(batch_id))
+            # Few files per day: writing one per day and task takes longer than all else here.
+            landed = (events.select(*LANDED_EVENT_COLUMNS).withColumn("batch_id", F.lit(batch_id))
+                      .hint("rebalance", "view_date"))
             steps.append(partial(warehouse.write_side_table, EVENTS_TABLE, landed,
                                  ["view_date", "batch_id"]))
         written = dict(zip(FACT_TABLES, run_together(*steps)))
