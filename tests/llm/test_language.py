@@ -1,8 +1,11 @@
 """The word model against a dictionary version, and texts of odd shapes."""
 
 import math
+import os
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from viewstar.llm import kneser_ney as kn
 
 TRAINING = ["the cat sat on the mat", "The cat ate", "a dog sat on a log", "the cat sat", None, "", "the end of the log",
@@ -86,3 +89,17 @@ def test_without_training_texts_words_are_equally_likely(spark):
     model = kn.train(empty, "text")
     row = kn.score_texts(spark.createDataFrame([("a b",)], "text string"), "text", model).first()
     assert row["n_known"] == 0 and row["score"] == 0.0
+
+
+def test_stored_counts_take_six_bytes_a_key_and_one_a_number(tmp_path):
+    rng = np.random.default_rng(5)
+    shard = np.uint64(3 << 48)
+    # Some keys differ in their last 16 bits only.
+    keys = np.unique(np.r_[rng.integers(0, 2 ** 48, 20_000, np.uint64), np.arange(7 << 16, (7 << 16) + 50, 2, np.uint64)]) | shard
+    values = [rng.integers(0, 200, len(keys), np.uint64) for _ in range(2)]
+    values[1][[5, 900]] = 255, 10 ** 12
+    kn.write_counts(str(tmp_path), "grams", keys, values)
+    assert os.path.getsize(tmp_path / "grams.npy") < 8 * len(keys) + 500
+    asked = np.sort(np.r_[keys, keys + np.uint64(1)])
+    stored = dict(zip(keys.tolist(), zip(*(v.tolist() for v in values))))
+    assert [tuple(row) for row in kn.read_counts(str(tmp_path), "grams", asked, 2)] == [stored.get(k, (0, 0)) for k in asked.tolist()]

@@ -78,66 +78,85 @@ def pack_grams(grams: list[np.ndarray], values: list[np.ndarray]) -> bytes:
     return pack(*(c[order] for c in (*grams, *values)))
 
 
-def merged_grams(grams: list[np.ndarray], values: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+def merged_grams(grams: list[np.ndarray], values: list[np.ndarray],
+                 shards: int) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
     """Keys of the distinct grams in order, the grams, and their summed ``values``."""
-    keys = gram_keys(grams)
+    keys = gram_keys(grams, shards)
     order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
     return keys[first], [g[order[first]] for g in grams], [np.add.reduceat(v[order], first) for v in values]
 
 
-def gram_keys(grams: list[np.ndarray]) -> np.ndarray:
-    """64-bit hashes of grams.  Longer grams that differ in their first word only are
-    neighbours, so a shard knows most of what comes before their other words."""
+def gram_hashes(grams: list[np.ndarray]) -> np.ndarray:
     key = np.zeros(len(grams[0]), np.uint64)
     for words in grams:
         key = key * np.uint64(0x9E3779B97F4A7C15) + words
         key ^= key >> np.uint64(32)
         key *= np.uint64(0xD6E8FEB86659FD93)
         key ^= key >> np.uint64(32)
-    if len(grams) < 3:
-        return key
-    half = np.uint64(32)
-    return gram_keys(grams[-2:]) >> half << half | key >> half
+    return key
 
 
-def gram_shard(keys: np.ndarray, shards: int) -> np.ndarray:
-    """Shard of each key: even ranges of keys, in order."""
-    return (((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).astype(np.int64)
+def gram_keys(grams: list[np.ndarray], shards: int) -> np.ndarray:
+    """Each gram's shard in 16 bits, and 48 bits of its hash.  Longer grams that differ in their
+    first words only share a shard, so it knows most of what comes before their last two."""
+    hashes = gram_hashes(grams)
+    shard = even_shard(hashes if len(grams) < 3 else gram_hashes(grams[-2:]), shards)
+    return shard << np.uint64(HASH_BITS) | hashes >> np.uint64(64 - HASH_BITS)
 
 
-def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
-    """The shards that sorted keys belong to, and where each one's keys lie."""
-    cuts = np.searchsorted(gram_shard(keys, shards), np.arange(shards + 1))
+def even_shard(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """Shard of each 64-bit hash: even ranges of hashes, in order."""
+    return ((hashes >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+
+
+def by_shard(sorted_shards: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
+    """The shards that occur, and where each one's rows lie."""
+    cuts = np.searchsorted(sorted_shards, np.arange(shards + 1, dtype=np.uint64))
     for shard in np.flatnonzero(np.diff(cuts)).tolist():
         yield shard, slice(cuts[shard], cuts[shard + 1])
 
 
+def halves(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The 48 bits of keys that differ within a shard, as 32 bits and 16 more."""
+    return (keys >> np.uint64(16)).astype(np.uint32), keys.astype(np.uint16)
+
+
 def write_counts(folder: str, name: str, keys: np.ndarray, values: list[np.ndarray]) -> None:
-    """Sorted keys and their numbers in one file: a byte for each number, and those that
-    need more in a list of (place, number)."""
-    flat = np.concatenate(values)
-    large = np.flatnonzero(flat >= 255).astype(np.uint64)
+    """Sorted keys of a shard and their numbers in one file: six bytes for each key, one for each
+    number, and those numbers that need more in a list of (place, number)."""
+    flat = np.stack(values, axis=1).reshape(-1)
+    large = np.flatnonzero(flat >= 255)
     head = np.array([len(keys), len(large)], np.uint64)
-    words = np.concatenate([head, keys, large, flat[large.astype(np.int64)]])
-    write_array(folder, name, np.concatenate([words.view(np.uint8), np.minimum(flat, 255).astype(np.uint8)]))
+    parts = [head, large.astype(np.uint64), flat[large], *halves(keys), np.minimum(flat, 255).astype(np.uint8)]
+    write_array(folder, name, np.concatenate([part.view(np.uint8) for part in parts]))
 
 
 def read_counts(folder: str, name: str, asked: np.ndarray, columns: int) -> np.ndarray:
     """One row of numbers for each asked key, in order; zeros for keys that are not stored."""
-    file = read_array(folder, name)
+    file = np.asarray(read_array(folder, name))
     n, more = file[:16].view(np.uint64).tolist()
-    keys, large, numbers = np.split(file[16:16 + 8 * (n + 2 * more)].view(np.uint64), [n, n + more])
-    place = np.minimum(np.searchsorted(keys, asked), n - 1)
-    hit = np.flatnonzero(keys[place] == asked)
+    ends = np.cumsum([16, 8 * more, 8 * more, 4 * n, 2 * n]).tolist()
+    large, numbers, high, low = (file[a:b].view(t) for a, b, t in zip(ends, ends[1:], (np.uint64, np.uint64, np.uint32, np.uint16)))
+    asked_high, asked_low = halves(asked)
+    place = np.minimum(np.searchsorted(high, asked_high), n - 1)
+    same = high[place] == asked_high
+    hit = same & (low[place] == asked_low)
+    rest = np.flatnonzero(same & ~hit)
+    while len(rest):  # few keys share their first 32 bits
+        place[rest] += 1
+        rest = rest[place[rest] < n]
+        rest = rest[high[place[rest]] == asked_high[rest]]
+        equal = low[place[rest]] == asked_low[rest]
+        hit[rest[equal]] = True
+        rest = rest[~equal]
+    hit = np.flatnonzero(hit)
+    small = file[ends[-1]:].reshape(n, columns)[place[hit]]
     found = np.zeros((len(asked), columns))
-    for column in range(columns):
-        at = column * n + place[hit]
-        small = file[16 + 8 * (n + 2 * more) + at].astype(float)
-        full = np.flatnonzero(small == 255)
-        small[full] = numbers[np.searchsorted(large, at[full].astype(np.uint64))]
-        found[hit, column] = small
+    found[hit] = small
+    row, column = np.nonzero(small == 255)
+    found[hit[row], column] = numbers[np.searchsorted(large, (place[hit[row]] * columns + column).astype(np.uint64))]
     return found
 
 
@@ -181,7 +200,7 @@ def number_words(df: DataFrame, text: str, folder: str, shards: int) -> tuple[in
             for words, _ in in_portions(text_bytes(batch.column(0))):
                 words, times = np.unique(words, return_counts=True)
                 parts = [(shard, pack(np.diff(words[at], prepend=np.uint64(0)), times[at]))
-                         for shard, at in by_shard(words << np.uint64(64 - HASH_BITS), shards)]
+                         for shard, at in by_shard(even_shard(words << np.uint64(64 - HASH_BITS), shards), shards)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*parts), (pa.int32(), pa.binary()))],
                                                  names=["shard", "counts"])
 
@@ -200,10 +219,9 @@ def number_words(df: DataFrame, text: str, folder: str, shards: int) -> tuple[in
 
 
 def look_up_words(folder: str, shards: int, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The number of each word, and how often training texts have it."""
-    words, at = np.unique(words, return_inverse=True)
+    """The number of each of the sorted ``words``, and how often training texts have it."""
     numbers, times = np.full(len(words), UNKNOWN, np.uint64), np.zeros(len(words))
-    for shard, part in by_shard(words << np.uint64(64 - HASH_BITS), shards):
+    for shard, part in by_shard(even_shard(words << np.uint64(64 - HASH_BITS), shards), shards):
         try:
             known = read_array(folder, f"words-{shard}")
         except FileNotFoundError:  # no training text has a word in this shard
@@ -212,7 +230,7 @@ def look_up_words(folder: str, shards: int, words: np.ndarray) -> tuple[np.ndarr
         hit = known[place] == words[part]
         numbers[part][hit] = read_array(folder, f"numbers-{shard}")[place[hit]]
         times[part][hit] = read_array(folder, f"times-{shard}")[place[hit]]
-    return numbers[at], times[at]
+    return numbers, times
 
 
 def train(df: DataFrame, text: str, order: int = 2) -> WordModel:
@@ -222,17 +240,18 @@ def train(df: DataFrame, text: str, order: int = 2) -> WordModel:
     spark = df.sparkSession
     folder = fresh_dir(spark, "language-model")
     size = df.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    shards = max(4, -(-size // SHARD_BYTES))
+    shards = min(max(4, -(-size // SHARD_BYTES)), 2 ** (64 - HASH_BITS))
     tokens, vocabulary = number_words(df, text, folder, shards)
 
     def dealt(keys: np.ndarray, grams: list[np.ndarray], values: list[np.ndarray]) -> list[tuple[int, bytes]]:
-        return [(shard, pack_grams([g[at] for g in grams], [v[at] for v in values])) for shard, at in by_shard(keys, shards)]
+        return [(shard, pack_grams([g[at] for g in grams], [v[at] for v in values])) for shard, at in by_shard(keys >> np.uint64(HASH_BITS), shards)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words, starts in in_portions(text_bytes(batch.column(0))):
-                grams = grams_of(look_up_words(folder, shards, words)[0], starts, order)
-                found = dealt(*merged_grams(grams, [np.ones(len(words), np.uint64)]))
+                words, at = np.unique(words, return_inverse=True)
+                grams = grams_of(look_up_words(folder, shards, words)[0][at], starts, order)
+                found = dealt(*merged_grams(grams, [np.ones(len(at), np.uint64)], shards))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int32(), pa.binary()))],
                                                  names=["shard", "counts"])
 
@@ -243,7 +262,7 @@ def train(df: DataFrame, text: str, order: int = 2) -> WordModel:
 
         def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
             found = unpack(rows["counts"].to_list(), length + (1 if length == order else 5))
-            keys, grams, values = merged_grams(found[:length], found[length:])
+            keys, grams, values = merged_grams(found[:length], found[length:], shards)
             write_counts(folder, f"grams-{length}-{key[0]}", keys, values)
             n = values[0]
             known = counts_of_counts(n)
@@ -259,7 +278,7 @@ def train(df: DataFrame, text: str, order: int = 2) -> WordModel:
             ends = [(n > 0).astype(np.uint64), none, none, none, none]
             begins = [none, n, *(part.astype(np.uint64) for part in (n == 1, n == 2, n > 2))]
             to, blocks = zip(*dealt(*merged_grams([np.r_[a, b] for a, b in zip(grams[1:], grams[:-1])],
-                                                  [np.r_[a, b] for a, b in zip(ends, begins)])))
+                                                  [np.r_[a, b] for a, b in zip(ends, begins)], shards)))
             return pd.DataFrame({"shard": to, "counts": blocks, "known": [known] + [[0] * len(known)] * (len(to) - 1)})
 
         return run
@@ -277,14 +296,23 @@ def train(df: DataFrame, text: str, order: int = 2) -> WordModel:
 def look_up(model: WordModel, grams: list[np.ndarray]) -> np.ndarray:
     """What is stored for each gram, in any order; zeros for unseen ones."""
     length = len(grams)
-    keys, at = np.unique(gram_keys(grams), return_inverse=True)
+    keys = gram_keys(grams, model.shards)
+    order = np.argsort(keys)
+    keys = keys[order]
     found = np.zeros((len(keys), 1 if length == model.order else 5))
-    for shard, part in by_shard(keys, model.shards):
+    for shard, part in by_shard(keys >> np.uint64(HASH_BITS), model.shards):
         try:
-            found[part] = read_counts(model.folder, f"grams-{length}-{shard}", keys[part], found.shape[1])
+            found[order[part]] = read_counts(model.folder, f"grams-{length}-{shard}", keys[part], found.shape[1])
         except FileNotFoundError:  # no training text has a gram in this shard
             continue
-    return found[at]
+    return found
+
+
+def after(stored: np.ndarray, taken: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the words after each stored gram: the sum of their counts, one at least, and the
+    share of it that the discounts ``taken`` free."""
+    total = np.maximum(stored[:, 1], 1)
+    return total, np.where(stored[:, 1] > 0, stored[:, 2:] @ taken[1:] / total, 1.0)
 
 
 SCORE_FIELDS = "n_tokens long, n_known long, base_score double, score double"
@@ -299,23 +327,22 @@ def score_texts(df: DataFrame, text: str, model: WordModel, keep: list[str] | No
         n1, n2, *_ = model.gram_counts[0]
         spread = (off[0][1:] @ [n1, n2, model.follow_more]) / model.pairs if model.pairs else 1.0
         for words, starts in in_portions(texts):
+            words, at = np.unique(words, return_inverse=True)
             words, times = look_up_words(model.folder, model.shards, words)
-            grams = grams_of(words, starts, model.order)
-            stored = look_up(model, grams[-1:])
+            stored = look_up(model, [words])
             follows = stored[:, 0]
-            base = np.log10((times + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1)))
-            chance = (follows - off[0][np.minimum(follows, 3).astype(int)]) / max(model.pairs, 1) + spread / (model.vocabulary + 1)
+            base = np.log10((times + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1)))[at]
+            chance = ((follows - off[0][np.minimum(follows, 3).astype(int)]) / max(model.pairs, 1) + spread / (model.vocabulary + 1))[at]
+            grams, known, place = grams_of(words[at], starts, model.order), (times > 0)[at], at
             for length in range(2, model.order + 1):
+                taken = off[length - 1]
                 # What stands before a word is the shorter gram that ends there, or begin marks.
-                context = np.roll(stored, 1, axis=0)
-                context[starts] = look_up(model, [np.full(1, BEGIN, np.uint64)] * (length - 1))
-                _, total, *seen = context.T
-                stored = look_up(model, grams[-length:])
+                total, freed = (np.roll(part[place], 1) for part in after(stored, taken))
+                total[starts], freed[starts] = after(look_up(model, [np.full(1, BEGIN, np.uint64)] * (length - 1)), taken)
+                stored, place = look_up(model, grams[-length:]), slice(None)
                 n = stored[:, 0]
-                taken = off[length - 1]
-                freed = np.where(total > 0, taken[1:] @ np.array(seen) / np.maximum(total, 1), 1.0)
-                chance = (n - taken[np.minimum(n, 3).astype(int)]) / np.maximum(total, 1) + freed * chance
-            out.append([np.diff(np.r_[starts, len(base)]), np.add.reduceat((times > 0).astype(np.int64), starts),
+                chance = (n - taken[np.minimum(n, 3).astype(int)]) / total + freed * chance
+            out.append([np.diff(np.r_[starts, len(base)]), np.add.reduceat(known.astype(np.int64), starts),
                         np.add.reduceat(base, starts), np.add.reduceat(np.log10(chance), starts)])
         return [np.concatenate(c) for c in zip(*out)] if out else [[], [], [], []]
 
