@@ -2,9 +2,11 @@
 
 import math
 import os
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 
 from viewstar.llm import kneser_ney as kn
 
@@ -103,3 +105,23 @@ def test_stored_counts_take_six_bytes_a_key_and_one_a_number(tmp_path):
     asked = np.sort(np.r_[keys, keys + np.uint64(1)])
     stored = dict(zip(keys.tolist(), zip(*(v.tolist() for v in values))))
     assert [tuple(row) for row in kn.read_counts(str(tmp_path), "grams", asked, 2)] == [stored.get(k, (0, 0)) for k in asked.tolist()]
+
+
+def test_a_shard_is_merged_in_little_memory(tmp_path):
+    rng = np.random.default_rng(6)
+    n = 300_000
+    grams = [rng.integers(1, 2 ** 20, n).astype(np.uint64) for _ in range(3)]
+    # One gram comes from three tasks, each of which has it 200 times.
+    often = [np.full(1, w, np.uint64) for w in (7, 8, 9)]
+    blocks = [kn.pack_grams(grams, [np.ones(n, np.uint64)]), *[kn.pack_grams(often, [np.full(1, 200, np.uint64)])] * 3]
+    tracemalloc.start()
+    try:
+        sent = kn.store_grams(str(tmp_path), 0, pd.DataFrame({"counts": blocks}), 3, 3, 1)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 150 * n
+    assert kn.read_counts(str(tmp_path), "grams-3-0", kn.gram_keys(often, 1), 1).tolist() == [[600]]
+    kn.store_grams(str(tmp_path), 0, sent, 2, 3, 1)
+    assert kn.read_counts(str(tmp_path), "grams-2-0", kn.gram_keys(often[:2], 1), 5).tolist() == [[0, 600, 0, 0, 1]]
+    assert kn.read_counts(str(tmp_path), "grams-2-0", kn.gram_keys(often[1:], 1), 5).tolist() == [[1, 0, 0, 0, 0]]

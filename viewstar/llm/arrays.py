@@ -53,10 +53,12 @@ def pack(*columns: np.ndarray) -> bytes:
     return n.to_bytes(8, "little") + bytes(widths) + pa.compress(b"".join(planes), codec="zstd", asbytes=True)
 
 
-def unpack(blocks: list[bytes], columns: int) -> list[np.ndarray]:
-    """The columns of several packed blocks, one after the other."""
+def unpack(blocks: list[bytes], columns: int, narrow: bool = False) -> list[np.ndarray]:
+    """The columns of several packed blocks, one after the other.  ``narrow`` columns have the
+    smallest type that holds their numbers, the others 64 bits."""
     sizes = [int.from_bytes(block[:8], "little") for block in blocks]
-    out, at = np.zeros((columns, sum(sizes), 8), np.uint8), 0
+    most = [max((block[8 + c] for block in blocks), default=0) if narrow else 8 for c in range(columns)]
+    out, at = [np.zeros((sum(sizes), next(w for w in (1, 2, 4, 8) if w >= m)), np.uint8) for m in most], 0
     for block, n in zip(blocks, sizes):
         widths = block[8:8 + columns]
         raw = pa.decompress(block[8 + columns:], decompressed_size=n * sum(widths), codec="zstd", asbytes=True)
@@ -65,7 +67,7 @@ def unpack(blocks: list[bytes], columns: int) -> list[np.ndarray]:
             column[at:at + n, :width] = planes[first:first + width].T
             first += width
         at += n
-    return [column.reshape(-1).view("<u8") for column in out]
+    return [column.reshape(-1).view(f"<u{column.shape[1]}") for column in out]
 
 
 def merged(keys: list[np.ndarray], values: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:

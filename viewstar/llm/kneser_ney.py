@@ -22,7 +22,7 @@ text is the end mark alone.  Without training texts every word is equally likely
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewstar.llm.arrays import merged, pack, read_array, unpack, write_array
-from viewstar.llm.columns import text_bytes, with_computed
+from viewstar.llm.columns import in_slices, text_bytes, with_computed
 from viewstar.session import fresh_dir
 
 HASH_BITS = 48
@@ -51,15 +51,23 @@ def word_hashes(text: bytes) -> np.ndarray:
     return np.append(found, np.uint64(END))
 
 
-def in_portions(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def in_portions(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(word hashes, first position of each text) for runs of whole texts."""
     held, size = [], 0
-    for k, text in enumerate(texts, start=1):
+    for text in texts:
         held.append(word_hashes(text))
         size += len(held[-1])
-        if size >= WORDS_AT_ONCE or k == len(texts):
+        if size >= WORDS_AT_ONCE:
             yield np.concatenate(held), np.cumsum([0, *(len(h) for h in held[:-1])])
             held, size = [], 0
+    if held:
+        yield np.concatenate(held), np.cumsum([0, *(len(h) for h in held[:-1])])
+
+
+def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+    """The first column's texts, a few of which are copied at a time."""
+    for batch in in_slices(batches):
+        yield from text_bytes(batch.column(0))
 
 
 def grams_of(words: np.ndarray, starts: np.ndarray, order: int) -> list[np.ndarray]:
@@ -85,13 +93,21 @@ def merged_grams(grams: list[np.ndarray], values: list[np.ndarray],
     order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    return keys[first], [g[order[first]] for g in grams], [np.add.reduceat(v[order], first) for v in values]
+    sums = [narrowed(np.add.reduceat(v[order], first, dtype=np.uint64)) for v in values]
+    order = order[first]
+    return keys[first], [g[order] for g in grams], sums
+
+
+def narrowed(column: np.ndarray) -> np.ndarray:
+    """The same whole numbers in the smallest type that holds them."""
+    return column.astype(np.min_scalar_type(column.max(initial=0)))
 
 
 def gram_hashes(grams: list[np.ndarray]) -> np.ndarray:
     key = np.zeros(len(grams[0]), np.uint64)
     for words in grams:
-        key = key * np.uint64(0x9E3779B97F4A7C15) + words
+        key *= np.uint64(0x9E3779B97F4A7C15)
+        key += words
         key ^= key >> np.uint64(32)
         key *= np.uint64(0xD6E8FEB86659FD93)
         key ^= key >> np.uint64(32)
@@ -129,7 +145,7 @@ def write_counts(folder: str, name: str, keys: np.ndarray, values: list[np.ndarr
     flat = np.stack(values, axis=1).reshape(-1)
     large = np.flatnonzero(flat >= 255)
     head = np.array([len(keys), len(large)], np.uint64)
-    parts = [head, large.astype(np.uint64), flat[large], *halves(keys), np.minimum(flat, 255).astype(np.uint8)]
+    parts = [head, large.astype(np.uint64), flat[large].astype(np.uint64), *halves(keys), np.minimum(flat, 255).astype(np.uint8)]
     write_array(folder, name, np.concatenate([part.view(np.uint8) for part in parts]))
 
 
@@ -196,13 +212,12 @@ def number_words(df: DataFrame, text: str, folder: str, shards: int) -> tuple[in
     words of the corpus have small numbers without any sorting of the whole."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for words, _ in in_portions(text_bytes(batch.column(0))):
-                words, times = np.unique(words, return_counts=True)
-                parts = [(shard, pack(np.diff(words[at], prepend=np.uint64(0)), times[at]))
-                         for shard, at in by_shard(even_shard(words << np.uint64(64 - HASH_BITS), shards), shards)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*parts), (pa.int32(), pa.binary()))],
-                                                 names=["shard", "counts"])
+        for words, _ in in_portions(texts_of(batches)):
+            words, times = np.unique(words, return_counts=True)
+            parts = [(shard, pack(np.diff(words[at], prepend=np.uint64(0)), times[at]))
+                     for shard, at in by_shard(even_shard(words << np.uint64(64 - HASH_BITS), shards), shards)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*parts), (pa.int32(), pa.binary()))],
+                                             names=["shard", "counts"])
 
     def store(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         steps, times = zip(*(unpack([block], 2) for block in rows["counts"]))
@@ -210,7 +225,7 @@ def number_words(df: DataFrame, text: str, folder: str, shards: int) -> tuple[in
         numbers = np.empty(len(words), np.uint64)
         numbers[np.lexsort([words, -times.astype(np.int64)])] = np.arange(len(words)) * shards + key[0] + 1
         for kind, column in (("words", words), ("numbers", numbers), ("times", times)):
-            write_array(folder, f"{kind}-{key[0]}", column.astype(np.min_scalar_type(column.max())))
+            write_array(folder, f"{kind}-{key[0]}", narrowed(column))
         return pd.DataFrame({"tokens": [int(times.sum())], "words": [len(words)]})
 
     found = (df.select(text).mapInArrow(count, "shard int, counts binary")
@@ -233,6 +248,38 @@ def look_up_words(folder: str, shards: int, words: np.ndarray) -> tuple[np.ndarr
     return numbers, times
 
 
+def dealt(grams: list[np.ndarray], values: list[np.ndarray], shards: int) -> list[tuple[int, bytes]]:
+    """The distinct grams with their summed ``values``, packed for each shard that has any."""
+    keys, grams, values = merged_grams(grams, values, shards)
+    return [(shard, pack_grams([g[at] for g in grams], [v[at] for v in values]))
+            for shard, at in by_shard(keys >> np.uint64(HASH_BITS), shards)]
+
+
+def store_grams(folder: str, shard: int, rows: pd.DataFrame, length: int, order: int, shards: int) -> pd.DataFrame:
+    """Stores a shard's grams of ``length`` words with, in this order: their count, their count as
+    the beginning of longer grams, and how many of those have a count of 1, 2, and more.
+    The longest grams have their count only.  Returns what the shards of shorter grams get."""
+    found = unpack(rows["counts"].to_list(), length + (1 if length == order else 5), narrow=True)
+    keys, grams, values = merged_grams(found[:length], found[length:], shards)
+    write_counts(folder, f"grams-{length}-{shard}", keys, values)
+    n = values[0]
+    del found, keys, values  # a shard's columns take most of a task's memory
+    known = counts_of_counts(n)
+    if length < order:
+        known += np.sum(rows["known"].to_list(), axis=0).tolist()
+    if length == 1:
+        return pd.DataFrame({"known": [[int(n.sum()), int((n > 2).sum()), *known]]})
+    seen = n > 0
+    if not seen.any():  # one empty count carries on what is known
+        seen[0] = True
+    grams, n = [g[seen] for g in grams], n[seen]
+    none = np.zeros(len(n), np.uint8)
+    ends = dealt(grams[1:], [n > 0, none, none, none, none], shards)
+    begins = dealt(grams[:-1], [none, n, n == 1, n == 2, n > 2], shards)
+    to, blocks = zip(*ends, *begins)
+    return pd.DataFrame({"shard": to, "counts": blocks, "known": [known] + [[0] * len(known)] * (len(to) - 1)})
+
+
 def train(df: DataFrame, text: str, order: int = 2) -> WordModel:
     """Count all texts of ``df`` and store the model in the shared folder."""
     if order < 2:
@@ -243,45 +290,16 @@ def train(df: DataFrame, text: str, order: int = 2) -> WordModel:
     shards = min(max(4, -(-size // SHARD_BYTES)), 2 ** (64 - HASH_BITS))
     tokens, vocabulary = number_words(df, text, folder, shards)
 
-    def dealt(keys: np.ndarray, grams: list[np.ndarray], values: list[np.ndarray]) -> list[tuple[int, bytes]]:
-        return [(shard, pack_grams([g[at] for g in grams], [v[at] for v in values])) for shard, at in by_shard(keys >> np.uint64(HASH_BITS), shards)]
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for words, starts in in_portions(text_bytes(batch.column(0))):
-                words, at = np.unique(words, return_inverse=True)
-                grams = grams_of(look_up_words(folder, shards, words)[0][at], starts, order)
-                found = dealt(*merged_grams(grams, [np.ones(len(at), np.uint64)], shards))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int32(), pa.binary()))],
-                                                 names=["shard", "counts"])
+        for words, starts in in_portions(texts_of(batches)):
+            words, at = np.unique(words, return_inverse=True)
+            grams = grams_of(look_up_words(folder, shards, words)[0][at], starts, order)
+            found = dealt(grams, [np.ones(len(at), np.uint8)], shards)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int32(), pa.binary()))],
+                                             names=["shard", "counts"])
 
     def store(length: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
-        """Stores grams of ``length`` words with, in this order: their count, their count as
-        the beginning of longer grams, and how many of those have a count of 1, 2, and more.
-        The longest grams have their count only."""
-
-        def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-            found = unpack(rows["counts"].to_list(), length + (1 if length == order else 5))
-            keys, grams, values = merged_grams(found[:length], found[length:], shards)
-            write_counts(folder, f"grams-{length}-{key[0]}", keys, values)
-            n = values[0]
-            known = counts_of_counts(n)
-            if length < order:
-                known += np.sum(rows["known"].to_list(), axis=0).tolist()
-            if length == 1:
-                return pd.DataFrame({"known": [[int(n.sum()), int((n > 2).sum()), *known]]})
-            seen = n > 0
-            if not seen.any():  # one empty count carries on what is known
-                seen[0] = True
-            grams, n = [g[seen] for g in grams], n[seen]
-            none = np.zeros(len(n), np.uint64)
-            ends = [(n > 0).astype(np.uint64), none, none, none, none]
-            begins = [none, n, *(part.astype(np.uint64) for part in (n == 1, n == 2, n > 2))]
-            to, blocks = zip(*dealt(*merged_grams([np.r_[a, b] for a, b in zip(grams[1:], grams[:-1])],
-                                                  [np.r_[a, b] for a, b in zip(ends, begins)], shards)))
-            return pd.DataFrame({"shard": to, "counts": blocks, "known": [known] + [[0] * len(known)] * (len(to) - 1)})
-
-        return run
+        return lambda key, rows: store_grams(folder, key[0], rows, length, order, shards)
 
     counted = df.select(text).mapInArrow(count, "shard int, counts binary")
     for length in range(order, 0, -1):
@@ -293,18 +311,20 @@ def train(df: DataFrame, text: str, order: int = 2) -> WordModel:
                      tuple(tuple(totals[k:k + 4]) for k in range(2, size, 4)), totals[1])
 
 
-def look_up(model: WordModel, grams: list[np.ndarray]) -> np.ndarray:
-    """What is stored for each gram, in any order; zeros for unseen ones."""
-    length = len(grams)
+def look_up(model: WordModel, grams: list[np.ndarray], taken: np.ndarray | None = None) -> list[np.ndarray]:
+    """The count of each gram, in any order, and with discounts ``taken`` what ``after`` tells of
+    it; for unseen grams 0, and 1 and 1."""
     keys = gram_keys(grams, model.shards)
     order = np.argsort(keys)
     keys = keys[order]
-    found = np.zeros((len(keys), 1 if length == model.order else 5))
+    found = [np.zeros(len(keys))] + [np.ones(len(keys)) for _ in range(0 if taken is None else 2)]
     for shard, part in by_shard(keys >> np.uint64(HASH_BITS), model.shards):
         try:
-            found[order[part]] = read_counts(model.folder, f"grams-{length}-{shard}", keys[part], found.shape[1])
+            stored = read_counts(model.folder, f"grams-{len(grams)}-{shard}", keys[part], 1 if len(grams) == model.order else 5)
         except FileNotFoundError:  # no training text has a gram in this shard
             continue
+        for column, numbers in zip(found, (stored[:, 0], *(() if taken is None else after(stored, taken)))):
+            column[order[part]] = numbers
     return found
 
 
@@ -329,21 +349,21 @@ def score_texts(df: DataFrame, text: str, model: WordModel, keep: list[str] | No
         for words, starts in in_portions(texts):
             words, at = np.unique(words, return_inverse=True)
             words, times = look_up_words(model.folder, model.shards, words)
-            stored = look_up(model, [words])
-            follows = stored[:, 0]
-            base = np.log10((times + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1)))[at]
+            base = np.log10((times + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1)))
+            sums = [np.diff(np.r_[starts, len(at)]), np.add.reduceat((times > 0)[at].astype(np.int64), starts),
+                    np.add.reduceat(base[at], starts)]
+            follows, total, freed = look_up(model, [words], off[1])
             chance = ((follows - off[0][np.minimum(follows, 3).astype(int)]) / max(model.pairs, 1) + spread / (model.vocabulary + 1))[at]
-            grams, known, place = grams_of(words[at], starts, model.order), (times > 0)[at], at
+            grams, known = grams_of(words[at], starts, model.order), [total[at], freed[at]]
+            del at
             for length in range(2, model.order + 1):
                 taken = off[length - 1]
                 # What stands before a word is the shorter gram that ends there, or begin marks.
-                total, freed = (np.roll(part[place], 1) for part in after(stored, taken))
-                total[starts], freed[starts] = after(look_up(model, [np.full(1, BEGIN, np.uint64)] * (length - 1)), taken)
-                stored, place = look_up(model, grams[-length:]), slice(None)
-                n = stored[:, 0]
+                total, freed = (np.roll(column, 1) for column in known)
+                _, total[starts], freed[starts] = look_up(model, [np.full(1, BEGIN, np.uint64)] * (length - 1), taken)
+                n, *known = look_up(model, grams[-length:], off[length] if length < model.order else None)
                 chance = (n - taken[np.minimum(n, 3).astype(int)]) / total + freed * chance
-            out.append([np.diff(np.r_[starts, len(base)]), np.add.reduceat(known.astype(np.int64), starts),
-                        np.add.reduceat(base, starts), np.add.reduceat(np.log10(chance), starts)])
+            out.append([*sums, np.add.reduceat(np.log10(chance), starts)])
         return [np.concatenate(c) for c in zip(*out)] if out else [[], [], [], []]
 
     return with_computed(df, text, SCORE_FIELDS, compute, keep)
